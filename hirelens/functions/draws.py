@@ -1,0 +1,46 @@
+"""Random draws that are a function of the row, so partitioning and task retries cannot change them."""
+
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+class Draws:
+    """Draws for the row that `keys` identify. Each `purpose` gives an independent one."""
+
+    def __init__(self, seed: int, *keys: Column | str):
+        self._keys = (F.lit(seed), *keys)
+
+    def _bits(self, purpose: str, *more: Column) -> Column:
+        return F.xxhash64(F.lit(purpose), *self._keys, *more)
+
+    def uniform(self, purpose: str) -> Column:
+        """From 0, included, to 1, excluded."""
+        return F.shiftrightunsigned(self._bits(purpose), 11) / float(1 << 53)
+
+    def chance(self, purpose: str, probability: float) -> Column:
+        return self.uniform(purpose) < probability
+
+    def integer(self, purpose: str, low: int, high: int) -> Column:
+        """From `low` to `high`, both included."""
+        return F.pmod(self._bits(purpose), F.lit(high - low + 1)).cast("int") + low
+
+    def normal(self, purpose: str, mean: float, deviation: float) -> Column:
+        radius = F.sqrt(-2 * F.log1p(-self.uniform(f"{purpose} radius")))
+        return mean + deviation * radius * F.cos(math.tau * self.uniform(f"{purpose} angle"))
+
+    def pick(self, purpose: str, values: Sequence[str]) -> Column:
+        return F.get(F.lit(list(values)), self.integer(purpose, 0, len(values) - 1))
+
+    def weighted(self, purpose: str, weights: Mapping) -> Column:
+        """One of the mapping's keys, in proportion to its value."""
+        draw = self.uniform(purpose) * sum(weights.values())
+        return F.coalesce(*(F.when(draw < bound, value) for value, bound in zip(weights, accumulate(weights.values()))))
+
+    def some_of(self, purpose: str, values: Column, count: int) -> Column:
+        """Up to `count` elements of the array, without replacement and in random order."""
+        keyed = F.transform(values, lambda value: F.struct(self._bits(purpose, value), value.alias("value")))
+        return F.slice(F.sort_array(keyed), 1, count)["value"]
