@@ -1,0 +1,28 @@
+"""Model inputs from the columns of an application. Absurd values count as missing."""
+
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hirelens.functions.times import parse_seconds, seconds_at
+
+LOWEST_PAY, TYPICAL_PAY, HIGHEST_PAY = 10_000, 100_000, 1_000_000
+LONGEST_CAREER = 50
+
+
+def dated_before(time: str, cut_off: date) -> Column:
+    """The time is readable and before the cut-off. Never null."""
+    return F.coalesce(parse_seconds(time) < seconds_at(cut_off), F.lit(False))
+
+
+def log_pay() -> Column:
+    """The logarithm of a plausible pay expectation, relative to a typical one."""
+    pay = F.col("compensation_expectation")
+    return F.when(pay.between(LOWEST_PAY, HIGHEST_PAY), F.log(pay / TYPICAL_PAY))
+
+
+def experience() -> dict[str, Column]:
+    """Years of experience around five, with a second slope beyond ten, where their effect levels off."""
+    years = F.when(F.col("years_experience").between(0, LONGEST_CAREER), F.col("years_experience"))
+    return {"years": (years - 5) / 5, "senior_years": F.greatest(years - 10, F.lit(0)) / 5}

@@ -1,0 +1,66 @@
+"""Small reshaping steps that several operators share."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hirelens.functions.times import parse_seconds
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Stack frames by column name, keeping repeats. A column that a frame lacks is null in its rows."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    After `withColumns`, the optimiser would copy the expression into every later filter that names the column.
+    It cannot look through a generator, while filters on the other columns still reach the scan.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def with_seconds(rows: DataFrame, **sources: str) -> DataFrame:
+    """Add time columns as seconds, null where unreadable: `with_seconds(candidates, applied="applied_at")`."""
+    return with_computed(rows, **{name: parse_seconds(source) for name, source in sources.items()})
+
+
+def where_readable(rows: DataFrame, **sources: str) -> DataFrame:
+    """`with_seconds`, keeping only the rows in which all those times are readable."""
+    timed = with_seconds(rows, **sources)
+    return reduce(lambda kept, name: kept.where(F.isnotnull(name)), sources, timed)
+
+
+def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], places: int) -> DataFrame:
+    """The first rows of each group, with `place` from 1. Spark cuts every map task's share before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def long_report(
+    sources: Sequence[tuple[DataFrame, Mapping[str, Column]]], names: Sequence[str], label: str, value: str
+) -> DataFrame:
+    """One row (`label`, `value`) per name, in that order.
+
+    Each source comes with the aggregates it can supply. It is aggregated once for all that are wanted, and
+    not read if none is.
+    """
+    unknown = set(names).difference(*(measures for _, measures in sources))
+    if unknown:
+        raise ValueError(f"unknown {label}: {', '.join(sorted(unknown))}")
+    parts = []
+    for rows, measures in sources:
+        wanted = [name for name in measures if name in names]
+        if wanted:
+            totals = rows.agg(*(measures[name].alias(name) for name in wanted))
+            parts.append(totals.unpivot([], wanted, label, value))
+    return in_listed_order(union_all(*parts), label, names)
+
+
+def in_listed_order(rows: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+    """Sort a report that has one row per name. The limit spares Spark the sampling pass of a general sort."""
+    return rows.orderBy(F.array_position(F.lit(list(names)), F.col(label))).limit(len(names))

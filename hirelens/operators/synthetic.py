@@ -1,0 +1,219 @@
+"""Mock recruiting tables of any size, with planted defects, for demonstrations and load tests.
+
+Each step turns one table into another, so a step can also be applied to real data, say to rehearse the hygiene
+checks. The same seed and `as_of` give the same rows on any cluster. All names in the lists are invented.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hirelens.functions.draws import Draws
+from hirelens.functions.numbers import clamp
+from hirelens.functions.times import iso_text, parse_seconds, seconds_at, shift
+from hirelens.operators.events import stage_members
+from hirelens.operators.frames import union_all, with_computed
+from hirelens.operators.scorecards import COMPETENCIES, HIGHEST_SCORE, LOWEST_SCORE
+from hirelens.schemas import STAGE_EVENTS
+from hirelens.stages import STAGES, StageModel
+
+SYLLABLES = "ba den dri el fa gor ha is jo ka lem mi nor o pe qui ra sel tan u ve wyn yo zar".split()
+COMPANY_KINDS = ("Works", "Labs", "Group", "Mills", "Cargo")
+LOCATIONS = ("Alderport, NR", "Brackenford, NR", "Cinderwick, SR", "Dunmere, SR", "Remote")
+OWNERS = ("Recruiter North", "Recruiter South", "Recruiter East", "Recruiter West", "Talent Desk")
+SKILLS = (
+    "accounting", "analysis", "budgeting", "coaching", "contracts", "databases", "design", "forecasting",
+    "logistics", "negotiation", "networks", "planning", "pricing", "programming", "research", "security",
+    "statistics", "support", "testing", "writing",
+)
+SKILLS_WITHOUT_ROLE = ("analysis", "planning", "writing")
+# What a note says for each score, lowest first.
+VERDICTS = ("Could not show", "Needed help with", "Met the bar on", "Did well on", "Stood out on")
+
+# Relative frequencies: of channels, of the hand-kept stage and the furthest stage in process order, and of
+# being hired, rejected or withdrawing.
+CHANNEL_WEIGHTS = {"Trade Network": 45, "Staff Tip": 15, "Cold Message": 20, "Listing Site": 20}
+CURRENT_STAGE_WEIGHTS = (30, 20, 20, 15, 10, 5)
+FURTHEST_STAGE_WEIGHTS = (25, 20, 18, 15, 12, 10)
+ENDINGS_BEFORE_OFFER = (0, 80, 20)
+ENDINGS_AFTER_OFFER = (55, 30, 15)
+
+# The share of candidates in which each column is left empty.
+BLANK_RATES = {"owner": 0.08, "target_role": 0.03, "current_stage": 0.02}
+
+MAX_ROLE_NAMES = 10_000
+_MAX_INTERVIEWERS = 4
+
+
+def _word(draws: Draws, purpose: str, n_syllables: int) -> Column:
+    return F.initcap(F.concat(*(draws.pick(f"{purpose} {at}", SYLLABLES) for at in range(n_syllables))))
+
+
+def _person(draws: Draws) -> Column:
+    return F.concat_ws(" ", _word(draws, "given name", 3), _word(draws, "family name", 4))
+
+
+def _listed(draws: Draws, pool: Column, count: int = 5) -> Column:
+    return F.array_join(draws.some_of("skills", pool, count), ", ")
+
+
+def _shortly_before(draws: Draws, as_of: date, min_days: int, max_days: int) -> Column:
+    days, hours = draws.integer("days ago", min_days, max_days), draws.integer("hours ago", 0, 23)
+    return shift(F.lit(seconds_at(as_of)), -days, -hours)
+
+
+def synth_candidates(
+    roles: DataFrame,
+    n: int,
+    as_of: date,
+    seed: int = 42,
+    skill_pools: Mapping[str, Sequence[str]] | None = None,
+    stages: StageModel = STAGES,
+) -> DataFrame:
+    """`n` applications, spread evenly over the names in `roles`, from the 45 days before `as_of`.
+
+    Skills come from the role's pool in `skill_pools`. A role without one gets seven of `SKILLS`.
+    """
+    names = sorted(row[0] for row in roles.select("role_name").distinct().limit(MAX_ROLE_NAMES + 1).collect())
+    if n and not 0 < len(names) <= MAX_ROLE_NAMES:
+        raise ValueError(f"mock candidates need from 1 to {MAX_ROLE_NAMES} distinct role names")
+    draws = Draws(seed, "candidate_id")
+    people = with_computed(
+        roles.sparkSession.range(1, n + 1).toDF("candidate_id"),
+        role=draws.pick("role", names or [""]),
+        years=F.greatest(draws.normal("experience", 4.5, 2.0).cast("long"), F.lit(0)),
+    )
+    given_pools = (F.when(F.col("role") == role, F.lit(list(pool))) for role, pool in (skill_pools or {}).items())
+    pool = F.coalesce(*given_pools, Draws(seed, "role").some_of("pool", F.lit(list(SKILLS)), 7))
+    pay = 90_000 + 7_000 * F.col("years") + draws.integer("pay", -8_000, 12_000)
+    return people.select(
+        "candidate_id",
+        _person(draws).alias("full_name"),
+        F.col("role").alias("target_role"),
+        F.concat_ws(" ", _word(draws, "company", 2), draws.pick("kind", COMPANY_KINDS)).alias("current_company"),
+        draws.pick("location", LOCATIONS).alias("location"),
+        F.col("years").alias("years_experience"),
+        draws.weighted("channel", CHANNEL_WEIGHTS).alias("source_channel"),
+        _listed(draws, pool).alias("skills_text"),
+        clamp(pay, 65_000, 220_000).alias("compensation_expectation"),
+        draws.weighted("stage", dict(zip(stages.active, CURRENT_STAGE_WEIGHTS))).alias("current_stage"),
+        draws.pick("owner", OWNERS).alias("owner"),
+        iso_text(_shortly_before(draws, as_of, 0, 45)).alias("applied_at"),
+    )
+
+
+def inject_blanks(candidates: DataFrame, rates: Mapping[str, float] = BLANK_RATES, seed: int = 42) -> DataFrame:
+    """Empty each column in its share of the rows. Whoever loses their role gets generic skills."""
+    draws = Draws(seed, "candidate_id")
+    struck = {name: draws.chance(f"blank {name}", rate) for name, rate in rates.items()}
+    changed = {name: F.when(hit, "").otherwise(F.col(name)) for name, hit in struck.items()}
+    if "target_role" in struck:
+        generic = _listed(draws, F.lit(list(SKILLS_WITHOUT_ROLE)))
+        changed["skills_text"] = F.when(struck["target_role"], generic).otherwise(F.col("skills_text"))
+    return candidates.withColumns(changed)
+
+
+def inject_duplicates(candidates: DataFrame, rate: float = 0.04, seed: int = 42) -> DataFrame:
+    """Append exact copies of about `rate` of the applications, under ids above all existing ones."""
+    id_span = candidates.agg(F.max("candidate_id") - F.min("candidate_id") + 1).scalar()
+    copies = candidates.where(Draws(seed, "candidate_id").chance("duplicate", rate))
+    return union_all(candidates, copies.withColumn("candidate_id", F.col("candidate_id") + id_span))
+
+
+def synth_stage_history(candidates: DataFrame, as_of: date, seed: int = 42, stages: StageModel = STAGES) -> DataFrame:
+    """For each candidate, back-to-back stays from the first active stage up to a random one.
+
+    Stays last about two and a half days, and 8% drag on for one or two more weeks. Each candidate has a block
+    of event ids, with one to spare for `synth_outcomes`.
+    """
+    draws = Draws(seed, "candidate_id")
+
+    def stay(position: int) -> Column:
+        days = F.greatest(draws.normal(f"days {position}", 2.5, 1.5).cast("int"), F.lit(0))
+        delay = F.when(draws.chance(f"stale {position}", 0.08), draws.integer(f"delay {position}", 7, 14)).otherwise(0)
+        return shift(F.lit(0), days + delay, draws.integer(f"hours {position}", 0, 20))
+
+    planned = with_computed(
+        candidates,
+        start=F.coalesce(parse_seconds("applied_at"), _shortly_before(draws, as_of, 5, 30)),
+        furthest=draws.weighted("furthest", dict(enumerate(FURTHEST_STAGE_WEIGHTS))),
+        **{f"stay_{position}": stay(position) for position in range(len(stages.active))},
+    )
+    stays, entered = [], F.col("start")
+    for position, label in enumerate(stages.active):
+        exited = entered + F.col(f"stay_{position}")
+        stays.append(F.struct(F.lit(label).alias("label"), entered.alias("entered"), exited.alias("exited")))
+        entered = exited
+    lived = planned.select("*", F.posexplode(F.slice(F.array(*stays), 1, F.col("furthest") + 1)).alias("at", "stay"))
+    return lived.select(
+        (F.col("candidate_id") * (len(stages.active) + 1) + F.col("at")).alias("event_id"),
+        "candidate_id",
+        F.col("stay.label").alias("stage_name"),
+        iso_text("stay.entered").alias("entered_stage_at"),
+        iso_text("stay.exited").alias("exited_stage_at"),
+        F.lit(None).cast("string").alias("outcome"),
+        "owner",
+    )
+
+
+def synth_outcomes(events: DataFrame, seed: int = 42, stages: StageModel = STAGES) -> DataFrame:
+    """Close each history of `synth_stage_history` with a terminal event. Only an offer can lead to a hire."""
+    last = F.max(F.struct("event_id", "stage_name", "exited_stage_at", "owner")).alias("last")
+    draws = Draws(seed, "candidate_id")
+    before, after = (dict(zip(stages.terminal, weights)) for weights in (ENDINGS_BEFORE_OFFER, ENDINGS_AFTER_OFFER))
+    ending = F.when(F.col("last.stage_name") == stages.offer, draws.weighted("ending", after)).otherwise(
+        draws.weighted("ending", before)
+    )
+    endings = events.groupBy("candidate_id").agg(last).select(
+        (F.col("last.event_id") + 1).alias("event_id"),
+        "candidate_id",
+        ending.alias("stage_name"),
+        F.col("last.exited_stage_at").alias("entered_stage_at"),
+        ending.alias("outcome"),
+        "last.owner",
+    )
+    return union_all(events, endings).select(STAGE_EVENTS.columns)
+
+
+def inject_invalid_labels(events: DataFrame, rate: float = 0.01, seed: int = 42, stages: StageModel = STAGES) -> DataFrame:
+    """Replace the label of about `rate` of the events with the mark for an invalid one."""
+    struck = Draws(seed, "event_id").chance("invalid label", rate)
+    return events.withColumn("stage_name", F.when(struck, stages.invalid_mark).otherwise(F.col("stage_name")))
+
+
+def inject_zero_durations(events: DataFrame, rate: float = 0.01, seed: int = 42) -> DataFrame:
+    """Set the exit of about `rate` of the events, terminal ones included, to their entry."""
+    struck = Draws(seed, "event_id").chance("zero duration", rate)
+    exited = F.when(struck, F.col("entered_stage_at")).otherwise(F.col("exited_stage_at"))
+    return events.withColumn("exited_stage_at", exited)
+
+
+def synth_scorecards(events: DataFrame, as_of: date, seed: int = 42, stages: StageModel = STAGES) -> DataFrame:
+    """Sheets by two to four interviewers for 82% of the panel candidates. 12% of sheets skip a competency."""
+    candidate = Draws(seed, "candidate_id")
+    scored = stage_members(events, stages.panel).where(~candidate.chance("unscored", 0.18))
+    seats = F.sequence(F.lit(0), candidate.integer("panel size", 2, _MAX_INTERVIEWERS) - 1)
+
+    sheet = Draws(seed, "candidate_id", "seat")
+    sheets = with_computed(
+        scored.withColumn("seat", F.explode(seats)),
+        interviewer_name=_person(sheet),
+        submitted_at=iso_text(_shortly_before(sheet, as_of, 0, 30)),
+        skipped=F.when(sheet.chance("partial", 0.12), sheet.pick("skipped", COMPETENCIES)),
+    )
+    lines = sheets.select("*", F.posexplode(F.lit(list(COMPETENCIES))).alias("line", "competency"))
+    score = Draws(seed, "candidate_id", "seat", "line").integer("score", LOWEST_SCORE, HIGHEST_SCORE)
+    verdict = F.get(F.lit(list(VERDICTS)), score - LOWEST_SCORE)
+    sheet_id = F.col("candidate_id") * _MAX_INTERVIEWERS + F.col("seat")
+    return lines.where(~F.col("competency").eqNullSafe(F.col("skipped"))).select(
+        (sheet_id * len(COMPETENCIES) + F.col("line")).alias("scorecard_id"),
+        "candidate_id",
+        "interviewer_name",
+        F.lit(stages.panel).alias("interview_stage"),
+        "competency",
+        score.cast("long").alias("score"),
+        F.concat(verdict, F.lit(" "), F.lower("competency"), F.lit(".")).alias("notes"),
+        "submitted_at",
+    )

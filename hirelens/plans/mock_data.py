@@ -1,0 +1,68 @@
+"""Jobs that generate mock data, for demonstrations and for load tests without personal data."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelens import defaults
+from hirelens.operators import synthetic
+from hirelens.operators.counts import table_counts
+from hirelens.operators.events import sync_current_stage
+from hirelens.plans.exports import export
+from hirelens.schemas import STORED_TABLES
+from hirelens.session import in_parallel
+from hirelens.sources.scratch import materialize, scratch_folder
+from hirelens.sources.store import Store
+
+
+def _flawed_candidates(store: Store, n_candidates: int | None, seed: int, as_of: date) -> DataFrame:
+    n = store.candidates.count() if n_candidates is None else n_candidates
+    people = synthetic.synth_candidates(store.roles, n, as_of, seed)
+    return synthetic.inject_duplicates(synthetic.inject_blanks(people, seed=seed), seed=seed)
+
+
+def _flawed_history(candidates: DataFrame, seed: int, as_of: date) -> DataFrame:
+    history = synthetic.synth_outcomes(synthetic.synth_stage_history(candidates, as_of, seed), seed)
+    return synthetic.inject_zero_durations(synthetic.inject_invalid_labels(history, seed=seed), seed=seed)
+
+
+def synth_candidates(
+    spark: SparkSession, store_dir: str, n_candidates: int | None = None, seed: int = 42, as_of: date = defaults.AS_OF
+) -> DataFrame:
+    """Mock applications for the store's roles, with blanks and duplicates; by default as many as it has."""
+    return _flawed_candidates(Store(spark, store_dir), n_candidates, seed, as_of)
+
+
+def synth_stage_history(spark: SparkSession, store_dir: str, seed: int = 42, as_of: date = defaults.AS_OF) -> DataFrame:
+    """A mock stage history for each stored candidate, with a few invalid labels and zero-length stays."""
+    return _flawed_history(Store(spark, store_dir).candidates, seed, as_of)
+
+
+def synth_scorecards(spark: SparkSession, store_dir: str, seed: int = 42, as_of: date = defaults.AS_OF) -> DataFrame:
+    """Mock scorecards for the stored panel candidates, some missing and some incomplete."""
+    return synthetic.synth_scorecards(Store(spark, store_dir).events, as_of, seed)
+
+
+def synth_dataset(
+    spark: SparkSession,
+    store_dir: str,
+    out_dir: str | None = None,
+    n_candidates: int | None = None,
+    seed: int = 42,
+    as_of: date = defaults.AS_OF,
+) -> DataFrame:
+    """Write a complete mock CSV delivery around the store's openings and market map, and count its rows."""
+    store = Store(spark, store_dir)
+    candidates = materialize(_flawed_candidates(store, n_candidates, seed, as_of))
+    events = materialize(_flawed_history(candidates, seed, as_of))
+    tables = (
+        store.roles,
+        sync_current_stage(candidates, events),
+        events,
+        synthetic.synth_scorecards(events, as_of, seed),
+        store.market,
+    )
+    delivery = {table.name: rows for table, rows in zip(STORED_TABLES, tables)}
+    out_dir = out_dir or scratch_folder(spark, "delivery")
+    written = in_parallel(spark, lambda name: export(delivery[name], name, out_dir), list(delivery))
+    return table_counts(dict(zip(delivery, written)))
