@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import clamp
 from hirelens.functions.text import fold, normalize, words
-from hirelens.models.linear import Features, with_estimate
+from hirelens.models.linear import bag, category, with_estimate
 from hirelens.models.profile import HIGHEST_PAY, LOWEST_PAY, TYPICAL_PAY, dated_before, experience, log_pay
 from hirelens.operators.frames import with_computed
 from hirelens.operators.scorecards import HIGHEST_SCORE, LOWEST_SCORE, has_valid_score
@@ -15,13 +15,14 @@ from hirelens.operators.scorecards import HIGHEST_SCORE, LOWEST_SCORE, has_valid
 
 def pay_expectations(candidates: DataFrame, train_before: date) -> DataFrame:
     """A plausible pay expectation from role, location and experience, whose effects multiply."""
-    features = Features(
-        categories={"role": fold("target_role"), "location": fold("location")},
-        bags={"title": words("target_role")},
-        numbers=experience(),
+    tokens = F.concat(
+        category("role", fold("target_role")),
+        bag("title", words("target_role")),
+        category("location", fold("location")),
+        experience(),
     )
     teaches = dated_before("applied_at", train_before) & F.isnotnull(log_pay())
-    estimated = with_estimate(candidates.where(~teaches), candidates.where(teaches), features, log_pay(), penalty=1)
+    estimated = with_estimate(candidates.where(~teaches), candidates.where(teaches), tokens, log_pay(), penalty=1)
     pay = clamp(TYPICAL_PAY * F.exp(F.zeroifnull("estimate")), LOWEST_PAY, HIGHEST_PAY)
     return estimated.select("candidate_id", "compensation_expectation", pay.alias("predicted_pay"))
 
@@ -31,8 +32,8 @@ def note_scores(scorecards: DataFrame, train_before: date) -> DataFrame:
     noted = with_computed(scorecards.where(normalize("notes") != ""), words=words("notes"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat_ws(" ", word, after))
-    features = Features(bags={"word": F.array_distinct("words"), "pair": F.array_distinct(pairs)})
+    tokens = F.array_union("words", pairs)
     teaches = dated_before("submitted_at", train_before) & F.coalesce(has_valid_score(), F.lit(False))
-    estimated = with_estimate(noted.where(~teaches), noted.where(teaches), features, F.col("score"), penalty=5)
+    estimated = with_estimate(noted.where(~teaches), noted.where(teaches), tokens, F.col("score"), penalty=5)
     score = F.coalesce("estimate", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
     return estimated.select("scorecard_id", "score", clamp(score, LOWEST_SCORE, HIGHEST_SCORE).alias("predicted_score"))

@@ -1,14 +1,13 @@
-"""Regularised linear models over hashed tokens, the machinery that the outcome models share.
+"""Regularised linear models over hashed tokens, the machinery that the supervised models share.
 
-Hashing fixes the size of a model whatever the size of the data, and gives unseen values a weight near zero.
+A model's input is one array of tokens per row. Hashing them fixes the size of the model whatever the size of the
+data, and gives unseen values a weight near zero.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,65 +16,69 @@ from hirelens.sources.scratch import materialize_measured
 
 HASHED_FEATURES = 1 << 16
 
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-5}
+_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-5}
 
 
-@dataclass(frozen=True)
-class Features:
-    """A model's inputs: `categories` are single values, `bags` arrays of text, and `numbers` should be centred
-    and of about unit size. Null is a category of its own, an empty bag and an average number.
-    """
+def category(name: str, value: Column) -> Column:
+    """One token for the value. Null is a category of its own."""
+    return F.array(F.concat_ws("=", F.lit(name), value))
+
 
-    categories: Mapping[str, Column] = field(default_factory=dict)
-    bags: Mapping[str, Column] = field(default_factory=dict)
-    numbers: Mapping[str, Column] = field(default_factory=dict)
+def bag(name: str, values: Column) -> Column:
+    """One token for each element of an array."""
+    return F.coalesce(F.transform(values, lambda value: F.concat_ws("=", F.lit(name), value)), F.array())
 
-    def columns(self) -> dict[str, Column]:
-        def tagged(name: str) -> Callable[[Column], Column]:
-            return lambda value: F.concat_ws("=", F.lit(name), value)
 
-        singles = F.array(*(tagged(name)(value) for name, value in self.categories.items())).cast("array<string>")
-        bags = (F.coalesce(F.transform(bag, tagged(name)), F.array()) for name, bag in self.bags.items())
-        numbers = {f"_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in self.numbers.items()}
-        return {"_tokens": F.concat(singles, *bags), **numbers}
+def ladder(name: str, value: Column, rungs: Sequence[float], typical: float = 0) -> Column:
+    """One token for each rung between the number and a `typical` one, so that near numbers share most tokens.
+
+    Null has no tokens, like a typical number.
+    """
+    passed = F.filter(F.lit(list(rungs)), lambda rung: F.when(rung > typical, value >= rung).otherwise(value < rung))
+    return bag(name, passed)
 
-    def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Turn the `columns` into the vector `features`."""
-        hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="_tokens", outputCol="_hashed")
-        assembler = VectorAssembler(inputCols=["_hashed", *(f"_{name}" for name in self.numbers)], outputCol="features")
-        return assembler.transform(hashing.transform(rows))
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="tokens", outputCol="features").transform(rows)
 
-def _examples(training: DataFrame, features: Features, label: Column) -> tuple[DataFrame, dict]:
+
+def _examples(training: DataFrame, tokens: Column, label: Column) -> tuple[DataFrame, dict]:
     """Weighted training vectors, equal ones merged, with the `n` rows they stand for and the label's range."""
-    columns = [value.alias(name) for name, value in features.columns().items()]
-    merged = training.groupBy(*columns, label.cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    examples, summary = materialize_measured(merged, n=F.sum("weight"), low=F.min("label"), high=F.max("label"))
-    return features.vectorize(examples), summary
+    merged = training.groupBy(tokens.alias("tokens"), label.cast("double").alias("label"))
+    examples, summary = materialize_measured(
+        merged.agg(F.count("*").alias("weight")), n=F.sum("weight"), low=F.min("label"), high=F.max("label")
+    )
+    return _hashed(examples), summary
+
+
+def _with_margin(rows: DataFrame, tokens: Column, model) -> DataFrame:
+    # Only the coefficients go to the executors. A fitted classifier also holds its session, which Spark cannot
+    # serialise once any query has used `observe`.
+    weighing = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="terms")
+    terms = F.unwrap_udt("terms")["values"]
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return weighing.transform(_hashed(rows.withColumn("tokens", tokens))).select(*rows.columns, margin.alias("margin"))
 
 
-def with_probability(
-    rows: DataFrame, training: DataFrame, features: Features, label: Column, penalty: float
-) -> DataFrame:
+def with_probability(rows: DataFrame, training: DataFrame, tokens: Column, label: Column, penalty: float) -> DataFrame:
     """Add `probability`, the chance of a true `label` by logistic regression on `training`.
 
     `penalty` weighs the squared coefficients against the summed loss, so it fades as the data grows. Without
     examples of both outcomes, the chance follows Laplace's rule of succession.
     """
-    examples, summary = _examples(training, features, label)
+    examples, summary = _examples(training, tokens, label)
     if summary["low"] == summary["high"]:
         n = summary["n"] or 0
         return rows.withColumn("probability", F.lit((n * (summary["low"] or 0.0) + 1) / (n + 2)))
     model = LogisticRegression(family="binomial", regParam=penalty / summary["n"], **_SOLVER).fit(examples)
-    scored = model.transform(features.vectorize(rows.withColumns(features.columns())))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    probability = 1 / (1 + F.exp(-F.col("margin")))
+    return _with_margin(rows, tokens, model).withColumn("probability", probability).drop("margin")
 
 
-def with_estimate(rows: DataFrame, training: DataFrame, features: Features, label: Column, penalty: float) -> DataFrame:
+def with_estimate(rows: DataFrame, training: DataFrame, tokens: Column, label: Column, penalty: float) -> DataFrame:
     """Add `estimate`, the value of `label` by ridge regression on `training`; null if that has no rows."""
-    examples, summary = _examples(training, features, label)
+    examples, summary = _examples(training, tokens, label)
     if summary["low"] == summary["high"]:
         return rows.withColumn("estimate", F.lit(summary["low"]).cast("double"))
     model = LinearRegression(solver="l-bfgs", regParam=penalty / summary["n"], **_SOLVER).fit(examples)
-    scored = model.transform(features.vectorize(rows.withColumns(features.columns())))
-    return scored.select(*rows.columns, F.col("prediction").alias("estimate"))
+    return _with_margin(rows, tokens, model).withColumnRenamed("margin", "estimate")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import fold, skill_set, words
 from hirelens.functions.times import DAY, HOUR, date_of, seconds_at
-from hirelens.models.linear import Features, with_probability
+from hirelens.models.linear import bag, category, ladder, with_probability
 from hirelens.models.profile import dated_before, experience, log_pay
 from hirelens.operators.events import busy_candidates, closed_stays, stage_filter, with_stage_flag
 from hirelens.operators.frames import with_seconds
@@ -24,14 +24,16 @@ def interview_propensity(
 ) -> DataFrame:
     """The chance that an application reaches an interview, from its role, experience, channel and skills."""
     skills = skill_set("skills_text")
-    features = Features(
-        categories={"channel": fold("source_channel")},
-        bags={"role": words("target_role"), "skill": skills},
-        numbers={**experience(), "breadth": (F.least(F.size(skills), F.lit(10)) - 5) / 2},
+    tokens = F.concat(
+        category("channel", fold("source_channel")),
+        bag("role", words("target_role")),
+        bag("skill", skills),
+        ladder("breadth", F.size(skills), range(2, 10), typical=5),
+        experience(),
     )
     labelled = with_stage_flag(candidates, events, "reached_interview", *stages.labels_of("interview"))
     is_past = dated_before("applied_at", train_before)
-    scored = with_probability(labelled.where(~is_past), labelled.where(is_past), features, F.col("reached_interview"), penalty=50)
+    scored = with_probability(labelled.where(~is_past), labelled.where(is_past), tokens, F.col("reached_interview"), penalty=50)
     return scored.select("candidate_id", "reached_interview", "probability")
 
 
@@ -46,13 +48,15 @@ def offer_acceptance(
         F.bool_or(label == stages.hired).alias("hired"),
     )
     offers = offers.where(F.isnotnull("offered")).join(candidates, "candidate_id")
-    features = Features(
-        categories={"channel": fold("source_channel"), "location": fold("location")},
-        bags={"role": words("target_role")},
-        numbers={**experience(), "pay": 3 * log_pay()},
+    tokens = F.concat(
+        category("channel", fold("source_channel")),
+        category("location", fold("location")),
+        bag("role", words("target_role")),
+        ladder("pay", 10 * log_pay(), range(-8, 9)),
+        experience(),
     )
     is_past = F.col("offered") < seconds_at(train_before)
-    scored = with_probability(offers.where(~is_past), offers.where(is_past), features, F.col("hired"), penalty=10)
+    scored = with_probability(offers.where(~is_past), offers.where(is_past), tokens, F.col("hired"), penalty=10)
     return scored.select("candidate_id", "hired", "probability")
 
 
@@ -77,20 +81,16 @@ def stale_risk(events: DataFrame, candidates: DataFrame, train_before: date, sta
     stays, past = materialize_measured(stays, n=F.count_if(is_past), n_stale=F.count_if(is_past & is_stale))
     overall = F.lit((past["n_stale"] + 1) / (past["n"] + 2))
     owner_rate = (F.count_if(is_stale) + _PRIOR_STAYS * overall) / (F.count("*") + _PRIOR_STAYS)
-    # Rounding lets the stays of similar owners merge into one training example.
-    record = F.round(_log_odds(owner_rate) - _log_odds(overall), 1).alias("owner_record")
+    record = (_log_odds(owner_rate) - _log_odds(overall)).alias("owner_record")
     records = materialize(stays.where(is_past).groupBy("owner").agg(record))
     stays = lookup_join(stays, records, ["owner"], "event_id", "left")
-    features = Features(
-        categories={
-            "stage": F.col("stage_name"),
-            "role": F.col("role"),
-            "weekday": F.weekday(date_of("entered")),
-            "shift": F.floor(F.pmod("entered", F.lit(DAY)) / (6 * HOUR)),
-        },
-        numbers={"owner": F.col("owner_record")},
+    tokens = F.concat(
+        category("stage", F.col("stage_name")),
+        category("role", F.col("role")),
+        category("weekday", F.weekday(date_of("entered"))),
+        ladder("owner", 4 * F.col("owner_record"), range(-8, 9)),
     )
-    scored = with_probability(stays.where(F.col("entered") >= cut_off), stays.where(is_past), features, is_stale, penalty=10)
+    scored = with_probability(stays.where(F.col("entered") >= cut_off), stays.where(is_past), tokens, is_stale, penalty=10)
     return scored.select("event_id", "is_stale", "probability")
 
 

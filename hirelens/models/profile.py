@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hirelens.functions.times import parse_seconds, seconds_at
+from hirelens.models.linear import ladder
 
 LOWEST_PAY, TYPICAL_PAY, HIGHEST_PAY = 10_000, 100_000, 1_000_000
 LONGEST_CAREER = 50
@@ -22,7 +23,8 @@ def log_pay() -> Column:
     return F.when(pay.between(LOWEST_PAY, HIGHEST_PAY), F.log(pay / TYPICAL_PAY))
 
 
-def experience() -> dict[str, Column]:
-    """Years of experience around five, with a second slope beyond ten, where their effect levels off."""
-    years = F.when(F.col("years_experience").between(0, LONGEST_CAREER), F.col("years_experience"))
-    return {"years": (years - 5) / 5, "senior_years": F.greatest(years - 10, F.lit(0)) / 5}
+def experience() -> Column:
+    """Tokens for years of experience, in wider steps where a further year matters less."""
+    years = F.col("years_experience")
+    rungs = (*range(1, 11), 12, 14, 17, 20)
+    return ladder("years", F.when(years.between(0, LONGEST_CAREER), years), rungs, typical=5)

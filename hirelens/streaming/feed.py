@@ -39,7 +39,8 @@ def event_ingest(
     judged = messages.withColumns({"verdict": verdict, "is_late": is_late})
     accepted, quarantine = job.table("accepted", judged.schema), job.table("quarantine", judged.schema)
 
-    def write_batch(rows: DataFrame, number: int) -> None:
+    def write_batch(batch: DataFrame, number: int) -> None:
+        rows = job.hold(batch)
         accepted.merge(rows.where(F.col("verdict") == "accepted"), number)
         quarantine.merge(rows.where(F.col("verdict") != "accepted"), number)
 
@@ -91,7 +92,8 @@ def stale_alerts(
     open_stays, alerts = job.table("open_stays", stays.schema), job.table("alerts", _ALERT, ["event_id"])
     ticks = Journal(spark, f"{job.folder}/_clock")
 
-    def write_batch(changed: DataFrame, number: int) -> None:
+    def write_batch(batch: DataFrame, number: int) -> None:
+        changed = job.hold(batch)
         times = (changed.agg(F.max(F.unix_micros("changed_at"))).first()[0], ticks.last().get("clock"))
         clock = max((time for time in times if time is not None), default=None)
         changed = changed.where(F.isnotnull("event_id"))

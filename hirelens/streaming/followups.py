@@ -34,7 +34,8 @@ def duplicate_applications(
     firsts = job.table("originals", arrivals.schema, IDENTITY)
     flags = job.table("flags", schema_of(candidate_id=INTEGER, original_id=INTEGER), ["candidate_id"])
 
-    def write_batch(arrived: DataFrame, number: int) -> None:
+    def write_batch(batch: DataFrame, number: int) -> None:
+        arrived = job.hold(batch)
         incumbents = firsts.read(before=number).join(arrived.select(*IDENTITY).distinct(), list(IDENTITY), "left_semi")
         contenders = union_all(arrived, incumbents)
         new_flags = survivor_map(contenders)
@@ -71,7 +72,8 @@ def overdue_feedback(
     unanswered = job.table("unanswered_panels", panels.schema, ["event_id"])
     feedback = job.table("submissions", submissions.schema)
 
-    def write_batch(arrived: DataFrame, number: int) -> None:
+    def write_batch(batch: DataFrame, number: int) -> None:
+        arrived = job.hold(batch)
         feedback.merge(arrived.where(F.isnull("event_id")).select(submissions.columns).distinct(), number)
         waiting, answers = unanswered.read(before=number), feedback.read()
         hot = HotGroups.find(union_all(arrived, waiting, answers), candidate)

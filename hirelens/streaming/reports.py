@@ -32,7 +32,8 @@ def weekly_metrics(
     masks = job.table("masks", changed_masks.schema, ["week", "candidate_id"])
     report = job.table("report", weekly_changes.report_schema(stages), ["year_week"])
 
-    def write_batch(changed: DataFrame, number: int) -> None:
+    def write_batch(batch: DataFrame, number: int) -> None:
+        changed = job.hold(batch)
         masks.merge(changed, number)
         report.merge(weekly_changes.recount(masks.read(), weekly_changes.distinct_weeks(changed), stages), number)
 

@@ -65,22 +65,23 @@ class StreamJob:
     def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def hold(self, batch: DataFrame) -> DataFrame:
+        """Store a batch that will be read more than once, in place of the batch before.
+
+        The stream's state is then updated exactly once, and joins with the batch are planned from its true size.
+        """
+        folder = f"{self.folder}/_batch/rows"
+        batch.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(batch.schema).parquet(folder)
+
     def run(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> None:
         """Call `write_batch(rows, number)` with each batch's new or changed rows.
 
         After a stop, the last batch comes again with the same rows and number. So `write_batch` must write its
         tables under that number and read them as they stood before it.
         """
-
-        def write_once(rows: DataFrame, number: int) -> None:
-            rows.persist()
-            try:
-                write_batch(rows, number)
-            finally:
-                rows.unpersist()
-
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
         with default_settings(self.spark, STATE_SETTINGS):
             query = writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
         try:
