@@ -14,12 +14,12 @@ def run_sql(query: str, folder: Path | str) -> pyarrow.Table:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def _sorted_rows(table: pyarrow.Table) -> list[tuple]:
     def order(row: tuple) -> list:
-        return [(0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
+        return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
