@@ -1,19 +1,38 @@
-"""Small reshaping steps that several operators share."""
+"""Small ways to build and reshape DataFrames, shared by the whole library."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hirelens.functions.times import parse_seconds
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser removes from any plan."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
+    """A job's few result rows as a DataFrame. Through Arrow, reading them needs no Python worker."""
+    return spark.createDataFrame(pyarrow.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def added_up(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """One row per key, with the sum of each other column over all the frames."""
+    stacked = union_all(*frames)
+    return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stacked.columns if name not in keys))
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
@@ -35,6 +54,12 @@ def where_readable(rows: DataFrame, **sources: str) -> DataFrame:
     return reduce(lambda kept, name: kept.where(F.isnotnull(name)), sources, timed)
 
 
+def where_any(rows: DataFrame, label: str, tests: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every test that it passes, with the test's name as `label`."""
+    names = F.array(*(F.when(passed, name) for name, passed in tests.items()))
+    return rows.withColumn(label, F.explode(names)).where(F.isnotnull(label))
+
+
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], places: int) -> DataFrame:
     """The first rows of each group, with `place` from 1. Spark cuts every map task's share before it shuffles."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))

@@ -10,28 +10,30 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null")
 
 # RFC 4180: a field is wholly in quotes, with inner quotes doubled, or free of quotes. The quantifiers
 # are possessive, so matching takes linear time and constant stack on fields of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_BARE_TEXT = r'[^",]*+'
+_FIELD = f'(?>"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
 
 def split_fields(line: Column | str) -> Column:
-    """The record's unquoted fields; null if its quoting is bad."""
+    """The record's fields without their outer quotes; null if its quoting is bad. Inner quotes stay doubled."""
     line = as_column(line)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(fields, _unquote)
-    )
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
 def null_if_missing(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_TOKENS), field)
+    # `isin` generates code per token, and over a wide row that grows too large for the JVM to compile.
+    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), field), field)
 
 
 def field_named(name: Column | str, header: Column | str = "header", fields: Column | str = "fields") -> Column:
-    """The field under the header's first column of that name; null if it is absent or a missing value."""
-    return null_if_missing(F.get(fields, F.array_position(header, name).cast("int") - 1))
+    """The field of `split_fields` under the header's first column of that name; null if it is absent."""
+    return F.get(fields, F.array_position(header, name).cast("int") - 1)
+
+
+def field_text(field: Column | str) -> Column:
+    """The text that a field of `split_fields` stands for; null for a missing value."""
+    return F.replace(null_if_missing(as_column(field)), F.lit('""'), F.lit('"'))

@@ -18,7 +18,11 @@ WORD = r"[\p{L}\p{M}\p{N}]++(?:['’-][\p{L}\p{M}\p{N}]++)*+"
 
 def strip(text: Column | str) -> Column:
     """The text without white space at either end. Spark's `trim` alone removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Most text begins and ends with visible ASCII, and seeing that is far cheaper than trimming.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_tight = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize(text: Column | str) -> Column:
@@ -43,7 +47,7 @@ def is_present(value: Column | str) -> Column:
 
 def skill_set(skills_text: Column | str) -> Column:
     """The distinct, folded, non-empty entries of a comma-separated list, sorted. Null has none."""
-    entries = F.transform(F.split(fold(skills_text), ","), strip)
+    entries = F.transform(F.split(fold(skills_text), ","), lambda entry: F.btrim(entry, F.lit(WHITE_SPACE)))
     return F.sort_array(F.array_distinct(F.array_remove(entries, "")))
 
 

@@ -74,7 +74,7 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def week_number(day: Column) -> Column:
+def week_number(day: Column | str) -> Column:
     """The reporting week as the integer yyyyWW.
 
     Weeks start on Monday and never span New Year: the days before a year's first Monday are week 0.
@@ -89,5 +89,5 @@ def week_label(number: Column | str) -> Column:
     return F.overlay(F.lpad(as_column(number).cast("string"), 6, "0"), F.lit("-"), 5, 0)
 
 
-def year_week(day: Column) -> Column:
+def year_week(day: Column | str) -> Column:
     return week_label(week_number(day))

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import with_computed
 from hirelens.functions.numbers import clamp
 from hirelens.functions.text import fold, normalize, words
 from hirelens.models.linear import bag, category, with_estimate
 from hirelens.models.profile import HIGHEST_PAY, LOWEST_PAY, TYPICAL_PAY, dated_before, experience, log_pay
-from hirelens.operators.frames import with_computed
 from hirelens.operators.scorecards import HIGHEST_SCORE, LOWEST_SCORE, has_valid_score
 
 

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all
 from hirelens.functions.labels import label_at, step_position
 from hirelens.functions.numbers import clamp
 from hirelens.functions.times import DAY, seconds_at
 from hirelens.operators.events import entries
-from hirelens.operators.frames import union_all
 from hirelens.stages import STAGES, StageModel
 
 _YEAR = 52

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import with_seconds
 from hirelens.functions.text import fold, skill_set, words
-from hirelens.functions.times import DAY, HOUR, date_of, seconds_at
+from hirelens.functions.times import date_of, seconds_at
 from hirelens.models.linear import bag, category, ladder, with_probability
 from hirelens.models.profile import dated_before, experience, log_pay
 from hirelens.operators.events import busy_candidates, closed_stays, stage_filter, with_stage_flag
-from hirelens.operators.frames import with_seconds
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.sources.scratch import materialize, materialize_measured
 from hirelens.stages import STAGES, StageModel

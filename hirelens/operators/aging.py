@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all, with_computed
 from hirelens.functions.numbers import mean_days
 from hirelens.functions.text import is_present
 from hirelens.functions.times import DAY, day_number, parse_seconds, seconds_at, seconds_between
 from hirelens.operators.events import active_stays, closed_stays, entries
-from hirelens.operators.frames import union_all, with_computed
 from hirelens.scale.percentiles import exact_percentiles
 from hirelens.stages import STAGES, StageModel
 

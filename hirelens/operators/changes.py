@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all
 from hirelens.operators.constraints import lacks_required
-from hirelens.operators.frames import union_all
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.scale.timeline import Timeline, next_row, previous_row, sum_so_far
 from hirelens.schemas import Table

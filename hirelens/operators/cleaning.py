@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import long_report, union_all, with_computed
 from hirelens.functions.labels import step_flag, step_mask
 from hirelens.functions.numbers import to_id, to_number
 from hirelens.functions.text import is_blank, normalize, strip
-from hirelens.operators.frames import long_report, union_all, with_computed
 from hirelens.schemas import TEXT
 from hirelens.stages import STAGES, StageModel
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.frames import union_all
+from hirelens.frames import union_all
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.schemas import STORED_TABLES, Table
 

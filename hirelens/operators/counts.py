@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import long_report
 from hirelens.operators.events import stage_filter
-from hirelens.operators.frames import long_report
 from hirelens.stages import STAGES, StageModel
 
 

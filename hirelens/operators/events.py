@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import where_readable, with_computed, with_seconds
 from hirelens.functions.text import is_present
 from hirelens.functions.times import DAY, parse_seconds, parse_time, year_week
-from hirelens.operators.frames import where_readable, with_computed, with_seconds
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.stages import STAGES, StageModel
 
@@ -54,8 +54,8 @@ def active_stays(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
 def dated_events(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
     """The events of the weekly report with their calendar buckets, which are null for an unreadable entry."""
     kept = stage_filter(events, exclude=[stages.invalid_mark]).where(is_present("entered_stage_at"))
-    dated = kept.select("candidate_id", "stage_name", parse_time("entered_stage_at").cast("date").alias("entered_date"))
-    return dated.withColumn("year_week", year_week(F.col("entered_date")))
+    dated = with_computed(kept, entered_date=parse_time("entered_stage_at").cast("date"))
+    return dated.select("candidate_id", "stage_name", "entered_date", year_week("entered_date").alias("year_week"))
 
 
 def busy_candidates(events: DataFrame) -> HotGroups:

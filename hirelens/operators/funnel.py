@@ -49,22 +49,26 @@ def funnel_metrics(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
     return counts.select(*_counts_and_rates(stages.funnel), *(f"n_{step.name}" for step in stages.exits))
 
 
-def with_group(masks: DataFrame, candidates: DataFrame, by: str = "target_role") -> DataFrame:
-    """Add the candidate's `by`, as written, to reach masks. Blank values and unknown candidates drop out."""
-    return masks.join(blank_filter(candidates, by).select("candidate_id", by), "candidate_id")
+def with_group(reached: DataFrame, candidates: DataFrame, by: str = "target_role") -> DataFrame:
+    """Add the candidate's `by`, as written, to one row per candidate. Blank values and unknown candidates drop out."""
+    return reached.join(blank_filter(candidates, by).select("candidate_id", by), "candidate_id")
 
 
-def grouped_funnel(masks: DataFrame, by: str = "target_role", stages: StageModel = STAGES) -> DataFrame:
-    """Reach and conversion per group of reach masks, widest funnel first."""
-    counts = masks.groupBy(by).agg(*step_counts("reach", stages.funnel))
-    return counts.select(by, *_counts_and_rates(stages.funnel)).orderBy(F.desc(f"n_{stages.funnel[0].name}"), by)
+def with_conversion(counts: DataFrame, by: str = "target_role", stages: StageModel = STAGES) -> DataFrame:
+    """Each group's `n_` column for every funnel step, followed by the rate from the step before."""
+    return counts.select(by, *_counts_and_rates(stages.funnel))
+
+
+def widest_first(funnels: DataFrame, by: str = "target_role", stages: StageModel = STAGES) -> DataFrame:
+    return funnels.orderBy(F.desc(f"n_{stages.funnel[0].name}"), by)
 
 
 def role_funnel_metrics(
     events: DataFrame, candidates: DataFrame, by: str = "target_role", stages: StageModel = STAGES
 ) -> DataFrame:
-    """The funnel for each target role, or each value of another candidate column."""
-    return grouped_funnel(with_group(reach_masks(events, stages), candidates, by), by, stages)
+    """The funnel for each target role, or each value of another candidate column; widest funnel first."""
+    per_group = with_group(reach_masks(events, stages), candidates, by).groupBy(by)
+    return widest_first(with_conversion(per_group.agg(*step_counts("reach", stages.funnel)), by, stages), by, stages)
 
 
 def weekly_masks(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:

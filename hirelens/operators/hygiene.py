@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import long_report, union_all, where_any
 from hirelens.functions.text import is_blank
 from hirelens.functions.times import parse_time
 from hirelens.operators.cleaning import IDENTITY
 from hirelens.operators.events import stage_filter
-from hirelens.operators.frames import long_report, union_all
 from hirelens.operators.kpis import milestones
 from hirelens.stages import STAGES, StageModel
 
@@ -87,9 +87,8 @@ def hygiene_worklist(candidates: DataFrame, events: DataFrame, stages: StageMode
     """One row per failed row-level check and source row, with the owner who can fix it."""
 
     def failures(rows: DataFrame, key: str, checks: dict[str, Column]) -> DataFrame:
-        names = F.explode(F.array(*(F.when(failed, name) for name, failed in checks.items())))
-        listed = rows.select(names.alias("check_name"), F.col(key).alias("row_id"), "candidate_id", "owner")
-        return listed.where(F.isnotnull("check_name"))
+        failed = where_any(rows, "check_name", checks)
+        return failed.select("check_name", F.col(key).alias("row_id"), "candidate_id", "owner")
 
     return union_all(
         failures(candidates, "candidate_id", _candidate_checks()),

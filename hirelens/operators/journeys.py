@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all, where_any, with_seconds
 from hirelens.functions.labels import label_at, label_position, step_flag, step_mask, step_position
 from hirelens.functions.numbers import mean_days
 from hirelens.functions.text import normalize
 from hirelens.operators.events import busy_candidates, entries
-from hirelens.operators.frames import with_seconds
 from hirelens.scale.hot_groups import lookup_join
-from hirelens.scale.timeline import Timeline, max_before, previous_row
+from hirelens.scale.timeline import Timeline, max_before, next_row, previous_row
+from hirelens.sources.scratch import materialize
 from hirelens.stages import STAGES, StageModel
 
 _CANDIDATE = ["candidate_id"]
@@ -99,31 +100,31 @@ def ordered_funnel(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
 
 def history_anomalies(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
     """One row per event and oddity: repeat, overlap, gap, after_terminal or backward."""
-    history = with_seconds(entries(events), exited="exited_stage_at").select(
-        "candidate_id",
-        "event_id",
-        "entered",
-        "exited",
-        "stage_name",
-        F.xxhash64("stage_name").alias("label_order"),
+    history = with_seconds(entries(events), exited="exited_stage_at")
+    history = history.select("candidate_id", "event_id", "entered", "exited", "stage_name")
+    history = Timeline.of(history, _CANDIDATE, _IN_ORDER, busy_candidates(events)).annotate(
+        history,
+        before=previous_row("stage_name", "entered", "exited"),
+        after=next_row("entered"),
+        last_exit=max_before("exited"),
     )
-    hot = busy_candidates(events)
-    by_time = Timeline.of(history, _CANDIDATE, _IN_ORDER, hot)
-    # In this order the copies of an event are neighbours, even with other events of that second between them.
-    by_label = Timeline.of(history, _CANDIDATE, ["entered", "label_order", "event_id"], hot)
-    history = by_time.annotate(history, before=previous_row("stage_name", "exited"), last_exit=max_before("exited"))
-    history = by_label.annotate(history, neighbour=previous_row("entered", "stage_name"))
-
-    label, label_before = F.col("stage_name"), F.col("before.stage_name")
-    anomalies = {
-        "repeat": F.col("neighbour") == F.struct("entered", "stage_name"),
-        "overlap": F.col("last_exit") > F.col("entered"),
-        "gap": F.col("before.exited") < F.col("entered"),
+    entered, label_before = F.col("entered"), F.col("before.stage_name")
+    oddities = {
+        "overlap": F.col("last_exit") > entered,
+        "gap": F.col("before.exited") < entered,
         "after_terminal": label_before.isin(*stages.terminal),
-        "backward": label_position(label, stages.active) < label_position(label_before, stages.active),
+        "backward": label_position("stage_name", stages.active) < label_position(label_before, stages.active),
     }
-    found = F.explode(F.array(*(F.when(applies, name) for name, applies in anomalies.items())))
-    return history.select("event_id", found.alias("anomaly"), "candidate_id").where(F.isnotnull("anomaly"))
+    tests = oddities | {"shares_entry": entered.isin(F.col("before.entered"), F.col("after.entered"))}
+    stay = ["candidate_id", "entered", "stage_name"]
+    suspects = materialize(history.withColumns(tests).where(F.greatest(*tests)).select("event_id", *stay, *tests))
+
+    # Only the few events that share their entry with a neighbour can repeat another.
+    tied = suspects.where("shares_entry")
+    copies = lookup_join(tied, tied.groupBy(stay).agg(F.min("event_id").alias("first_id")), stay, "event_id")
+    repeats = copies.where(F.col("event_id") > F.col("first_id")).withColumn("anomaly", F.lit("repeat"))
+    others = where_any(suspects, "anomaly", {name: F.col(name) for name in oddities})
+    return union_all(repeats, others).select("event_id", "anomaly", "candidate_id")
 
 
 def expected_hires(events: DataFrame, candidates: DataFrame, stages: StageModel = STAGES) -> DataFrame:

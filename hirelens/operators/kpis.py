@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import long_report, union_all
 from hirelens.functions.numbers import rate
 from hirelens.functions.times import parse_time, seconds_between
 from hirelens.operators.aging import is_waiting_label
 from hirelens.operators.events import stage_filter
-from hirelens.operators.frames import long_report, union_all
 from hirelens.stages import STAGES, StageModel
 
 # The rows of the KPI report, in the order of the dashboard's cards.

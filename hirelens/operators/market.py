@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all
 from hirelens.functions.text import fold
-from hirelens.operators.frames import union_all
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.scale.timeline import Timeline, group_total, sum_so_far
 

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all, where_readable
 from hirelens.functions.text import normalize
 from hirelens.functions.times import DAY, parse_seconds, seconds_at
 from hirelens.operators.events import busy_candidates, entries, stage_filter, with_stage_flag
-from hirelens.operators.frames import union_all, where_readable
 from hirelens.operators.kpis import OPEN_STATUS
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.scale.percentiles import exact_percentiles

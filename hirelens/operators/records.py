@@ -4,18 +4,18 @@ Every record carries the header of its file, so it is read by column name where
 A record is malformed if its quoting is bad or it has more fields than its header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.csv_fields import field_named, split_fields
+from hirelens.frames import union_all, with_computed
+from hirelens.functions.csv_fields import field_named, field_text, split_fields
 from hirelens.functions.numbers import to_id, to_integer
 from hirelens.operators.cleaning import CANDIDATE_NUMBERS, coerce_numeric
-from hirelens.operators.frames import union_all, with_computed
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.schemas import CANDIDATES, INTEGER, STORED_TABLES, Table
-from hirelens.sources.csv_files import MALFORMED
+from hirelens.sources.csv_files import MALFORMED, column_named
 
 LOADED = "loaded"
 
@@ -23,9 +23,13 @@ LOADED = "loaded"
 MAX_COLUMNS = 20_480
 
 
+def _header_names() -> Column:
+    return F.split("header_line", ",")
+
+
 def split_records(records: DataFrame) -> DataFrame:
     """Add the arrays `header` and `fields`, and `malformed`. A malformed record's `fields` is null."""
-    split = with_computed(records, header=split_fields("header_line"), fields=split_fields("record_line"))
+    split = with_computed(records, header=_header_names(), fields=split_fields("record_line"))
     fits = F.array_size("fields") <= F.array_size("header")
     return split.withColumn("fields", F.when(fits, F.col("fields"))).withColumn(MALFORMED, F.isnull("fields"))
 
@@ -37,7 +41,7 @@ def _meant_for(records: DataFrame, table: Table) -> DataFrame:
 def extra_columns(records: DataFrame, table: Table) -> list[str]:
     """The names, sorted, that the table's headers have beyond its schema."""
     headers = _meant_for(records, table).select("header_line").distinct()
-    names = headers.select(F.explode(split_fields("header_line")).alias("name")).distinct()
+    names = headers.select(F.explode(_header_names()).alias("name")).distinct()
     found = [row["name"] for row in names.orderBy("name").limit(MAX_COLUMNS + 1).collect()]
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the headers for {table.name} name more than {MAX_COLUMNS} columns")
@@ -46,14 +50,17 @@ def extra_columns(records: DataFrame, table: Table) -> list[str]:
 
 def text_rows(records: DataFrame, table: Table, extra: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """The table's records as text: the record's own `keep` columns, `malformed`, its schema's and `extra`."""
-    columns = {name.lower(): F.col(name) for name in (*keep, MALFORMED)}
+    taken, names_by_title = {name.lower() for name in (*keep, MALFORMED)}, {}
     for name in (*table.columns, *extra):
         # Spark ignores case in column names, and a header may not.
         title = name or "_"
-        while title.lower() in columns:
+        while title.lower() in taken:
             title += "_"
-        columns[title.lower()] = field_named(name).alias(title)
-    return split_records(_meant_for(records, table)).select(*columns.values())
+        taken.add(title.lower())
+        names_by_title[title] = name
+    fields = (field_named(name).alias(title) for title, name in names_by_title.items())
+    rows = split_records(_meant_for(records, table)).select(*keep, MALFORMED, *fields)
+    return rows.withColumns({title: field_text(column_named(title)) for title in names_by_title})
 
 
 def read_candidate_csv(records: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def typed_rows(records: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: to_id(name) if name in table.id_columns else to_integer(name) for name in integers})
 
 
-def _by_table(value_for) -> Column:
+def _by_table(value_for: Callable[[Table], object]) -> Column:
     """`value_for(table)` of the stored table that the record is meant for; null for any other name."""
     return F.coalesce(*(F.when(F.col("table_name") == table.name, value_for(table)) for table in STORED_TABLES))
 
@@ -82,9 +89,8 @@ def csv_file_audit(records: DataFrame) -> DataFrame:
         F.count_if(MALFORMED).alias("n_malformed"),
         F.count_if(F.array_size("fields") < F.array_size("header")).alias("n_short"),
     )
-    no_names = F.array().cast("array<string>")
-    expected = F.coalesce(_by_table(lambda table: F.lit(table.columns)), no_names)
-    delivered = F.coalesce(split_fields("header_line"), no_names)
+    expected = F.coalesce(_by_table(lambda table: F.lit(table.columns)), F.array())
+    delivered = _header_names()
 
     def listed(names: Column, without: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(names, without)), ",")
@@ -96,22 +102,22 @@ def csv_file_audit(records: DataFrame) -> DataFrame:
 
 def record_keys(records: DataFrame) -> DataFrame:
     """Each record's `key` and `parent_key`, and as `verdict` any fault that shows in the record alone."""
-
-    def id_of(table: Table | None) -> Column:
-        return to_id(field_named(table.key)) if table and table.key else F.lit(None)
-
-    def lacks_value(table: Table) -> Column:
-        ids = [F.col(name) for name in ("key", "parent_key")[: len(table.id_columns)]]
-        texts = [field_named(name) for name in table.required if name not in table.id_columns]
-        return F.array_contains(F.array(F.lit(False), *map(F.isnull, ids + texts)), True)
-
-    keyed = with_computed(
-        split_records(records), key=_by_table(id_of), parent_key=_by_table(lambda table: id_of(table.parent))
+    fields = with_computed(
+        split_records(records),
+        key_field=field_named(_by_table(lambda table: table.key)),
+        parent_field=field_named(_by_table(lambda table: table.parent and table.parent.key)),
+        label_field=field_named(_by_table(lambda table: table.label)),
+    )
+    keyed = fields.withColumns({"key": to_id("key_field"), "parent_key": to_id("parent_field")})
+    lacks_value = (
+        (_by_table(lambda table: bool(table.key)) & F.isnull("key"))
+        | (_by_table(lambda table: bool(table.parent)) & F.isnull("parent_key"))
+        | (_by_table(lambda table: bool(table.label)) & F.isnull(field_text("label_field")))
     )
     verdict = (
         F.when(~F.col("table_name").isin(*(table.name for table in STORED_TABLES)), "unknown_table")
         .when(F.col(MALFORMED), "malformed")
-        .when(_by_table(lacks_value), "missing_required")
+        .when(lacks_value, "missing_required")
     )
     return keyed.select("record_id", "table_name", "key", "parent_key", verdict.alias("verdict"))
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import top_per_group, union_all, where_readable, with_computed
 from hirelens.functions.text import normalize
 from hirelens.functions.times import HOUR
 from hirelens.operators.events import entries, stage_members
-from hirelens.operators.frames import top_per_group, union_all, where_readable, with_computed
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.scale.timeline import as_of_join
 from hirelens.stages import STAGES, StageModel

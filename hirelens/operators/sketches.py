@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all, with_computed
 from hirelens.functions.text import fold
 from hirelens.functions.times import DAY, date_of
 from hirelens.operators.events import closed_stays, entries, stage_filter
-from hirelens.operators.frames import union_all, with_computed
 from hirelens.stages import STAGES, StageModel
 
 # 2**14 HyperLogLog registers: a standard error of 0.8% in about 8 KB.

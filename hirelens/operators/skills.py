@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import top_per_group, with_computed
 from hirelens.functions.text import normalize, skill_set
 from hirelens.operators.events import with_stage_flag
-from hirelens.operators.frames import top_per_group, with_computed
 from hirelens.scale.frequent_sets import frequent_pairs_and_triples
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.scale.similar_sets import similar_set_for_each

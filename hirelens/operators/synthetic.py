@@ -7,14 +7,15 @@ checks. The same seed and `as_of` give the same rows on any cluster. All names i
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all, with_computed
 from hirelens.functions.draws import Draws
+from hirelens.functions.labels import label_at
 from hirelens.functions.numbers import clamp
 from hirelens.functions.times import iso_text, parse_seconds, seconds_at, shift
 from hirelens.operators.events import stage_members
-from hirelens.operators.frames import union_all, with_computed
 from hirelens.operators.scorecards import COMPETENCIES, HIGHEST_SCORE, LOWEST_SCORE
 from hirelens.schemas import STAGE_EVENTS
 from hirelens.stages import STAGES, StageModel
@@ -128,31 +129,23 @@ def synth_stage_history(candidates: DataFrame, as_of: date, seed: int = 42, stag
     Stays last about two and a half days, and 8% drag on for one or two more weeks. Each candidate has a block
     of event ids, with one to spare for `synth_outcomes`.
     """
-    draws = Draws(seed, "candidate_id")
-
-    def stay(position: int) -> Column:
-        days = F.greatest(draws.normal(f"days {position}", 2.5, 1.5).cast("int"), F.lit(0))
-        delay = F.when(draws.chance(f"stale {position}", 0.08), draws.integer(f"delay {position}", 7, 14)).otherwise(0)
-        return shift(F.lit(0), days + delay, draws.integer(f"hours {position}", 0, 20))
-
+    person, stay = Draws(seed, "candidate_id"), Draws(seed, "candidate_id", "at")
     planned = with_computed(
         candidates,
-        start=F.coalesce(parse_seconds("applied_at"), _shortly_before(draws, as_of, 5, 30)),
-        furthest=draws.weighted("furthest", dict(enumerate(FURTHEST_STAGE_WEIGHTS))),
-        **{f"stay_{position}": stay(position) for position in range(len(stages.active))},
+        start=F.coalesce(parse_seconds("applied_at"), _shortly_before(person, as_of, 5, 30)),
+        furthest=person.weighted("furthest", dict(zip(range(len(stages.active)), FURTHEST_STAGE_WEIGHTS))),
     )
-    stays, entered = [], F.col("start")
-    for position, label in enumerate(stages.active):
-        exited = entered + F.col(f"stay_{position}")
-        stays.append(F.struct(F.lit(label).alias("label"), entered.alias("entered"), exited.alias("exited")))
-        entered = exited
-    lived = planned.select("*", F.posexplode(F.slice(F.array(*stays), 1, F.col("furthest") + 1)).alias("at", "stay"))
-    return lived.select(
+    days = F.greatest(stay.normal("days", 2.5, 1.5).cast("int"), F.lit(0))
+    delay = F.when(stay.chance("stale", 0.08), stay.integer("delay", 7, 14)).otherwise(0)
+    stays = planned.withColumn("at", F.explode(F.sequence(F.lit(0), "furthest")))
+    stays = stays.withColumn("length", shift(F.lit(0), days + delay, stay.integer("hours", 0, 20)))
+    exited = F.col("start") + F.sum("length").over(Window.partitionBy("candidate_id").orderBy("at"))
+    return stays.select(
         (F.col("candidate_id") * (len(stages.active) + 1) + F.col("at")).alias("event_id"),
         "candidate_id",
-        F.col("stay.label").alias("stage_name"),
-        iso_text("stay.entered").alias("entered_stage_at"),
-        iso_text("stay.exited").alias("exited_stage_at"),
+        label_at("at", stages.active).alias("stage_name"),
+        iso_text(exited - F.col("length")).alias("entered_stage_at"),
+        iso_text(exited).alias("exited_stage_at"),
         F.lit(None).cast("string").alias("outcome"),
         "owner",
     )

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all, where_readable
 from hirelens.functions.labels import step_position
 from hirelens.functions.text import normalize
 from hirelens.functions.times import DAY, date_of, week_start
 from hirelens.operators.events import busy_candidates, entries
-from hirelens.operators.frames import union_all, where_readable
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.stages import STAGES, StageModel
 

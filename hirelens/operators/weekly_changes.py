@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelens.frames import union_all
 from hirelens.functions.times import week_label, week_number
 from hirelens.operators.events import dated_events
-from hirelens.operators.frames import union_all
 from hirelens.operators.funnel import weekly_counts
 from hirelens.schemas import INTEGER, TEXT, schema_of
 from hirelens.sources.versioned import DELETED

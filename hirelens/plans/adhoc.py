@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.times import DAY, READABLE_TIME
+from hirelens.schemas import STORED_TABLES
 from hirelens.sources.store import Store
 
 # The reports' rules for times, as SQL functions that Spark inlines into the query.
@@ -22,9 +23,12 @@ SQL_FUNCTIONS = (
 
 
 def sql_query(spark: SparkSession, store_dir: str, query: str) -> DataFrame:
-    """Run one Spark SQL query that sees the five stored tables by name, and the `SQL_FUNCTIONS`."""
-    for name, rows in Store(spark, store_dir).read_all().items():
-        rows.createOrReplaceTempView(name)
+    """Run one Spark SQL query that sees the five stored tables by name or alias, and the `SQL_FUNCTIONS`."""
+    store = Store(spark, store_dir)
+    for table in STORED_TABLES:
+        rows = store.read(table)
+        for name in table.names:
+            rows.createOrReplaceTempView(name)
     for definition in SQL_FUNCTIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
     return spark.sql(query)

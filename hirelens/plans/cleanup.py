@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.frames import long_report, union_all
 from hirelens.functions.numbers import to_id
 from hirelens.operators import cleaning, duplicates, events, records
-from hirelens.operators.frames import long_report, union_all
 from hirelens.plans.exports import export
 from hirelens.schemas import CANDIDATES, CSV_RECORDS, INTEGER, SCORECARDS, STAGE_EVENTS, Table, schema_of
 from hirelens.session import in_parallel

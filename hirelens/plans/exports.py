@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.frames import in_listed_order, union_all
 from hirelens.operators import aging, funnel, hygiene, kpis
-from hirelens.operators.frames import in_listed_order, union_all
 from hirelens.sources.csv_files import write_csv
 from hirelens.sources.scratch import scratch_folder
 from hirelens.sources.store import Store

@@ -1,29 +1,29 @@
 """Jobs that apply the change feeds, at a cost that follows the size of the change and not of the table."""
 
-from datetime import date
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.times import DAY
+from hirelens.frames import union_all
+from hirelens.functions.times import day_number
 from hirelens.operators import changes, funnel, weekly_changes
 from hirelens.operators.constraints import lacks_required
-from hirelens.operators.frames import union_all
 from hirelens.schemas import CANDIDATE_FEED, CANDIDATES, EVENT_FEED, STAGE_EVENTS, Table
 from hirelens.sources.journal import Journal
 from hirelens.sources.scratch import materialize, materialize_counted
 from hirelens.sources.store import Store
 from hirelens.sources.versioned import DELETED
 
-BATCH_DAYS = 14
+N_BATCHES = 3
 
 
 def upsert_candidates(
     spark: SparkSession,
     store_dir: str,
     target_dir: str | None = None,
-    batch_days: int = BATCH_DAYS,
-    max_batches: int | None = None,
+    n_batches: int = N_BATCHES,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Merge the candidate feed into the candidates, batch by batch, and return the table.
 
@@ -31,7 +31,7 @@ def upsert_candidates(
     """
     store = Store(spark, store_dir)
     target = _target_with(CANDIDATES, store, target_dir)
-    merge_feed(store.read(CANDIDATE_FEED), CANDIDATES, target, None, batch_days, max_batches)
+    merge_feed(store.read(CANDIDATE_FEED), CANDIDATES, target, None, n_batches, stop_after)
     return target.candidates
 
 
@@ -39,8 +39,8 @@ def upsert_stage_events(
     spark: SparkSession,
     store_dir: str,
     target_dir: str | None = None,
-    batch_days: int = BATCH_DAYS,
-    max_batches: int | None = None,
+    n_batches: int = N_BATCHES,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Merge the event feed into the events, batch by batch, and return the table.
 
@@ -49,7 +49,7 @@ def upsert_stage_events(
     store = Store(spark, store_dir)
     target = _target_with(STAGE_EVENTS, store, target_dir)
     known = union_all(store.candidates.select("candidate_id"), store.read(CANDIDATE_FEED).select("candidate_id"))
-    merge_feed(store.read(EVENT_FEED), STAGE_EVENTS, target, known, batch_days, max_batches)
+    merge_feed(store.read(EVENT_FEED), STAGE_EVENTS, target, known, n_batches, stop_after)
     return target.events
 
 
@@ -65,37 +65,44 @@ def merge_feed(
     table: Table,
     target: Store,
     parent_ids: DataFrame | None = None,
-    batch_days: int = BATCH_DAYS,
-    max_batches: int | None = None,
-) -> list[date]:
-    """Apply the feed's pending batches to the target's table, oldest first, and return their first days.
-
-    A batch holds the messages received in `batch_days` days, and is pending until the journal has it at its present
-    size. Rejected messages go to `<table>_rejected`. `<table>_applied` remembers the message that decided each row,
-    deleted rows included, which is what keeps a late or replayed message from undoing a newer one.
+    n_batches: int = N_BATCHES,
+    stop_after: int | None = None,
+) -> None:
+    """Apply the feed's pending messages to the target's table, in up to `n_batches` batches by day of receipt.
+
+    A day is pending until the journal has it with its present messages, so a run that was stopped, or told to
+    `stop_after` some batches, is resumed by the next. Rejected messages go to `<table>_rejected`.
+    `<table>_applied` remembers the message that decided each row, deleted rows included, which is what keeps a
+    late or replayed message from undoing a newer one.
     """
     journal = Journal(target.spark, f"{target.path}/_journal/{table.name}")
-    first_day = F.floor(F.unix_seconds("received_at") / (batch_days * DAY)) * batch_days
-    batch = F.date_from_unix_date(first_day.cast("int"))
-    done = {(entry["batch"], entry["n_messages"]) for entry in journal.entries()}
-    sizes = sorted(feed.groupBy(batch).count().collect())
-    pending = dict([(day, size) for day, size in sizes if (day.isoformat(), size) not in done][:max_batches])
+    day = day_number(F.unix_seconds("received_at"))
+    pending = _pending_days(feed, day, journal)
     if not pending:
-        return []
+        return
 
-    judged = materialize(changes.with_rejection_reason(feed.where(batch.isin(*pending)), table, parent_ids))
+    judged = materialize(changes.with_rejection_reason(feed.where(day.isin(*pending)), table, parent_ids))
     quarantine = target.table(Table(f"{table.name}_rejected", judged.schema, key="message_id"))
     quarantine.merge(judged.where(F.isnotnull("reason")).distinct())
 
     marks = judged.select(table.key, *changes.MESSAGE_ORDER).schema
     applied = target.table(Table(f"{table.name}_applied", marks, key=table.key))
-    for day, size in pending.items():
-        latest = changes.latest_messages(judged.where(F.isnull("reason") & (batch == day)), [table.key])
-        winners = changes.newer_than(latest, applied.read(), table.key)
+    days, step = sorted(pending), math.ceil(len(pending) / n_batches)
+    for start in range(0, len(days), step)[:stop_after]:
+        batch = days[start : start + step]
+        accepted = judged.where(F.isnull("reason") & day.between(batch[0], batch[-1]))
+        latest = changes.latest_messages(accepted, [table.key])
+        winners = materialize(changes.newer_than(latest, applied.read(), table.key))
         target.table(table).merge(winners.withColumnRenamed("is_deleted", DELETED))
         applied.merge(winners)
-        journal.record(batch=day.isoformat(), n_messages=size)
-    return list(pending)
+        journal.record(days={received: pending[received] for received in batch})
+
+
+def _pending_days(feed: DataFrame, day: Column, journal: Journal) -> dict[int, str]:
+    """The days, which the calendar bounds, whose messages have a fingerprint that the journal lacks."""
+    done = {(int(received), seen) for entry in journal.entries() for received, seen in entry["days"].items()}
+    fingerprint = F.sum(F.xxhash64("message_id").cast("decimal(38, 0)")).cast("string")
+    return dict(row for row in feed.groupBy(day).agg(fingerprint).collect() if tuple(row) not in done)
 
 
 def candidate_history(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -1,18 +1,20 @@
 """Loading the store from CSV: all or nothing, or keeping the good records and quarantining the rest."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.frames import empty_frame, small_frame
 from hirelens.operators import constraints, records
+from hirelens.operators.counts import table_counts
 from hirelens.schemas import CSV_RECORDS, INTEGER, STORED_TABLES, TEXT, Table, schema_of
-from hirelens.session import in_parallel, small_frame
+from hirelens.session import in_parallel
 from hirelens.sources.csv_files import csv_scan
 from hirelens.sources.scratch import materialize
 from hirelens.sources.store import Store
-from hirelens.sources.versioned import Version
+from hirelens.sources.versioned import Version, VersionedTable
 
 QUARANTINE = Table(
     "quarantined_records",
@@ -25,6 +27,7 @@ _RECEIPT = schema_of(table_name=TEXT, n_rows=INTEGER, n_null_fields=INTEGER, n_v
 
 @dataclass(frozen=True)
 class _Staged:
+    table: VersionedTable
     version: Version
     n_rows: int
     n_null_fields: int
@@ -51,23 +54,34 @@ class StagedLoad:
     def publish(self, table: Table) -> None:
         if not self.is_sound:
             raise ValueError("a load that violates constraints cannot be published")
-        self._store.table(table).publish(self.staged[table.name].version)
+        staged = self.staged[table.name]
+        staged.table.publish(staged.version)
 
-    def publish_if_sound(self) -> None:
-        """Replace the tables, parents first, or leave all of them as they are."""
-        if self.is_sound:
-            for table in STORED_TABLES:
-                self.publish(table)
+    def settle(self) -> None:
+        """Replace the tables, parents first, if the load is sound. Otherwise leave them and drop what was staged."""
+        for staged in self.staged.values():
+            if self.is_sound:
+                staged.table.publish(staged.version)
+            else:
+                staged.table.discard(staged.version)
 
     def _stage(self, table: Table, rows: DataFrame) -> _Staged:
-        seen = Observation()
+        seen, stored = Observation(), self._store.table(table)
         n_null_fields = sum(F.count_if(F.isnull(name)) for name in table.columns)
         observed = rows.observe(seen, F.count("*").alias("n_rows"), n_null_fields.alias("n_null_fields"))
-        return _Staged(self._store.table(table).stage(observed), **seen.get)
+        return _Staged(stored, stored.stage(observed), **seen.get)
 
     def _future_rows(self, table: Table) -> DataFrame:
         staged = self.staged.get(table.name)
-        return self._store.table(table).scan(staged.version) if staged else self._store.read(table)
+        return staged.table.scan(staged.version) if staged else self._store.read(table)
+
+
+def table_reset(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Start a store afresh: five typed tables without rows."""
+    store = Store(spark, target_dir)
+    for table in reversed(STORED_TABLES):
+        store.table(table).replace(empty_frame(spark, table.schema))
+    return table_counts(store.read_all())
 
 
 def load_tables(spark: SparkSession, csv_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -78,13 +92,18 @@ def load_tables(spark: SparkSession, csv_dir: str, target_dir: str | None = None
     """
     store = Store.or_scratch(spark, target_dir)
     load = StagedLoad(store, lambda table: csv_scan(spark, csv_dir, table))
-    load.publish_if_sound()
+    n_violations = {
+        table.name: 0 if load.is_sound else constraints.count_violating_rows(load.tables, table)
+        for table in STORED_TABLES
+    }
+    load.settle()
 
     def receipt(table: Table) -> dict:
         return {
-            **asdict(load.staged[table.name]),
             "table_name": table.name,
-            "n_violations": 0 if load.is_sound else constraints.count_violating_rows(load.tables, table),
+            "n_rows": load.staged[table.name].n_rows,
+            "n_null_fields": load.staged[table.name].n_null_fields,
+            "n_violations": n_violations[table.name],
             "n_loaded": store.read(table).count() if load.is_sound else 0,
         }
 
@@ -96,7 +115,7 @@ def gated_load(spark: SparkSession, store_dir: str, target_dir: str | None = Non
     delivery = Store(spark, store_dir).read(CSV_RECORDS)
     store = Store.or_scratch(spark, target_dir)
     load = StagedLoad(store, lambda table: records.typed_rows(delivery, table))
-    load.publish_if_sound()
+    load.settle()
     return load.violations
 
 

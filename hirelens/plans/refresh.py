@@ -7,10 +7,10 @@ from itertools import islice, takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType
 
+from hirelens.frames import small_frame
 from hirelens.plans.exports import DASHBOARD
 from hirelens.plans.loading import StagedLoad
 from hirelens.schemas import INTEGER, STORED_TABLES, TEXT, schema_of
-from hirelens.session import small_frame
 from hirelens.sources.csv_files import csv_scan, delivered_files
 from hirelens.sources.journal import Journal
 from hirelens.sources.store import Store
@@ -43,12 +43,15 @@ def _fingerprint(spark: SparkSession, csv_dir: str, store_dir: str) -> str:
     return hashlib.sha256(repr((files, str(store_dir))).encode()).hexdigest()
 
 
-def _steps_after(n_done: int, spark: SparkSession, csv_dir: str, store_dir: str, out_dir: str) -> Iterator[tuple[str, int]]:
+def _steps_after(
+    n_done: int, spark: SparkSession, csv_dir: str, store_dir: str, out_dir: str
+) -> Iterator[tuple[str, int]]:
     """Do the remaining steps one by one, yielding each output's name and its rows as read back."""
     store = Store(spark, store_dir)
     if tables := STORED_TABLES[n_done:]:
         load = StagedLoad(store, lambda table: csv_scan(spark, csv_dir, table), tables)
         if not load.is_sound:
+            load.settle()
             return
         for table in tables:
             load.publish(table)

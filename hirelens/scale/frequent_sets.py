@@ -6,18 +6,19 @@ Spark's FP-growth mines sets of every size, which is exponential once a few long
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.sources.scratch import materialize, materialize_measured
 
 
 def frequent_pairs_and_triples(baskets: DataFrame, min_share: float, min_support: int) -> DataFrame:
-    """Sets (`items`, `support`, `lift`) that enough baskets contain. A basket is a sorted array `items`.
+    """Sets (`items`, `support`, `lift`) that enough baskets contain. A basket is an array of distinct `items`.
 
     Equal baskets are counted once, with a weight. Only frequent items are paired, and only frequent pairs are
-    extended. The combinations of a basket are generated and counted within its task, never shuffled.
+    extended. A basket's combinations are generated and counted within its task, as numbers instead of text.
     """
     distinct = baskets.groupBy("items").agg(F.count("*").alias("weight"))
     distinct, measures = materialize_measured(
@@ -31,25 +32,26 @@ def frequent_pairs_and_triples(baskets: DataFrame, min_share: float, min_support
         return counted.where(F.col("support") >= enough)
 
     held = distinct.select("basket", "weight", F.explode("items").alias("item"))
-    held = lookup_join(held, materialize(frequent(held, "item")), ["item"], spread_by="basket")
-    member = F.struct("item", (F.col("support") / n_baskets).alias("share"))
-    pair_occurrences = _pairs_within(held.groupBy("basket", "weight"), member, "first", "second")
-    pairs = materialize(frequent(pair_occurrences, "first", "second"))
-
-    held_pairs = lookup_join(pair_occurrences, pairs.drop("support"), ["first", "second"], "basket", "left_semi")
-    extensions = held_pairs.groupBy("basket", "weight", "first")
-    triples = frequent(_pairs_within(extensions, F.col("second"), "second", "third"), "first", "second", "third")
-
-    sets = pairs.select(F.array("first", "second").alias("members"), "support").unionByName(
-        triples.select(F.array("first", "second", "third").alias("members"), "support")
-    )
-    by_chance = F.aggregate("members.share", F.lit(1.0), lambda product, share: product * share)
-    return sets.select(
-        F.col("members.item").alias("items"), "support", (F.col("support") / n_baskets / by_chance).alias("lift")
-    )
-
-
-def _pairs_within(parts_of_baskets, member: Column, lower: str, higher: str) -> DataFrame:
-    gathered = parts_of_baskets.agg(F.sort_array(F.collect_list(member)).alias("members"))
-    ends = gathered.select("*", F.posexplode("members").alias("position", higher))
-    return ends.withColumn(lower, F.explode(F.slice("members", 1, F.col("position")))).drop("members", "position")
+    share = (F.col("support") / n_baskets).alias("share")
+    items = materialize(frequent(held, "item").select("item", F.monotonically_increasing_id().alias("code"), share))
+    held = lookup_join(held, items, ["item"], spread_by="basket")
+    coded = materialize(held.groupBy("basket", "weight").agg(F.sort_array(F.collect_list("code")).alias("codes")))
+
+    held_pairs = _with_later_code(_with_later_code(coded.withColumn("at", F.lit(0)), "first"), "second")
+    pairs = materialize(frequent(held_pairs, "first", "second"))
+    extendable = lookup_join(held_pairs, pairs, ["first", "second"], "basket", "left_semi")
+    triples = frequent(_with_later_code(extendable, "third"), "first", "second", "third")
+
+    members = union_all(pairs, triples).withColumn("code", F.explode(F.array("first", "second", "third")))
+    sets = members.join(items, "code").groupBy("first", "second", "third", "support")
+    return sets.agg(
+        F.sort_array(F.collect_list("item")).alias("items"),
+        (F.col("support") / n_baskets / F.product("share")).alias("lift"),
+    ).select("items", "support", "lift")
+
+
+def _with_later_code(rows: DataFrame, name: str) -> DataFrame:
+    """Each row once for every one of its `codes` after position `at`, which moves on to that code."""
+    later = F.sequence(F.col("at") + 1, F.size("codes"))
+    moved = rows.where(F.col("at") < F.size("codes")).withColumn("at", F.explode(later))
+    return moved.withColumn(name, F.element_at("codes", F.col("at")))

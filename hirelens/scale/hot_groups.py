@@ -6,7 +6,9 @@ and windows do not, so they first ask which groups are hot. The answer only deci
 divided: every result is the same whichever groups are found.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,42 +17,57 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.hirelens.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# The largest groups are the ones reported, so any other holds under a thousandth of the rows.
-MAX_HOT_GROUPS = 1_000
-MAX_PIECES = 20_000
+MAX_PIECES = 16_384
 
-_SAMPLED_ROWS_PER_HOT_GROUP = 20
 _PIECES_PER_PARTITION = 8
+_SAMPLED_ROWS_PER_LARGE_GROUP = 20
 _SALT = "_salt"
 
 
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces to cut the hot rows, so that hashing gives every shuffle partition a similar share."""
+    return min(MAX_PIECES, _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def large_groups(rows: DataFrame, key: Column, min_rows: int) -> DataFrame:
+    """The values of `key` with about `min_rows` rows or more, and their `size` as estimated from a sample."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / min_rows)
+    sizes = rows.sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("size"))
+    return sizes.where(F.col("size") >= min_rows)
+
+
 @dataclass(frozen=True)
 class HotGroups:
-    """The hashed keys of the hot groups, and about how many rows they hold together."""
+    """The estimated size of each hot group, by the hash of its key."""
 
-    hashes: tuple[int, ...]
-    n_rows: int
+    sizes: Mapping[int, float]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "HotGroups":
-        """Estimate group sizes from a sample of the key columns."""
-        threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / threshold)
-        sizes = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-        large = sizes.where(F.col("count") >= threshold * fraction)
-        found = large.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
-        return cls(tuple(row["hash"] for row in found), round(sum(row["count"] for row in found) / fraction))
+        """The largest groups, at most one per piece. Any other is then smaller than a piece of all the rows."""
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        large = large_groups(rows, F.xxhash64(*keys), min_rows)
+        return cls(dict(large.orderBy(F.desc("size")).limit(piece_count(spark)).collect()))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
-    def holds(self, keys: Sequence[str]) -> Column:
-        return F.xxhash64(*keys).isin(*self.hashes)
+    @property
+    def n_rows(self) -> float:
+        return sum(self.sizes.values())
 
+    def holds(self, keys: Sequence[Column | str]) -> Column:
+        return F.xxhash64(*keys).isin(*self.sizes)
 
-def pieces_per_hot_group(spark: SparkSession) -> int:
-    """Enough pieces for hashing to give every shuffle partition a similar share."""
-    return min(MAX_PIECES, _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    def share_of(self, n_pieces: int, keys: Sequence[Column | str]) -> Column:
+        """The row's group's share of the pieces, by size and rounded up to a power of two; 1 unless it is hot."""
+        rows_per_piece = self.n_rows / n_pieces
+        groups_by_share = defaultdict(list)
+        for group, size in self.sizes.items():
+            groups_by_share[2 ** max(0, math.ceil(math.log2(size / rows_per_piece)))].append(group)
+        shares = (F.when(F.xxhash64(*keys).isin(groups), share) for share, groups in groups_by_share.items())
+        return F.coalesce(*shares, F.lit(1))
 
 
 def lookup_join(
@@ -64,12 +81,14 @@ def lookup_join(
     """Join `rows` to a `lookup` that has at most one row per key: inner, left, left_semi or left_anti.
 
     Rows of a hot key are salted by `spread_by`, a column that tells them apart, and only the lookup rows of
-    hot keys are repeated for every salt. Pass `hot` when a cheaper frame than `rows` shows the same skew.
+    hot keys are repeated for each of their salts. Pass `hot` when a cheaper frame than `rows` shows the same skew.
     """
     hot = HotGroups.find(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    n_salts = F.when(hot.holds(keys), pieces_per_hot_group(rows.sparkSession)).otherwise(1)
+    # Equal values of different types hash differently, so both sides hash the key in one type.
+    typed_keys = [F.col(name).try_cast(dict(rows.dtypes)[name]) for name in keys]
+    n_salts = hot.share_of(piece_count(rows.sparkSession), typed_keys)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)

@@ -5,13 +5,14 @@ their large subsets, and each subset keeps only its smallest stored superset, wh
 it can offer. Long sets have too many subsets and go through MinHash bands instead.
 """
 
+import json
 import math
 from fractions import Fraction
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all, with_computed
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.sources.scratch import materialize
 
@@ -28,69 +29,69 @@ def similar_set_for_each(seeking: DataFrame, stored: DataFrame, threshold: float
     Both sides have a unique `id` and distinct, sorted, non-empty arrays `items`. Equal sets always match.
     """
     bar = Fraction(str(threshold))
-    size = F.size("items")
-    short = _best_by_subsets(seeking.where(size <= LONGEST_SHORT_SET), stored.where(size <= LONGEST_SHORT_SET), bar)
-    # A short set can also be similar to a slightly longer one, so the two methods overlap.
-    long_enough = size >= math.ceil(bar * (LONGEST_SHORT_SET + 1))
-    long = _found_by_bands(seeking.where(long_enough), stored.where(long_enough), threshold)
-    per_set = short.unionByName(long).groupBy("id")
-    best = per_set.agg(F.max(F.struct("similarity", "match_id")).alias("best"))
-    return best.select("id", "best.match_id", "best.similarity")
+    is_short = F.size("items") <= LONGEST_SHORT_SET
+    found = [_best_by_subsets(seeking.where(is_short), stored.where(is_short), bar)]
+    shortest_long = union_all(seeking, stored).where(~is_short).agg(F.min(F.size("items"))).first()[0]
+    if shortest_long:
+        # A short set can also be similar to a long one, so the two methods overlap.
+        long_enough = F.size("items") >= math.ceil(bar * shortest_long)
+        found.append(_found_by_bands(seeking.where(long_enough), stored.where(long_enough), threshold))
+    best = F.struct("similarity", "match_id")
+    return union_all(*found).groupBy("id").agg(F.max(best).alias("best")).select("id", "best.*")
 
 
 def _large_subsets(sets: DataFrame, bar: Fraction) -> DataFrame:
     """One row per set and subset with at least the share `bar` of its items, named by a hash."""
-
-    def choices(size: int) -> str:
-        kept = (chosen for count in range(math.ceil(bar * size), size + 1) for chosen in combinations(range(size), count))
-        return f"array({', '.join(str(sum(1 << position for position in chosen)) for chosen in kept)})"
-
-    by_size = F.expr(f"array({', '.join(choices(size) for size in range(1, LONGEST_SHORT_SET + 1))})")
-    chosen = sets.select("id", "items", F.size("items").alias("size"))
-    chosen = chosen.withColumn("choice", F.explode(F.element_at(by_size, F.col("size"))))
+    # For each size of set, the subsets to list, as bit masks of positions.
+    choices = [
+        [mask for mask in range(1 << size) if mask.bit_count() >= bar * size] for size in range(LONGEST_SHORT_SET + 1)
+    ]
+    by_size = F.from_json(F.lit(json.dumps(choices)), "array<array<int>>")
+    chosen = sets.withColumn("choice", F.explode(F.get(by_size, F.size("items"))))
     members = [F.when(F.getbit("choice", F.lit(at)) == 1, F.get("items", at)) for at in range(LONGEST_SHORT_SET)]
-    # Hashes skip nulls, so they depend only on the chosen items. Two hashes make 96 bits.
+    # Hashes skip nulls, so they depend only on the chosen items. Two hashes make 128 bits.
     return chosen.select(
         "id",
-        "size",
+        F.size("items").alias("size"),
         F.bit_count("choice").alias("shared"),
         F.xxhash64(*members).alias("subset"),
-        F.hash(*members).alias("subset_check"),
+        F.xxhash64(F.lit(0), *members).alias("subset_check"),
     )
 
 
 def _best_by_subsets(seeking: DataFrame, stored: DataFrame, bar: Fraction) -> DataFrame:
     """Lower bounds on similarity, of which each set's greatest is the exact similarity of its best partner."""
     subset = ["subset", "subset_check"]
-    smallest = F.min(F.struct("size", "id")).alias("partner")
-    met = lookup_join(_large_subsets(seeking, bar), _large_subsets(stored, bar).groupBy(subset).agg(smallest), subset, "id")
+    smallest = _large_subsets(stored, bar).groupBy(subset).agg(F.min(F.struct("size", "id")).alias("partner"))
+    met = lookup_join(_large_subsets(seeking, bar), materialize(smallest), subset, "id")
     shared, either = F.col("shared"), F.col("size") + F.col("partner.size") - F.col("shared")
     similar = met.where(shared * bar.denominator >= either * bar.numerator)
     return similar.select("id", F.col("partner.id").alias("match_id"), (shared / either).alias("similarity"))
 
 
 def _bands(sets: DataFrame, threshold: float) -> DataFrame:
+    """One `bucket` per set and band."""
     miss = 1 - threshold**HASHES_PER_BAND
     n_bands = math.ceil(math.log(1 - BAND_RECALL, miss)) if miss else 1
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-
-    def min_hash(row: int) -> Column:
-        return F.array_min(F.transform("items", lambda item: F.xxhash64("band", F.lit(row), item)))
-
-    return banded.select("id", "items", F.xxhash64(*map(min_hash, range(HASHES_PER_BAND))).alias("bucket"))
+    items = sets.select("id", F.explode("items").alias("item"))
+    per_band = items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands)))).groupBy("id", "band")
+    min_hashes = (F.min(F.xxhash64("band", F.lit(row), "item")) for row in range(HASHES_PER_BAND))
+    return materialize(per_band.agg(F.xxhash64(*min_hashes).alias("bucket")).drop("band"))
 
 
 def _found_by_bands(seeking: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
     """Try one stored set per bucket first. Only sets that this leaves unmatched meet the rest of the bucket."""
+    partners = stored.select(F.col("id").alias("match_id"), F.col("items").alias("match_items"))
 
     def similar(met: DataFrame) -> DataFrame:
-        shared = F.size(F.array_intersect("items", "partner.items"))
-        scored = met.select("id", F.col("partner.id").alias("match_id"), (shared / (F.size("items") + F.size("partner.items") - shared)).alias("similarity"))
-        return scored.where(F.col("similarity") >= threshold)
-
-    seeking = materialize(_bands(seeking, threshold))
-    stored = materialize(_bands(stored, threshold)).select("bucket", F.struct("id", "items").alias("partner"))
-    firsts = stored.groupBy("bucket").agg(F.min("partner").alias("partner"))
-    quick = materialize(similar(lookup_join(seeking, firsts, ["bucket"], "id")))
-    unmatched = seeking.join(quick.select("id").distinct(), "id", "left_anti")
-    return quick.unionByName(similar(unmatched.join(stored, "bucket")))
+        pairs = materialize(met.select("id", "match_id").distinct())
+        pairs = lookup_join(pairs, partners, ["match_id"], "id").join(seeking, "id")
+        shared = F.size(F.array_intersect("items", "match_items"))
+        scored = with_computed(pairs, similarity=shared / F.size(F.array_union("items", "match_items")))
+        return scored.where(F.col("similarity") >= threshold).select("id", "match_id", "similarity")
+
+    sought, filed = _bands(seeking, threshold), _bands(stored, threshold).withColumnRenamed("id", "match_id")
+    firsts = filed.groupBy("bucket").agg(F.min("match_id").alias("match_id"))
+    quick = materialize(similar(lookup_join(sought, firsts, ["bucket"], "id")))
+    unmatched = sought.join(quick.select("id").distinct(), "id", "left_anti")
+    return quick.unionByName(similar(unmatched.join(filed, "bucket")))

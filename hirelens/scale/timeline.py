@@ -8,14 +8,17 @@ slice. The result equals that of a plain window.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirelens.functions import as_column
-from hirelens.scale.hot_groups import HotGroups, pieces_per_hot_group
+from hirelens.scale.hot_groups import HotGroups, piece_count
 
+_DRAWS_PER_CUT = 16
 _SLICE = "_slice"
+_POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -79,37 +82,35 @@ class Timeline:
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column | None = None
+    with_slice: Callable[[DataFrame], DataFrame] | None = None
     hot: HotGroups | None = None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotGroups | None = None
-    ) -> "Timeline":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotGroups | None = None) -> "Timeline":
         """Cut only the hot groups, at rows drawn at random, so that slices are even wherever rows crowd."""
         hot = HotGroups.find(rows, keys) if hot is None else hot
         if not hot:
             return cls(keys, order)
-        n_cuts = pieces_per_hot_group(rows.sparkSession)
+        n_cuts = piece_count(rows.sparkSession) - 1
         position = F.array(F.xxhash64(*keys), *(F.col(name).cast("long") for name in order))
-        drawn = rows.where(hot.holds(keys)).sample(min(1.0, 2 * n_cuts / hot.n_rows), seed=0)
+        drawn = rows.where(hot.holds(keys)).sample(min(1.0, _DRAWS_PER_CUT * n_cuts / hot.n_rows), seed=0)
         cuts = sorted(row[0] for row in drawn.select(position).orderBy(F.rand(0)).limit(n_cuts).collect())
-        return cls(keys, order, F.when(hot.holds(keys), _cuts_up_to(position, cuts)), hot)
+        return cls(keys, order, partial(_with_slice_between, cuts, F.when(hot.holds(keys), position)), hot)
 
     @classmethod
     def of_distinct(cls, keys: Sequence[str], order: str, width: int = 1 << 16) -> "Timeline":
         """For rows whose `order` is unique in their group, as in a histogram: at most `width` per slice."""
-        return cls(keys, [order], F.floor(F.col(order) / width))
+        return cls(keys, [order], lambda rows: rows.withColumn(_SLICE, F.floor(F.col(order) / width)))
 
     def annotate(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add one column per keyword to the rows."""
-        if self.slice_number is None:
+        if self.with_slice is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             nothing = F.lit(None)
             return rows.withColumns(
                 {name: it.combine(it.scan(it.value, window), nothing) for name, it in running.items()}
             )
-        sliced = rows.withColumn(_SLICE, self.slice_number)
+        sliced = self.with_slice(rows)
         piece = [*self.keys, _SLICE]
         window = Window.partitionBy(*piece).orderBy(*self.order)
         inside = sliced.withColumns({name: it.scan(it.value, window) for name, it in running.items()})
@@ -123,7 +124,7 @@ class Timeline:
         if self.hot:
             sliced = sliced.where(self.hot.holds(self.keys))
         order = F.struct(*self.order)
-        summaries = sliced.groupBy(*self.keys, _SLICE).agg(
+        summaries = sliced.groupBy(_SLICE, *self.keys).agg(
             *(it.summarize(it.value, order).alias(name) for name, it in running.items())
         )
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -131,19 +132,22 @@ class Timeline:
             *(F.col(name).alias(f"_outside_{name}") for name in (*self.keys, _SLICE)),
             *(it.scan(F.col(name), across).alias(f"_outside_{name}") for name, it in running.items()),
         )
-        # Drawn cuts give at most MAX_PIECES + MAX_HOT_GROUPS slices, whatever the size of the input.
+        # There is at most one slice per hot group and one more per cut: 2 * MAX_PIECES, whatever the input.
         return F.broadcast(outside) if self.hot else outside
 
 
-def _cuts_up_to(position: Column, cuts: list[list[int]]) -> Column:
-    """How many of the sorted `cuts` are at or before `position`, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = [1 << bit for bit in range(len(cuts).bit_length(), -1, -1)]
+def _with_slice_between(cuts: list[list[int]], position: Column, rows: DataFrame) -> DataFrame:
+    """Add the number of sorted `cuts` at or before the row's position; null without a position.
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(table, count + stride - 1) <= position, count + stride).otherwise(count)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    This is a binary search with one projection per step, which keeps it inside generated code.
+    """
+    rows = rows.withColumn(_POSITION, position).withColumn(_SLICE, F.when(F.isnotnull(_POSITION), 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = 1 << bit
+        pivots = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), "array<array<bigint>>")
+        passed = F.when(F.get(pivots, F.col(_SLICE)) <= F.col(_POSITION), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
+    return rows.drop(_POSITION)
 
 
 def as_of_join(

@@ -2,15 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampType
 
 INTEGER = LongType()
 TEXT = StringType()
@@ -22,13 +14,27 @@ def schema_of(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns and rules. A table with a parent refers to it by the parent's key column."""
+    """A table's columns and rules.
+
+    `label` is the text column that every row must have. A table with a parent refers to it by the parent's key
+    column. `alias` is another name under which tracking systems export the table and analysts query it.
+    """
 
     name: str
     schema: StructType
     key: str | None = None
-    required: tuple[str, ...] = ()
+    label: str | None = None
     parent: "Table | None" = None
+    alias: str | None = None
+
+    @property
+    def names(self) -> list[str]:
+        return [name for name in (self.name, self.alias) if name]
+
+    @property
+    def required(self) -> list[str]:
+        """The columns, apart from the key, that may not be null."""
+        return [name for name in (self.parent and self.parent.key, self.label) if name]
 
     @property
     def columns(self) -> list[str]:
@@ -54,7 +60,8 @@ JOB_ROLES = Table(
         status=TEXT,
     ),
     key="role_id",
-    required=("role_name",),
+    label="role_name",
+    alias="roles",
 )
 CANDIDATES = Table(
     "candidates",
@@ -73,7 +80,7 @@ CANDIDATES = Table(
         applied_at=TEXT,
     ),
     key="candidate_id",
-    required=("full_name",),
+    label="full_name",
 )
 STAGE_EVENTS = Table(
     "stage_events",
@@ -87,8 +94,9 @@ STAGE_EVENTS = Table(
         owner=TEXT,
     ),
     key="event_id",
-    required=("candidate_id", "stage_name"),
+    label="stage_name",
     parent=CANDIDATES,
+    alias="pipeline_events",
 )
 SCORECARDS = Table(
     "scorecards",
@@ -103,7 +111,6 @@ SCORECARDS = Table(
         submitted_at=TEXT,
     ),
     key="scorecard_id",
-    required=("candidate_id",),
     parent=CANDIDATES,
 )
 MARKET_MAP = Table(
@@ -117,6 +124,7 @@ MARKET_MAP = Table(
         hiring_signal=TEXT,
         notes=TEXT,
     ),
+    alias="talent_market_map",
 )
 
 # Parents come before the tables that refer to them.

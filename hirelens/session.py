@@ -4,11 +4,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-import pyarrow
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_PARALLEL_ACTIONS = 32
+
 
 def build_session(name: str = "hirelens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to `spark-submit`."""
@@ -40,12 +39,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def in_parallel(spark: SparkSession, action: Callable, items: Sequence) -> list:
-    """Run a few independent Spark actions at once, so that a small table's job does not idle the cluster."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    """Run independent actions at once, so that a small table's job or a slow file does not idle the cluster."""
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
-
-
-def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
-    """A job's few result rows as a DataFrame. Through Arrow, reading them needs no Python worker."""
-    return spark.createDataFrame(pyarrow.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

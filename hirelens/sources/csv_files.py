@@ -2,14 +2,15 @@
 
 import csv
 from collections import defaultdict
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all
 from hirelens.functions.csv_fields import null_if_missing, split_fields
 from hirelens.functions.numbers import to_integer
 from hirelens.schemas import INTEGER, TEXT, Table, schema_of
+from hirelens.session import in_parallel
 from hirelens.sources.files import FileInfo, Files
 
 MALFORMED = "malformed"
@@ -20,6 +21,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 _READING = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 
+_BYTE_ORDER_MARK = "\ufeff"
 _UNEVEN_RECORD = "_uneven_record"
 
 
@@ -40,9 +42,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def delivered_files(spark: SparkSession, folder: str, table: Table) -> list[FileInfo]:
-    """A table's files in a delivery: `<name>.csv`, `<name>_<number>.csv` or `<name>/*.csv`, gzipped or not."""
+    """A table's files in a delivery: `<name>.csv`, `<name>_<part>.csv` or `<name>/*.csv`, gzipped or not."""
     files = Files(spark)
-    stems = (table.name, f"{table.name}_[0-9]*", f"{table.name}/[^._]*")
+    stems = [stem for name in table.names for stem in (name, f"{name}_*", f"{name}/[^._]*")]
     found = [file for stem in stems for file in files.glob(f"{folder}/{stem}.{{csv,csv.gz}}")]
     if not found:
         raise FileNotFoundError(f"the delivery at {folder} has no CSV file for {table.name}")
@@ -55,12 +57,11 @@ def read_delivered_text(spark: SparkSession, folder: str, table: Table) -> DataF
     Spark binds a schema by position, so files are grouped by header and each group is read with its own.
     A record may span lines, which makes a file the unit of parallelism: deliver large tables in many files.
     """
-    files = Files(spark)
+    paths = [file.path for file in delivered_files(spark, folder, table)]
     paths_by_header = defaultdict(list)
-    for file in delivered_files(spark, folder, table):
-        paths_by_header[files.first_line(file.path).lstrip("\ufeff")].append(file.path)
-    parts = (_read_alike(spark, header, paths) for header, paths in paths_by_header.items())
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+    for path, header in zip(paths, in_parallel(spark, Files(spark).first_line, paths)):
+        paths_by_header[header.lstrip(_BYTE_ORDER_MARK)].append(path)
+    return union_all(*(_read_alike(spark, header, alike) for header, alike in paths_by_header.items()))
 
 
 def _read_alike(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, through Hadoop's file API."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ class Files:
         self._jvm = spark.sparkContext._jvm
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._own_folders = set()
 
     def _locate(self, path: str):
         location = self._path(path)
@@ -35,6 +37,10 @@ class Files:
             for status in system.globStatus(location) or ()
         )
 
+    def total_size(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 text file, decompressed if its extension asks for it."""
         system, location = self._locate(path)
@@ -54,8 +60,8 @@ class Files:
     def create(self, path: str, line: str) -> None:
         """Write a new one-line file that appears whole or not at all."""
         system, location = self._locate(path)
-        draft = self._path(f"{path}.draft")
-        stream = system.create(draft, True)
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
         try:
             stream.write(line.encode())
         finally:
@@ -63,9 +69,19 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"{path} was written by another run")
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Make a new folder that is removed when the application ends. An existing path is refused."""
+    def make_folder(self, path: str, temporary: bool = False) -> None:
+        """Make a new folder, refusing an existing path. A temporary one is removed when the application ends."""
         system, location = self._locate(path)
         if system.exists(location) or not system.mkdirs(location):
             raise FileExistsError(f"cannot make a new folder at {path}")
-        system.deleteOnExit(location)
+        self._own_folders.add(path)
+        if temporary:
+            system.deleteOnExit(location)
+
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a folder that this object has made. Any other path is refused."""
+        if path not in self._own_folders:
+            raise PermissionError(f"{path} was not made by this run")
+        system, location = self._locate(path)
+        system.delete(location, True)
+        self._own_folders.remove(path)

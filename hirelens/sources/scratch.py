@@ -12,11 +12,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    """The folder that the cluster names for checkpoints. Only a session on one machine may go without."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-"))
     return spark.sparkContext.getCheckpointDir()
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/hirelens-{purpose}-{uuid.uuid4().hex}"
-    Files(spark).make_temporary_folder(folder)
+    Files(spark).make_folder(folder, temporary=True)
     return folder
 
 

@@ -1,14 +1,15 @@
 """Parquet tables that can be replaced or changed while they are read, and that survive a stop at any time.
 
 Overwriting a Parquet folder deletes it first, so a job that dies midway loses the table. Here each write
-goes to a new numbered folder and counts only once its marker file exists:
+goes to a new folder and counts only once its marker file exists:
 
-    candidates/00000003-full/       every row
-    candidates/00000004-changes/    the rows that were replaced, added or deleted since
+    candidates/00000003-full-5d1f0c7e/       every row
+    candidates/00000004-changes-b20a9e41/    the rows that were replaced, added or deleted since
 
 A small change therefore costs a small write, however large the table is. One job writes a table at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from hirelens.frames import empty_frame
 from hirelens.schemas import schema_of
 from hirelens.sources.files import Files
 
 DELETED = "_deleted"
-CHANGE_SETS_PER_SNAPSHOT = 32
+
+# After every so many change sets the table is written whole, if they have grown to this share of its size.
+COMPACTION_INTERVAL = 16
+COMPACTION_SHARE = 0.25
 
 _VERSION = "_version"
 _MARKER = "_PUBLISHED"
@@ -38,59 +43,34 @@ class Version:
 class VersionedTable:
     """A table under `path`. `initial` may name plain Parquet data that stands in until a full version exists.
 
-    Writes take the next version number unless they are given one. A stream passes its batch number, so
-    that a replayed batch rewrites its own version and doubles nothing.
+    Writes take the next version number unless they are given one. A stream passes its batch number, and since
+    each number is read only once, a replayed batch doubles nothing.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str] = (),
-        initial: str | None = None,
-        change_sets_per_snapshot: int = CHANGE_SETS_PER_SNAPSHOT,
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = (), initial: str | None = None
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self._initial = initial
-        self._change_sets_per_snapshot = change_sets_per_snapshot
         self._files = Files(spark)
 
-    def versions(self) -> list[Version]:
-        """All published versions, oldest first."""
-        found = []
-        if self._initial and self._files.exists(self._initial):
-            found.append(Version(-1, _FULL, self._initial))
-        for marker in self._files.glob(f"{self.path}/*-*/{_MARKER}"):
-            folder = marker.path.rsplit("/", 1)[0]
-            number, kind = folder.rsplit("/", 1)[1].split("-")
-            found.append(Version(int(number), kind, folder))
-        return sorted(found)
-
     def exists(self) -> bool:
-        return bool(self.versions())
-
-    def superseded(self) -> list[str]:
-        """Folders that neither the current table nor a replay of its last write needs any more."""
-        versions = self.versions()
-        needed = self._in_force(versions[-1].number) if versions else []
-        return [version.path for version in versions if needed and version < needed[0]]
+        return bool(self._versions())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version. Without versions it has no rows."""
         versions = self._in_force(before)
         if not versions:
-            return self._no_rows()
+            return empty_frame(self.spark, self.schema)
         snapshot = self.scan(versions[0])
         if len(versions) == 1:
             return snapshot
         bookkeeping = schema_of(**{DELETED: BooleanType(), _VERSION: LongType()})
-        changes = self.spark.read.schema(StructType(self.schema.fields + bookkeeping.fields)).parquet(
-            *(version.path for version in versions[1:])
-        )
+        reader = self.spark.read.schema(StructType(self.schema.fields + bookkeeping.fields))
+        changes = reader.parquet(*(version.path for version in versions[1:]))
         return self._overlay(snapshot, changes if len(versions) == 2 else self._last_per_key(changes))
 
     def scan(self, version: Version) -> DataFrame:
@@ -103,43 +83,67 @@ class VersionedTable:
     def publish(self, version: Version) -> None:
         self._files.touch(f"{version.path}/{_MARKER}")
 
+    def discard(self, version: Version) -> None:
+        """Remove a version that this object has staged and will not publish."""
+        self._files.remove_own_folder(version.path)
+
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         self.publish(self.stage(rows, number))
 
     def merge(self, changes: DataFrame, number: int | None = None) -> None:
         """Apply at most one change per key: the row replaces or adds, or deletes where `DELETED` is true.
 
-        A table without keys only grows. Now and then the table is written whole, which keeps reads short.
+        A table without keys is only appended to, and never rewritten.
         """
         number = self._number(number)
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.select(*self.schema.fieldNames(), deleted.alias(DELETED))
-        if 0 < len(self._in_force(number)) <= self._change_sets_per_snapshot:
-            numbered = changes.withColumn(_VERSION, F.lit(number).cast("long"))
-            self.publish(self._write(numbered, number, _CHANGES))
-        else:
+        if self._needs_snapshot(self._in_force(number)):
             self.replace(self._overlay(self.read(before=number), changes), number)
+        else:
+            self.publish(self._write(changes.withColumn(_VERSION, F.lit(number).cast("long")), number, _CHANGES))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither the table nor a replay of its last write needs, for a retention job to remove."""
+        versions = self._versions()
+        needed = self._in_force(versions[-1].number) if versions else []
+        return [version.path for version in versions if needed and 0 <= version.number < needed[0].number]
+
+    def _versions(self) -> list[Version]:
+        found = {}
+        if self._initial and self._files.exists(self._initial):
+            found[-1] = Version(-1, _FULL, self._initial)
+        for marker in self._files.glob(f"{self.path}/*-*-*/{_MARKER}"):
+            folder = marker.path.rsplit("/", 1)[0]
+            number, kind, _ = folder.rsplit("/", 1)[1].split("-")
+            found[int(number)] = Version(int(number), kind, folder)
+        return sorted(found.values())
 
     def _number(self, number: int | None) -> int:
         if number is not None:
             return number
-        return max((version.number for version in self.versions()), default=-1) + 1
+        return max((version.number for version in self._versions()), default=-1) + 1
 
     def _in_force(self, before: int | None) -> list[Version]:
         """The newest full version and the change sets after it."""
-        versions = [version for version in self.versions() if before is None or version.number < before]
+        versions = [version for version in self._versions() if before is None or version.number < before]
         snapshots = [index for index, version in enumerate(versions) if version.kind == _FULL]
         return versions[snapshots[-1] :] if snapshots else []
 
+    def _needs_snapshot(self, in_force: list[Version]) -> bool:
+        if not in_force:
+            return True
+        if not self.keys or len(in_force) % COMPACTION_INTERVAL:
+            return False
+        snapshot_bytes, *change_bytes = (self._files.total_size(version.path) for version in in_force)
+        return sum(change_bytes) >= COMPACTION_SHARE * snapshot_bytes
+
     def _write(self, rows: DataFrame, number: int, kind: str) -> Version:
-        version = Version(number, kind, f"{self.path}/{number:08d}-{kind}")
-        rows.write.mode("overwrite").parquet(version.path)
+        version = Version(number, kind, f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
+        self._files.make_folder(version.path)
+        rows.write.mode("append").parquet(version.path)
         return version
 
-    def _no_rows(self) -> DataFrame:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*columns).limit(0)
-
     def _last_per_key(self, changes: DataFrame) -> DataFrame:
         if not self.keys:
             return changes

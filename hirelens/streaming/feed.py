@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
+from hirelens.frames import added_up, union_all
 from hirelens.functions.text import is_blank, is_present, normalize
 from hirelens.functions.times import DAY, HOUR, parse_seconds
 from hirelens.operators.changes import latest_messages
-from hirelens.operators.frames import union_all
 from hirelens.operators.hygiene import has_date_issue, has_invalid_label
 from hirelens.schemas import EVENT_FEED, INTEGER, TEXT, schema_of
 from hirelens.sources.journal import Journal
 from hirelens.sources.versioned import DELETED
 from hirelens.stages import STAGES, StageModel
-from hirelens.streaming.runner import CATCH_UP, Pace, StreamJob
+from hirelens.streaming.firsts import Firsts
+from hirelens.streaming.runner import CATCH_UP, BatchWriter, Pace, StreamJob
+
+ACCEPTED = "accepted"
 
 _MICROS = 1_000_000
 _ALERT = schema_of(
@@ -29,24 +32,35 @@ def event_ingest(
     Returns every message's verdict, and whether it arrived more than an hour after the change.
     """
     job = StreamJob(spark, "event_ingest", inbox_dir, out_dir, pace)
-    messages = job.source(EVENT_FEED).dropDuplicates(["message_id"]).withColumn("stage_name", normalize("stage_name"))
+    judged = _with_verdict(job.source(EVENT_FEED), stages)
+    accepted, quarantine = job.table("accepted", judged.schema), job.table("quarantine", judged.schema)
+
+    def write_batch(messages: DataFrame, number: int) -> None:
+        messages = job.hold(messages)
+        accepted.merge(messages.where(F.col("verdict") == ACCEPTED), number)
+        quarantine.merge(messages.where(F.col("verdict") != ACCEPTED), number)
+
+    _run_once_per_message(job, judged, write_batch)
+    stored = union_all(accepted.read(), quarantine.read())
+    return stored.select("message_id", "event_id", "candidate_id", "stage_name", "verdict", "is_late")
+
+
+def _with_verdict(messages: DataFrame, stages: StageModel) -> DataFrame:
     verdict = (
         F.when(F.isnull("event_id") | F.isnull("candidate_id"), "missing_id")
         .when(has_invalid_label(stages), "invalid_stage")
-        .otherwise("accepted")
+        .otherwise(ACCEPTED)
     )
     is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > HOUR * _MICROS
-    judged = messages.withColumns({"verdict": verdict, "is_late": is_late})
-    accepted, quarantine = job.table("accepted", judged.schema), job.table("quarantine", judged.schema)
+    cleaned = messages.withColumn("stage_name", normalize("stage_name"))
+    return cleaned.withColumns({"verdict": verdict, "is_late": is_late})
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        rows = job.hold(batch)
-        accepted.merge(rows.where(F.col("verdict") == "accepted"), number)
-        quarantine.merge(rows.where(F.col("verdict") != "accepted"), number)
 
-    job.run(judged, write_batch)
-    stored = union_all(accepted.read(), quarantine.read())
-    return stored.select("message_id", "event_id", "candidate_id", "stage_name", "verdict", "is_late")
+def _run_once_per_message(job: StreamJob, messages: DataFrame, write_batch: BatchWriter) -> None:
+    """Run the stream, passing on each message only in the batch in which it first arrives."""
+    firsts = Firsts(["message_id"], {"is_new": F.lit(True)})
+    tracked = firsts.track(messages, keep=[name for name in messages.columns if name != "message_id"])
+    job.run(tracked, lambda batch, number: write_batch(firsts.within(batch).where("is_new").drop("is_new"), number))
 
 
 def hygiene_monitor(
@@ -60,11 +74,17 @@ def hygiene_monitor(
         "n_date_issues": has_date_issue(stages),
     }
     checked = job.source(EVENT_FEED).withColumns(faults).select("message_id", "changed_at", *faults)
-    windows = checked.dropDuplicates(["message_id"]).groupBy(F.window("changed_at", "24 hours", "6 hours"))
-    counts = windows.agg(F.count("*").alias("n_messages"), *(F.count_if(name).alias(name) for name in faults))
-    counts = counts.select(F.col("window.start").alias("window_start"), "n_messages", *faults)
-    table = job.table("windows", counts.schema, ["window_start"])
-    job.run(counts, table.merge)
+
+    def counted(messages: DataFrame) -> DataFrame:
+        windows = messages.groupBy(F.window("changed_at", "24 hours", "6 hours")["start"].alias("window_start"))
+        return windows.agg(F.count("*").alias("n_messages"), *(F.count_if(name).alias(name) for name in faults))
+
+    table = job.table("windows", counted(checked).schema)
+
+    def write_batch(messages: DataFrame, number: int) -> None:
+        table.replace(added_up(["window_start"], table.read(before=number), counted(messages)), number)
+
+    _run_once_per_message(job, checked, write_batch)
     return table.read()
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import defaults
+from hirelens.frames import union_all, where_readable
 from hirelens.functions.times import DAY, seconds_at, timestamp_of
 from hirelens.operators.cleaning import IDENTITY, identities, originals
 from hirelens.operators.duplicates import survivor_map
 from hirelens.operators.events import entries
-from hirelens.operators.frames import union_all, where_readable
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.scale.timeline import as_of_join
 from hirelens.schemas import CANDIDATES, INTEGER, SCORECARDS, STAGE_EVENTS, schema_of

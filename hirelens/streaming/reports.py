@@ -1,16 +1,22 @@
 """Live versions of the event reports.
 
-Each one runs the batch operator's first aggregation as a stateful stream. That combines a candidate's events
-before the shuffle and hands on only the rows that a batch touched.
+The stream's state remembers what each candidate has reached, and a batch adds only its news to the stored report.
+So a batch costs what its own events cost, however long the history has grown.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelens.operators import funnel, weekly_changes
-from hirelens.operators.events import latest_stage
+from hirelens.frames import added_up, empty_frame
+from hirelens.functions.times import week_label, week_number
+from hirelens.operators import funnel
+from hirelens.operators.events import dated_events, latest_stage
 from hirelens.schemas import STAGE_EVENTS
 from hirelens.sources.store import Store
-from hirelens.stages import STAGES, StageModel
+from hirelens.stages import STAGES, StageModel, Step
+from hirelens.streaming.firsts import Firsts
 from hirelens.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -26,38 +32,41 @@ def current_stage(spark: SparkSession, inbox_dir: str, out_dir: str | None = Non
 def weekly_metrics(
     spark: SparkSession, inbox_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, stages: StageModel = STAGES
 ) -> DataFrame:
-    """Keep the weekly report exact, recounting only the weeks in which a batch has events."""
+    """Keep the weekly report exact, late events included."""
     job = StreamJob(spark, "weekly_metrics", inbox_dir, out_dir, pace)
-    changed_masks = funnel.weekly_masks(job.source(STAGE_EVENTS), stages)
-    masks = job.table("masks", changed_masks.schema, ["week", "candidate_id"])
-    report = job.table("report", weekly_changes.report_schema(stages), ["year_week"])
+    entries = dated_events(job.source(STAGE_EVENTS), stages).withColumn("week", week_number("entered_date"))
+    firsts = _first_entries(["week", "candidate_id"], stages.steps)
+    report = job.table("report", funnel.weekly_metrics(empty_frame(spark, STAGE_EVENTS.schema), stages).schema)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        changed = job.hold(batch)
-        masks.merge(changed, number)
-        report.merge(weekly_changes.recount(masks.read(), weekly_changes.distinct_weeks(changed), stages), number)
+        gains = firsts.within(batch).groupBy("week")
+        gains = gains.agg(*(F.count_if(step.name).alias(step.name) for step in stages.steps))
+        gains = gains.withColumn("year_week", week_label("week")).drop("week")
+        report.replace(added_up(["year_week"], report.read(before=number), gains), number)
 
-    job.run(changed_masks, write_batch)
+    job.run(firsts.track(entries), write_batch)
     return report.read().orderBy("year_week")
 
 
 def role_funnel(
     spark: SparkSession, inbox_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, stages: StageModel = STAGES
 ) -> DataFrame:
-    """Keep each role's funnel. A candidate's role is looked up in the inbox's store whenever they have an event."""
+    """Keep each role's funnel. A step counts for the role that the inbox's store has when it is first reached."""
     job = StreamJob(spark, "role_funnel", inbox_dir, out_dir, pace)
     store = Store(spark, inbox_dir)
-    changed_masks = funnel.reach_masks(job.source(STAGE_EVENTS), stages)
-    masks = job.table("masks", funnel.with_group(changed_masks, store.candidates).schema, ["candidate_id"])
+    firsts = _first_entries(["candidate_id"], stages.funnel)
+    no_events = empty_frame(spark, STAGE_EVENTS.schema)
+    report = job.table("report", funnel.role_funnel_metrics(no_events, store.candidates, stages=stages).schema)
 
-    def counted() -> DataFrame:
-        return funnel.grouped_funnel(masks.read(), stages=stages)
+    def write_batch(batch: DataFrame, number: int) -> None:
+        gains = funnel.with_group(firsts.within(batch), store.candidates).groupBy("target_role")
+        gains = gains.agg(*(F.count_if(step.name).alias(f"n_{step.name}") for step in stages.funnel))
+        counts = added_up(["target_role"], report.read(before=number).select(gains.columns), gains)
+        report.replace(funnel.with_conversion(counts, stages=stages), number)
 
-    report = job.table("report", counted().schema)
+    job.run(firsts.track(job.source(STAGE_EVENTS)), write_batch)
+    return funnel.widest_first(report.read(), stages=stages)
 
-    def write_batch(changed: DataFrame, number: int) -> None:
-        masks.merge(funnel.with_group(changed, store.candidates), number)
-        report.replace(counted(), number)
 
-    job.run(changed_masks, write_batch)
-    return report.read()
+def _first_entries(keys: Sequence[str], steps: Sequence[Step]) -> Firsts:
+    return Firsts(keys, {step.name: F.col("stage_name").isin(*step.labels) for step in steps})

@@ -13,6 +13,8 @@ from hirelens.sources.scratch import scratch_folder
 from hirelens.sources.store import Store
 from hirelens.sources.versioned import VersionedTable
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 # State grows with the data, so it lives on disk and only its changes are uploaded after a batch.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,7 +50,8 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, name: str, inbox_dir: str, out_dir: str | None, pace: Pace):
         self.spark = spark
-        self.folder = f"{out_dir}/{name}" if out_dir else scratch_folder(spark, name)
+        self._scratch = scratch_folder(spark, name)
+        self.folder = f"{out_dir or self._scratch}/{name}"
         self._inbox = Store(spark, inbox_dir)
         self._pace = pace
 
@@ -70,11 +73,11 @@ class StreamJob:
 
         The stream's state is then updated exactly once, and joins with the batch are planned from its true size.
         """
-        folder = f"{self.folder}/_batch/rows"
+        folder = f"{self._scratch}/batch"
         batch.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(batch.schema).parquet(folder)
 
-    def run(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> None:
+    def run(self, stream: DataFrame, write_batch: BatchWriter) -> None:
         """Call `write_batch(rows, number)` with each batch's new or changed rows.
 
         After a stop, the last batch comes again with the same rows and number. So `write_batch` must write its

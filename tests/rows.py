@@ -9,8 +9,8 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hirelens.frames import small_frame
 from hirelens.schemas import CANDIDATE_FEED, CSV_RECORDS, EVENT_FEED, STAGE_EVENTS, STORED_TABLES, Table
-from hirelens.session import small_frame
 
 ALL_TABLES = (*STORED_TABLES, CANDIDATE_FEED, EVENT_FEED, CSV_RECORDS)
 
