@@ -11,14 +11,17 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.plans import (
     adhoc,
     audits,
+    cards,
     cleanup,
     conversion,
+    drilldowns,
     exports,
     feeds,
     interviews,
@@ -31,7 +34,6 @@ from hirelens.plans import (
     summaries,
 )
 from hirelens.session import build_session
-from hirelens.sources.csv_files import write_csv
 from hirelens.streaming import feed, followups, reports
 from hirelens.streaming.runner import Pace
 
@@ -43,6 +45,8 @@ BATCH_MODULES = (
     feeds,
     adhoc,
     audits,
+    cards,
+    drilldowns,
     conversion,
     speed,
     interviews,
@@ -82,22 +86,23 @@ def _existing_file(text: str) -> Path:
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat, Path: _existing_file}
 
 
-def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    for name, parameter in inspect.signature(job).parameters.items():
-        kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
-        if kind is Pace:
-            command.add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
-            command.add_argument("--max-files", type=int, help="files per batch")
-        elif kind in _READERS and parameter.default is parameter.empty:
-            command.add_argument(name, type=_READERS[kind])
-        elif kind in _READERS:
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
+    if kind is Pace:
+        command.add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
+        command.add_argument("--max-files", type=int, help="files per batch")
+    elif kind in _READERS and parameter.default is parameter.empty:
+        command.add_argument(parameter.name, type=_READERS[kind])
+    elif kind in _READERS:
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            type=_READERS[kind],
+            nargs="*" if typing.get_origin(parameter.annotation) is Sequence else None,
+            default=parameter.default,
             # A scratch folder ends with the process, so a command that writes must be told where.
-            is_destination = name.endswith("_dir")
-            note = None if parameter.default is None else f"default: {parameter.default}"
-            flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, type=_READERS[kind], default=parameter.default, required=is_destination, help=note)
-    command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print (default: 20)")
-    command.add_argument("--csv", metavar="FOLDER", help="also write the whole result there as headed CSV")
+            required=parameter.name.endswith("_dir"),
+            help=f"default: {parameter.default}" if parameter.default else None,
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -107,7 +112,10 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        _add_arguments(command, job)
+        for parameter in inspect.signature(job).parameters.values():
+            _add_argument(command, parameter)
+        command.add_argument("--show", type=int, default=10, metavar="N", help="first rows to print (default: 10)")
+        command.add_argument("--csv", metavar="FOLDER", help="also write the whole result to FOLDER/<job> as CSV")
     return parser
 
 
@@ -118,10 +126,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = {name: given[name] for name in inspect.signature(options.job).parameters if name in given}
     try:
         result = options.job(spark or build_session(), **arguments)
-        shown = write_csv(result, options.csv) if options.csv else result
+        shown = exports.export(result, options.job.__name__, options.csv) if options.csv else result
         if options.show:
             shown.show(options.show, truncate=False)
-    except (OSError, ValueError, PySparkException) as error:
+    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"hirelens: {error}", file=sys.stderr)
         return 1
     if options.job in REFUSALS and REFUSALS[options.job](result):

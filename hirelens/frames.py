@@ -33,6 +33,12 @@ def added_up(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stacked.columns if name not in keys))
 
 
+def few_values(rows: DataFrame, value: Column | str, limit: int) -> list | None:
+    """The distinct non-null values, sorted; None if there are more than `limit` of them."""
+    found = rows.select(value).dropna().distinct().limit(limit + 1).collect()
+    return sorted(row[0] for row in found) if len(found) <= limit else None
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
@@ -60,10 +66,12 @@ def where_any(rows: DataFrame, label: str, tests: Mapping[str, Column]) -> DataF
     return rows.withColumn(label, F.explode(names)).where(F.isnotnull(label))
 
 
-def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], places: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int, place: str = "place"
+) -> DataFrame:
     """The first rows of each group, with `place` from 1. Spark cuts every map task's share before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) <= places)
 
 
 def long_report(

@@ -52,5 +52,5 @@ def skill_set(skills_text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """All words of the text in order, lower-cased."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    """All words of the text in order, lower-cased. Null has none."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)

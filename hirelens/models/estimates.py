@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hirelens.frames import with_computed
 from hirelens.functions.numbers import clamp
 from hirelens.functions.text import fold, normalize, words
-from hirelens.models.linear import bag, category, with_estimate
-from hirelens.models.profile import HIGHEST_PAY, LOWEST_PAY, TYPICAL_PAY, dated_before, experience, log_pay
+from hirelens.models.features import HIGHEST_PAY, LOWEST_PAY, TYPICAL_PAY, category, dated_before, experience, log_pay
+from hirelens.models.linear import with_estimate
 from hirelens.operators.scorecards import HIGHEST_SCORE, LOWEST_SCORE, has_valid_score
 
 
@@ -17,7 +17,7 @@ def pay_expectations(candidates: DataFrame, train_before: date) -> DataFrame:
     """A plausible pay expectation from role, location and experience, whose effects multiply."""
     tokens = F.concat(
         category("role", fold("target_role")),
-        bag("title", words("target_role")),
+        words("target_role"),
         category("location", fold("location")),
         experience(),
     )

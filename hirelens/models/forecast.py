@@ -35,7 +35,8 @@ def weekly_volume_forecast(events: DataFrame, start: date, n_weeks: int = 12, st
         "candidate_id",
     )
     every_step = F.explode(F.sequence(F.lit(0), F.lit(len(funnel) - 1)))
-    calendar = events.sparkSession.range(first_week, n_weeks, numPartitions=1).toDF("week").withColumn("step", every_step)
+    every_week = events.sparkSession.range(first_week, n_weeks, numPartitions=1).toDF("week")
+    calendar = every_week.withColumn("step", every_step)
     weeks = union_all(visits.where(week.between(first_week, n_weeks - 1)), calendar).groupBy("step", "week")
     volumes = weeks.agg(F.count_distinct("candidate_id").alias("actual"))
 

@@ -1,78 +1,33 @@
-"""Regularised linear models over hashed tokens, the machinery that the supervised models share.
+"""Regularised linear models over tokens, the machinery that the supervised models share.
 
-A model's input is one array of tokens per row. Hashing them fixes the size of the model whatever the size of the
-data, and gives unseen values a weight near zero.
+`penalty` weighs the squared coefficients against the summed loss, so it fades as the data grows.
 """
 
-from collections.abc import Sequence
-
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.models.features import fit_vectorizer, weighted
 from hirelens.sources.scratch import materialize_measured
 
-HASHED_FEATURES = 1 << 16
-
 _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-5}
 
 
-def category(name: str, value: Column) -> Column:
-    """One token for the value. Null is a category of its own."""
-    return F.array(F.concat_ws("=", F.lit(name), value))
-
-
-def bag(name: str, values: Column) -> Column:
-    """One token for each element of an array."""
-    return F.coalesce(F.transform(values, lambda value: F.concat_ws("=", F.lit(name), value)), F.array())
-
-
-def ladder(name: str, value: Column, rungs: Sequence[float], typical: float = 0) -> Column:
-    """One token for each rung between the number and a `typical` one, so that near numbers share most tokens.
-
-    Null has no tokens, like a typical number.
-    """
-    passed = F.filter(F.lit(list(rungs)), lambda rung: F.when(rung > typical, value >= rung).otherwise(value < rung))
-    return bag(name, passed)
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="tokens", outputCol="features").transform(rows)
-
-
-def _examples(training: DataFrame, tokens: Column, label: Column) -> tuple[DataFrame, dict]:
-    """Weighted training vectors, equal ones merged, with the `n` rows they stand for and the label's range."""
-    merged = training.groupBy(tokens.alias("tokens"), label.cast("double").alias("label"))
-    examples, summary = materialize_measured(
-        merged.agg(F.count("*").alias("weight")), n=F.sum("weight"), low=F.min("label"), high=F.max("label")
-    )
-    return _hashed(examples), summary
-
-
-def _with_margin(rows: DataFrame, tokens: Column, model) -> DataFrame:
-    # Only the coefficients go to the executors. A fitted classifier also holds its session, which Spark cannot
-    # serialise once any query has used `observe`.
-    weighing = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="terms")
-    terms = F.unwrap_udt("terms")["values"]
-    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-    return weighing.transform(_hashed(rows.withColumn("tokens", tokens))).select(*rows.columns, margin.alias("margin"))
-
-
 def with_probability(rows: DataFrame, training: DataFrame, tokens: Column, label: Column, penalty: float) -> DataFrame:
     """Add `probability`, the chance of a true `label` by logistic regression on `training`.
 
-    `penalty` weighs the squared coefficients against the summed loss, so it fades as the data grows. Without
-    examples of both outcomes, the chance follows Laplace's rule of succession.
+    Without examples of both outcomes, the chance follows Laplace's rule of succession.
     """
     examples, summary = _examples(training, tokens, label)
     if summary["low"] == summary["high"]:
         n = summary["n"] or 0
         return rows.withColumn("probability", F.lit((n * (summary["low"] or 0.0) + 1) / (n + 2)))
-    model = LogisticRegression(family="binomial", regParam=penalty / summary["n"], **_SOLVER).fit(examples)
+    regression = LogisticRegression(family="binomial", regParam=penalty / summary["n"], **_SOLVER)
     probability = 1 / (1 + F.exp(-F.col("margin")))
-    return _with_margin(rows, tokens, model).withColumn("probability", probability).drop("margin")
+    return _with_margin(rows, tokens, regression, examples).withColumn("probability", probability).drop("margin")
 
 
 def with_estimate(rows: DataFrame, training: DataFrame, tokens: Column, label: Column, penalty: float) -> DataFrame:
@@ -80,5 +35,22 @@ def with_estimate(rows: DataFrame, training: DataFrame, tokens: Column, label: C
     examples, summary = _examples(training, tokens, label)
     if summary["low"] == summary["high"]:
         return rows.withColumn("estimate", F.lit(summary["low"]).cast("double"))
-    model = LinearRegression(solver="l-bfgs", regParam=penalty / summary["n"], **_SOLVER).fit(examples)
-    return _with_margin(rows, tokens, model).withColumnRenamed("margin", "estimate")
+    regression = LinearRegression(solver="l-bfgs", regParam=penalty / summary["n"], **_SOLVER)
+    return _with_margin(rows, tokens, regression, examples).withColumnRenamed("margin", "estimate")
+
+
+def _examples(training: DataFrame, tokens: Column, label: Column) -> tuple[DataFrame, dict]:
+    """The weighted examples, with the `n` rows they stand for and the label's range."""
+    examples = weighted(training, tokens.alias("tokens"), label.cast("double").alias("label"))
+    return materialize_measured(examples, n=F.sum("weight"), low=F.min("label"), high=F.max("label"))
+
+
+def _with_margin(rows: DataFrame, tokens: Column, regression: Estimator, examples: DataFrame) -> DataFrame:
+    vectorizer = fit_vectorizer(examples)
+    model = regression.fit(vectorizer.transform(examples))
+    # Only the coefficients go to the executors. A fitted classifier also holds its session, which Spark cannot
+    # serialise once any query has used `observe`.
+    weighing = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="terms")
+    terms = weighing.transform(vectorizer.transform(rows.withColumn("tokens", tokens)))
+    margin = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), lambda total, term: total + term)
+    return terms.select(*rows.columns, margin.alias("margin"))

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import with_seconds
+from hirelens.frames import with_computed, with_seconds
 from hirelens.functions.text import fold, skill_set, words
 from hirelens.functions.times import date_of, seconds_at
-from hirelens.models.linear import bag, category, ladder, with_probability
-from hirelens.models.profile import dated_before, experience, log_pay
+from hirelens.models.features import category, dated_before, experience, ladder, log_pay
+from hirelens.models.linear import with_probability
 from hirelens.operators.events import busy_candidates, closed_stays, stage_filter, with_stage_flag
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.sources.scratch import materialize, materialize_measured
@@ -23,17 +23,17 @@ def interview_propensity(
     candidates: DataFrame, events: DataFrame, train_before: date, stages: StageModel = STAGES
 ) -> DataFrame:
     """The chance that an application reaches an interview, from its role, experience, channel and skills."""
-    skills = skill_set("skills_text")
     tokens = F.concat(
         category("channel", fold("source_channel")),
-        bag("role", words("target_role")),
-        bag("skill", skills),
-        ladder("breadth", F.size(skills), range(2, 10), typical=5),
+        words("target_role"),
+        F.col("skills"),
+        ladder("breadth", F.size("skills"), range(2, 10), typical=5),
         experience(),
     )
     labelled = with_stage_flag(candidates, events, "reached_interview", *stages.labels_of("interview"))
-    is_past = dated_before("applied_at", train_before)
-    scored = with_probability(labelled.where(~is_past), labelled.where(is_past), tokens, F.col("reached_interview"), penalty=50)
+    labelled = with_computed(labelled, skills=skill_set("skills_text"))
+    is_past, reached = dated_before("applied_at", train_before), F.col("reached_interview")
+    scored = with_probability(labelled.where(~is_past), labelled.where(is_past), tokens, reached, penalty=50)
     return scored.select("candidate_id", "reached_interview", "probability")
 
 
@@ -51,7 +51,7 @@ def offer_acceptance(
     tokens = F.concat(
         category("channel", fold("source_channel")),
         category("location", fold("location")),
-        bag("role", words("target_role")),
+        words("target_role"),
         ladder("pay", 10 * log_pay(), range(-8, 9)),
         experience(),
     )
@@ -90,7 +90,8 @@ def stale_risk(events: DataFrame, candidates: DataFrame, train_before: date, sta
         category("weekday", F.weekday(date_of("entered"))),
         ladder("owner", 4 * F.col("owner_record"), range(-8, 9)),
     )
-    scored = with_probability(stays.where(F.col("entered") >= cut_off), stays.where(is_past), tokens, is_stale, penalty=10)
+    recent = stays.where(F.col("entered") >= cut_off)
+    scored = with_probability(recent, stays.where(is_past), tokens, is_stale, penalty=10)
     return scored.select("event_id", "is_stale", "probability")
 
 

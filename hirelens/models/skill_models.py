@@ -2,46 +2,33 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, Normalizer, StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IndexToString, Normalizer, StringIndexerModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import normalize
-from hirelens.models.profile import dated_before
+from hirelens.models.features import dated_before, fit_vectorizer, most_common, weighted
 from hirelens.operators.skills import with_skills
-from hirelens.sources.scratch import materialize
+from hirelens.sources.scratch import materialize, materialize_counted
 
-# These bound the size of a model. Applicants with rarer skills or roles still get a result.
-VOCABULARY_SIZE = 20_000
+# This bounds the size of the model. Applicants for rarer roles still get a suggestion.
 ROLES_TO_SUGGEST = 500
 
 
-def _most_common(examples: DataFrame, value: Column, count: int) -> list[str]:
-    totals = examples.select(value.alias("value"), "weight").groupBy("value").agg(F.sum("weight").alias("weight"))
-    return [row["value"] for row in totals.orderBy(F.desc("weight"), "value").limit(count).collect()]
-
-
-def _weighted(rows: DataFrame, *columns: str) -> DataFrame:
-    return materialize(rows.groupBy(*columns).agg(F.count("*").alias("weight")))
-
-
-def _vectorizer(vocabulary: list[str], output: str) -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="skills", outputCol=output)
-
-
 def role_suggestion(candidates: DataFrame, train_before: date) -> DataFrame:
     """The likeliest target role for each applicant's skills, by naive Bayes; null if there is nothing to learn."""
-    people = with_skills(candidates).withColumn("target_role", F.nullif(normalize("target_role"), F.lit("")))
+    people = _with_skill_tokens(candidates).withColumn("target_role", F.nullif(normalize("target_role"), F.lit("")))
     teaches = dated_before("applied_at", train_before) & F.isnotnull("target_role")
     asking = people.where(~teaches)
-    examples = _weighted(people.where(teaches), "target_role", "skills")
-    roles = _most_common(examples, F.col("target_role"), ROLES_TO_SUGGEST)
+    examples = materialize(weighted(people.where(teaches), "target_role", "tokens"))
+    roles = most_common(examples, F.col("target_role"), ROLES_TO_SUGGEST)
     if not roles:
         return asking.select("candidate_id", "target_role", F.lit(None).cast("string").alias("suggested_role"))
 
-    vectorizer = _vectorizer(_most_common(examples, F.explode("skills"), VOCABULARY_SIZE), "features")
+    vectorizer = fit_vectorizer(examples)
     numbering = StringIndexerModel.from_labels(roles, inputCol="target_role", outputCol="label", handleInvalid="skip")
     model = NaiveBayes(smoothing=0.05, weightCol="weight").fit(numbering.transform(vectorizer.transform(examples)))
     naming = IndexToString(inputCol="prediction", outputCol="suggested_role", labels=roles)
@@ -51,14 +38,18 @@ def role_suggestion(candidates: DataFrame, train_before: date) -> DataFrame:
 
 def skill_segments(candidates: DataFrame, n_segments: int = 12, seed: int = 0) -> DataFrame:
     """Pools of applicants with similar skills, by k-means on unit vectors, so that long lists weigh no more."""
-    people = with_skills(candidates).withColumn("n_skills", F.size("skills"))
-    examples = _weighted(people, "skills")
-    vocabulary = _most_common(examples, F.explode("skills"), VOCABULARY_SIZE)
-    if not vocabulary:
+    people = _with_skill_tokens(candidates).withColumn("n_skills", F.size("tokens"))
+    examples, n_examples = materialize_counted(weighted(people, "tokens"))
+    if not n_examples:
         return people.select("candidate_id", "n_skills", F.lit(0).alias("segment"))
 
-    vectorizer, to_unit_length = _vectorizer(vocabulary, "held"), Normalizer(inputCol="held", outputCol="features")
-    means = KMeans(k=n_segments, seed=seed, weightCol="weight", predictionCol="segment", tol=1e-3)
-    model = means.fit(to_unit_length.transform(vectorizer.transform(examples)))
-    pooled = model.transform(to_unit_length.transform(vectorizer.transform(people)))
-    return pooled.select("candidate_id", "n_skills", "segment")
+    steps = [
+        fit_vectorizer(examples),
+        Normalizer(inputCol="features", outputCol="direction"),
+        KMeans(k=n_segments, seed=seed, tol=1e-3, featuresCol="direction", weightCol="weight", predictionCol="segment"),
+    ]
+    return Pipeline(stages=steps).fit(examples).transform(people).select("candidate_id", "n_skills", "segment")
+
+
+def _with_skill_tokens(candidates: DataFrame) -> DataFrame:
+    return with_skills(candidates).withColumnRenamed("skills", "tokens")

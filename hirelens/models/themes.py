@@ -8,6 +8,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import with_computed
 from hirelens.functions.text import words
 from hirelens.operators.events import stage_filter
 from hirelens.operators.scorecards import has_valid_score
@@ -63,7 +64,8 @@ def feedback_themes(
 def _discover(sentences: DataFrame, n_themes: int, min_share: float) -> DataFrame:
     """At most `n_themes` rows: a `theme` and one `word` of it by which to look it up."""
     distinct, measures = materialize_measured(sentences.groupBy("text").count(), n=F.sum("count"))
-    starts = distinct.withColumn("words", words("text")).select("count", "words", F.posexplode("words").alias("at", "_"))
+    worded = distinct.withColumn("words", words("text"))
+    starts = worded.select("count", "words", F.posexplode("words").alias("at", "word"))
     lengths = F.sequence(F.lit(1), F.least(F.lit(LONGEST_PHRASE), F.size("words") - F.col("at")))
     phrase = F.array_join(F.slice("words", F.col("at") + 1, F.col("length")), " ")
     phrases = starts.withColumn("length", F.explode(lengths)).groupBy(phrase.alias("theme"), "length")
@@ -85,9 +87,11 @@ def _mentions(sentences: DataFrame, themes: DataFrame) -> DataFrame:
     def spaced(text: Column) -> Column:
         return F.concat(F.lit(" "), text, F.lit(" "))
 
-    looked_up = sentences.withColumn("words", words("text")).withColumn("word", F.explode(F.array_distinct("words")))
-    found = looked_up.join(F.broadcast(themes), "word")
-    found = found.where(spaced(F.array_join("words", " ")).contains(spaced(F.col("theme"))))
+    looked_up = with_computed(sentences, words=words("text"))
+    looked_up = with_computed(looked_up, line=spaced(F.array_join("words", " ")))
+    looked_up = looked_up.withColumn("word", F.explode(F.array_distinct("words")))
+    # `_discover` limits the number of themes.
+    found = looked_up.join(F.broadcast(themes), "word").where(F.col("line").contains(spaced(F.col("theme"))))
     return found.groupBy("candidate_id", "theme").agg(
         F.count("*").alias("n_mentions"), F.sum("score").alias("score_total"), F.count("score").alias("n_scores")
     )

@@ -48,7 +48,8 @@ def _stage_averages(events: DataFrame, stages: StageModel) -> DataFrame:
 def _stale_stays(events: DataFrame, stages: StageModel) -> DataFrame:
     stale = stage_intervals(events, stages=stages).where(F.col("duration_days") > stages.stale_after_days)
     rounded = F.round("duration_days", 2).alias("duration_days")
-    return stale.select("candidate_id", "stage_name", rounded, "entered_stage_at", "exited_stage_at")
+    # A sort reads its input twice. Behind a shuffle, that is the few stale stays instead of all events.
+    return stale.select("candidate_id", "stage_name", rounded, "entered_stage_at", "exited_stage_at").hint("rebalance")
 
 
 def stage_metrics(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:

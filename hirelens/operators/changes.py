@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.frames import union_all
-from hirelens.operators.constraints import lacks_required
+from hirelens.operators.constraints import lacks_required, unknown_parents
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.scale.timeline import Timeline, next_row, previous_row, sum_so_far
 from hirelens.schemas import Table
@@ -41,11 +41,8 @@ def with_rejection_reason(feed: DataFrame, table: Table, parent_ids: DataFrame |
     if parent_ids is None:
         return feed.withColumn("reason", reason)
     key = table.parent.key
-    # The feed is the small side, so it filters the parents before they are made distinct.
-    named = parent_ids.select(key).join(feed.select(key).distinct(), key, "left_semi")
-    known = named.distinct().withColumn("has_parent", F.lit(True))
-    checked = lookup_join(feed, known, [key], "message_id", how="left")
-    return checked.select(*feed.columns, reason.when(F.isnull("has_parent"), "unknown_parent").alias("reason"))
+    checked = lookup_join(feed, unknown_parents(feed, parent_ids, key), [key], "message_id", how="left")
+    return checked.select(*feed.columns, reason.when(F.isnotnull("n_orphans"), "unknown_parent").alias("reason"))
 
 
 def apply_messages(rows: DataFrame, messages: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import long_report, union_all, with_computed
+from hirelens.frames import long_report, top_per_group, union_all, with_computed
+from hirelens.functions import column_named
 from hirelens.functions.labels import step_flag, step_mask
 from hirelens.functions.numbers import to_id, to_number
 from hirelens.functions.text import is_blank, normalize, strip
@@ -58,12 +59,11 @@ def blank_filter(rows: DataFrame, column: str, keep_blank: bool = False) -> Data
 def dedup_keep_first(rows: DataFrame, keys: Sequence[str] = IDENTITY, order: str = "candidate_id") -> DataFrame:
     """The whole row with the lowest id `order` of each key. Missing and non-numeric ids come last.
 
-    This is an aggregate, so a flood of copies is reduced before the shuffle. Rows with equal ids are decided
-    by their contents, which makes a rerun pick the same one.
+    Rows with equal ids are decided by their contents, which makes a rerun pick the same one.
     """
     number = to_id(order) if rows.schema[order].dataType == TEXT else F.col(order)
-    ranked = F.struct(F.coalesce(number, F.lit(2**63 - 1)).alias("rank"), F.struct("*").alias("row"))
-    return rows.groupBy(*keys).agg(F.min(ranked).alias("first")).select("first.row.*")
+    contents = [column_named(name) for name in rows.columns if name not in keys]
+    return top_per_group(rows, keys, [number.asc_nulls_last(), *contents], 1, "_place").drop("_place")
 
 
 def clean_candidates(candidates: DataFrame) -> DataFrame:

@@ -45,15 +45,24 @@ def not_null_violations(tables: Tables) -> DataFrame:
     return union_all(*found)
 
 
+def unknown_parents(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Each `key` that some rows name and no parent has, with the number of those rows, `n_orphans`.
+
+    The two sides are stacked and aggregated, since an anti join would send all rows of one parent to one task.
+    """
+    stacked = union_all(rows.select(key).dropna(), parents.select(key, F.lit(True).alias("is_parent")))
+    per_key = stacked.groupBy(key).agg(F.count("*").alias("n_orphans"), F.bool_or("is_parent").alias("is_known"))
+    return per_key.where(F.isnull("is_known")).drop("is_known")
+
+
 def foreign_key_violations(tables: Tables) -> DataFrame:
     """Rows that name a parent which does not exist."""
     found = []
     for table in STORED_TABLES:
         if table.parent:
             key = table.parent.key
-            references = tables[table.name].where(F.isnotnull(key)).groupBy(key).count()
-            orphans = references.join(tables[table.parent.name].select(key).distinct(), key, "left_anti")
-            found.append(_findings(orphans, table, "foreign_key", {key: F.sum("count")}))
+            unknown = unknown_parents(tables[table.name], tables[table.parent.name], key)
+            found.append(_findings(unknown, table, "foreign_key", {key: F.sum("n_orphans")}))
     return union_all(*found)
 
 
@@ -73,9 +82,9 @@ def count_violating_rows(tables: Tables, table: Table) -> int:
         return 0
     rows, faulty = tables[table.name], lacks_required(table)
     if table.parent:
-        parents = tables[table.parent.name].select(table.parent.key, F.lit(True).alias("has_parent")).distinct()
-        rows = lookup_join(rows, parents, [table.parent.key], spread_by=table.key, how="left")
-        faulty = faulty | F.isnull("has_parent")
+        unknown = unknown_parents(rows, tables[table.parent.name], table.parent.key)
+        rows = lookup_join(rows, unknown, [table.parent.key], spread_by=table.key, how="left")
+        faulty = faulty | F.isnotnull("n_orphans")
     per_key = rows.groupBy(table.key).agg(F.count("*").alias("n_rows"), F.bool_or(faulty).alias("faulty"))
     violating = per_key.where(F.col("faulty") | (F.col("n_rows") > 1))
     return violating.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.frames import added_up
 from hirelens.functions.text import normalize
 from hirelens.operators.scorecards import has_valid_score
 from hirelens.scale.hot_groups import HotGroups, lookup_join
@@ -57,7 +58,10 @@ def leniency_adjusted_scores(scorecards: DataFrame, penalty: float = 5.0, tolera
     n, total = F.col("n"), F.col("total")
     effect = (total - n * panels.mean - F.col("pull")) / (n + penalty)
     return panels.per_candidate(_leniencies(panels, tolerance), "leniency").select(
-        "candidate_id", n.alias("n_scores"), (total / n).alias("raw_score"), (panels.mean + effect).alias("adjusted_score")
+        "candidate_id",
+        n.alias("n_scores"),
+        (total / n).alias("raw_score"),
+        (panels.mean + effect).alias("adjusted_score"),
     )
 
 
@@ -110,6 +114,5 @@ def _with_image(panels: _Panels, state: DataFrame) -> DataFrame:
     """Add `image`, the system's matrix times `guess`: its own weight less what the candidates absorb."""
     pulled = panels.per_candidate(state, "guess")
     shares = pulled.select("candidate_id", (F.col("pull") / (F.col("n") + panels.penalty)).alias("share"))
-    absorbed = panels.with_candidates(shares).groupBy("interviewer").agg(F.sum(F.col("n") * F.col("share")).alias("absorbed"))
-    image = F.col("weight") * F.col("guess") - F.col("absorbed")
-    return absorbed.join(state, "interviewer").withColumn("image", image).drop("absorbed")
+    absorbed = panels.with_candidates(shares).select("interviewer", (-F.col("n") * F.col("share")).alias("image"))
+    return added_up(["interviewer"], state.withColumn("image", F.col("weight") * F.col("guess")), absorbed)

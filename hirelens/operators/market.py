@@ -9,11 +9,12 @@ from hirelens.scale.hot_groups import lookup_join
 from hirelens.scale.timeline import Timeline, group_total, sum_so_far
 
 _PAY = "compensation_expectation"
+_RANGE = ("est_comp_low", "est_comp_high")
 
 
 def _sound_ranges(market: DataFrame) -> DataFrame:
     ranges = market.where((F.col("est_comp_low") > 0) & (F.col("est_comp_low") <= F.col("est_comp_high")))
-    located = ranges.select(fold("company").alias("employer"), fold("location").alias("place"), "est_comp_low", "est_comp_high")
+    located = ranges.select(fold("company").alias("employer"), fold("location").alias("place"), *_RANGE)
     return located.where(F.col("place") != "")
 
 
@@ -42,14 +43,13 @@ def market_band_supply(market: DataFrame, candidates: DataFrame) -> DataFrame:
     expectations, and the running count is read off there.
     """
     bands = _sound_ranges(market).drop("employer").distinct()
-    ends = bands.select("place", F.explode(F.array("est_comp_low", "est_comp_high")).alias("pay"))
+    ends = bands.withColumn("pay", F.explode(F.array(*_RANGE)))
     asking = candidates.where(F.col(_PAY) > 0).select(fold("location").alias("place"), F.col(_PAY).alias("pay"))
     amounts = union_all(asking.withColumn("is_end", F.lit(False)), ends.withColumn("is_end", F.lit(True)))
     histogram = amounts.groupBy("place", "pay").agg(F.count_if(~F.col("is_end")).alias("n"))
     running = Timeline.of_distinct(["place"], "pay").annotate(histogram, up_to=sum_so_far("n"), total=group_total("n"))
 
-    wanted = bands.withColumn("pay", F.explode(F.array("est_comp_low", "est_comp_high")))
-    per_band = wanted.join(running, ["place", "pay"]).groupBy(F.col("place").alias("location"), "est_comp_low", "est_comp_high")
+    per_band = ends.join(running, ["place", "pay"]).groupBy(F.col("place").alias("location"), *_RANGE)
     below, up_to_high = F.min(F.col("up_to") - F.col("n")), F.max("up_to")
     return per_band.agg(
         below.alias("n_below"), (up_to_high - below).alias("n_within"), (F.max("total") - up_to_high).alias("n_above")

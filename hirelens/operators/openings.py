@@ -13,6 +13,7 @@ from hirelens.operators.kpis import OPEN_STATUS
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.scale.percentiles import exact_percentiles
 from hirelens.scale.timeline import as_of_join
+from hirelens.sources.scratch import materialize
 from hirelens.stages import STAGES, StageModel
 
 
@@ -75,10 +76,11 @@ def opening_time_to_fill(
     """
     named = candidates.withColumn("role", normalize("target_role")).where(F.col("role") != "")
     applications = where_readable(named, applied="applied_at").select("candidate_id", "role", "applied")
-    openings = where_readable(roles, applied="open_date").select(normalize("role_name").alias("role"), "applied", "role_id")
+    openings = where_readable(roles, applied="open_date").withColumn("role", normalize("role_name"))
+    openings = openings.select("role", "applied", "role_id")
 
     # A hire takes the same route to its opening as the application did, which saves joining them afterwards.
-    arrivals = union_all(applications, _first_hires(applications, events, stages))
+    arrivals = union_all(applications, materialize(_first_hires(applications, events, stages)))
     placed = as_of_join(arrivals, openings, ["role"], "applied", "candidate_id", HotGroups.find(named, ["role"]))
     results = placed.groupBy("match.role_id").agg(
         F.count_if(F.isnull("hired_at")).alias("n_candidates"),

@@ -9,13 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import union_all, with_computed
+from hirelens.frames import few_values, union_all, with_computed
+from hirelens.functions import column_named
 from hirelens.functions.csv_fields import field_named, field_text, split_fields
 from hirelens.functions.numbers import to_id, to_integer
 from hirelens.operators.cleaning import CANDIDATE_NUMBERS, coerce_numeric
+from hirelens.operators.constraints import unknown_parents
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.schemas import CANDIDATES, INTEGER, STORED_TABLES, Table
-from hirelens.sources.csv_files import MALFORMED, column_named
+from hirelens.sources.csv_files import MALFORMED
 
 LOADED = "loaded"
 
@@ -41,9 +43,8 @@ def _meant_for(records: DataFrame, table: Table) -> DataFrame:
 def extra_columns(records: DataFrame, table: Table) -> list[str]:
     """The names, sorted, that the table's headers have beyond its schema."""
     headers = _meant_for(records, table).select("header_line").distinct()
-    names = headers.select(F.explode(_header_names()).alias("name")).distinct()
-    found = [row["name"] for row in names.orderBy("name").limit(MAX_COLUMNS + 1).collect()]
-    if len(found) > MAX_COLUMNS:
+    found = few_values(headers, F.explode(_header_names()), MAX_COLUMNS)
+    if found is None:
         raise ValueError(f"the headers for {table.name} name more than {MAX_COLUMNS} columns")
     return [name for name in found if name not in table.columns]
 
@@ -133,14 +134,14 @@ def record_verdicts(keys: DataFrame) -> DataFrame:
         F.min("record_id").alias("first_record"), F.count("*").alias("n_records")
     )
     repeated = per_key.where(F.col("n_records") > 1).drop("n_records")
-    parents = _meant_for(contenders, CANDIDATES).select(F.col("key").alias("parent_key")).distinct()
-    named = contenders.select("parent_key").where(F.isnotnull("parent_key")).distinct()
-    unknown = named.join(parents, "parent_key", "left_anti").withColumn("is_orphan", F.lit(True))
+    parents = _meant_for(contenders, CANDIDATES).select(F.col("key").alias("parent_key"))
+    unknown = unknown_parents(contenders, parents, "parent_key")
 
     judged = lookup_join(contenders, repeated, ["table_name", "key"], "record_id", "left")
     hot_parents = HotGroups.find(contenders, ["parent_key"])
     judged = lookup_join(judged, unknown, ["parent_key"], "record_id", "left", hot_parents)
-    verdict = F.when(F.col("record_id") > F.col("first_record"), "duplicate_key").when(F.col("is_orphan"), "orphan")
+    is_repeat = F.col("record_id") > F.col("first_record")
+    verdict = F.when(is_repeat, "duplicate_key").when(F.isnotnull("n_orphans"), "orphan")
     verdicts = union_all(
         judged.select("record_id", "table_name", verdict.alias("verdict")),
         keys.where(~contends).select("record_id", "table_name", "verdict"),

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import top_per_group, union_all, where_readable, with_computed
+from hirelens.frames import few_values, top_per_group, union_all, where_readable, with_computed
 from hirelens.functions.text import normalize
 from hirelens.functions.times import HOUR
-from hirelens.operators.events import entries, stage_members
+from hirelens.operators.events import entries, stage_filter, stage_members
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.scale.timeline import as_of_join
 from hirelens.stages import STAGES, StageModel
@@ -18,6 +18,8 @@ LOWEST_SCORE, HIGHEST_SCORE = 1, 5
 # What every interviewer is asked to score, in the order of the sheet.
 COMPETENCIES = ("Craft", "Reasoning", "Teamwork", "Delivery", "Clarity")
 
+_FEW_STAGES = 1_000
+
 
 def has_valid_score() -> Column:
     return F.col("score").between(LOWEST_SCORE, HIGHEST_SCORE)
@@ -41,7 +43,10 @@ def candidate_score_summary(scorecards: DataFrame) -> DataFrame:
     views = [["candidate_id", "subject"], ["candidate_id", "interviewer"]]
     parts = _final_scores(scorecards).groupingSets(views, "candidate_id", "subject", "interviewer")
     parts = parts.agg(
-        F.count("*").alias("n"), F.sum("score").alias("total"), F.min("score").alias("low"), F.max("score").alias("high")
+        F.count("*").alias("n"),
+        F.sum("score").alias("total"),
+        F.min("score").alias("low"),
+        F.max("score").alias("high"),
     )
 
     def per_subject(value: Column) -> Column:
@@ -103,6 +108,8 @@ def scorecard_turnaround(scorecards: DataFrame, events: DataFrame) -> DataFrame:
     cards = scorecards.withColumnRenamed("interview_stage", "stage_name")
     submissions = where_readable(cards, moment="submitted_at")
     submissions = submissions.select(*stay, "moment", normalize("interviewer_name").alias("interviewer_name"))
+    # Usually only a few stages have interviews, and the events of the others need not be read.
+    events = stage_filter(events, few_values(cards, "stage_name", _FEW_STAGES) or ())
     starts = entries(events).select(*stay, F.col("entered").alias("moment"))
     hot = HotGroups.find(union_all(cards.select(stay), events.select(stay)), stay)
     matched = as_of_join(submissions.distinct(), starts, stay, "moment", "interviewer_name", hot)
@@ -132,5 +139,5 @@ def role_shortlist(
         .join(stage_members(events, stages.hired, stages.withdrawn), "candidate_id", "left_anti")
         .join(roles.where(F.col("target_role") != ""), "candidate_id")
     )
-    best = top_per_group(available, "target_role", [F.desc("avg_score"), F.desc("n_scores"), "candidate_id"], places)
+    best = top_per_group(available, ["target_role"], [F.desc("avg_score"), F.desc("n_scores"), "candidate_id"], places)
     return best.select("target_role", "place", "candidate_id", "n_scores", "avg_score")

@@ -26,7 +26,7 @@ def top_skills_by_role(
     applicants = with_stage_flag(applicants.where(F.col("target_role") != ""), events, "hired", stages.hired)
     per_skill = applicants.withColumn("skill", F.explode(skill_set("skills_text"))).groupBy("target_role", "skill")
     counts = per_skill.agg(F.count("*").alias("n_candidates"), F.count_if("hired").alias("n_hired"))
-    top = top_per_group(counts, "target_role", [F.desc("n_candidates"), "skill"], places)
+    top = top_per_group(counts, ["target_role"], [F.desc("n_candidates"), "skill"], places)
     return top.select("target_role", "place", "skill", "n_candidates", "n_hired")
 
 

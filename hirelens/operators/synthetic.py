@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.frames import union_all, with_computed
+from hirelens.frames import few_values, union_all, with_computed
 from hirelens.functions.draws import Draws
 from hirelens.functions.labels import label_at
 from hirelens.functions.numbers import clamp
@@ -18,6 +18,7 @@ from hirelens.functions.times import iso_text, parse_seconds, seconds_at, shift
 from hirelens.operators.events import stage_members
 from hirelens.operators.scorecards import COMPETENCIES, HIGHEST_SCORE, LOWEST_SCORE
 from hirelens.schemas import STAGE_EVENTS
+from hirelens.session import shuffle_partitions
 from hirelens.stages import STAGES, StageModel
 
 SYLLABLES = "ba den dri el fa gor ha is jo ka lem mi nor o pe qui ra sel tan u ve wyn yo zar".split()
@@ -65,6 +66,13 @@ def _shortly_before(draws: Draws, as_of: date, min_days: int, max_days: int) ->
     return shift(F.lit(seconds_at(as_of)), -days, -hours)
 
 
+def redate_roles(roles: DataFrame, as_of: date, seed: int = 42) -> DataFrame:
+    """The openings, as opened 10 to 35 days before `as_of` and due 40 to 70 days after it."""
+    draws = Draws(seed, "role_id")
+    offsets = {"open_date": -draws.integer("opened", 10, 35), "target_close_date": draws.integer("due", 40, 70)}
+    return roles.withColumns({name: F.date_add(F.lit(as_of), days).cast("string") for name, days in offsets.items()})
+
+
 def synth_candidates(
     roles: DataFrame,
     n: int,
@@ -77,8 +85,8 @@ def synth_candidates(
 
     Skills come from the role's pool in `skill_pools`. A role without one gets seven of `SKILLS`.
     """
-    names = sorted(row[0] for row in roles.select("role_name").distinct().limit(MAX_ROLE_NAMES + 1).collect())
-    if n and not 0 < len(names) <= MAX_ROLE_NAMES:
+    names = few_values(roles, "role_name", MAX_ROLE_NAMES)
+    if n and not names:
         raise ValueError(f"mock candidates need from 1 to {MAX_ROLE_NAMES} distinct role names")
     draws = Draws(seed, "candidate_id")
     people = with_computed(
@@ -170,7 +178,9 @@ def synth_outcomes(events: DataFrame, seed: int = 42, stages: StageModel = STAGE
     return union_all(events, endings).select(STAGE_EVENTS.columns)
 
 
-def inject_invalid_labels(events: DataFrame, rate: float = 0.01, seed: int = 42, stages: StageModel = STAGES) -> DataFrame:
+def inject_invalid_labels(
+    events: DataFrame, rate: float = 0.01, seed: int = 42, stages: StageModel = STAGES
+) -> DataFrame:
     """Replace the label of about `rate` of the events with the mark for an invalid one."""
     struck = Draws(seed, "event_id").chance("invalid label", rate)
     return events.withColumn("stage_name", F.when(struck, stages.invalid_mark).otherwise(F.col("stage_name")))
@@ -187,6 +197,8 @@ def synth_scorecards(events: DataFrame, as_of: date, seed: int = 42, stages: Sta
     """Sheets by two to four interviewers for 82% of the panel candidates. 12% of sheets skip a competency."""
     candidate = Draws(seed, "candidate_id")
     scored = stage_members(events, stages.panel).where(~candidate.chance("unscored", 0.18))
+    # Each id grows into a dozen wide rows, so Spark must not merge these partitions for being small.
+    scored = scored.repartition(shuffle_partitions(events.sparkSession), "candidate_id")
     seats = F.sequence(F.lit(0), candidate.integer("panel size", 2, _MAX_INTERVIEWERS) - 1)
 
     sheet = Draws(seed, "candidate_id", "seat")

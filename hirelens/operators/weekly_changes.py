@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelens.frames import union_all
+from hirelens.frames import small_frame, union_all
 from hirelens.functions.times import week_label, week_number
 from hirelens.operators.events import dated_events
 from hirelens.operators.funnel import weekly_counts
@@ -19,11 +19,6 @@ def report_schema(stages: StageModel = STAGES) -> StructType:
     return schema_of(year_week=TEXT, **{step.name: INTEGER for step in stages.steps})
 
 
-def distinct_weeks(rows: DataFrame) -> list[int | None]:
-    """The values of `week`. The calendar bounds them: 54 a year, and null."""
-    return [row["week"] for row in rows.select("week").distinct().collect()]
-
-
 def touched_weeks(before: DataFrame, after: DataFrame, stages: StageModel = STAGES) -> list[int | None]:
     """The week numbers that gain or lose an entry when the events `before` become the events `after`."""
     signed = union_all(
@@ -31,7 +26,9 @@ def touched_weeks(before: DataFrame, after: DataFrame, stages: StageModel = STAG
         dated_events(after, stages).withColumn("sign", F.lit(1)),
     )
     entries = signed.groupBy(week_number(F.col("entered_date")).alias("week"), "candidate_id", "stage_name")
-    return distinct_weeks(entries.agg(F.sum("sign").alias("net")).where(F.col("net") != 0))
+    changed = entries.agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
+    # The calendar bounds these: 54 a year, and null.
+    return [row["week"] for row in changed.select("week").distinct().collect()]
 
 
 def _is_among(weeks: Sequence[int | None]) -> Column:
@@ -42,6 +39,6 @@ def _is_among(weeks: Sequence[int | None]) -> Column:
 def recount(masks: DataFrame, weeks: Sequence[int | None], stages: StageModel = STAGES) -> DataFrame:
     """Changes for the stored report: the row of each of `weeks`, or its deletion if the week is now empty."""
     counts = weekly_counts(masks.where(_is_among(weeks)), stages).withColumn(DELETED, F.lit(False))
-    listed = masks.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(weeks)).cast("array<int>")).alias("week"))
+    listed = small_frame(masks.sparkSession, [{"week": week} for week in weeks], schema_of(week=INTEGER))
     rows = union_all(counts, listed.select(week_label("week").alias("year_week"), F.lit(True).alias(DELETED)))
     return rows.groupBy("year_week").agg(*(F.min(name).alias(name) for name in rows.columns[1:]))

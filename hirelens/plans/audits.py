@@ -16,6 +16,21 @@ def store_integrity(spark: SparkSession, store_dir: str) -> DataFrame:
     return constraints.constraint_violations(Store(spark, store_dir).read_all())
 
 
+def primary_key_violations(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Missing and repeated keys in the stored tables."""
+    return constraints.primary_key_violations(Store(spark, store_dir).read_all())
+
+
+def not_null_violations(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Nulls in the required columns of the stored tables."""
+    return constraints.not_null_violations(Store(spark, store_dir).read_all())
+
+
+def foreign_key_violations(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stored events and scorecards whose candidate is not stored."""
+    return constraints.foreign_key_violations(Store(spark, store_dir).read_all())
+
+
 def events_by_stage(spark: SparkSession, store_dir: str) -> DataFrame:
     """How many events carry each stage label."""
     return counts.events_by_stage(Store(spark, store_dir).events)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from hirelens.frames import long_report, union_all
 from hirelens.functions.numbers import to_id
 from hirelens.operators import cleaning, duplicates, events, records
-from hirelens.plans.exports import export
+from hirelens.plans.exports import export, export_all
 from hirelens.schemas import CANDIDATES, CSV_RECORDS, INTEGER, SCORECARDS, STAGE_EVENTS, Table, schema_of
 from hirelens.session import in_parallel
 from hirelens.sources.csv_files import MALFORMED, read_delivered_text
-from hirelens.sources.scratch import materialize, scratch_folder
+from hirelens.sources.scratch import materialize
 from hirelens.sources.store import Store
 
 MERGED_IDS = Table("merged_candidate_ids", schema_of(candidate_id=INTEGER, original_id=INTEGER), key="candidate_id")
@@ -47,12 +47,11 @@ def clean_and_validate(spark: SparkSession, raw_dir: str, out_dir: str | None =
         "events_clean": cleaning.clean_events(raw_events),
         "invalid_stage_events": cleaning.invalid_events(raw_events),
     }
-    out_dir = out_dir or scratch_folder(spark, "clean")
-    written = in_parallel(spark, lambda name: export(datasets[name], name, out_dir), list(datasets))
+    written = export_all(datasets, out_dir)
 
     removed = F.zeroifnull(F.sum(F.col("n_applications") - 1))
     counters = [
-        *((rows, {name: F.count("*")}) for name, rows in zip(datasets, written)),
+        *((rows, {name: F.count("*")}) for name, rows in written.items()),
         (cleaning.originals(raw_candidates), {"candidates_duplicates_removed": removed}),
         (union_all(*(rows.select(MALFORMED) for rows in raw)), {"malformed_records": F.count_if(MALFORMED)}),
     ]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens import defaults
-from hirelens.operators import events, funnel, journeys, kpis, trends
+from hirelens.operators import funnel, journeys, kpis, trends
 from hirelens.sources.store import Store
 
 
@@ -14,6 +14,12 @@ def funnel_metrics(spark: SparkSession, store_dir: str) -> DataFrame:
     return funnel.funnel_metrics(Store(spark, store_dir).events)
 
 
+def funnel_by(spark: SparkSession, store_dir: str, column: str = "source_channel") -> DataFrame:
+    """The funnel for each value of a candidate column, such as the channel, the location or the owner."""
+    store = Store(spark, store_dir)
+    return funnel.role_funnel_metrics(store.events, store.candidates, by=column)
+
+
 def reach_flags(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per candidate with a flag for each funnel step and exit reached."""
     return funnel.reach_flags(Store(spark, store_dir).events)
@@ -63,16 +69,6 @@ def weekly_application_trend(spark: SparkSession, store_dir: str) -> DataFrame:
     return trends.weekly_application_trend(Store(spark, store_dir).candidates)
 
 
-def dated_events(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The events behind the weekly report, with their date and week of entry."""
-    return events.dated_events(Store(spark, store_dir).events)
-
-
-def latest_stage(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Each candidate's latest event and number of events."""
-    return events.latest_stage(Store(spark, store_dir).events)
-
-
 def kpi_history(
     spark: SparkSession, store_dir: str, since: date = defaults.HISTORY_START, as_of: date = defaults.AS_OF
 ) -> DataFrame:

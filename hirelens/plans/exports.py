@@ -1,10 +1,14 @@
-"""The six CSV datasets behind the dashboard, one at a time or all together. Each returns what it wrote."""
+"""CSV exports: the six datasets behind the dashboard, singly or together, and the tables themselves."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.frames import in_listed_order, union_all
 from hirelens.operators import aging, funnel, hygiene, kpis
+from hirelens.operators.counts import table_counts
+from hirelens.session import in_parallel
 from hirelens.sources.csv_files import write_csv
 from hirelens.sources.scratch import scratch_folder
 from hirelens.sources.store import Store
@@ -15,6 +19,17 @@ def export(rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     return write_csv(rows, f"{out_dir or scratch_folder(rows.sparkSession, 'export')}/{name}")
 
 
+def export_all(datasets: Mapping[str, DataFrame], out_dir: str | None) -> dict[str, DataFrame]:
+    """`export` several datasets at once."""
+    spark = next(iter(datasets.values())).sparkSession
+    return dict(zip(datasets, in_parallel(spark, lambda name: export(datasets[name], name, out_dir), list(datasets))))
+
+
+def export_tables(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the five stored tables as a CSV delivery, and count the rows written."""
+    return table_counts(export_all(Store(spark, store_dir).read_all(), out_dir))
+
+
 def stage_metrics(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the count and the mean, shortest and longest time in each stage."""
     return export(aging.stage_metrics(Store(spark, store_dir).events), "stage_metrics", out_dir)
@@ -35,18 +50,21 @@ def data_hygiene_report(spark: SparkSession, store_dir: str, out_dir: str | None
 def kpi_summary(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the eleven headline KPIs."""
     store = Store(spark, store_dir)
-    return export(kpis.kpi_summary(store.roles, store.candidates, store.events, store.scorecards), "kpi_summary", out_dir)
+    report = kpis.kpi_summary(store.roles, store.candidates, store.events, store.scorecards)
+    return export(report, "kpi_summary", out_dir)
 
 
 def role_funnel_metrics(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export funnel reach and step-to-step conversion for each target role."""
     store = Store(spark, store_dir)
-    return export(funnel.role_funnel_metrics(store.events, store.candidates), "role_funnel_metrics", out_dir)
+    report = funnel.role_funnel_metrics(store.events, store.candidates)
+    return funnel.widest_first(export(report, "role_funnel_metrics", out_dir))
 
 
 def weekly_metrics(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export how many distinct candidates entered each funnel step or exit in each week."""
-    return export(funnel.weekly_metrics(Store(spark, store_dir).events), "weekly_metrics", out_dir)
+    report = funnel.weekly_metrics(Store(spark, store_dir).events)
+    return export(report, "weekly_metrics", out_dir).orderBy("year_week")
 
 
 # The dashboard's datasets in the order of a refresh, each with the column that its control total sums.

@@ -8,10 +8,9 @@ from hirelens import defaults
 from hirelens.operators import synthetic
 from hirelens.operators.counts import table_counts
 from hirelens.operators.events import sync_current_stage
-from hirelens.plans.exports import export
+from hirelens.plans.exports import export_all
 from hirelens.schemas import STORED_TABLES
-from hirelens.session import in_parallel
-from hirelens.sources.scratch import materialize, scratch_folder
+from hirelens.sources.scratch import materialize
 from hirelens.sources.store import Store
 
 
@@ -56,13 +55,10 @@ def synth_dataset(
     candidates = materialize(_flawed_candidates(store, n_candidates, seed, as_of))
     events = materialize(_flawed_history(candidates, seed, as_of))
     tables = (
-        store.roles,
+        synthetic.redate_roles(store.roles, as_of, seed),
         sync_current_stage(candidates, events),
         events,
         synthetic.synth_scorecards(events, as_of, seed),
         store.market,
     )
-    delivery = {table.name: rows for table, rows in zip(STORED_TABLES, tables)}
-    out_dir = out_dir or scratch_folder(spark, "delivery")
-    written = in_parallel(spark, lambda name: export(delivery[name], name, out_dir), list(delivery))
-    return table_counts(dict(zip(delivery, written)))
+    return table_counts(export_all({table.name: rows for table, rows in zip(STORED_TABLES, tables)}, out_dir))

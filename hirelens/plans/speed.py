@@ -14,11 +14,6 @@ def stage_aging(spark: SparkSession, store_dir: str) -> DataFrame:
     return aging.stage_aging(Store(spark, store_dir).events)
 
 
-def stage_intervals(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The finished stays behind the aging reports, with their length in days."""
-    return aging.stage_intervals(Store(spark, store_dir).events)
-
-
 def stage_duration_percentiles(spark: SparkSession, store_dir: str) -> DataFrame:
     """The exact median and other percentiles of time in each stage."""
     return aging.stage_duration_percentiles(Store(spark, store_dir).events)

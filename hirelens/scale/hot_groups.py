@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.session import shuffle_partitions
+
 HOT_ROWS_SETTING = "spark.hirelens.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
@@ -26,7 +28,7 @@ _SALT = "_salt"
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces to cut the hot rows, so that hashing gives every shuffle partition a similar share."""
-    return min(MAX_PIECES, _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(MAX_PIECES, _PIECES_PER_PARTITION * shuffle_partitions(spark))
 
 
 def large_groups(rows: DataFrame, key: Column, min_rows: int) -> DataFrame:
@@ -78,7 +80,7 @@ def lookup_join(
     how: str = "inner",
     hot: HotGroups | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has at most one row per key: inner, left, left_semi or left_anti.
+    """Join `rows` to a `lookup` that has no hot keys of its own: inner, left, left_semi or left_anti.
 
     Rows of a hot key are salted by `spread_by`, a column that tells them apart, and only the lookup rows of
     hot keys are repeated for each of their salts. Pass `hot` when a cheaper frame than `rows` shows the same skew.

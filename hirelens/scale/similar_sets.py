@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.frames import union_all, with_computed
-from hirelens.scale.hot_groups import lookup_join
+from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.sources.scratch import materialize
 
 LONGEST_SHORT_SET = 10
@@ -92,6 +92,7 @@ def _found_by_bands(seeking: DataFrame, stored: DataFrame, threshold: float) ->
 
     sought, filed = _bands(seeking, threshold), _bands(stored, threshold).withColumnRenamed("id", "match_id")
     firsts = filed.groupBy("bucket").agg(F.min("match_id").alias("match_id"))
-    quick = materialize(similar(lookup_join(sought, firsts, ["bucket"], "id")))
+    hot = HotGroups.find(sought, ["bucket"])
+    quick = materialize(similar(lookup_join(sought, firsts, ["bucket"], "id", hot=hot)))
     unmatched = sought.join(quick.select("id").distinct(), "id", "left_anti")
-    return quick.unionByName(similar(unmatched.join(filed, "bucket")))
+    return quick.unionByName(similar(lookup_join(unmatched, filed, ["bucket"], "id", hot=hot)))

@@ -3,10 +3,11 @@
 import csv
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.frames import union_all
+from hirelens.functions import column_named
 from hirelens.functions.csv_fields import null_if_missing, split_fields
 from hirelens.functions.numbers import to_integer
 from hirelens.schemas import INTEGER, TEXT, Table, schema_of
@@ -19,17 +20,12 @@ MALFORMED = "malformed"
 # line breaks inside quotes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
-_READING = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
+_READING = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"', "unescapedQuoteHandling": "RAISE_ERROR"}
 
 _BYTE_ORDER_MARK = "\ufeff"
 _UNEVEN_RECORD = "_uneven_record"
 
 
-def column_named(name: str) -> Column:
-    """A column by a name that came from a header, and so may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the headed CSV dataset at `path` and return a scan of what was written.
 
@@ -69,7 +65,9 @@ def _read_alike(spark: SparkSession, header: str, paths: list[str]) -> DataFrame
     if not names or len({name.lower() for name in names}) < len(names):
         raise ValueError(f"{paths[0]} needs a header of distinct column names")
     reader = spark.read.schema(schema_of(**dict.fromkeys([*names, _UNEVEN_RECORD], TEXT)))
-    text = reader.options(**_READING, columnNameOfCorruptRecord=_UNEVEN_RECORD).csv(paths)
+    # Left to detect the line end, Spark would also rewrite the line breaks inside quotes.
+    line_end = header.removeprefix(header.rstrip("\r\n")) or "\n"
+    text = reader.options(**_READING, lineSep=line_end, columnNameOfCorruptRecord=_UNEVEN_RECORD).csv(paths)
     only_short = F.array_size(split_fields(F.rtrim(_UNEVEN_RECORD, F.lit("\r\n")))) < len(names)
     malformed = F.isnotnull(_UNEVEN_RECORD) & ~F.coalesce(only_short, F.lit(False))
     return text.select(

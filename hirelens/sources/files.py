@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_LINE = r"[^\r\n]*+\r?\n?"
+
 
 @dataclass(frozen=True, order=True)
 class FileInfo:
@@ -42,14 +44,14 @@ class Files:
         return system.getContentSummary(location).getLength()
 
     def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 text file, decompressed if its extension asks for it."""
+        """The first line of a UTF-8 text file with its line end, decompressed if the extension asks for it."""
         system, location = self._locate(path)
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
         codec = codecs.getCodec(location)
         stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
         try:
-            java_io = self._jvm.java.io
-            return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+            text = self._jvm.java.util.Scanner(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return text.findWithinHorizon(_LINE, 0) or ""
         finally:
             stream.close()
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from hirelens.frames import empty_frame
 from hirelens.schemas import schema_of
 from hirelens.sources.files import Files
+from hirelens.sources.scratch import materialize
 
 DELETED = "_deleted"
 
@@ -93,13 +94,16 @@ class VersionedTable:
     def merge(self, changes: DataFrame, number: int | None = None) -> None:
         """Apply at most one change per key: the row replaces or adds, or deletes where `DELETED` is true.
 
-        A table without keys is only appended to, and never rewritten.
+        The changes are computed exactly once. A table without keys is only appended to, and never rewritten.
         """
         number = self._number(number)
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.select(*self.schema.fieldNames(), deleted.alias(DELETED))
-        if self._needs_snapshot(self._in_force(number)):
-            self.replace(self._overlay(self.read(before=number), changes), number)
+        in_force = self._in_force(number)
+        if not in_force:
+            self.replace(changes.where(~F.col(DELETED)), number)
+        elif self._needs_compaction(in_force):
+            self.replace(self._overlay(self.read(before=number), materialize(changes)), number)
         else:
             self.publish(self._write(changes.withColumn(_VERSION, F.lit(number).cast("long")), number, _CHANGES))
 
@@ -130,9 +134,7 @@ class VersionedTable:
         snapshots = [index for index, version in enumerate(versions) if version.kind == _FULL]
         return versions[snapshots[-1] :] if snapshots else []
 
-    def _needs_snapshot(self, in_force: list[Version]) -> bool:
-        if not in_force:
-            return True
+    def _needs_compaction(self, in_force: list[Version]) -> bool:
         if not self.keys or len(in_force) % COMPACTION_INTERVAL:
             return False
         snapshot_bytes, *change_bytes = (self._files.total_size(version.path) for version in in_force)

@@ -78,8 +78,10 @@ def overdue_feedback(
         waiting, answers = unanswered.read(before=number), feedback.read()
         hot = HotGroups.find(union_all(arrived, waiting, answers), candidate)
         touched = arrived.select(candidate).distinct()
-        waiting, answers = (lookup_join(rows, touched, candidate, "moment", "left_semi", hot) for rows in (waiting, answers))
-        reviewed = as_of_join(union_all(arrived.where(F.isnotnull("event_id")), waiting), answers, candidate, "moment", "event_id", hot)
+        waiting = lookup_join(waiting, touched, candidate, "event_id", "left_semi", hot)
+        answers = lookup_join(answers, touched, candidate, "moment", "left_semi", hot)
+        open_panels = union_all(arrived.where(F.isnotnull("event_id")), waiting)
+        reviewed = as_of_join(open_panels, answers, candidate, "moment", "event_id", hot)
         answered = F.coalesce(F.col("match.moment") >= F.col("moment") - grace, F.lit(False))
         unanswered.merge(reviewed.withColumn(DELETED, answered), number)
 

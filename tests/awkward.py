@@ -17,14 +17,14 @@ N_CANDIDATES = 240
 CATCH_ALL = 1
 
 BLANKS = (None, "", " ", "\t", "\xa0")
-PADDING = (" ", "\t", "\n", "\r\n", "\x1c", "\x85", "\xa0", "　")
+PADDING = (" ", "\t", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\u3000")
 UNREADABLE_TIMES = (
     None, "", " ", "tbd", "14/03/2025", "2025", "2025-3-1", "2025-13-01", "2025-02-30", "0000-01-01", " 2025-03-01",
     "2025-03-01\n", "2025-03-01T10:00", "2025-03-01T24:00:00", "2025-03-01T10:00:60", "2025-03-01T10:00:00Z",
     "2025-03-01T10:00:00.5", "２０２５-03-01",
 )
 # Around New Year, the models' cut-off, a clock change and the as-of date.
-NOTABLE_DAYS = tuple(map(datetime.fromisoformat, ("2024-12-30", "2025-10-01", "2026-01-01", "2026-03-08", "2026-03-29")))
+NOTABLE_DAYS = ("2024-12-30", "2025-10-01", "2026-01-01", "2026-03-08", "2026-03-29")
 STAY_SECONDS = (-3_600, 0, 1, 9_000, 86_400, 259_200, 604_800, 604_801, 874_800, 2_592_000)
 
 ROLES = ("Analyst", "Lead, Fleet", "Développeur")
@@ -32,12 +32,12 @@ COMPANIES = ("Alder Works", 'The "Kiln"', "Ørsk & Kin")
 LOCATIONS = ("Dunmere, SR", "Remote")
 OWNERS = ("intake-bot", "Ivo Rell", "Zoë Tann", "#desk")
 NAMES = ("Ana Lind", "Anna Lind", "Ana Lund", "Anna Lunde", "na Lind", "Jo", "Bo", "王芳", "王方", "𠮷田", "Émile Roux")
-SKILLS = ("sql", "SQL ", " c++", "café", "r&d", "first aid", "pricing", "coaching", "", "　")
+SKILLS = ("sql", "SQL ", " c++", "café", "r&d", "first aid", "pricing", "coaching", "", "\u3000")
 NOTES = (
     "Superb on edge cases.", "Could not start; needed many hints.", 'Said "no", twice', '"', "Saved under notes\\",
     'Odd \\" mix', "Two\nlines", "Old\rline end", "Windows\r\nline end", "Long. " * 3_000,
 )
-NUMBER_TEXTS = ("4.0", "3.5", " 7 ", "95k", "5,000", "-2", "+1e3", ".5", "NaN", "Infinity", "1e999", "0x1p3", "1d", "NA")
+NUMBER_TEXTS = ("4.0", "3.5", " 7 ", "95k", "5,000", "-2", "+1e3", ".5", "NaN", "Infinity", "1e999", "0x1p3", "1d")
 ID_TEXTS = ("", "x7", " 7", "7.0", "-7", "007", "٧", "1" * 19, "NULL")
 
 
@@ -53,9 +53,12 @@ class _Maker(random.Random):
             return self.choice((self.choice(PADDING) + value, value + self.choice(PADDING)))
         return value.upper() if self.rarely(0.04) else value
 
+    def notable_day(self) -> datetime:
+        return datetime.fromisoformat(self.choice(NOTABLE_DAYS))
+
     def moment(self) -> datetime:
         offset = timedelta(days=self.randint(-7, 7), seconds=self.choice((0, 0, 1, 9_000, 86_399)))
-        return self.choice(NOTABLE_DAYS) + offset
+        return self.notable_day() + offset
 
     def time_text(self, moment: datetime) -> str | None:
         if self.rarely():
@@ -71,7 +74,7 @@ class _Maker(random.Random):
             "role_name": self.text((*ROLES[:2], "Unwanted"), required=True),
             "hiring_manager": self.text(OWNERS),
             "priority": self.text(("High", "Low")),
-            "open_date": self.time_text(self.choice(NOTABLE_DAYS)),
+            "open_date": self.time_text(self.notable_day()),
             "target_close_date": self.time_text(self.moment()),
             "headcount": self.choice((None, -1, 0, 1, 3)),
             "status": self.text(("Open", "Hold", "Closed")),

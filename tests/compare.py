@@ -17,11 +17,19 @@ def run_sql(query: str, folder: Path | str) -> pyarrow.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def sql_rows(query: str, folder: Path | str) -> list[tuple]:
+    return _rows(run_sql(query, folder))
+
+
+def _rows(table: pyarrow.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sorted_rows(table: pyarrow.Table) -> list[tuple]:
     def order(row: tuple) -> list:
         return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
+    return sorted(_rows(table), key=order)
 
 
 def _alike(actual, expected) -> bool:

@@ -1,13 +1,15 @@
 """Building small tables from dictionaries, and reading results back. A column that a row leaves out is null."""
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hirelens.frames import small_frame
 from hirelens.schemas import CANDIDATE_FEED, CSV_RECORDS, EVENT_FEED, STAGE_EVENTS, STORED_TABLES, Table
@@ -24,11 +26,23 @@ def frame(spark: SparkSession, table: Table, *rows: Mapping) -> DataFrame:
     return small_frame(spark, numbered(table, rows), table.schema)
 
 
+def table_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame with the `columns`, which are written as in DDL."""
+    schema = StructType.fromDDL(columns)
+    return small_frame(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def stay(candidate_id: int, label: str, entered: str | None = None, exited: str | None = None, **others) -> dict:
     times = {"entered_stage_at": entered, "exited_stage_at": exited}
     return {"candidate_id": candidate_id, "stage_name": label, **times, **others}
 
 
+def message(message_id: int, changed_on: int, received_on: int, is_deleted: bool = False, **row) -> dict:
+    """A change message, sent and received on days of April 2026."""
+    changed_at, received_at = (datetime(2026, 4, day, tzinfo=UTC) for day in (changed_on, received_on))
+    return dict(row, message_id=message_id, changed_at=changed_at, received_at=received_at, is_deleted=is_deleted)
+
+
 def events_of(spark: SparkSession, *stays: tuple) -> DataFrame:
     """Events from tuples of candidate, label and optionally entry and exit."""
     return frame(spark, STAGE_EVENTS, *(stay(*values) for values in stays))

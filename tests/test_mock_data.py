@@ -1,0 +1,108 @@
+"""Mock data: its invariants, its distributions and its planted defects."""
+
+from datetime import date
+
+import pandas
+import pytest
+
+from hirelens.operators import synthetic
+from hirelens.plans import exports, loading, mock_data
+from hirelens.schemas import CANDIDATES, JOB_ROLES, SCORECARDS, STAGE_EVENTS
+from hirelens.sources.store import Store
+from hirelens.stages import STAGES
+from tests.rows import column, frame
+
+AS_OF = date(2026, 4, 1)
+N = 20_000
+
+
+@pytest.fixture(scope="module")
+def candidates(spark):
+    roles = frame(spark, JOB_ROLES, {"role_name": "Analyst"}, {"role_name": "Baker"})
+    return synthetic.synth_candidates(roles, N, AS_OF, skill_pools={"Baker": ["bread", "cake"]})
+
+
+@pytest.fixture(scope="module")
+def events(candidates):
+    return synthetic.synth_outcomes(synthetic.synth_stage_history(candidates, AS_OF))
+
+
+def to_pandas(rows) -> pandas.DataFrame:
+    return rows.toArrow().to_pandas().sort_values(rows.columns[0], ignore_index=True)
+
+
+def shares(values: pandas.Series):
+    return pytest.approx((100 * values.value_counts(normalize=True)).to_dict(), abs=2.5)
+
+
+def test_candidates_follow_their_distributions(candidates):
+    people = to_pandas(candidates)
+    assert list(people.candidate_id) == list(range(1, N + 1))
+    assert shares(people.source_channel) == synthetic.CHANNEL_WEIGHTS
+    assert shares(people.current_stage) == dict(zip(STAGES.active, synthetic.CURRENT_STAGE_WEIGHTS))
+    assert people.years_experience.min() == 0 and people.years_experience.mean() == pytest.approx(4, abs=0.1)
+    assert (people.compensation_expectation - 7_000 * people.years_experience).between(82_000, 102_000).all()
+    assert people.applied_at.between("2026-02-14", "2026-04-01T00:00:00").all()
+    assert set(people.skills_text[people.target_role == "Baker"]) == {"bread, cake", "cake, bread"}
+
+
+def test_histories_are_contiguous_and_only_offers_lead_to_hires(events):
+    stays = to_pandas(events)
+    before = stays.groupby("candidate_id").shift()
+    assert stays.event_id.is_unique
+    assert (before.exited_stage_at.fillna(stays.entered_stage_at) == stays.entered_stage_at).all()
+    ends = stays.stage_name.isin(STAGES.terminal)
+    assert ends.sum() == N and stays.exited_stage_at[ends].isna().all()
+    assert shares(before.stage_name[ends]) == dict(zip(STAGES.active, synthetic.FURTHEST_STAGE_WEIGHTS))
+    assert shares(stays.outcome[before.stage_name == "Offer"]) == dict(zip(STAGES.terminal, synthetic.ENDINGS_AFTER_OFFER))
+    assert set(before.stage_name[stays.stage_name == "Hired"]) == {"Offer"}
+
+
+def test_scorecards_have_their_planted_gaps(events):
+    cards = to_pandas(synthetic.synth_scorecards(events, AS_OF))
+    sheets = cards.groupby(["candidate_id", "interviewer_name"]).size()
+    assert cards.scorecard_id.is_unique and set(cards.score) == {1, 2, 3, 4, 5}
+    assert cards.candidate_id.nunique() / events.where("stage_name = 'Panel'").count() == pytest.approx(0.82, abs=0.02)
+    assert set(sheets.groupby("candidate_id").size()) == {2, 3, 4}
+    assert shares(sheets) == {5: 88, 4: 12}
+
+
+def test_defects_are_planted_at_their_rates(candidates, events):
+    blanked = to_pandas(synthetic.inject_blanks(candidates))
+    assert (blanked[list(synthetic.BLANK_RATES)] == "").mean().to_dict() == pytest.approx(synthetic.BLANK_RATES, rel=0.15)
+    doubled = to_pandas(synthetic.inject_duplicates(candidates))
+    assert doubled.candidate_id.is_unique
+    assert doubled.drop(columns="candidate_id").duplicated().sum() == len(doubled) - N == pytest.approx(0.04 * N, rel=0.15)
+    flawed = to_pandas(synthetic.inject_zero_durations(synthetic.inject_invalid_labels(events), rate=0.5))
+    assert (flawed.stage_name == STAGES.invalid_mark).mean() == pytest.approx(0.01, rel=0.15)
+    assert (flawed.exited_stage_at == flawed.entered_stage_at).mean() == pytest.approx(0.5, abs=0.02)
+
+
+def test_rows_depend_on_the_seed_and_not_on_partitioning(spark, awkward_dir):
+    people = Store(spark, awkward_dir).candidates
+
+    def history(n_partitions: int, seed: int) -> list:
+        return sorted(synthetic.synth_stage_history(people.repartition(n_partitions), AS_OF, seed).collect())
+
+    assert history(1, seed=7) == history(5, seed=7) != history(5, seed=8)
+
+
+def test_each_job_gives_rows_of_its_table(spark, awkward_dir, empty_dir):
+    jobs = {
+        mock_data.synth_candidates: CANDIDATES,
+        mock_data.synth_stage_history: STAGE_EVENTS,
+        mock_data.synth_scorecards: SCORECARDS,
+    }
+    for job, table in jobs.items():
+        rows = job(spark, awkward_dir)
+        keys = column(rows, table.key)
+        assert rows.schema.simpleString() == table.schema.simpleString() and len(set(keys)) == len(keys) > 0
+        assert job(spark, empty_dir).isEmpty()
+
+
+def test_a_mock_delivery_loads_and_gives_the_hygiene_checks_something_to_find(spark, awkward_dir, tmp_path):
+    delivery, store = str(tmp_path / "csv"), str(tmp_path / "store")
+    written = mock_data.synth_dataset(spark, awkward_dir, delivery, n_candidates=2_000)
+    assert column(loading.load_tables(spark, delivery, store), "n_loaded") == column(written, "n")
+    findings = dict(exports.data_hygiene_report(spark, store).collect())
+    assert {name for name, n in findings.items() if n == 0} <= {"missing_current_stage", "hired_without_offer"}
