@@ -4,7 +4,7 @@ The source writes wall-clock text without a zone. Operators turn it into whole s
 1970-01-01T00:00:00, so that a day always has 86,400 seconds and the session's time zone never matters.
 """
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,6 +84,14 @@ def week_number(day: Column | str) -> Column:
     return (F.year(day) * 100 + mondays_so_far).cast("int")
 
 
+def first_day_of_week(number: int) -> date:
+    """The first day of a `week_number`."""
+    year, week = divmod(number, 100)
+    new_year = date(year, 1, 1)
+    first_monday = (7 - new_year.weekday()) % 7
+    return new_year + timedelta(days=max(0, first_monday + 7 * (week - 1)))
+
+
 def week_label(number: Column | str) -> Column:
     """A `week_number` as `yyyy-WW`."""
     return F.overlay(F.lpad(as_column(number).cast("string"), 6, "0"), F.lit("-"), 5, 0)

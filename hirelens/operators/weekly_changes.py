@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelens.frames import small_frame, union_all
-from hirelens.functions.times import week_label, week_number
+from hirelens.functions.times import first_day_of_week, week_label, week_number
 from hirelens.operators.events import dated_events
-from hirelens.operators.funnel import weekly_counts
+from hirelens.operators.funnel import weekly_counts, weekly_masks
 from hirelens.schemas import INTEGER, TEXT, schema_of
 from hirelens.sources.versioned import DELETED
 from hirelens.stages import STAGES, StageModel
@@ -31,14 +31,15 @@ def touched_weeks(before: DataFrame, after: DataFrame, stages: StageModel = STAG
     return [row["week"] for row in changed.select("week").distinct().collect()]
 
 
-def _is_among(weeks: Sequence[int | None]) -> Column:
-    known = F.col("week").isin([week for week in weeks if week is not None])
-    return known | F.isnull("week") if None in weeks else known
-
-
-def recount(masks: DataFrame, weeks: Sequence[int | None], stages: StageModel = STAGES) -> DataFrame:
+def recount(events: DataFrame, weeks: Sequence[int | None], stages: StageModel = STAGES) -> DataFrame:
     """Changes for the stored report: the row of each of `weeks`, or its deletion if the week is now empty."""
-    counts = weekly_counts(masks.where(_is_among(weeks)), stages).withColumn(DELETED, F.lit(False))
-    listed = small_frame(masks.sparkSession, [{"week": week} for week in weeks], schema_of(week=INTEGER))
+    is_wanted = F.col("week").isin([week for week in weeks if week is not None])
+    if None in weeks:
+        is_wanted |= F.isnull("week")
+    else:
+        # Readable times sort as text, so the scan can skip the files of earlier weeks.
+        events = events.where(F.col("entered_stage_at") >= first_day_of_week(min(weeks)).isoformat())
+    counts = weekly_counts(weekly_masks(events, stages).where(is_wanted), stages).withColumn(DELETED, F.lit(False))
+    listed = small_frame(events.sparkSession, [{"week": week} for week in weeks], schema_of(week=INTEGER))
     rows = union_all(counts, listed.select(week_label("week").alias("year_week"), F.lit(True).alias(DELETED)))
     return rows.groupBy("year_week").agg(*(F.min(name).alias(name) for name in rows.columns[1:]))

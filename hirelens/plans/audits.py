@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.frames import small_frame
 from hirelens.operators import cleaning, constraints, counts, duplicates, funnel, hygiene, journeys
+from hirelens.schemas import TEXT, Table, schema_of
 from hirelens.sources.store import Store
 
 
@@ -11,6 +13,14 @@ def table_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return counts.table_counts(Store(spark, store_dir).read_all())
 
 
+def obsolete_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The old versions of the tables under a folder, which a retention job may remove once no reader uses them."""
+    store = Store(spark, store_dir)
+    tables = (store.table(Table(name, schema_of())) for name in store.table_names())
+    folders = [{"folder": folder} for table in tables for folder in table.obsolete_folders()]
+    return small_frame(spark, folders, schema_of(folder=TEXT))
+
+
 def store_integrity(spark: SparkSession, store_dir: str) -> DataFrame:
     """Violations of each primary key, required column and foreign key in the stored tables."""
     return constraints.constraint_violations(Store(spark, store_dir).read_all())

@@ -11,7 +11,7 @@ from hirelens.operators import changes, funnel, weekly_changes
 from hirelens.operators.constraints import lacks_required
 from hirelens.schemas import CANDIDATE_FEED, CANDIDATES, EVENT_FEED, STAGE_EVENTS, Table
 from hirelens.sources.journal import Journal
-from hirelens.sources.scratch import materialize, materialize_counted
+from hirelens.sources.scratch import materialize, materialize_measured
 from hirelens.sources.store import Store
 from hirelens.sources.versioned import DELETED
 
@@ -125,13 +125,14 @@ def weekly_metrics_incremental(spark: SparkSession, store_dir: str, target_dir:
         report.replace(funnel.weekly_counts(funnel.weekly_masks(store.events)))
 
     latest = changes.latest_messages(store.read(EVENT_FEED).where(~lacks_required(STAGE_EVENTS)), ["event_id"])
-    fresh, n_fresh = materialize_counted(changes.newer_than(latest, applied.read(), "event_id"))
-    if n_fresh:
+    fresh, ids = materialize_measured(changes.newer_than(latest, applied.read(), "event_id"), lowest=F.min("event_id"))
+    if ids["lowest"] is not None:
         before = changes.apply_messages(store.events, applied.read(), "event_id")
-        replaced = before.join(fresh, "event_id", "left_semi")
+        # Ids rise with time and corrections concern recent events, so the scan can skip most files.
+        replaced = before.where(F.col("event_id") >= ids["lowest"]).join(fresh, "event_id", "left_semi")
         weeks = weekly_changes.touched_weeks(replaced, fresh.where(~F.col("is_deleted")))
         if weeks:
             after = changes.apply_messages(before, fresh, "event_id")
-            report.merge(weekly_changes.recount(funnel.weekly_masks(after), weeks))
+            report.merge(weekly_changes.recount(after, weeks))
         applied.merge(fresh)
     return report.read().orderBy("year_week")

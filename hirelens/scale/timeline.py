@@ -100,7 +100,12 @@ class Timeline:
     @classmethod
     def of_distinct(cls, keys: Sequence[str], order: str, width: int = 1 << 16) -> "Timeline":
         """For rows whose `order` is unique in their group, as in a histogram: at most `width` per slice."""
-        return cls(keys, [order], lambda rows: rows.withColumn(_SLICE, F.floor(F.col(order) / width)))
+        return cls.in_slices(keys, [order], F.floor(F.col(order) / width))
+
+    @classmethod
+    def in_slices(cls, keys: Sequence[str], order: Sequence[str], number: Column) -> "Timeline":
+        """For rows that already fall into small slices: they are ordered by the slice's `number`, then by `order`."""
+        return cls(keys, order, lambda rows: rows.withColumn(_SLICE, number))
 
     def annotate(self, rows: DataFrame, **running: Running) -> DataFrame:
         """Add one column per keyword to the rows."""

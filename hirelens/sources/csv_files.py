@@ -6,16 +6,21 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.frames import union_all
+from hirelens.frames import union_all, with_computed
 from hirelens.functions import column_named
-from hirelens.functions.csv_fields import null_if_missing, split_fields
+from hirelens.functions.csv_fields import field_text, null_if_missing, split_fields
 from hirelens.functions.numbers import to_integer
 from hirelens.schemas import INTEGER, TEXT, Table, schema_of
 from hirelens.session import in_parallel
 from hirelens.sources.files import FileInfo, Files
+from hirelens.sources.large_csv import read_records
 
 MALFORMED = "malformed"
 
+# Cutting a file into pieces triples the work. That pays only beyond this size, and this many times one core's share.
+LARGE_FILE_BYTES = 256 << 20
+LARGE_FILE_SHARES = 4
+
 # RFC 4180. By default Spark escapes quotes with a backslash, trims what it writes and ends records at
 # line breaks inside quotes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -50,29 +55,40 @@ def delivered_files(spark: SparkSession, folder: str, table: Table) -> list[File
 def read_delivered_text(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table's delivered rows as text, by each file's own header, and whether each is `MALFORMED`.
 
-    Spark binds a schema by position, so files are grouped by header and each group is read with its own.
-    A record may span lines, which makes a file the unit of parallelism: deliver large tables in many files.
+    Spark binds a schema by position, so files are grouped by header and each group is read with its own. A file is
+    read by one task, unless it is so large that the other tasks would have to wait for it.
     """
-    paths = [file.path for file in delivered_files(spark, folder, table)]
-    paths_by_header = defaultdict(list)
-    for path, header in zip(paths, in_parallel(spark, Files(spark).first_line, paths)):
-        paths_by_header[header.lstrip(_BYTE_ORDER_MARK)].append(path)
-    return union_all(*(_read_alike(spark, header, alike) for header, alike in paths_by_header.items()))
+    files = delivered_files(spark, folder, table)
+    fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    paths_by_kind = defaultdict(list)
+    for file, header in zip(files, in_parallel(spark, Files(spark).first_line, [file.path for file in files])):
+        is_large = file.size > max(LARGE_FILE_BYTES, LARGE_FILE_SHARES * fair_share) and file.path.endswith(".csv")
+        paths_by_kind[header.lstrip(_BYTE_ORDER_MARK), is_large].append(file.path)
+    return union_all(*(_read_alike(spark, paths, *kind) for kind, paths in paths_by_kind.items()))
 
 
-def _read_alike(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
+def _read_alike(spark: SparkSession, paths: list[str], header: str, is_large: bool) -> DataFrame:
     names = next(csv.reader([header]), [])
     if not names or len({name.lower() for name in names}) < len(names):
         raise ValueError(f"{paths[0]} needs a header of distinct column names")
+    line_end = header.removeprefix(header.rstrip("\r\n")) or "\n"
+    text = (_read_in_pieces if is_large else _read_whole)(spark, paths, names, line_end)
+    return text.select(MALFORMED, *(null_if_missing(column_named(name)).alias(name) for name in names))
+
+
+def _read_whole(spark: SparkSession, paths: list[str], names: list[str], line_end: str) -> DataFrame:
     reader = spark.read.schema(schema_of(**dict.fromkeys([*names, _UNEVEN_RECORD], TEXT)))
     # Left to detect the line end, Spark would also rewrite the line breaks inside quotes.
-    line_end = header.removeprefix(header.rstrip("\r\n")) or "\n"
     text = reader.options(**_READING, lineSep=line_end, columnNameOfCorruptRecord=_UNEVEN_RECORD).csv(paths)
     only_short = F.array_size(split_fields(F.rtrim(_UNEVEN_RECORD, F.lit("\r\n")))) < len(names)
-    malformed = F.isnotnull(_UNEVEN_RECORD) & ~F.coalesce(only_short, F.lit(False))
-    return text.select(
-        malformed.alias(MALFORMED), *(null_if_missing(column_named(name)).alias(name) for name in names)
-    )
+    return text.withColumn(MALFORMED, F.isnotnull(_UNEVEN_RECORD) & ~F.coalesce(only_short, F.lit(False)))
+
+
+def _read_in_pieces(spark: SparkSession, paths: list[str], names: list[str], line_end: str) -> DataFrame:
+    records = with_computed(read_records(spark, paths, line_end), fields=split_fields("record"))
+    fits = F.coalesce(F.array_size("fields") <= len(names), F.lit(False))
+    columns = (field_text(F.get("fields", at)).alias(name) for at, name in enumerate(names))
+    return records.select((~fits).alias(MALFORMED), *columns)
 
 
 def csv_scan(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -1,0 +1,47 @@
+"""Reading one very large CSV file with many tasks.
+
+Spark can cut a file at any line end only if no field holds a line break, so it gives each such file to one task.
+But a line end closes a record exactly if an even number of quotes precedes it. So the lines are read in parallel,
+and a running count of quotes shows which of them belong together.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirelens.scale.timeline import Timeline, sum_so_far
+from hirelens.sources.scratch import materialize
+
+# A longer record is taken for a quote that was never closed, which would gather the rest of the file in one row.
+MAX_RECORD_BYTES = 64 << 20
+
+
+def read_records(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
+    """The text of each `record` after the files' headers. Empty lines between records are skipped."""
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(list(paths), lineSep=line_end).select(
+        line,
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        (n_quotes % 2).alias("flips"),
+    )
+    in_file_order = Timeline.in_slices(["file"], ["position"], F.col("block"))
+    lines = in_file_order.annotate(materialize(lines), line_no=sum_so_far(F.lit(1)), n_flips=sum_so_far("flips"))
+
+    flips_before = F.col("n_flips") - F.col("flips")
+    is_whole = (F.col("flips") == 0) & (flips_before % 2 == 0)
+    whole = lines.where(is_whole & (F.col("line_no") > 1) & (line != "")).select(line.alias("record"))
+    parts = lines.where(~is_whole).select("file", F.floor(flips_before / 2).alias("record_no"), "line_no", line)
+    return whole.unionByName(_joined(materialize(parts), line_end))
+
+
+def _joined(parts: DataFrame, line_end: str) -> DataFrame:
+    records = parts.groupBy("file", "record_no")
+    sizes = records.agg(F.sum(F.octet_length("value") + 1).alias("size"))
+    if not sizes.where(F.col("size") > MAX_RECORD_BYTES).isEmpty():
+        raise ValueError(f"a quote in a delivered file is not closed within {MAX_RECORD_BYTES} bytes")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+    return records.agg(F.array_join(in_order["value"], line_end).alias("record")).select("record")

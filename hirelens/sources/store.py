@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.schemas import CANDIDATES, JOB_ROLES, MARKET_MAP, SCORECARDS, STAGE_EVENTS, STORED_TABLES, Table
+from hirelens.sources.files import Files
 from hirelens.sources.scratch import scratch_folder
-from hirelens.sources.versioned import VersionedTable
+from hirelens.sources.versioned import MARKER, VersionedTable
 
 
 class Store:
@@ -30,6 +31,10 @@ class Store:
         keys = [table.key] if table.key else []
         return VersionedTable(self.spark, f"{self.path}/{table.name}", table.schema, keys, self.plain_path(table))
 
+    def table_names(self) -> list[str]:
+        """The tables that these jobs have written here."""
+        return sorted({marker.path.split("/")[-3] for marker in Files(self.spark).glob(f"{self.path}/*/*/{MARKER}")})
+
     def read(self, table: Table) -> DataFrame:
         stored = self.table(table)
         if not stored.exists():

@@ -23,13 +23,13 @@ from hirelens.sources.files import Files
 from hirelens.sources.scratch import materialize
 
 DELETED = "_deleted"
+MARKER = "_PUBLISHED"
 
 # After every so many change sets the table is written whole, if they have grown to this share of its size.
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
 
 _VERSION = "_version"
-_MARKER = "_PUBLISHED"
 _FULL = "full"
 _CHANGES = "changes"
 
@@ -82,7 +82,7 @@ class VersionedTable:
         return self._write(rows.select(self.schema.fieldNames()), self._number(number), _FULL)
 
     def publish(self, version: Version) -> None:
-        self._files.touch(f"{version.path}/{_MARKER}")
+        self._files.touch(f"{version.path}/{MARKER}")
 
     def discard(self, version: Version) -> None:
         """Remove a version that this object has staged and will not publish."""
@@ -117,7 +117,7 @@ class VersionedTable:
         found = {}
         if self._initial and self._files.exists(self._initial):
             found[-1] = Version(-1, _FULL, self._initial)
-        for marker in self._files.glob(f"{self.path}/*-*-*/{_MARKER}"):
+        for marker in self._files.glob(f"{self.path}/*-*-*/{MARKER}"):
             folder = marker.path.rsplit("/", 1)[0]
             number, kind, _ = folder.rsplit("/", 1)[1].split("-")
             found[int(number)] = Version(int(number), kind, folder)

@@ -16,7 +16,10 @@ def spark(tmp_path_factory):
         "hirelens-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # The tests run thousands of tiny jobs, which a quickly warmed JVM with a small young heap suits best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Vancouver",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

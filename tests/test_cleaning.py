@@ -4,7 +4,7 @@ from collections import Counter
 
 from hirelens.operators import cleaning, hygiene
 from hirelens.plans import audits, cleanup
-from hirelens.schemas import CANDIDATES
+from hirelens.schemas import CANDIDATES, SCORECARDS, STAGE_EVENTS
 from hirelens.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.rows import column, events_of, frame, read_dataset, tuples, write_store
@@ -21,7 +21,8 @@ RAW_EVENTS = ["event_id,stage_name,export.tag", "1, Panel ,a", "2,panel,b", "3"]
 
 
 def test_three_copies_are_one_group_and_two_removed_rows(spark):
-    copies = frame(spark, CANDIDATES, *({"candidate_id": key, "full_name": "Ana", "owner": f" {key}"} for key in (9, 2, 5)))
+    rows = [{"candidate_id": key, "full_name": "Ana", "owner": f" {key}"} for key in (9, 2, 5)]
+    copies = frame(spark, CANDIDATES, *rows)
     assert tuples(hygiene.duplicate_groups(copies)) == [("Ana", None, None, 3)]
     assert tuples(cleaning.clean_candidates(copies), "candidate_id", "owner", "target_role") == [(2, "2", "")]
     assert column(cleaning.cleaning_report(copies, events_of(spark)), "n") == [2, 0]
@@ -79,6 +80,7 @@ def test_merging_duplicates_in_place_loses_no_row_and_makes_no_orphan(spark, tmp
     survivor_of = dict(store.read(cleanup.MERGED_IDS).collect())
     assert survivor_of and all(survivor < removed for removed, survivor in survivor_of.items())
     assert sorted(column(store.candidates, "candidate_id")) == sorted(column(summary, "candidate_id"))
-    for name, stored, key in (("stage_events", store.events, "event_id"), ("scorecards", store.scorecards, "scorecard_id")):
-        moved = {row[key]: survivor_of.get(row["candidate_id"], row["candidate_id"]) for row in tables[name]}
-        assert dict(tuples(stored, key, "candidate_id")) == moved
+    for table in (STAGE_EVENTS, SCORECARDS):
+        before = {row[table.key]: row["candidate_id"] for row in tables[table.name]}
+        moved = {key: survivor_of.get(candidate, candidate) for key, candidate in before.items()}
+        assert dict(tuples(store.read(table), table.key, "candidate_id")) == moved

@@ -8,17 +8,29 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from hirelens.schemas import CANDIDATES, SCORECARDS, STAGE_EVENTS
+from hirelens.sources import csv_files, large_csv
 from hirelens.sources.csv_files import csv_scan, write_csv
 from tests.rows import frame, read_dataset, tuples, write_delivery
 
 PIECES = ('"', ",", "\\", "\n", "\r", " ", "#", "é")
 HARD_TEXTS = [
     *("".join(pieces) for length in (1, 2, 3) for pieces in itertools.product(PIECES, repeat=length)),
-    *("\t", "\x00", "a\x00b", "\x85", " ", "﻿", " NA", "Null", "'", "long, " * 20_000),
+    *("\t", "\x00", "a\x00b", "\x85", "\u2028", "\ufeff", " NA", "Null", "'", "long,\n" * 1_000),
 ]
 HARD_ROWS = [{"interviewer_name": text, "submitted_at": text} for text in HARD_TEXTS]
 
 
+@pytest.fixture(autouse=True, params=["whole", "in pieces"])
+def either_reader(request, spark, monkeypatch):
+    """Run each test on files that one task reads, and on files that count as large and are cut every few lines."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "LARGE_FILE_SHARES", 0)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def scanned(spark, folder, *columns: str) -> list[tuple]:
     return sorted(tuples(csv_scan(spark, str(folder), CANDIDATES), "candidate_id", *columns))
 
@@ -39,7 +51,7 @@ def test_delivered_text_is_loaded_unchanged_from_both_writers(spark, tmp_path):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "candidates").mkdir()
     (tmp_path / "candidates.csv").write_text("candidate_id,full_name,owner\n1,Ana,Ivo\n")
-    (tmp_path / "candidates_north.csv").write_bytes('﻿"full_name",tag,candidate_id\r\nBo,x,2\r\n'.encode())
+    (tmp_path / "candidates_north.csv").write_bytes('\ufeff"full_name",tag,candidate_id\r\nBo,x,2\r\n'.encode())
     (tmp_path / "candidates" / "south.csv.gz").write_bytes(gzip.compress(b"owner,candidate_id,full_name\nZo,3,Cy"))
     assert scanned(spark, tmp_path, "full_name", "owner") == [(1, "Ana", "Ivo"), (2, "Bo", None), (3, "Cy", "Zo")]
 
@@ -68,6 +80,13 @@ def test_a_malformed_record_stops_the_scan(spark, tmp_path, records):
         scanned(spark, tmp_path)
 
 
+def test_a_stray_quote_cannot_gather_the_rest_of_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "candidates.csv").write_text('candidate_id,full_name\n1,"Ana\n' + "2,Bo\n" * 500)
+    with pytest.raises(ValueError, match="not closed"):
+        large_csv.read_records(spark, [str(tmp_path / "candidates.csv")], "\n")
+
+
 @pytest.mark.parametrize("header", ["", "candidate_id,owner,Owner\n"])
 def test_a_file_needs_a_header_of_distinct_names(spark, tmp_path, header):
     (tmp_path / "candidates.csv").write_text(header)

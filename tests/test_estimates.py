@@ -46,8 +46,8 @@ def test_hire_chances_equal_a_very_long_walk(spark, folder):
 
 
 def test_a_walk_that_can_only_circle_never_ends_in_a_hire(spark):
-    labels = ("Sourced", "Panel", "Offer", "Panel")
-    stays = events_of(spark, *((1, label, "2025-01-01") for label in labels), (2, "Sourced", "2025-01-01"), (2, "Hired", "2025-01-02"))
+    histories = {1: ("Sourced", "Panel", "Offer", "Panel"), 2: ("Sourced", "Hired")}
+    stays = events_of(spark, *((key, label, "2025-01-01") for key in histories for label in histories[key]))
     chances = journeys.expected_hires(stays, frame(spark, CANDIDATES, {}, {}))
     assert dict(tuples(chances, "stage_name", "hire_chance")) == {"Sourced": 0.5, "Panel": 0.0, "Offer": 0.0}
 
@@ -68,7 +68,8 @@ def test_adjusted_scores_solve_the_ridge_regression(spark, folder):
     found = {row[0]: row[1:] for row in interviews.leniency_adjusted_scores(spark, folder).collect()}
     assert found.keys() == given.keys()
     for candidate, own in given.items():
-        assert found[candidate] == pytest.approx((len(own), numpy.mean(own), mean + effects[unknowns[candidate]]), abs=1e-8)
+        expected = (len(own), numpy.mean(own), mean + effects[unknowns[candidate]])
+        assert found[candidate] == pytest.approx(expected, abs=1e-8)
 
 
 def test_lookalikes_are_truly_similar_and_nearly_all_found(spark, folder):
@@ -127,4 +128,5 @@ def test_feeder_employers_stand_out_among_more_employers_than_a_sketch_tracks(sp
     employer = F.when(row % 500 == 0, "steady").when(row < 1_100, "early").when(row % 1_100 == 1, "too rare")
     candidates = spark.range(500_000).select(employer.otherwise(row.cast("string")).alias("current_company"))
     found = sketches.approx_feeder_employers(candidates, frame(spark, MARKET_MAP))
-    assert dict(tuples(found, "company", "approx_candidates")) == pytest.approx({"steady": 1_000, "early": 1_097}, abs=250)
+    estimates = dict(tuples(found, "company", "approx_candidates"))
+    assert estimates == pytest.approx({"steady": 1_000, "early": 1_097}, abs=250)

@@ -50,7 +50,8 @@ def test_late_messages_undo_nothing_and_rejected_ones_are_kept_with_their_reason
     ]
     stored = {"candidates": [{"full_name": "Ana"}], "stage_events": [stay(1, "Panel"), stay(1, "Offer")]}
     folder = write_store(tmp_path, event_feed=feed, **stored)
-    assert tuples(feeds.upsert_stage_events(spark, folder, folder), "event_id", "exited_stage_at") == [(1, "2026-04-05")]
+    merged = feeds.upsert_stage_events(spark, folder, folder)
+    assert tuples(merged, "event_id", "exited_stage_at") == [(1, "2026-04-05")]
     rejected = spark.read.parquet(f"{folder}/stage_events_rejected/*")
     assert sorted(tuples(rejected, "message_id", "reason")) == [(5, "unknown_parent"), (6, "missing_required")]
 
@@ -70,6 +71,13 @@ def test_the_weekly_report_rewrites_only_the_weeks_that_change(spark, tmp_path):
         assert tuples(rewritten, "year_week") == [(None,), ("2025-02",), ("2025-03",)]
 
 
+def test_a_recount_of_recent_weeks_sees_all_their_events(spark, tmp_path):
+    events = [stay(number, "Panel", day) for number, day in enumerate(("2025-12-31", "2026-01-01", "2026-01-04"))]
+    feed = [message(1, 1, 1, event_id=9, **stay(9, "Panel", "2026-01-03"))]
+    report = feeds.weekly_metrics_incremental(spark, write_store(tmp_path, stage_events=events, event_feed=feed))
+    assert tuples(report, "year_week", "interview") == [("2025-52", 1), ("2026-00", 3)]
+
+
 def test_the_weekly_report_follows_a_feed_that_comes_in_parts(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     folder = write_store(tmp_path, **tables)

@@ -21,7 +21,7 @@ def evaluate(spark, expression, values) -> dict:
 
 def test_strip_removes_exactly_what_python_calls_white_space(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    lookalikes = ["\x00", "\x1b", "!", "~", "\x7f", "à", "᠎", "​", "﻿", "𠮷"]
+    lookalikes = ["\x00", "\x1b", "!", "~", "\x7f", "à", "\u180e", "\u200b", "\ufeff", "𠮷"]
     values = [form.format(edge) for edge in spaces + lookalikes for form in ("{0}", "{0}a", "a{0}", "{0} a{0}b {0}")]
     assert evaluate(spark, text.strip("value"), ["", *values]) == {value: value.strip() for value in ["", *values]}
 
@@ -62,6 +62,12 @@ def test_weeks_match_strftime_over_a_whole_cycle_of_years(spark):
     assert evaluate(spark, times.year_week(F.col("value").cast("date")), expected) == expected
 
 
+def test_a_week_number_leads_back_to_the_weeks_first_day():
+    days = [date(2030, 12, 31) - timedelta(days=offset) for offset in range(4_018)]
+    first_days = {int(day.strftime("%Y%W")): day for day in days}
+    assert {number: times.first_day_of_week(number) for number in first_days} == first_days
+
+
 def test_rates_round_ties_up(spark):
     ratios = spark.range(401 * 401).select((F.col("id") % 401).alias("part"), F.floor(F.col("id") / 401).alias("whole"))
     for part, whole, rate in ratios.select("*", numbers.rate("part", "whole")).collect():
@@ -87,7 +93,8 @@ def test_ids_are_up_to_eighteen_digits(spark):
 def strict_fields(line: str) -> list[str | None] | None:
     """Python's reading of the record, if writing those fields with some choice of quoting gives it back."""
     fields = next(csv.reader([line])) or [""]
-    spellings = [['"' + field.replace('"', '""') + '"', *([] if set(field) & set('",') else [field])] for field in fields]
+    quoted = ['"' + field.replace('"', '""') + '"' for field in fields]
+    spellings = [[form] if set(field) & set('",') else [form, field] for field, form in zip(fields, quoted)]
     if line in map(",".join, itertools.product(*spellings)):
         return [field or None for field in fields]
     return None

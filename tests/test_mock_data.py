@@ -54,7 +54,8 @@ def test_histories_are_contiguous_and_only_offers_lead_to_hires(events):
     ends = stays.stage_name.isin(STAGES.terminal)
     assert ends.sum() == N and stays.exited_stage_at[ends].isna().all()
     assert shares(before.stage_name[ends]) == dict(zip(STAGES.active, synthetic.FURTHEST_STAGE_WEIGHTS))
-    assert shares(stays.outcome[before.stage_name == "Offer"]) == dict(zip(STAGES.terminal, synthetic.ENDINGS_AFTER_OFFER))
+    after_offer = stays.outcome[before.stage_name == "Offer"]
+    assert shares(after_offer) == dict(zip(STAGES.terminal, synthetic.ENDINGS_AFTER_OFFER))
     assert set(before.stage_name[stays.stage_name == "Hired"]) == {"Offer"}
 
 
@@ -68,11 +69,12 @@ def test_scorecards_have_their_planted_gaps(events):
 
 
 def test_defects_are_planted_at_their_rates(candidates, events):
-    blanked = to_pandas(synthetic.inject_blanks(candidates))
-    assert (blanked[list(synthetic.BLANK_RATES)] == "").mean().to_dict() == pytest.approx(synthetic.BLANK_RATES, rel=0.15)
+    blanked = to_pandas(synthetic.inject_blanks(candidates))[list(synthetic.BLANK_RATES)]
+    assert (blanked == "").mean().to_dict() == pytest.approx(synthetic.BLANK_RATES, rel=0.15)
     doubled = to_pandas(synthetic.inject_duplicates(candidates))
     assert doubled.candidate_id.is_unique
-    assert doubled.drop(columns="candidate_id").duplicated().sum() == len(doubled) - N == pytest.approx(0.04 * N, rel=0.15)
+    n_copies = doubled.drop(columns="candidate_id").duplicated().sum()
+    assert n_copies == len(doubled) - N == pytest.approx(0.04 * N, rel=0.15)
     flawed = to_pandas(synthetic.inject_zero_durations(synthetic.inject_invalid_labels(events), rate=0.5))
     assert (flawed.stage_name == STAGES.invalid_mark).mean() == pytest.approx(0.01, rel=0.15)
     assert (flawed.exited_stage_at == flawed.entered_stage_at).mean() == pytest.approx(0.5, abs=0.02)

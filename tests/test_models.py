@@ -152,6 +152,7 @@ def test_planted_themes_are_found_and_set_against_rejection(spark):
         for n in range(100)
     ]
     decisions = events_of(spark, *((n, "Rejected" if n % 2 else "Hired") for n in range(100)))
-    found = tuples(themes.feedback_themes(frame(spark, SCORECARDS, *notes, *notes), decisions), "theme", "n_candidates", "lift")
+    scorecards = frame(spark, SCORECARDS, *notes, *notes)
+    found = tuples(themes.feedback_themes(scorecards, decisions), "theme", "n_candidates", "lift")
     assert (found[0], found[-1]) == (("needed many hints for", 50, 2.0), ("shone at", 50, 0.0))
     assert {("was late", 100, 1.0), ("pricing", 20, 1.0)} < set(found)

@@ -28,7 +28,9 @@ def test_reach_ignores_earlier_steps_so_a_rate_may_exceed_one(spark):
 
 
 def test_both_interview_stages_count_once_overall_and_once_per_week(spark):
-    stays = events_of(spark, (1, "Hiring Manager", "2025-12-31"), (1, "Panel", "2026-01-01"), (1, "Panel", "2026-01-04"))
+    stays = events_of(
+        spark, (1, "Hiring Manager", "2025-12-31"), (1, "Hiring Manager", "2026-01-01"), (1, "Panel", "2026-01-04")
+    )
     assert funnel.funnel_metrics(stays).first().n_interview == 1
     assert tuples(funnel.weekly_metrics(stays), "year_week", "interview") == [("2025-52", 1), ("2026-00", 1)]
 
@@ -90,7 +92,8 @@ def test_stage_aging_lists_averages_then_stale_stays_by_stage_and_longest_first(
 
 def test_the_acceptance_rate_is_the_funnels_last_rate(spark):
     stays = events_of(spark, (0, "Hired"), *((candidate, "Offer") for candidate in range(16)))
-    assert kpis_of(spark, stays)["offer_acceptance_rate"] == funnel.funnel_metrics(stays).first().offer_to_hired == 0.063
+    assert kpis_of(spark, stays)["offer_acceptance_rate"] == 0.063
+    assert funnel.funnel_metrics(stays).first().offer_to_hired == 0.063
 
 
 def test_any_scorecard_row_completes_a_panel(spark):
@@ -152,7 +155,8 @@ def test_the_strict_funnel_accepts_equal_times_and_a_later_second_try(spark):
         (3, "Contacted", "2024-12-31T23:59:59"),
         (3, "Sourced", "2025-01-01"),
     )
-    assert tuples(journeys.ordered_funnel(stays))[:3] == [(1, "sourced", 3, 3), (2, "contacted", 3, 2), (3, "screen", 0, 0)]
+    first_steps = tuples(journeys.ordered_funnel(stays))[:3]
+    assert first_steps == [(1, "sourced", 3, 3), (2, "contacted", 3, 2), (3, "screen", 0, 0)]
 
 
 def test_a_mistyped_year_extends_the_series_without_gaps(spark):

@@ -89,7 +89,8 @@ def test_sliced_windows_equal_plain_windows(skewed):
 def test_as_of_join_finds_the_latest_entry_and_settles_ties_by_the_greatest_payload(spark):
     make = random.Random(0)
     rows, history = ([(make.choice((0, 0, n % 40)), make.randrange(60), n) for n in range(400)] for _ in range(2))
-    asking, answering = table_of(spark, "key long, at long, n long", rows), table_of(spark, "key long, at long, m long", history)
+    asking = table_of(spark, "key long, at long, n long", rows)
+    answering = table_of(spark, "key long, at long, m long", history)
     expected = [
         (key, at, n, max((entry[1:] for entry in history if entry[0] == key and entry[1] <= at), default=None))
         for key, at, n in rows
@@ -104,7 +105,8 @@ def test_percentiles_equal_numpys(spark):
     shares = {"low": 0.0, "quarter": 0.25, "median": 0.5, "tail": 0.99, "high": 1.0}
     found = {key: rest for key, *rest in exact_percentiles(rows, ["key"], "value", shares).collect()}
     for key, values in groups.items():
-        assert found[key] == pytest.approx([len(values), numpy.mean(values), *numpy.quantile(values, [*shares.values()])])
+        percentiles = numpy.quantile(values, list(shares.values()))
+        assert found[key] == pytest.approx([len(values), numpy.mean(values), *percentiles])
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -139,7 +141,8 @@ def test_close_links_miss_no_closest_partner_and_no_connection(spark, max_edits,
     distances = {(b[0], a[0]): edit_distance(a[2], b[2]) for a, b in itertools.combinations(texts, 2) if a[1] == b[1]}
     expected = [(*pair, edits) for pair, edits in distances.items() if edits <= max_edits]
 
-    links = tuples(close_links(table_of(spark, "id long, role long, text string", texts), ["role"], max_edits, bucket_size))
+    rows = table_of(spark, "id long, role long, text string", texts)
+    links = tuples(close_links(rows, ["role"], max_edits, bucket_size))
     assert all(distances[text, lower] <= edits <= max_edits for text, lower, edits in links)
     assert closest(links) == closest(expected)
     assert groups_of(set(links)) == groups_of(expected)
@@ -155,7 +158,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     make = random.Random(0)
     chain = list(itertools.pairwise(make.sample(range(300), 300)))
     star = [(1_000, leaf) for leaf in range(400, 500)]
-    edges = chain + star + [(make.randrange(2_000, 2_300), make.randrange(2_000, 2_300)) for _ in range(150)] + [(-5, -5)]
+    tangle = [tuple(make.choices(range(2_000, 2_300), k=2)) for _ in range(150)]
+    edges = [*chain, *star, *tangle, (-5, -5)]
     found = tuples(connected_components(table_of(spark, "a long, b long", edges)))
     assert groups_of(found) == groups_of(edges)
     assert len(found) == sum(map(len, groups_of(edges)))

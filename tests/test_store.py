@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hirelens.plans.audits import obsolete_folders
 from hirelens.schemas import CANDIDATES, INTEGER, TEXT, schema_of
 from hirelens.sources import versioned
 from hirelens.sources.files import Files
@@ -19,7 +20,7 @@ from tests.rows import column, frame, table_of, tuples, write_store
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), schema_of(key=INTEGER, value=TEXT), ["key"])
+    return VersionedTable(spark, str(tmp_path / "table"), schema_of(key=INTEGER, value=TEXT), ["key"])
 
 
 def changes(spark, *rows):
@@ -57,12 +58,12 @@ def test_appending_the_same_batch_again_doubles_nothing(spark, tmp_path):
     assert sorted(column(log.read(), "value")) == ["batch 0", "batch 1", "batch 2"]
 
 
-def test_compaction_keeps_the_rows_and_frees_the_older_folders(spark, table, monkeypatch):
+def test_compaction_keeps_the_rows_and_frees_the_older_folders(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "COMPACTION_INTERVAL", 3)
     for number in range(5):
         table.merge(changes(spark, (number, "new"), (number - 2, None)))
     assert sorted(column(table.read(), "key")) == [3, 4]
-    obsolete = [Path(folder).name for folder in table.obsolete_folders()]
+    obsolete = [Path(folder).name for folder in column(obsolete_folders(spark, str(tmp_path)), "folder")]
     assert [name[:8] for name in obsolete] == ["00000000", "00000001", "00000002"]
     assert not any(name in file for name in obsolete for file in table.read().inputFiles())
 
@@ -73,7 +74,7 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, table, tmp_path, monk
     for number in range(4):
         table.merge(changes(spark, (number, None)))
     assert table.read().count() == 19_996
-    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert len(list(tmp_path.glob("table/*-full-*"))) == 1
 
 
 def test_a_store_changes_plain_parquet_without_touching_it(spark, tmp_path):
