@@ -5,6 +5,7 @@ Each job is a library function. Its parameters are the command's arguments and i
 
 import argparse
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
@@ -122,6 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job. The exit status is 0 on success, 1 if the job failed or refused its input, and 2 on misuse."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     given = {**vars(options), "pace": Pace(vars(options).get("interval"), vars(options).get("max_files"))}
     arguments = {name: given[name] for name in inspect.signature(options.job).parameters if name in given}
     try:

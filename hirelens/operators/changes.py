@@ -40,7 +40,7 @@ def with_rejection_reason(feed: DataFrame, table: Table, parent_ids: DataFrame |
     reason = F.when(lacks_required(table), "missing_required")
     if parent_ids is None:
         return feed.withColumn("reason", reason)
-    key = table.parent.key
+    key = table.parent_key
     checked = lookup_join(feed, unknown_parents(feed, parent_ids, key), [key], "message_id", how="left")
     return checked.select(*feed.columns, reason.when(F.isnotnull("n_orphans"), "unknown_parent").alias("reason"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirelens.frames import long_report, top_per_group, union_all, with_computed
 from hirelens.functions import column_named
 from hirelens.functions.labels import step_flag, step_mask
-from hirelens.functions.numbers import to_id, to_number
+from hirelens.functions.numbers import to_integer, to_number
 from hirelens.functions.text import is_blank, normalize, strip
 from hirelens.schemas import TEXT
 from hirelens.stages import STAGES, StageModel
@@ -61,7 +61,7 @@ def dedup_keep_first(rows: DataFrame, keys: Sequence[str] = IDENTITY, order: str
 
     Rows with equal ids are decided by their contents, which makes a rerun pick the same one.
     """
-    number = to_id(order) if rows.schema[order].dataType == TEXT else F.col(order)
+    number = to_integer(order) if rows.schema[order].dataType == TEXT else F.col(order)
     contents = [column_named(name) for name in rows.columns if name not in keys]
     return top_per_group(rows, keys, [number.asc_nulls_last(), *contents], 1, "_place").drop("_place")
 

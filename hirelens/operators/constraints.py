@@ -60,7 +60,7 @@ def foreign_key_violations(tables: Tables) -> DataFrame:
     found = []
     for table in STORED_TABLES:
         if table.parent:
-            key = table.parent.key
+            key = table.parent_key
             unknown = unknown_parents(tables[table.name], tables[table.parent.name], key)
             found.append(_findings(unknown, table, "foreign_key", {key: F.sum("n_orphans")}))
     return union_all(*found)
@@ -82,8 +82,8 @@ def count_violating_rows(tables: Tables, table: Table) -> int:
         return 0
     rows, faulty = tables[table.name], lacks_required(table)
     if table.parent:
-        unknown = unknown_parents(rows, tables[table.parent.name], table.parent.key)
-        rows = lookup_join(rows, unknown, [table.parent.key], spread_by=table.key, how="left")
+        unknown = unknown_parents(rows, tables[table.parent.name], table.parent_key)
+        rows = lookup_join(rows, unknown, [table.parent_key], spread_by=table.key, how="left")
         faulty = faulty | F.isnotnull("n_orphans")
     per_key = rows.groupBy(table.key).agg(F.count("*").alias("n_rows"), F.bool_or(faulty).alias("faulty"))
     violating = per_key.where(F.col("faulty") | (F.col("n_rows") > 1))

@@ -102,25 +102,32 @@ def csv_file_audit(records: DataFrame) -> DataFrame:
 
 
 def record_keys(records: DataFrame) -> DataFrame:
-    """Each record's `key` and `parent_key`, and as `verdict` any fault that shows in the record alone."""
+    """Each record's `key`, `parent_key` and `label`, and as `verdict` any fault that shows in the record alone."""
     fields = with_computed(
         split_records(records),
-        key_field=field_named(_by_table(lambda table: table.key)),
-        parent_field=field_named(_by_table(lambda table: table.parent and table.parent.key)),
-        label_field=field_named(_by_table(lambda table: table.label)),
+        key=field_named(_by_table(lambda table: table.key)),
+        parent_key=field_named(_by_table(lambda table: table.parent_key)),
+        label=field_named(_by_table(lambda table: table.label)),
     )
-    keyed = fields.withColumns({"key": to_id("key_field"), "parent_key": to_id("parent_field")})
+    keyed = fields.withColumns({"key": to_id("key"), "parent_key": to_id("parent_key"), "label": field_text("label")})
     lacks_value = (
         (_by_table(lambda table: bool(table.key)) & F.isnull("key"))
-        | (_by_table(lambda table: bool(table.parent)) & F.isnull("parent_key"))
-        | (_by_table(lambda table: bool(table.label)) & F.isnull(field_text("label_field")))
+        | (_by_table(lambda table: bool(table.parent_key)) & F.isnull("parent_key"))
+        | (_by_table(lambda table: bool(table.label)) & F.isnull("label"))
     )
     verdict = (
         F.when(~F.col("table_name").isin(*(table.name for table in STORED_TABLES)), "unknown_table")
-        .when(F.col(MALFORMED), "malformed")
+        .when(F.col(MALFORMED), MALFORMED)
         .when(lacks_value, "missing_required")
     )
-    return keyed.select("record_id", "table_name", "key", "parent_key", verdict.alias("verdict"))
+    return keyed.select("record_id", "table_name", "key", "parent_key", "label", verdict.alias("verdict"))
+
+
+def constrained_columns(keys: DataFrame, table: Table) -> DataFrame:
+    """The `record_keys` of the table's well-formed records, under the names that they have in the table."""
+    names = {"key": table.key, "parent_key": table.parent_key, "label": table.label}
+    well_formed = _meant_for(keys, table).where(~F.col("verdict").eqNullSafe(MALFORMED))
+    return well_formed.select(*(F.col(role).alias(name) for role, name in names.items() if name))
 
 
 def record_verdicts(keys: DataFrame) -> DataFrame:

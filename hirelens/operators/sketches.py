@@ -58,7 +58,8 @@ def approx_feeder_employers(candidates: DataFrame, market: DataFrame, min_share:
     # A sketch that tracks m items is off by under 3 / m of the rows: here an eighth of `min_share`.
     tracked = round(24 / min_share)
     employers = with_computed(candidates, company=fold("current_company")).select("company")
-    # Spark fails to combine zero sketches, so one nameless row is always there. Sketches count it apart.
+    # A task that has no sketch to combine fails. So one nameless row is always there, and the at most
+    # _SKETCH_MERGERS sketches of the first level are brought together before they are combined.
     nobody = candidates.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("company"))
     shares = union_all(employers, nobody).groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
     sketches = shares.agg(
@@ -66,7 +67,8 @@ def approx_feeder_employers(candidates: DataFrame, market: DataFrame, min_share:
         F.count_if(F.col("company") != "").alias("n"),
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {round(2 / min_share)})"
-    counted = sketches.agg(F.expr(top).alias("top"), F.sum("n").alias("n")).select("n", F.inline("top"))
+    combined = sketches.repartition(1).agg(F.expr(top).alias("top"), F.sum("n").alias("n"))
+    counted = combined.select("n", F.inline("top"))
     feeders = counted.where((F.col("item") != "") & (F.col("count") >= 0.75 * min_share * F.col("n")))
     mapped = market.select(fold("company").alias("mapped")).distinct()
     return feeders.join(mapped, F.col("item") == F.col("mapped"), "left").select(

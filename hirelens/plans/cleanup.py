@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.frames import long_report, union_all
-from hirelens.functions.numbers import to_id
+from hirelens.functions.numbers import to_integer
 from hirelens.operators import cleaning, duplicates, events, records
 from hirelens.plans.exports import export, export_all
 from hirelens.schemas import CANDIDATES, CSV_RECORDS, INTEGER, SCORECARDS, STAGE_EVENTS, Table, schema_of
@@ -42,7 +42,7 @@ def clean_and_validate(spark: SparkSession, raw_dir: str, out_dir: str | None =
     raw_candidates, raw_events = (rows.where(~F.col(MALFORMED)).drop(MALFORMED) for rows in raw)
     datasets = {
         "candidates_clean": cleaning.clean_candidates(raw_candidates).orderBy(
-            to_id("candidate_id").asc_nulls_last(), *cleaning.IDENTITY
+            to_integer("candidate_id").asc_nulls_last(), *cleaning.IDENTITY
         ),
         "events_clean": cleaning.clean_events(raw_events),
         "invalid_stage_events": cleaning.invalid_events(raw_events),

@@ -1,6 +1,6 @@
 """Loading the store from CSV: all or nothing, or keeping the good records and quarantining the rest."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,7 +12,7 @@ from hirelens.operators.counts import table_counts
 from hirelens.schemas import CSV_RECORDS, INTEGER, STORED_TABLES, TEXT, Table, schema_of
 from hirelens.session import in_parallel
 from hirelens.sources.csv_files import csv_scan
-from hirelens.sources.scratch import materialize
+from hirelens.sources.scratch import materialize, materialize_measured
 from hirelens.sources.store import Store
 from hirelens.sources.versioned import Version, VersionedTable
 
@@ -34,22 +34,19 @@ class _Staged:
 
 
 class StagedLoad:
-    """New contents for stored tables, written beside the current ones and invisible until they are published.
+    """A delivery, written beside the stored tables and invisible until it is published.
 
     The CSV is parsed and written once. The constraints are then checked on the Parquet copy, of which they need
     only the key columns, and publishing moves no data.
     """
 
-    def __init__(self, store: Store, rows_of: Callable[[Table], DataFrame], tables: Sequence[Table] = STORED_TABLES):
+    def __init__(self, store: Store, csv_dir: str, tables: Sequence[Table] = STORED_TABLES):
         self._store = store
-        deliveries = [(table, rows_of(table)) for table in tables]
+        deliveries = [(table, csv_scan(store.spark, csv_dir, table)) for table in tables]
         staged = in_parallel(store.spark, lambda delivery: self._stage(*delivery), deliveries)
         self.staged = {table.name: result for table, result in zip(tables, staged)}
         self.tables = {table.name: self._future_rows(table) for table in STORED_TABLES}
-        findings = constraints.constraint_violations(self.tables)
-        counts = [row.asDict() for row in findings.collect()]
-        self.violations = small_frame(store.spark, counts, findings.schema)
-        self.is_sound = not any(count["n"] for count in counts)
+        self.is_sound = not constraints.constraint_violations(self.tables).agg(F.sum("n")).first()[0]
 
     def publish(self, table: Table) -> None:
         if not self.is_sound:
@@ -91,7 +88,7 @@ def load_tables(spark: SparkSession, csv_dir: str, target_dir: str | None = None
     this load, which is 0 everywhere if it was refused.
     """
     store = Store.or_scratch(spark, target_dir)
-    load = StagedLoad(store, lambda table: csv_scan(spark, csv_dir, table))
+    load = StagedLoad(store, csv_dir)
     n_violations = {
         table.name: 0 if load.is_sound else constraints.count_violating_rows(load.tables, table)
         for table in STORED_TABLES
@@ -113,10 +110,13 @@ def load_tables(spark: SparkSession, csv_dir: str, target_dir: str | None = None
 def gated_load(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the well-formed raw records only if they break no constraint, and count the violations of each."""
     delivery = Store(spark, store_dir).read(CSV_RECORDS)
-    store = Store.or_scratch(spark, target_dir)
-    load = StagedLoad(store, lambda table: records.typed_rows(delivery, table))
-    load.settle()
-    return load.violations
+    keys = materialize(records.record_keys(delivery))
+    tables = {table.name: records.constrained_columns(keys, table) for table in STORED_TABLES}
+    violations, totals = materialize_measured(constraints.constraint_violations(tables), n=F.sum("n"))
+    if not totals["n"]:
+        loaded = {table: records.typed_rows(delivery, table) for table in STORED_TABLES}
+        Store.or_scratch(spark, target_dir).replace_together(loaded)
+    return violations
 
 
 def load_with_quarantine(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -125,18 +125,11 @@ def load_with_quarantine(spark: SparkSession, store_dir: str, target_dir: str |
     Returns every record's verdict.
     """
     delivery = Store(spark, store_dir).read(CSV_RECORDS)
-    store = Store.or_scratch(spark, target_dir)
     verdicts = materialize(records.record_verdicts(materialize(records.record_keys(delivery))))
     rejected = verdicts.where(F.col("verdict") != records.LOADED).drop("table_name")
     accepted = delivery.join(rejected, "record_id", "left_anti")
-
-    def stage(table: Table) -> Version:
-        rows = delivery.join(rejected, "record_id") if table is QUARANTINE else records.typed_rows(accepted, table)
-        return store.table(table).stage(rows)
-
-    outputs = (*STORED_TABLES, QUARANTINE)
-    for table, version in zip(outputs, in_parallel(spark, stage, outputs)):
-        store.table(table).publish(version)
+    loaded = {table: records.typed_rows(accepted, table) for table in STORED_TABLES}
+    Store.or_scratch(spark, target_dir).replace_together(loaded | {QUARANTINE: delivery.join(rejected, "record_id")})
     return verdicts
 
 

@@ -11,7 +11,7 @@ from hirelens.frames import small_frame
 from hirelens.plans.exports import DASHBOARD
 from hirelens.plans.loading import StagedLoad
 from hirelens.schemas import INTEGER, STORED_TABLES, TEXT, schema_of
-from hirelens.sources.csv_files import csv_scan, delivered_files
+from hirelens.sources.csv_files import delivered_files
 from hirelens.sources.journal import Journal
 from hirelens.sources.store import Store
 
@@ -49,7 +49,7 @@ def _steps_after(
     """Do the remaining steps one by one, yielding each output's name and its rows as read back."""
     store = Store(spark, store_dir)
     if tables := STORED_TABLES[n_done:]:
-        load = StagedLoad(store, lambda table: csv_scan(spark, csv_dir, table), tables)
+        load = StagedLoad(store, csv_dir, tables)
         if not load.is_sound:
             load.settle()
             return

@@ -31,10 +31,14 @@ class Table:
     def names(self) -> list[str]:
         return [name for name in (self.name, self.alias) if name]
 
+    @property
+    def parent_key(self) -> str | None:
+        return self.parent.key if self.parent else None
+
     @property
     def required(self) -> list[str]:
         """The columns, apart from the key, that may not be null."""
-        return [name for name in (self.parent and self.parent.key, self.label) if name]
+        return [name for name in (self.parent_key, self.label) if name]
 
     @property
     def columns(self) -> list[str]:
@@ -42,7 +46,7 @@ class Table:
 
     @property
     def id_columns(self) -> list[str]:
-        return [table.key for table in (self, self.parent) if table and table.key]
+        return [name for name in (self.key, self.parent_key) if name]
 
 
 # Dates and times are stored as the source wrote them, because the reports tell a missing time

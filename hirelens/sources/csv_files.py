@@ -1,6 +1,7 @@
 """Headed CSV files: deliveries coming in and datasets going out."""
 
 import csv
+import logging
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from hirelens.session import in_parallel
 from hirelens.sources.files import FileInfo, Files
 from hirelens.sources.large_csv import read_records
 
+log = logging.getLogger(__name__)
+
 MALFORMED = "malformed"
 
 # Cutting a file into pieces triples the work. That pays only beyond this size, and this many times one core's share.
@@ -38,6 +41,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     field and empty text as an empty quoted field.
     """
     rows.write.mode("overwrite").options(**_WRITING).csv(path)
+    log.info("wrote %s", path)
     # Spark reads a quoted empty field as null too, unless null has a spelling of its own.
     return rows.sparkSession.read.schema(rows.schema).options(**_READING, nullValue="\ufffe").csv(path)
 

@@ -26,4 +26,4 @@ class Journal:
         self._files.create(f"{self._folder}/{len(self._paths()):08d}.json", json.dumps(entry))
 
     def _paths(self) -> list[str]:
-        return [file.path for file in self._files.glob(f"{self._folder}/*.json")]
+        return self._files.paths(f"{self._folder}/*.json")

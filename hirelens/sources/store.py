@@ -1,8 +1,11 @@
 """A store is a folder of Parquet tables, the input of every report."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.schemas import CANDIDATES, JOB_ROLES, MARKET_MAP, SCORECARDS, STAGE_EVENTS, STORED_TABLES, Table
+from hirelens.session import in_parallel
 from hirelens.sources.files import Files
 from hirelens.sources.scratch import scratch_folder
 from hirelens.sources.versioned import MARKER, VersionedTable
@@ -33,7 +36,7 @@ class Store:
 
     def table_names(self) -> list[str]:
         """The tables that these jobs have written here."""
-        return sorted({marker.path.split("/")[-3] for marker in Files(self.spark).glob(f"{self.path}/*/*/{MARKER}")})
+        return sorted({marker.split("/")[-3] for marker in Files(self.spark).paths(f"{self.path}/*/*/{MARKER}")})
 
     def read(self, table: Table) -> DataFrame:
         stored = self.table(table)
@@ -47,6 +50,12 @@ class Store:
         stored.replace(rows)
         return stored.read()
 
+    def replace_together(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables, in the given order, once all their new contents are written."""
+        staged = in_parallel(self.spark, lambda table: self.table(table).stage(contents[table]), list(contents))
+        for table, version in zip(contents, staged):
+            self.table(table).publish(version)
+
     def read_all(self) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in STORED_TABLES}
 

@@ -9,8 +9,9 @@ goes to a new folder and counts only once its marker file exists:
 A small change therefore costs a small write, however large the table is. One job writes a table at a time.
 """
 
+import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from hirelens.schemas import schema_of
 from hirelens.sources.files import Files
 from hirelens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 MARKER = "_PUBLISHED"
 
@@ -59,7 +62,7 @@ class VersionedTable:
         self._files = Files(spark)
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return any(self._published())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version. Without versions it has no rows."""
@@ -83,6 +86,7 @@ class VersionedTable:
 
     def publish(self, version: Version) -> None:
         self._files.touch(f"{version.path}/{MARKER}")
+        log.info("published %s", version.path)
 
     def discard(self, version: Version) -> None:
         """Remove a version that this object has staged and will not publish."""
@@ -99,45 +103,49 @@ class VersionedTable:
         number = self._number(number)
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.select(*self.schema.fieldNames(), deleted.alias(DELETED))
-        in_force = self._in_force(number)
-        if not in_force:
+        if not any(self._published(before=number)):
             self.replace(changes.where(~F.col(DELETED)), number)
-        elif self._needs_compaction(in_force):
+        elif self._needs_compaction(number):
             self.replace(self._overlay(self.read(before=number), materialize(changes)), number)
         else:
             self.publish(self._write(changes.withColumn(_VERSION, F.lit(number).cast("long")), number, _CHANGES))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither the table nor a replay of its last write needs, for a retention job to remove."""
-        versions = self._versions()
-        needed = self._in_force(versions[-1].number) if versions else []
-        return [version.path for version in versions if needed and 0 <= version.number < needed[0].number]
-
-    def _versions(self) -> list[Version]:
-        found = {}
+        newest = next(self._published(), None)
+        needed = self._in_force(before=newest.number) if newest else []
+        return [version.path for version in self._attempts() if needed and version.number < needed[0].number]
+
+    def _attempts(self) -> list[Version]:
+        """Every write that was begun, oldest first."""
+        named = ((path, *path.rsplit("/", 1)[1].split("-")) for path in self._files.paths(f"{self.path}/[0-9]*-*-*"))
+        return sorted(Version(int(number), kind, path) for path, number, kind, _ in named)
+
+    def _published(self, before: int | None = None) -> Iterator[Version]:
+        """One finished write per number, newest first. Markers are looked up only as far as the caller reads."""
+        for version in reversed(self._attempts()):
+            if (before is None or version.number < before) and self._files.exists(f"{version.path}/{MARKER}"):
+                before = version.number
+                yield version
         if self._initial and self._files.exists(self._initial):
-            found[-1] = Version(-1, _FULL, self._initial)
-        for marker in self._files.glob(f"{self.path}/*-*-*/{MARKER}"):
-            folder = marker.path.rsplit("/", 1)[0]
-            number, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            found[int(number)] = Version(int(number), kind, folder)
-        return sorted(found.values())
-
-    def _number(self, number: int | None) -> int:
-        if number is not None:
-            return number
-        return max((version.number for version in self._versions()), default=-1) + 1
+            yield Version(-1, _FULL, self._initial)
 
     def _in_force(self, before: int | None) -> list[Version]:
-        """The newest full version and the change sets after it."""
-        versions = [version for version in self._versions() if before is None or version.number < before]
-        snapshots = [index for index, version in enumerate(versions) if version.kind == _FULL]
-        return versions[snapshots[-1] :] if snapshots else []
+        """The newest full version and the change sets after it, oldest first."""
+        versions = []
+        for version in self._published(before):
+            versions.insert(0, version)
+            if version.kind == _FULL:
+                break
+        return versions
+
+    def _number(self, number: int | None) -> int:
+        return next((version.number + 1 for version in self._published()), 0) if number is None else number
 
-    def _needs_compaction(self, in_force: list[Version]) -> bool:
-        if not self.keys or len(in_force) % COMPACTION_INTERVAL:
+    def _needs_compaction(self, number: int) -> bool:
+        if not self.keys or number % COMPACTION_INTERVAL:
             return False
-        snapshot_bytes, *change_bytes = (self._files.total_size(version.path) for version in in_force)
+        snapshot_bytes, *change_bytes = (self._files.total_size(version.path) for version in self._in_force(number))
         return sum(change_bytes) >= COMPACTION_SHARE * snapshot_bytes
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> Version:

@@ -10,7 +10,6 @@ from hirelens.functions.times import DAY, HOUR, parse_seconds
 from hirelens.operators.changes import latest_messages
 from hirelens.operators.hygiene import has_date_issue, has_invalid_label
 from hirelens.schemas import EVENT_FEED, INTEGER, TEXT, schema_of
-from hirelens.sources.journal import Journal
 from hirelens.sources.versioned import DELETED
 from hirelens.stages import STAGES, StageModel
 from hirelens.streaming.firsts import Firsts
@@ -99,7 +98,8 @@ def stale_alerts(
     job = StreamJob(spark, "stale_alerts", inbox_dir, out_dir, pace)
     can_alert = ~F.col("is_deleted") & F.col("stage_name").isin(*stages.active)
     messages = job.source(EVENT_FEED).select(
-        "event_id",
+        # Every message also counts for the null key, whose latest message is therefore the clock.
+        F.explode(F.array("event_id", F.lit(None))).alias("event_id"),
         "changed_at",
         "message_id",
         "candidate_id",
@@ -110,20 +110,17 @@ def stale_alerts(
     )
     stays = latest_messages(messages, ["event_id"])
     open_stays, alerts = job.table("open_stays", stays.schema), job.table("alerts", _ALERT, ["event_id"])
-    ticks = Journal(spark, f"{job.folder}/_clock")
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        changed = job.hold(batch)
-        times = (changed.agg(F.max(F.unix_micros("changed_at"))).first()[0], ticks.last().get("clock"))
-        clock = max((time for time in times if time is not None), default=None)
-        changed = changed.where(F.isnotnull("event_id"))
+        batch = job.hold(batch)
+        clock = batch.agg(F.max(F.unix_micros("changed_at"))).first()[0]
+        changed = batch.where(F.isnotnull("event_id"))
         still_open = open_stays.read(before=number).join(changed.select("event_id"), "event_id", "left_anti")
         length = _micros_in_stage(clock)
         is_stale = F.coalesce(length > stages.stale_after_seconds * _MICROS, F.lit(False))
         reviewed = union_all(changed, still_open.where(is_stale))
         alerts.merge(reviewed.withColumns({"days_in_stage": length / (DAY * _MICROS), DELETED: ~is_stale}), number)
         open_stays.replace(union_all(changed.where(F.col("is_open") & F.isnotnull("entered")), still_open), number)
-        ticks.record(batch=number, clock=clock)
 
     job.run(stays, write_batch)
     return alerts.read()

@@ -33,8 +33,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small inputs take the routes of large ones: groups of a dozen rows are hot, and joins shuffle."""
-    settings = {HOT_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Make small inputs take the routes of large ones: a dozen rows are hot, and joins shuffle to several tasks."""
+    settings = {
+        HOT_ROWS_SETTING: "12",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
