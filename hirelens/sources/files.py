@@ -32,18 +32,17 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def paths(self, pattern: str) -> list[str]:
-        """The sorted paths that match the pattern, fetched from the JVM in one piece."""
+    def _matches(self, pattern: str):
         system, location = self._locate(pattern)
-        found = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
-        return sorted(self._jvm.org.apache.commons.lang3.StringUtils.join(found, "\n").split("\n")) if found else []
+        return system.globStatus(location) or ()
+
+    def paths(self, pattern: str) -> list[str]:
+        return sorted(status.getPath().toString() for status in self._matches(pattern))
 
     def glob(self, pattern: str) -> list[FileInfo]:
-        """Like `paths`, with each file's size and time of change."""
-        system, location = self._locate(pattern)
         return sorted(
             FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in system.globStatus(location) or ()
+            for status in self._matches(pattern)
         )
 
     def total_size(self, path: str) -> int:
