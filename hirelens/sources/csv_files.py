@@ -20,9 +20,10 @@ log = logging.getLogger(__name__)
 
 MALFORMED = "malformed"
 
-# Cutting a file into pieces triples the work. That pays only beyond this size, and this many times one core's share.
-LARGE_FILE_BYTES = 256 << 20
-LARGE_FILE_SHARES = 4
+# Reading a file in pieces is about eight times the work. That pays only beyond this size, and beyond this many
+# times one core's share of the table.
+LARGE_FILE_BYTES = 1 << 30
+LARGE_FILE_SHARES = 12
 
 # RFC 4180. By default Spark escapes quotes with a backslash, trims what it writes and ends records at
 # line breaks inside quotes.

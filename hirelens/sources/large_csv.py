@@ -10,38 +10,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.frames import union_all
 from hirelens.scale.timeline import Timeline, sum_so_far
 from hirelens.sources.scratch import materialize
 
 # A longer record is taken for a quote that was never closed, which would gather the rest of the file in one row.
 MAX_RECORD_BYTES = 64 << 20
 
+_RECORD = ("file", "record_no")
+
 
 def read_records(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
     """The text of each `record` after the files' headers. Empty lines between records are skipped."""
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(list(paths), lineSep=line_end).select(
-        line,
+    lines = materialize(_lines(spark, paths, line_end))
+    # Only the lines' positions are sorted. Their text stays where it is, unless they are part of a longer record.
+    marks = materialize(_headers_and_parts(lines.drop("text")))
+    sizes = marks.groupBy(*_RECORD).agg(F.sum("size").alias("size"))
+    if not sizes.where(F.col("size") > MAX_RECORD_BYTES).isEmpty():
+        raise ValueError(f"a quote in a delivered file is not closed within {MAX_RECORD_BYTES} bytes")
+
+    # Nearly all lines have even quotes and very few of those are marked, so Spark can usually broadcast the marks.
+    even, odd = (lines.where(F.col("flips") == flips).select("position", "text") for flips in (0, 1))
+    even_marks = materialize(marks.where(F.col("flips") == 0))
+    whole = even.where(F.col("text") != "").join(even_marks, "position", "left_anti")
+    parts = union_all(odd.join(marks, "position"), even.join(even_marks, "position")).where(F.col("line_no") > 1)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = parts.groupBy(*_RECORD).agg(F.array_join(in_order["text"], line_end).alias("text"))
+    return union_all(whole, joined).select(F.col("text").alias("record"))
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
+    """Each line with a unique `position` that rises within its `block`. It `flips` if its quotes are odd."""
+    size = F.octet_length("value")
+    return spark.read.text(list(paths), lineSep=line_end).select(
+        F.col("value").alias("text"),
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        (n_quotes % 2).alias("flips"),
+        (size + len(line_end)).alias("size"),
+        ((size - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("flips"),
     )
-    in_file_order = Timeline.in_slices(["file"], ["position"], F.col("block"))
-    lines = in_file_order.annotate(materialize(lines), line_no=sum_so_far(F.lit(1)), n_flips=sum_so_far("flips"))
 
-    flips_before = F.col("n_flips") - F.col("flips")
-    is_whole = (F.col("flips") == 0) & (flips_before % 2 == 0)
-    whole = lines.where(is_whole & (F.col("line_no") > 1) & (line != "")).select(line.alias("record"))
-    parts = lines.where(~is_whole).select("file", F.floor(flips_before / 2).alias("record_no"), "line_no", line)
-    return whole.unionByName(_joined(materialize(parts), line_end))
 
-
-def _joined(parts: DataFrame, line_end: str) -> DataFrame:
-    records = parts.groupBy("file", "record_no")
-    sizes = records.agg(F.sum(F.octet_length("value") + 1).alias("size"))
-    if not sizes.where(F.col("size") > MAX_RECORD_BYTES).isEmpty():
-        raise ValueError(f"a quote in a delivered file is not closed within {MAX_RECORD_BYTES} bytes")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    return records.agg(F.array_join(in_order["value"], line_end).alias("record")).select("record")
+def _headers_and_parts(lines: DataFrame) -> DataFrame:
+    """The lines that are not a record by themselves, with their `line_no` and the `record_no` that parts share."""
+    in_file_order = Timeline.in_slices(["file"], ["position"], F.col("block"))
+    lines = in_file_order.annotate(lines, line_no=sum_so_far(F.lit(1)), n_flips=sum_so_far("flips"))
+    flips_before = F.col("n_flips") - F.col("flips")
+    is_part = (F.col("flips") == 1) | (flips_before % 2 == 1)
+    return lines.where(is_part | (F.col("line_no") == 1)).withColumn("record_no", F.floor(flips_before / 2))
