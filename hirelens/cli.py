@@ -65,6 +65,41 @@ REFUSALS: dict[Callable, Callable[[DataFrame], bool]] = {
     refresh.end_to_end_refresh: lambda result: result.isEmpty(),
 }
 
+# What the jobs' parameters mean. A name means the same in every job.
+PARAMETER_HELP = {
+    "store_dir": "the folder of stored tables",
+    "csv_dir": "the folder of delivered CSV files",
+    "raw_dir": "a folder of delivered CSV files, or a store with the table csv_records",
+    "inbox_dir": "the folder that holds a landing folder <table>.parquet for each input",
+    "target_dir": "the store to write to, which may be the one that is read",
+    "out_dir": "the folder to write to",
+    "sql_file": "a UTF-8 file with one Spark SQL query",
+    "query": "one Spark SQL query",
+    "as_of": "report as at midnight on this date",
+    "since": "the first month to report",
+    "train_before": "learn from what happened before this date",
+    "start": "the Monday of the first week to forecast",
+    "n_weeks": "how many weeks to forecast",
+    "n_batches": "into how many batches to divide the pending messages",
+    "stop_after": "end this run after so many batches",
+    "max_steps": "end this run after so many steps",
+    "stage": "a stage label",
+    "requires": "the label that must accompany it",
+    "include": "keep only these labels",
+    "exclude": "leave out these labels",
+    "column": "a column of the candidates",
+    "keys": "the columns that make two applications the same",
+    "days": "the longest stay that is not stale",
+    "places": "how many to list per role",
+    "max_edits": "by how many characters two names may differ",
+    "min_share": "the least share of the applicants worth listing",
+    "min_similarity": "the least share of two people's skills that both must have",
+    "n_segments": "how many pools to form",
+    "n_themes": "how many themes to list at most",
+    "n_candidates": "how many applications to make; by default as many as the store has",
+    "seed": "the same seed gives the same rows",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session, by command name."""
@@ -89,11 +124,12 @@ _READERS = {str: str, int: int, float: float, date: date.fromisoformat, Path: _e
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
+    meaning = PARAMETER_HELP.get(parameter.name, "")
     if kind is Pace:
         command.add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
         command.add_argument("--max-files", type=int, help="files per batch")
     elif kind in _READERS and parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=_READERS[kind])
+        command.add_argument(parameter.name, type=_READERS[kind], help=meaning)
     elif kind in _READERS:
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
@@ -102,7 +138,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
             default=parameter.default,
             # A scratch folder ends with the process, so a command that writes must be told where.
             required=parameter.name.endswith("_dir"),
-            help=f"default: {parameter.default}" if parameter.default else None,
+            help=meaning + (" (default: %(default)s)" if parameter.default else ""),
         )
 
 

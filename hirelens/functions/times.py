@@ -69,6 +69,13 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end) / DAY
 
 
+def is_at_or_before(first: Column | str, second: Column | str) -> Column:
+    """True if both times are readable and in that order, or equal; otherwise false or null."""
+    # Readable dates sort as text, which rules out most pairs without parsing them.
+    first_date = F.left(as_column(first).cast("string"), F.lit(10))
+    return (first_date <= as_column(second).cast("string")) & (parse_time(first) <= parse_time(second))
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the date's week."""
     return F.date_sub(day, F.weekday(day))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelens.models.features import fit_vectorizer, weighted
 from hirelens.sources.scratch import materialize_measured
 
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-5}
+_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-5}
 
 
 def with_probability(rows: DataFrame, training: DataFrame, tokens: Column, label: Column, penalty: float) -> DataFrame:

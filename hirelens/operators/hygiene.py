@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.frames import long_report, union_all, where_any
 from hirelens.functions.text import is_blank
-from hirelens.functions.times import parse_time
+from hirelens.functions.times import is_at_or_before
 from hirelens.operators.cleaning import IDENTITY
 from hirelens.operators.events import stage_filter
 from hirelens.operators.kpis import milestones
@@ -32,9 +32,9 @@ def has_invalid_label(stages: StageModel = STAGES) -> Column:
 
 
 def has_date_issue(stages: StageModel = STAGES) -> Column:
-    """A stay that is not terminal ends at or before its start. Null if a time is unreadable."""
+    """A stay that is not terminal ends at or before its start. Never true if a time is unreadable."""
     not_terminal = F.isnull("stage_name") | ~F.col("stage_name").isin(*stages.terminal)
-    return not_terminal & (parse_time("exited_stage_at") <= parse_time("entered_stage_at"))
+    return not_terminal & is_at_or_before("exited_stage_at", "entered_stage_at")
 
 
 def _candidate_checks() -> dict[str, Column]:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from hirelens.frames import union_all, where_any, with_seconds
 from hirelens.functions.labels import label_at, label_position, step_flag, step_mask, step_position
 from hirelens.functions.numbers import mean_days
-from hirelens.functions.text import normalize
 from hirelens.operators.events import busy_candidates, entries
-from hirelens.scale.hot_groups import lookup_join
+from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.scale.timeline import Timeline, max_before, next_row, previous_row
 from hirelens.sources.scratch import materialize
 from hirelens.stages import STAGES, StageModel
@@ -16,7 +15,8 @@ from hirelens.stages import STAGES, StageModel
 _CANDIDATE = ["candidate_id"]
 _IN_ORDER = ["entered", "event_id"]
 
-# The strict funnel reads histories in spans of about three days.
+# The strict funnel reads histories in spans of about three days. The clock bounds the distinct moments of a span,
+# and the calendar the spans of a candidate, however many events they have.
 _SPAN_BITS = 18
 
 
@@ -26,11 +26,15 @@ def _visits(events: DataFrame, stages: StageModel) -> DataFrame:
     return entries(events, stages.valid).select("candidate_id", "entered", "event_id", stage)
 
 
+def visits_in_order(events: DataFrame, hot: HotGroups, stages: StageModel = STAGES) -> DataFrame:
+    """Each valid, dated event's `stage` number and time `entered`, and those of the candidate's event `before` it."""
+    visits = _visits(events, stages)
+    return Timeline.of(visits, _CANDIDATE, _IN_ORDER, hot).annotate(visits, before=previous_row("stage", "entered"))
+
+
 def stage_transitions(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
     """How often, and after how many days, an event of one stage is directly followed by one of another."""
-    visits = _visits(events, stages)
-    timeline = Timeline.of(visits, _CANDIDATE, _IN_ORDER, busy_candidates(events))
-    moves = timeline.annotate(visits, before=previous_row("stage", "entered")).where(F.isnotnull("before"))
+    moves = visits_in_order(events, busy_candidates(events), stages).where(F.isnotnull("before"))
     flows = moves.groupBy(F.col("before.stage").alias("origin"), "stage").agg(
         F.count("*").alias("n_moves"), mean_days(F.col("entered") - F.col("before.entered")).alias("avg_days")
     )
@@ -125,73 +129,3 @@ def history_anomalies(events: DataFrame, stages: StageModel = STAGES) -> DataFra
     repeats = copies.where(F.col("event_id") > F.col("first_id")).withColumn("anomaly", F.lit("repeat"))
     others = where_any(suspects, "anomaly", {name: F.col(name) for name in oddities})
     return union_all(repeats, others).select("event_id", "anomaly", "candidate_id")
-
-
-def expected_hires(events: DataFrame, candidates: DataFrame, stages: StageModel = STAGES) -> DataFrame:
-    """Per role and active stage: the chance of ending in a hire, and the hires to expect from those waiting.
-
-    Each role's observed moves form an absorbing Markov chain, which is solved exactly in one row per role.
-    """
-    n_active = len(stages.active)
-    visits, hot = _visits(events, stages), busy_candidates(events)
-    moves = Timeline.of(visits, _CANDIDATE, _IN_ORDER, hot).annotate(visits, before=previous_row("stage"))
-    roles = candidates.select("candidate_id", normalize("target_role").alias("target_role"))
-    moves = lookup_join(moves, roles, _CANDIDATE, "event_id", hot=hot)
-
-    # The chain's states are the active stages, then "hired" and "lost".
-    state = F.when(F.col("stage") < n_active, F.col("stage")).otherwise(
-        n_active + (F.col("stage") != stages.valid.index(stages.hired)).cast("int")
-    )
-    flows = moves.groupBy("target_role", F.col("before.stage").alias("origin"), state.alias("target")).count()
-    chains = flows.groupBy("target_role").agg(F.collect_list(F.struct("origin", "target", "count")).alias("flows"))
-
-    def moves_where(test) -> Column:
-        return F.aggregate(F.filter("flows", test)["count"], F.lit(0).cast("long"), lambda total, n: total + n)
-
-    def moves_between(origin: Column, target: Column) -> Column:
-        return moves_where(lambda flow: (flow["origin"] == origin) & (flow["target"] == target)).cast("double")
-
-    active, states = (F.sequence(F.lit(0), F.lit(count - 1)) for count in (n_active, n_active + 2))
-    weights = F.transform(active, lambda origin: F.transform(states, lambda target: moves_between(origin, target)))
-    solved = chains.withColumn("ends", F.aggregate(active, weights, _bypass))
-
-    stage = F.col("stage")
-    per_stage = solved.withColumn("stage", F.explode(active)).select(
-        "target_role",
-        label_at(stage, stages.active).alias("stage_name"),
-        F.col("ends")[stage][n_active].alias("hire_chance"),
-        moves_where(lambda flow: flow["target"] == stage).alias("n_arrived"),
-        moves_where(lambda flow: flow["origin"] == stage).alias("n_left"),
-    )
-    waiting = F.col("n_arrived") - F.col("n_left")
-    return per_stage.where(F.col("n_arrived") > 0).select(
-        "target_role",
-        "stage_name",
-        "hire_chance",
-        waiting.alias("n_waiting"),
-        (waiting * F.col("hire_chance")).alias("expected_hires"),
-    )
-
-
-def _bypass(weights: Column, state: Column) -> Column:
-    """Reroute every move into `state` to where walks go on from there, and scale each row to sum to 1.
-
-    A walk that cannot leave the state is lost, which is the last column. Once all active states are bypassed,
-    each row holds the chances of the two endings.
-    """
-
-    def without_state(row: Column) -> Column:
-        return F.transform(row, lambda weight, target: F.when(target != state, weight).otherwise(0.0))
-
-    def as_chances(row: Column) -> Column:
-        def scaled(total: Column) -> Column:
-            lost = F.transform(row, lambda _, target: (target == F.size(row) - 1).cast("double"))
-            return F.when(total > 0, F.transform(row, lambda weight: weight / total)).otherwise(lost)
-
-        return F.aggregate(row, F.lit(0.0), lambda total, weight: total + weight, scaled)
-
-    onward = as_chances(without_state(weights[state]))
-    rerouted = F.transform(
-        weights, lambda row: F.zip_with(without_state(row), onward, lambda direct, share: direct + row[state] * share)
-    )
-    return F.transform(rerouted, as_chances)

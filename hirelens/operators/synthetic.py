@@ -66,6 +66,11 @@ def _shortly_before(draws: Draws, as_of: date, min_days: int, max_days: int) ->
     return shift(F.lit(seconds_at(as_of)), -days, -hours)
 
 
+def _id_block(size: int) -> Column:
+    """The first of `size` ids reserved for the candidate. The top bits of their own id are dropped to make room."""
+    return F.pmod("candidate_id", F.lit(1 << 58)) * size
+
+
 def redate_roles(roles: DataFrame, as_of: date, seed: int = 42) -> DataFrame:
     """The openings, as opened 10 to 35 days before `as_of` and due 40 to 70 days after it."""
     draws = Draws(seed, "role_id")
@@ -149,7 +154,7 @@ def synth_stage_history(candidates: DataFrame, as_of: date, seed: int = 42, stag
     stays = stays.withColumn("length", shift(F.lit(0), days + delay, stay.integer("hours", 0, 20)))
     exited = F.col("start") + F.sum("length").over(Window.partitionBy("candidate_id").orderBy("at"))
     return stays.select(
-        (F.col("candidate_id") * (len(stages.active) + 1) + F.col("at")).alias("event_id"),
+        (_id_block(len(stages.active) + 1) + F.col("at")).alias("event_id"),
         "candidate_id",
         label_at("at", stages.active).alias("stage_name"),
         iso_text(exited - F.col("length")).alias("entered_stage_at"),
@@ -211,7 +216,7 @@ def synth_scorecards(events: DataFrame, as_of: date, seed: int = 42, stages: Sta
     lines = sheets.select("*", F.posexplode(F.lit(list(COMPETENCIES))).alias("line", "competency"))
     score = Draws(seed, "candidate_id", "seat", "line").integer("score", LOWEST_SCORE, HIGHEST_SCORE)
     verdict = F.get(F.lit(list(VERDICTS)), score - LOWEST_SCORE)
-    sheet_id = F.col("candidate_id") * _MAX_INTERVIEWERS + F.col("seat")
+    sheet_id = _id_block(_MAX_INTERVIEWERS) + F.col("seat")
     return lines.where(~F.col("competency").eqNullSafe(F.col("skipped"))).select(
         (sheet_id * len(COMPETENCIES) + F.col("line")).alias("scorecard_id"),
         "candidate_id",

@@ -22,7 +22,10 @@ def obsolete_folders(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def store_integrity(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Violations of each primary key, required column and foreign key in the stored tables."""
+    """Violations of each primary key, required column and foreign key in the stored tables.
+
+    Parquet enforces no constraints, so run this on tables that something other than a load has written.
+    """
     return constraints.constraint_violations(Store(spark, store_dir).read_all())
 
 
@@ -42,12 +45,18 @@ def foreign_key_violations(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def events_by_stage(spark: SparkSession, store_dir: str) -> DataFrame:
-    """How many events carry each stage label."""
+    """How many events carry each stage label.
+
+    Labels are shown as written, so that a renamed or mistyped stage stands out right after a load.
+    """
     return counts.events_by_stage(Store(spark, store_dir).events)
 
 
 def candidates_by_role(spark: SparkSession, store_dir: str) -> DataFrame:
-    """How many applications name each target role."""
+    """How many applications name each target role.
+
+    Roles are shown as written, so that missing and mistyped ones stand out right after a load.
+    """
     return counts.candidates_by_role(Store(spark, store_dir).candidates)
 
 
@@ -58,7 +67,10 @@ def hires_by_role(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def hygiene_worklist(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The individual rows behind the row-level hygiene counts."""
+    """The individual rows behind the row-level hygiene counts.
+
+    The hygiene report says how much is wrong. This says where, and whom to ask.
+    """
     store = Store(spark, store_dir)
     return hygiene.hygiene_worklist(store.candidates, store.events)
 
@@ -75,12 +87,18 @@ def panel_scorecard_status(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def missing_prerequisites(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The candidates who reached a funnel step without its predecessor, such as a hire without an offer."""
+    """The candidates who reached a funnel step without its predecessor, such as a hire without an offer.
+
+    Each one is a skipped step or a missing event, and either can push a conversion rate above 1.
+    """
     return funnel.missing_prerequisites(Store(spark, store_dir).events)
 
 
 def history_anomalies(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Double entries, overlaps, gaps, backward moves and activity after a final outcome."""
+    """Double entries, overlaps, gaps, backward moves and activity after a final outcome.
+
+    These show only when a candidate's events are read in order, and they distort every measure of time in stage.
+    """
     return journeys.history_anomalies(Store(spark, store_dir).events)
 
 
@@ -91,16 +109,25 @@ def cleaning_report(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def cleaning_impact(spark: SparkSession, store_dir: str) -> DataFrame:
-    """How the funnel changes when labels are cleaned and duplicate applications are removed."""
+    """How the funnel changes when labels are cleaned and duplicate applications are removed.
+
+    The reports read the tables uncleaned. This tells how much that matters.
+    """
     store = Store(spark, store_dir)
     return cleaning.cleaning_impact(store.candidates, store.events)
 
 
 def near_duplicate_candidates(spark: SparkSession, store_dir: str, max_edits: int = 2) -> DataFrame:
-    """Repeated applications that differ in case, padding or a typo in the name."""
+    """Repeated applications that differ in case, padding or a typo in the name.
+
+    Cleaning removes only exact repeats. These are the ones it leaves, each with its closest earlier application.
+    """
     return duplicates.near_duplicate_candidates(Store(spark, store_dir).candidates, max_edits)
 
 
 def person_clusters(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Applications resolved into persons, across typos, changed roles and changed employers."""
+    """Applications resolved into persons, across typos, changed roles and changed employers.
+
+    Use it to count people instead of applications, or to see someone's earlier attempts.
+    """
     return duplicates.person_clusters(Store(spark, store_dir).candidates)

@@ -78,7 +78,10 @@ def sync_current_stage(spark: SparkSession, store_dir: str, target_dir: str | No
 
 
 def event_facts(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Replace the table `event_facts`: typed events with role, channel, calendar buckets and stay length."""
+    """Replace the table `event_facts`: typed events with role, channel, calendar buckets and stay length.
+
+    Dashboard tools and analysts can filter and sum it without parsing times or joining.
+    """
     store = Store(spark, store_dir)
     facts = events.event_facts(store.events, store.candidates)
     return Store.or_scratch(spark, target_dir).save("event_facts", facts)

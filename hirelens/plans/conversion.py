@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens import defaults
-from hirelens.operators import funnel, journeys, kpis, trends
+from hirelens.operators import funnel, journeys, kpis, outlook, trends
 from hirelens.sources.store import Store
 
 
@@ -21,57 +21,87 @@ def funnel_by(spark: SparkSession, store_dir: str, column: str = "source_channel
 
 
 def reach_flags(spark: SparkSession, store_dir: str) -> DataFrame:
-    """One row per candidate with a flag for each funnel step and exit reached."""
+    """One row per candidate with a flag for each funnel step and exit reached.
+
+    Join it to any attribute of the candidates to build a funnel that no other job offers.
+    """
     return funnel.reach_flags(Store(spark, store_dir).events)
 
 
 def funnel_cube(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The funnel for every combination of role, channel and location, with subtotals."""
+    """The funnel for every combination of role, channel and location, with subtotals.
+
+    A dashboard can then answer any choice of those filters with one row, instead of reading the events.
+    """
     store = Store(spark, store_dir)
     return funnel.funnel_cube(store.candidates, store.events)
 
 
 def drop_off_by_channel(spark: SparkSession, store_dir: str) -> DataFrame:
-    """At which stage each sourcing channel loses its candidates, and how."""
+    """At which stage each sourcing channel loses its candidates, and how.
+
+    Early rejections suggest that a channel brings the wrong people, and withdrawals that it brings unwilling ones.
+    """
     store = Store(spark, store_dir)
     return funnel.drop_off_by_channel(store.candidates, store.events)
 
 
 def ordered_funnel(spark: SparkSession, store_dir: str) -> DataFrame:
-    """A strict funnel of the candidates who passed the steps in order, beside plain reach."""
+    """A strict funnel of the candidates who passed the steps in order, beside plain reach.
+
+    The gap between the two shows how often steps are skipped or recorded out of order.
+    """
     return journeys.ordered_funnel(Store(spark, store_dir).events)
 
 
 def stage_transitions(spark: SparkSession, store_dir: str) -> DataFrame:
-    """How often and how fast candidates move from each stage to each other."""
+    """How often and how fast candidates move from each stage to each other.
+
+    Unlike the funnel, it shows skipped stages, steps back and restarts.
+    """
     return journeys.stage_transitions(Store(spark, store_dir).events)
 
 
 def stage_paths(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The routes that candidates take through the stages, with their frequency and length."""
+    """The routes that candidates take through the stages, with their frequency and length.
+
+    It shows how much of the hiring follows the intended process, and what the detours cost in days.
+    """
     return journeys.stage_paths(Store(spark, store_dir).events)
 
 
 def expected_hires(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The chance of a hire from each role and stage, and the hires to expect from those waiting."""
+    """The chance of a hire from each role and stage, and the hires to expect from those waiting.
+
+    Set against the open headcount, it tells which roles need more sourcing.
+    """
     store = Store(spark, store_dir)
-    return journeys.expected_hires(store.events, store.candidates)
+    return outlook.expected_hires(store.events, store.candidates)
 
 
 def cohort_funnel(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Monthly application cohorts by how far they got within 14, 30, 60 and 90 days."""
+    """Monthly application cohorts by how far they got within 14, 30, 60 and 90 days.
+
+    Giving every cohort the same time keeps old months from looking better just for being old.
+    """
     store = Store(spark, store_dir)
     return trends.cohort_funnel(store.candidates, store.events)
 
 
 def weekly_application_trend(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Weekly applications per role, with change, moving average and running total."""
+    """Weekly applications per role, with change, moving average and running total.
+
+    Weeks without applications are listed too, so that a dry spell shows in charts and averages.
+    """
     return trends.weekly_application_trend(Store(spark, store_dir).candidates)
 
 
 def kpi_history(
     spark: SparkSession, store_dir: str, since: date = defaults.HISTORY_START, as_of: date = defaults.AS_OF
 ) -> DataFrame:
-    """The headline KPIs as they stood at the start of each month."""
+    """The headline KPIs as they stood at the start of each month.
+
+    It rebuilds the trend from the times in the tables, so no past report needs to have been kept.
+    """
     store = Store(spark, store_dir)
     return kpis.kpi_history(store.candidates, store.events, store.scorecards, since, as_of)

@@ -106,7 +106,10 @@ def _pending_days(feed: DataFrame, day: Column, journal: Journal) -> dict[int, s
 
 
 def candidate_history(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Replace the table `candidate_history`: every version of each candidate's role, stage and owner."""
+    """Replace the table `candidate_history`: every version of each candidate's role, stage and owner.
+
+    The merged table keeps only the present. This one answers who owned an application at any moment.
+    """
     store = Store(spark, store_dir)
     history = changes.candidate_history(store.candidates, store.read(CANDIDATE_FEED))
     return Store.or_scratch(spark, target_dir).save("candidate_history", history)

@@ -7,32 +7,50 @@ from hirelens.sources.store import Store
 
 
 def candidate_score_summary(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Each candidate's interview scores in brief, counting only the last version of each."""
+    """Each candidate's interview scores in brief, counting only the last version of each.
+
+    It is meant for the hiring decision, and names the competency to look at more closely.
+    """
     return scorecards.candidate_score_summary(Store(spark, store_dir).scorecards)
 
 
 def partial_scorecards(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The scorecards that skip a competency."""
+    """The scorecards that skip a competency.
+
+    The completion rate is satisfied by any one score, so it cannot show these.
+    """
     return scorecards.partial_scorecards(Store(spark, store_dir).scorecards)
 
 
 def interviewer_calibration(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Each interviewer's scores against colleagues' for the same candidate and competency."""
+    """Each interviewer's scores against colleagues' for the same candidate and competency.
+
+    A mean well off the peers' marks a strict or lenient interviewer, whichever candidates they happened to see.
+    """
     return scorecards.interviewer_calibration(Store(spark, store_dir).scorecards)
 
 
 def scorecard_turnaround(spark: SparkSession, store_dir: str) -> DataFrame:
-    """How long each interviewer takes to submit feedback after the interview stage began."""
+    """How long each interviewer takes to submit feedback after the interview stage began.
+
+    Late feedback holds up the decision, and is a common cause of stale panels.
+    """
     store = Store(spark, store_dir)
     return scorecards.scorecard_turnaround(store.scorecards, store.events)
 
 
 def role_shortlist(spark: SparkSession, store_dir: str, places: int = 10) -> DataFrame:
-    """The best-scored candidates per role who were neither hired nor withdrew."""
+    """The best-scored candidates per role who were neither hired nor withdrew.
+
+    They have already been assessed, so they are the first to approach when the role opens again.
+    """
     store = Store(spark, store_dir)
     return scorecards.role_shortlist(store.candidates, store.scorecards, store.events, places)
 
 
 def leniency_adjusted_scores(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Candidates' scores with the leniency of their interviewers taken out."""
+    """Candidates' scores with the leniency of their interviewers taken out.
+
+    Use it to compare candidates who were seen by different panels.
+    """
     return leniency.leniency_adjusted_scores(Store(spark, store_dir).scorecards)

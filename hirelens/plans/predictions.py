@@ -10,7 +10,10 @@ from hirelens.sources.store import Store
 
 
 def interview_propensity(spark: SparkSession, store_dir: str, train_before: date = defaults.TRAIN_BEFORE) -> DataFrame:
-    """The chance that each recent application reaches an interview."""
+    """The chance that each recent application reaches an interview.
+
+    It helps to plan interviewers' time. It learns past decisions, biases included, so it should not make new ones.
+    """
     store = Store(spark, store_dir)
     return outcomes.interview_propensity(store.candidates, store.events, train_before)
 
@@ -18,45 +21,69 @@ def interview_propensity(spark: SparkSession, store_dir: str, train_before: date
 def offer_acceptance_model(
     spark: SparkSession, store_dir: str, train_before: date = defaults.TRAIN_BEFORE
 ) -> DataFrame:
-    """The chance that each recent offer ends in a hire."""
+    """The chance that each recent offer ends in a hire.
+
+    A low chance is a reason to keep a second candidate warm.
+    """
     store = Store(spark, store_dir)
     return outcomes.offer_acceptance(store.candidates, store.events, train_before)
 
 
 def stale_risk_model(spark: SparkSession, store_dir: str, train_before: date = defaults.TRAIN_BEFORE) -> DataFrame:
-    """The chance, judged when a stay begins, that it lasts longer than seven days."""
+    """The chance, judged when a stay begins, that it lasts longer than seven days.
+
+    It lets a recruiter step in before a stay goes stale, instead of reading about it afterwards.
+    """
     store = Store(spark, store_dir)
     return outcomes.stale_risk(store.events, store.candidates, train_before)
 
 
 def pay_expectation_model(spark: SparkSession, store_dir: str, train_before: date = defaults.TRAIN_BEFORE) -> DataFrame:
-    """Pay expectations estimated from role, location and experience."""
+    """Pay expectations estimated from role, location and experience.
+
+    The estimate stands in where the stated expectation is missing or absurd.
+    """
     return estimates.pay_expectations(Store(spark, store_dir).candidates, train_before)
 
 
 def note_score_model(spark: SparkSession, store_dir: str, train_before: date = defaults.TRAIN_BEFORE) -> DataFrame:
-    """Scores inferred from interviewers' written notes."""
+    """Scores inferred from interviewers' written notes.
+
+    It fills in missing scores, and a given score far from its note may have been mistyped.
+    """
     return estimates.note_scores(Store(spark, store_dir).scorecards, train_before)
 
 
 def role_suggestion(spark: SparkSession, store_dir: str, train_before: date = defaults.TRAIN_BEFORE) -> DataFrame:
-    """A target role suggested from skills, above all where the role is missing."""
+    """A target role suggested from skills, above all where the role is missing.
+
+    Applications without a role appear in no role's funnel, so nobody picks them up.
+    """
     return skill_models.role_suggestion(Store(spark, store_dir).candidates, train_before)
 
 
 def skill_segments(spark: SparkSession, store_dir: str, n_segments: int = 12) -> DataFrame:
-    """Applicants grouped into sourcing pools with similar skills."""
+    """Applicants grouped into sourcing pools with similar skills.
+
+    Pools cut across roles, so they turn up people who applied for something else.
+    """
     return skill_models.skill_segments(Store(spark, store_dir).candidates, n_segments)
 
 
 def weekly_volume_forecast(
     spark: SparkSession, store_dir: str, start: date = defaults.FORECAST_START, n_weeks: int = 12
 ) -> DataFrame:
-    """A forecast of each funnel step's weekly activity, beside what happened."""
+    """A forecast of each funnel step's weekly activity, beside what happened.
+
+    Start it in the past to see how far it can be trusted, and on the coming Monday to plan.
+    """
     return forecast.weekly_volume_forecast(Store(spark, store_dir).events, start, n_weeks)
 
 
 def feedback_themes(spark: SparkSession, store_dir: str, n_themes: int = 100) -> DataFrame:
-    """Recurring themes in interviewers' notes, and which ones go with rejection."""
+    """Recurring themes in interviewers' notes, and which ones go with rejection.
+
+    It shows what candidates really fail on, in the interviewers' own words.
+    """
     store = Store(spark, store_dir)
     return themes.feedback_themes(store.scorecards, store.events, n_themes)

@@ -7,29 +7,44 @@ from hirelens.sources.store import Store
 
 
 def pay_vs_market(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Each pay expectation against the market range of the candidate's employer and location."""
+    """Each pay expectation against the market range of the candidate's employer and location.
+
+    It shows, before an offer is made, who asks for more than their employer is thought to pay.
+    """
     store = Store(spark, store_dir)
     return market.pay_vs_market(store.candidates, store.market)
 
 
 def market_band_supply(spark: SparkSession, store_dir: str) -> DataFrame:
-    """For each market pay range, the local candidates who expect less, that much or more."""
+    """For each market pay range, the local candidates who expect less, that much or more.
+
+    It tells how much of the local pool a range would attract.
+    """
     store = Store(spark, store_dir)
     return market.market_band_supply(store.market, store.candidates)
 
 
 def top_skills_by_role(spark: SparkSession, store_dir: str, places: int = 10) -> DataFrame:
-    """The most common skills among each role's applicants, and how many holders were hired."""
+    """The most common skills among each role's applicants, and how many holders were hired.
+
+    Skills that are common among applicants but rare among hires point to a job advert that misleads.
+    """
     store = Store(spark, store_dir)
     return skills.top_skills_by_role(store.candidates, store.events, places)
 
 
 def frequent_skill_sets(spark: SparkSession, store_dir: str, min_share: float = 0.005) -> DataFrame:
-    """Pairs and triples of skills that applicants commonly hold together."""
+    """Pairs and triples of skills that applicants commonly hold together.
+
+    They make search terms that find enough people.
+    """
     return skills.frequent_skill_sets(Store(spark, store_dir).candidates, min_share)
 
 
 def hired_lookalikes(spark: SparkSession, store_dir: str, min_similarity: float = 0.6) -> DataFrame:
-    """Applicants whose skills closely resemble those of someone who was hired."""
+    """Applicants whose skills closely resemble those of someone who was hired.
+
+    They are worth a second look, whatever role they applied for.
+    """
     store = Store(spark, store_dir)
     return skills.hired_lookalikes(store.candidates, store.events, min_similarity)

@@ -15,54 +15,84 @@ def stage_aging(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def stage_duration_percentiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The exact median and other percentiles of time in each stage."""
+    """The exact median and other percentiles of time in each stage.
+
+    A few forgotten stays or mistyped years can dominate a mean. They hardly move these.
+    """
     return aging.stage_duration_percentiles(Store(spark, store_dir).events)
 
 
 def open_stay_aging(spark: SparkSession, store_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
-    """The candidates who are still waiting in a stage after seven days."""
+    """The candidates who are still waiting in a stage after seven days.
+
+    The aging report lists only finished stays. These are the ones that someone can still act on.
+    """
     return aging.open_stay_aging(Store(spark, store_dir).events, as_of)
 
 
 def stage_survival(spark: SparkSession, store_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
-    """The chance of still waiting in a stage after each number of days, counting unfinished stays too."""
+    """The chance of still waiting in a stage after each number of days, counting unfinished stays too.
+
+    Looking only at finished stays makes a stage seem faster than it is, as the slow ones have not ended yet.
+    """
     return aging.stage_survival(Store(spark, store_dir).events, as_of)
 
 
 def daily_stage_occupancy(spark: SparkSession, store_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
-    """How many candidates sat in each stage at the start of each day, and how many were stale."""
+    """How many candidates sat in each stage at the start of each day, and how many were stale.
+
+    It shows when and where a backlog built up.
+    """
     return workload.daily_stage_occupancy(Store(spark, store_dir).events, as_of)
 
 
 def owner_bottlenecks(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Each recruiter's speed and stale stays per stage, against that stage's average."""
+    """Each recruiter's speed and stale stays per stage, against that stage's average.
+
+    Comparing within a stage keeps those who handle the slow stages from looking slow themselves.
+    """
     return workload.owner_bottlenecks(Store(spark, store_dir).events)
 
 
 def role_bottlenecks(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The slowest stage of each role and its share of that role's waiting time."""
+    """The slowest stage of each role and its share of that role's waiting time.
+
+    That is where speeding up would shorten the role's hiring most.
+    """
     store = Store(spark, store_dir)
     return workload.role_bottlenecks(store.events, store.candidates)
 
 
 def owner_peak_load(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The most stays each recruiter had running at once, and when that first happened."""
+    """The most stays each recruiter had running at once, and when that first happened.
+
+    It tells an overloaded recruiter from a slow one.
+    """
     return workload.owner_peak_load(Store(spark, store_dir).events)
 
 
 def time_to_hire(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Days from application to hire per role and channel: mean, median and 90th percentile."""
+    """Days from application to hire per role and channel: mean, median and 90th percentile.
+
+    It says how far ahead of a need a search has to start.
+    """
     store = Store(spark, store_dir)
     return openings.time_to_hire(store.candidates, store.events)
 
 
 def opening_time_to_fill(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Each opening's applicants, hires and days to its first hire."""
+    """Each opening's applicants, hires and days to its first hire.
+
+    Applications name only a role, so each is credited to that role's newest opening at the time.
+    """
     store = Store(spark, store_dir)
     return openings.opening_time_to_fill(store.roles, store.candidates, store.events)
 
 
 def role_fill_status(spark: SparkSession, store_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
-    """Demand against supply per role: openings, headcount, overdue openings, applicants and hires."""
+    """Demand against supply per role: openings, headcount, overdue openings, applicants and hires.
+
+    Roles that appear on only one side are listed too: unanswered openings, and applicants with none to fill.
+    """
     store = Store(spark, store_dir)
     return openings.role_fill_status(store.roles, store.candidates, store.events, as_of)

@@ -7,17 +7,26 @@ from hirelens.sources.store import Store
 
 
 def approx_reach_rollup(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Replace the table `daily_reach` of sketches, and answer distinct candidates per period from it alone."""
+    """Replace the table `daily_reach` of sketches, and answer distinct candidates per period from it alone.
+
+    Distinct counts cannot be added up over days, but their sketches can, so any period costs a few small rows.
+    """
     daily = sketches.daily_reach_sketches(Store(spark, store_dir).events)
     return sketches.reach_rollup(Store.or_scratch(spark, target_dir).save("daily_reach", daily))
 
 
 def approx_stay_percentiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The approximate median and tail of time in each stage, month by month."""
+    """The approximate median and tail of time in each stage, month by month.
+
+    It shows whether a stage is getting slower, in one pass and without sorting the stays.
+    """
     return sketches.approx_stay_percentiles(Store(spark, store_dir).events)
 
 
 def approx_feeder_employers(spark: SparkSession, store_dir: str, min_share: float = 0.002) -> DataFrame:
-    """The employers that send the most applicants, and whether the market map covers them."""
+    """The employers that send the most applicants, and whether the market map covers them.
+
+    Those that it does not cover are the ones whose pay ranges are most worth researching.
+    """
     store = Store(spark, store_dir)
     return sketches.approx_feeder_employers(store.candidates, store.market, min_share)

@@ -171,7 +171,7 @@ def as_of_join(
     """
     payload = F.struct(time, *(name for name in history.columns if name not in (*keys, time)))
     asking = rows.withColumn("_turn", F.hash(spread_by).cast("long") + (1 << 32))
-    answering = history.select(*keys, time, F.lit(0).alias("_turn"), payload.alias("_payload"))
+    answering = history.groupBy(*keys, time).agg(F.max(payload).alias("_payload"), F.lit(0).alias("_turn"))
     both = asking.unionByName(answering, allowMissingColumns=True)
     matched = Timeline.of(both, keys, [time, "_turn"], hot).annotate(both, match=max_before("_payload"))
     return matched.where(F.col("_turn") > 0).select(*rows.columns, "match")

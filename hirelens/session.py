@@ -21,14 +21,23 @@ SETTINGS = {
 
 MAX_PARALLEL_ACTIONS = 32
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str = "hirelens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and partition counts are left to `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. Master, memory and a cluster's partition count are left to `spark-submit`."""
+    spark = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """The command line, the files that the exports leave, and analysts' own SQL."""
 
+import inspect
+
 import pytest
 
 from hirelens import cli
@@ -19,6 +21,11 @@ def test_every_job_has_a_command_with_help(capsys):
     assert {"load-tables", "kpi-summary", "stream-weekly-metrics"} < cli.jobs().keys() < set(listing)
 
 
+def test_every_parameter_is_explained():
+    parameters = {name for job in cli.jobs().values() for name in inspect.signature(job).parameters}
+    assert parameters - {"spark", "pace", "stages"} == cli.PARAMETER_HELP.keys()
+
+
 def test_a_refresh_replaces_six_ordered_datasets(spark, sample_dir, awkward_dir, tmp_path):
     for store_dir in (sample_dir, awkward_dir):
         assert cli.main(["report-refresh", store_dir, "--out-dir", str(tmp_path)], spark) == 0

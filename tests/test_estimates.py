@@ -8,7 +8,7 @@ import numpy
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.operators import journeys, sketches
+from hirelens.operators import outlook, sketches
 from hirelens.plain_sql import plain_sql
 from hirelens.plans import conversion, interviews, sourcing, summaries
 from hirelens.schemas import CANDIDATES, MARKET_MAP
@@ -48,7 +48,7 @@ def test_hire_chances_equal_a_very_long_walk(spark, folder):
 def test_a_walk_that_can_only_circle_never_ends_in_a_hire(spark):
     histories = {1: ("Sourced", "Panel", "Offer", "Panel"), 2: ("Sourced", "Hired")}
     stays = events_of(spark, *((key, label, "2025-01-01") for key in histories for label in histories[key]))
-    chances = journeys.expected_hires(stays, frame(spark, CANDIDATES, {}, {}))
+    chances = outlook.expected_hires(stays, frame(spark, CANDIDATES, {}, {}))
     assert dict(tuples(chances, "stage_name", "hire_chance")) == {"Sourced": 0.5, "Panel": 0.0, "Offer": 0.0}
 
 
