@@ -1,45 +1,19 @@
 """Candidate strength and interviewer leniency, estimated together so that different panels compare fairly.
 
-The model is `score = mean + candidate effect + interviewer effect`, fitted by ridge regression. There is one
-unknown per candidate and per interviewer, too many for Spark ML's solvers, which hold all coefficients in one
-vector. Here the candidate effects are eliminated in closed form, and the remaining system is solved by
-preconditioned conjugate gradients, with every vector kept as a table.
+The model is `score = mean + candidate effect + interviewer effect`, fitted by ridge regression. Given the
+interviewers' effects, each candidate's is a shrunken mean of what those leave unexplained. Putting that into the
+interviewers' own equations gives a system with one unknown per interviewer.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import added_up
 from hirelens.functions.text import normalize
 from hirelens.operators.scorecards import has_valid_score
 from hirelens.scale.hot_groups import HotGroups, lookup_join
-from hirelens.sources.scratch import materialize_measured
-
-MAX_ITERATIONS = 500
-
-
-@dataclass(frozen=True)
-class _Panels:
-    """Who scored whom: one row per `candidate_id` and `interviewer`, with `n` scores that sum to `total`."""
-
-    sheets: DataFrame
-    mean: float
-    penalty: float
-    hot_candidates: HotGroups
-    hot_interviewers: HotGroups
-
-    def per_candidate(self, interviewers: DataFrame, value: str) -> DataFrame:
-        """Each candidate's `n` and `total`, and as `pull` the interviewers' `value` summed over their scores."""
-        values = interviewers.select("interviewer", value)
-        sheets = lookup_join(self.sheets, values, ["interviewer"], "candidate_id", hot=self.hot_interviewers)
-        return sheets.groupBy("candidate_id").agg(
-            F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum(F.col("n") * F.col(value)).alias("pull")
-        )
-
-    def with_candidates(self, candidates: DataFrame) -> DataFrame:
-        return lookup_join(self.sheets, candidates, ["candidate_id"], "interviewer", hot=self.hot_candidates)
+from hirelens.scale.linear_system import solve
+from hirelens.scale.timeline import Timeline, group_total
+from hirelens.sources.scratch import materialize, materialize_measured
 
 
 def leniency_adjusted_scores(scorecards: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9) -> DataFrame:
@@ -47,72 +21,40 @@ def leniency_adjusted_scores(scorecards: DataFrame, penalty: float = 5.0, tolera
 
     `penalty` weighs the squared effects, as if everyone also had that many perfectly average scores.
     """
-    scores = scorecards.where(has_valid_score()).withColumn("interviewer", normalize("interviewer_name"))
-    sheets = scores.where(F.col("interviewer") != "").groupBy("candidate_id", "interviewer")
-    sheets, measures = materialize_measured(
-        sheets.agg(F.count("*").alias("n"), F.sum("score").alias("total")), mean=F.sum("total") / F.sum("n")
+    sheets, mean = _sheets(scorecards)
+    n, surplus = F.col("n"), F.col("total") - F.col("n") * mean
+    panels = Timeline.of(sheets, ["candidate_id"], ["seat"])
+    busy_interviewers = HotGroups.find(sheets, ["interviewer"])
+
+    def with_values(interviewers: DataFrame) -> DataFrame:
+        return lookup_join(sheets, interviewers, ["interviewer"], "candidate_id", hot=busy_interviewers)
+
+    def with_absorbed(rows: DataFrame, amount: Column) -> DataFrame:
+        """Add how much of each sheet the candidate's effect explains, once fitted to their sheets' `amount`."""
+        totals = panels.annotate(rows, panel_amount=group_total(amount), panel_n=group_total("n"))
+        return totals.withColumn("absorbed", n * F.col("panel_amount") / (F.col("panel_n") + penalty))
+
+    def coupling(interviewers: DataFrame) -> DataFrame:
+        shared = with_absorbed(with_values(interviewers), n * F.col("value"))
+        return shared.select("interviewer", (-F.col("absorbed")).alias("value"))
+
+    per_interviewer = with_absorbed(sheets, surplus).groupBy("interviewer")
+    equations = per_interviewer.agg(
+        (F.sum(n) + penalty).alias("weight"), F.sum(surplus - F.col("absorbed")).alias("target")
     )
-    hot = (HotGroups.find(sheets, [side]) for side in ("candidate_id", "interviewer"))
-    panels = _Panels(sheets, measures["mean"] or 0.0, penalty, *hot)
-
-    n, total = F.col("n"), F.col("total")
-    effect = (total - n * panels.mean - F.col("pull")) / (n + penalty)
-    return panels.per_candidate(_leniencies(panels, tolerance), "leniency").select(
-        "candidate_id",
-        n.alias("n_scores"),
-        (total / n).alias("raw_score"),
-        (panels.mean + effect).alias("adjusted_score"),
+    leniencies = solve(materialize(equations), "interviewer", coupling, tolerance)
+    per_candidate = with_values(leniencies).groupBy("candidate_id")
+    return per_candidate.agg(
+        F.sum(n).alias("n_scores"),
+        (F.sum("total") / F.sum(n)).alias("raw_score"),
+        (mean + F.sum(surplus - n * F.col("value")) / (F.sum(n) + penalty)).alias("adjusted_score"),
     )
 
 
-def _leniencies(panels: _Panels, tolerance: float) -> DataFrame:
-    """Each `interviewer`'s `leniency`.
-
-    This form of conjugate gradients (Chronopoulos and Gear, 1989) needs its inner products at one point of
-    the iteration, so each iteration is one job, which measures them while it writes the new state.
-    """
-    residual, guess, image = F.col("residual"), F.col("guess"), F.col("image")
-    state = _initial_state(panels)
-    step = previous_norm = None
-    for _ in range(MAX_ITERATIONS):
-        state, measures = materialize_measured(
-            _with_image(panels, state.withColumn("guess", residual / F.col("weight"))),
-            norm=F.sum(residual * guess),
-            curvature=F.sum(image * guess),
-            largest=F.max(F.abs(guess)),
-        )
-        if (measures["largest"] or 0.0) <= tolerance:
-            return state
-        norm = measures["norm"]
-        momentum = norm / previous_norm if previous_norm else 0.0
-        step = norm / (measures["curvature"] - (momentum * norm / step if step else 0.0))
-        previous_norm = norm
-        direction = guess + momentum * F.col("direction")
-        direction_image = image + momentum * F.col("direction_image")
-        state = state.select(
-            "interviewer",
-            "weight",
-            (F.col("leniency") + step * direction).alias("leniency"),
-            (residual - step * direction_image).alias("residual"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
-    raise ArithmeticError(f"interviewer leniency did not converge in {MAX_ITERATIONS} iterations")
-
-
-def _initial_state(panels: _Panels) -> DataFrame:
-    """All leniencies at zero, and what each interviewer's scores then leave unexplained."""
-    n, surplus = F.col("n"), F.col("total") - F.col("n") * panels.mean
-    effects = panels.sheets.groupBy("candidate_id").agg((F.sum(surplus) / (F.sum(n) + panels.penalty)).alias("effect"))
-    state = panels.with_candidates(effects).groupBy("interviewer").agg(
-        (F.sum(n) + panels.penalty).alias("weight"), F.sum(surplus - n * F.col("effect")).alias("residual")
-    )
-    return state.withColumns(dict.fromkeys(("leniency", "direction", "direction_image"), F.lit(0.0)))
-
-
-def _with_image(panels: _Panels, state: DataFrame) -> DataFrame:
-    """Add `image`, the system's matrix times `guess`: its own weight less what the candidates absorb."""
-    pulled = panels.per_candidate(state, "guess")
-    shares = pulled.select("candidate_id", (F.col("pull") / (F.col("n") + panels.penalty)).alias("share"))
-    absorbed = panels.with_candidates(shares).select("interviewer", (-F.col("n") * F.col("share")).alias("image"))
-    return added_up(["interviewer"], state.withColumn("image", F.col("weight") * F.col("guess")), absorbed)
+def _sheets(scorecards: DataFrame) -> tuple[DataFrame, float]:
+    """One row per `candidate_id` and `interviewer`, with `n` valid scores that sum to `total`; and the mean score."""
+    scores = scorecards.where(has_valid_score()).withColumn("interviewer", normalize("interviewer_name"))
+    sheets = scores.where(F.col("interviewer") != "").groupBy("candidate_id", "interviewer")
+    sheets = sheets.agg(F.count("*").alias("n"), F.sum("score").alias("total"), F.hash("interviewer").alias("seat"))
+    sheets, measures = materialize_measured(sheets, mean=F.sum("total") / F.sum("n"))
+    return sheets, measures["mean"] or 0.0

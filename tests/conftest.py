@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from hirelens.scale.hot_groups import HOT_ROWS_SETTING
-from hirelens.session import build_session
+from hirelens.session import build_session, default_settings
 from tests.awkward import awkward_tables
 from tests.rows import write_store
 
@@ -31,19 +31,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def as_on_a_cluster(spark):
+@pytest.fixture(scope="session")
+def cluster_settings() -> dict[str, str]:
     """Make small inputs take the routes of large ones: a dozen rows are hot, and joins shuffle to several tasks."""
-    settings = {
+    return {
         HOT_ROWS_SETTING: "12",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, cluster_settings):
+    with default_settings(spark, cluster_settings):
+        yield
 
 
 @pytest.fixture(scope="session")
