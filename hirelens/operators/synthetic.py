@@ -7,7 +7,7 @@ checks. The same seed and `as_of` give the same rows on any cluster. All names i
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.frames import few_values, union_all, with_computed
@@ -17,12 +17,15 @@ from hirelens.functions.numbers import clamp
 from hirelens.functions.times import iso_text, parse_seconds, seconds_at, shift
 from hirelens.operators.events import stage_members
 from hirelens.operators.scorecards import COMPETENCIES, HIGHEST_SCORE, LOWEST_SCORE
-from hirelens.schemas import STAGE_EVENTS
+from hirelens.schemas import JOB_ROLES, STAGE_EVENTS
 from hirelens.session import shuffle_partitions
 from hirelens.stages import STAGES, StageModel
 
 SYLLABLES = "ba den dri el fa gor ha is jo ka lem mi nor o pe qui ra sel tan u ve wyn yo zar".split()
 COMPANY_KINDS = ("Works", "Labs", "Group", "Mills", "Cargo")
+FIELDS = ("Billing", "Fleet", "Harbor", "Storefront")
+TITLES = ("Analyst", "Developer", "Planner")
+LEVELS = ("High", "Medium", "Low")
 LOCATIONS = ("Alderport, NR", "Brackenford, NR", "Cinderwick, SR", "Dunmere, SR", "Remote")
 OWNERS = ("Recruiter North", "Recruiter South", "Recruiter East", "Recruiter West", "Talent Desk")
 SKILLS = (
@@ -34,8 +37,9 @@ SKILLS_WITHOUT_ROLE = ("analysis", "planning", "writing")
 # What a note says for each score, lowest first.
 VERDICTS = ("Could not show", "Needed help with", "Met the bar on", "Did well on", "Stood out on")
 
-# Relative frequencies: of channels, of the hand-kept stage and the furthest stage in process order, and of
-# being hired, rejected or withdrawing.
+# Relative frequencies: of an opening's status, of channels, of the hand-kept stage and the furthest stage in process
+# order, and of being hired, rejected or withdrawing.
+STATUS_WEIGHTS = {"Open": 80, "Hold": 20}
 CHANNEL_WEIGHTS = {"Trade Network": 45, "Staff Tip": 15, "Cold Message": 20, "Listing Site": 20}
 CURRENT_STAGE_WEIGHTS = (30, 20, 20, 15, 10, 5)
 FURTHEST_STAGE_WEIGHTS = (25, 20, 18, 15, 12, 10)
@@ -57,6 +61,10 @@ def _person(draws: Draws) -> Column:
     return F.concat_ws(" ", _word(draws, "given name", 3), _word(draws, "family name", 4))
 
 
+def _company(draws: Draws) -> Column:
+    return F.concat_ws(" ", _word(draws, "company", 2), draws.pick("kind", COMPANY_KINDS))
+
+
 def _listed(draws: Draws, pool: Column, count: int = 5) -> Column:
     return F.array_join(draws.some_of("skills", pool, count), ", ")
 
@@ -71,6 +79,36 @@ def _id_block(size: int) -> Column:
     return F.pmod("candidate_id", F.lit(1 << 58)) * size
 
 
+def synth_roles(spark: SparkSession, n: int, as_of: date, seed: int = 42) -> DataFrame:
+    """`n` openings for one person each."""
+    draws = Draws(seed, "role_id")
+    roles = spark.range(1, n + 1).toDF("role_id").withColumns(
+        {
+            "role_name": F.concat_ws(" ", draws.pick("field", FIELDS), draws.pick("title", TITLES)),
+            "hiring_manager": _person(draws),
+            "priority": draws.pick("priority", LEVELS),
+            "headcount": F.lit(1).cast("long"),
+            "status": draws.weighted("status", STATUS_WEIGHTS),
+        }
+    )
+    return redate_roles(roles, as_of, seed).select(JOB_ROLES.columns)
+
+
+def synth_market(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """`n` pay ranges, at the employers and locations that mock candidates come from."""
+    draws = Draws(seed, "id")
+    low = 5_000 * draws.integer("low", 15, 26).cast("long")
+    return spark.range(n).select(
+        _company(draws).alias("company"),
+        draws.pick("field", FIELDS).alias("role_family"),
+        draws.pick("location", LOCATIONS).alias("location"),
+        low.alias("est_comp_low"),
+        (low + 5_000 * draws.integer("width", 8, 16)).alias("est_comp_high"),
+        draws.pick("signal", LEVELS).alias("hiring_signal"),
+        F.lit(None).cast("string").alias("notes"),
+    )
+
+
 def redate_roles(roles: DataFrame, as_of: date, seed: int = 42) -> DataFrame:
     """The openings, as opened 10 to 35 days before `as_of` and due 40 to 70 days after it."""
     draws = Draws(seed, "role_id")
@@ -106,7 +144,7 @@ def synth_candidates(
         "candidate_id",
         _person(draws).alias("full_name"),
         F.col("role").alias("target_role"),
-        F.concat_ws(" ", _word(draws, "company", 2), draws.pick("kind", COMPANY_KINDS)).alias("current_company"),
+        _company(draws).alias("current_company"),
         draws.pick("location", LOCATIONS).alias("location"),
         F.col("years").alias("years_experience"),
         draws.weighted("channel", CHANNEL_WEIGHTS).alias("source_channel"),

@@ -120,6 +120,7 @@ def weekly_metrics_incremental(spark: SparkSession, store_dir: str, target_dir:
 
     The first run stores the report of the unchanged events. The messages that the report reflects are kept beside
     it, so the stored events are left alone and the feed may grow, repeat itself or drop old messages between runs.
+    After the stored events have been reloaded, start again with a new target.
     """
     store, target = Store(spark, store_dir), Store.or_scratch(spark, target_dir)
     report = target.table(Table("weekly_metrics", weekly_changes.report_schema(), key="year_week"))

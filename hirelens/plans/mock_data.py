@@ -1,5 +1,6 @@
 """Jobs that generate mock data, for demonstrations and for load tests without personal data."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,19 @@ from hirelens.schemas import STORED_TABLES
 from hirelens.sources.scratch import materialize
 from hirelens.sources.store import Store
 
+CANDIDATES_PER_OPENING = 24
+MARKET_RANGES = 200
 
-def _flawed_candidates(store: Store, n_candidates: int | None, seed: int, as_of: date) -> DataFrame:
-    n = store.candidates.count() if n_candidates is None else n_candidates
-    people = synthetic.synth_candidates(store.roles, n, as_of, seed)
+
+def _flawed_candidates(roles: DataFrame, n: int, seed: int, as_of: date) -> DataFrame:
+    people = synthetic.synth_candidates(roles, n, as_of, seed)
     return synthetic.inject_duplicates(synthetic.inject_blanks(people, seed=seed), seed=seed)
 
 
+def _size(store: Store, n_candidates: int | None) -> int:
+    return store.candidates.count() if n_candidates is None else n_candidates
+
+
 def _flawed_history(candidates: DataFrame, seed: int, as_of: date) -> DataFrame:
     history = synthetic.synth_outcomes(synthetic.synth_stage_history(candidates, as_of, seed), seed)
     return synthetic.inject_zero_durations(synthetic.inject_invalid_labels(history, seed=seed), seed=seed)
@@ -29,7 +36,8 @@ def synth_candidates(
     spark: SparkSession, store_dir: str, n_candidates: int | None = None, seed: int = 42, as_of: date = defaults.AS_OF
 ) -> DataFrame:
     """Mock applications for the store's roles, with blanks and duplicates; by default as many as it has."""
-    return _flawed_candidates(Store(spark, store_dir), n_candidates, seed, as_of)
+    store = Store(spark, store_dir)
+    return _flawed_candidates(store.roles, _size(store, n_candidates), seed, as_of)
 
 
 def synth_stage_history(spark: SparkSession, store_dir: str, seed: int = 42, as_of: date = defaults.AS_OF) -> DataFrame:
@@ -52,13 +60,21 @@ def synth_dataset(
 ) -> DataFrame:
     """Write a complete mock CSV delivery around the store's openings and market map, and count its rows."""
     store = Store(spark, store_dir)
-    candidates = materialize(_flawed_candidates(store, n_candidates, seed, as_of))
+    roles = synthetic.redate_roles(store.roles, as_of, seed)
+    return _deliver(roles, store.market, _size(store, n_candidates), seed, as_of, out_dir)
+
+
+def demo_delivery(
+    spark: SparkSession, out_dir: str, n_candidates: int = 120, seed: int = 42, as_of: date = defaults.AS_OF
+) -> DataFrame:
+    """Write a complete mock CSV delivery from nothing, to try the other jobs on, and count its rows."""
+    roles = synthetic.synth_roles(spark, math.ceil(n_candidates / CANDIDATES_PER_OPENING), as_of, seed)
+    return _deliver(roles, synthetic.synth_market(spark, MARKET_RANGES, seed), n_candidates, seed, as_of, out_dir)
+
+
+def _deliver(roles: DataFrame, market: DataFrame, n: int, seed: int, as_of: date, out_dir: str | None) -> DataFrame:
+    candidates = materialize(_flawed_candidates(roles, n, seed, as_of))
     events = materialize(_flawed_history(candidates, seed, as_of))
-    tables = (
-        synthetic.redate_roles(store.roles, as_of, seed),
-        sync_current_stage(candidates, events),
-        events,
-        synthetic.synth_scorecards(events, as_of, seed),
-        store.market,
-    )
+    scorecards = synthetic.synth_scorecards(events, as_of, seed)
+    tables = (roles, sync_current_stage(candidates, events), events, scorecards, market)
     return table_counts(export_all({table.name: rows for table, rows in zip(STORED_TABLES, tables)}, out_dir))
