@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from hirelens import defaults
 from hirelens.frames import union_all, where_readable
 from hirelens.functions.times import DAY, seconds_at, timestamp_of
-from hirelens.operators.cleaning import IDENTITY, identities, originals
+from hirelens.operators.cleaning import IDENTITY, identities
 from hirelens.operators.duplicates import survivor_map
 from hirelens.operators.events import entries
-from hirelens.scale.hot_groups import HotGroups, lookup_join
-from hirelens.scale.timeline import as_of_join
+from hirelens.scale.hot_groups import lookup_join
 from hirelens.schemas import CANDIDATES, INTEGER, SCORECARDS, STAGE_EVENTS, schema_of
 from hirelens.sources.versioned import DELETED
 from hirelens.stages import STAGES, StageModel
@@ -24,6 +23,8 @@ from hirelens.streaming.runner import CATCH_UP, Pace, StreamJob
 
 FEEDBACK_DAYS = 7
 
+_GRACE = FEEDBACK_DAYS * DAY
+
 
 def duplicate_applications(
     spark: SparkSession, inbox_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -31,25 +32,29 @@ def duplicate_applications(
     """Flag each application that repeats an identity, naming the identity's lowest id so far as its original."""
     job = StreamJob(spark, "duplicate_applications", inbox_dir, out_dir, pace)
     arrivals = identities(job.source(CANDIDATES))
-    firsts = job.table("originals", arrivals.schema, IDENTITY)
+    past_originals = job.table("originals", arrivals.schema)
     flags = job.table("flags", schema_of(candidate_id=INTEGER, original_id=INTEGER), ["candidate_id"])
 
     def write_batch(batch: DataFrame, number: int) -> None:
         arrived = job.hold(batch)
-        incumbents = firsts.read(before=number).join(arrived.select(*IDENTITY).distinct(), list(IDENTITY), "left_semi")
-        contenders = union_all(arrived, incumbents)
-        new_flags = survivor_map(contenders)
+        incumbents = past_originals.read(before=number).join(_lowest_ids(arrived), list(IDENTITY), "left_semi")
+        contenders = union_all(arrived, job.hold(_lowest_ids(incumbents), "incumbents"))
+        new_flags = job.hold(survivor_map(contenders), "new_flags")
         # An original that a lower id has displaced hands over the flags that named it.
         displaced = new_flags.toDF("original_id", "new_original_id")
         handed_over = lookup_join(flags.read(before=number), displaced, ["original_id"], "candidate_id")
         corrections = handed_over.select("candidate_id", F.col("new_original_id").alias("original_id"))
         flags.merge(union_all(new_flags, corrections).distinct(), number)
-        firsts.merge(originals(contenders).withColumnRenamed("original_id", "candidate_id"), number)
+        past_originals.merge(arrived.join(new_flags, "candidate_id", "left_anti"), number)
 
     job.run(arrivals, write_batch)
     return flags.read()
 
 
+def _lowest_ids(applications: DataFrame) -> DataFrame:
+    return applications.groupBy(*IDENTITY).agg(F.min("candidate_id").alias("candidate_id"))
+
+
 def overdue_feedback(
     spark: SparkSession,
     inbox_dir: str,
@@ -63,27 +68,40 @@ def overdue_feedback(
     A scorecard that was submitted in time clears its panels however late it arrives.
     """
     job = StreamJob(spark, "overdue_feedback", inbox_dir, out_dir, pace)
-    grace, candidate = FEEDBACK_DAYS * DAY, ["candidate_id"]
-    due = F.col("entered") + grace
     panels = entries(job.source(STAGE_EVENTS), [stages.panel]).select(
-        "event_id", "candidate_id", "owner", timestamp_of(due).alias("due_at"), due.alias("moment")
+        "event_id", "candidate_id", "owner", timestamp_of(F.col("entered") + _GRACE).alias("due_at"), "entered"
     )
-    submissions = where_readable(job.source(SCORECARDS), moment="submitted_at").select("candidate_id", "moment")
+    submissions = where_readable(job.source(SCORECARDS), submitted="submitted_at").select("candidate_id", "submitted")
     unanswered = job.table("unanswered_panels", panels.schema, ["event_id"])
-    feedback = job.table("submissions", submissions.schema)
+    feedback = job.table("feedback", _feedback_periods(submissions).schema)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         arrived = job.hold(batch)
-        feedback.merge(arrived.where(F.isnull("event_id")).select(submissions.columns).distinct(), number)
-        waiting, answers = unanswered.read(before=number), feedback.read()
-        hot = HotGroups.find(union_all(arrived, waiting, answers), candidate)
-        touched = arrived.select(candidate).distinct()
-        waiting = lookup_join(waiting, touched, candidate, "event_id", "left_semi", hot)
-        answers = lookup_join(answers, touched, candidate, "moment", "left_semi", hot)
-        open_panels = union_all(arrived.where(F.isnotnull("event_id")), waiting)
-        reviewed = as_of_join(open_panels, answers, candidate, "moment", "event_id", hot)
-        answered = F.coalesce(F.col("match.moment") >= F.col("moment") - grace, F.lit(False))
-        unanswered.merge(reviewed.withColumn(DELETED, answered), number)
+        new_panels = arrived.where(F.isnotnull("entered"))
+        new_feedback = job.hold(_feedback_periods(arrived.where(F.isnotnull("submitted"))), "feedback")
+        feedback.merge(new_feedback, number)
+        waiting = unanswered.read(before=number)
+        cleared = union_all(_answered(new_panels, feedback.read()), _answered(waiting, new_feedback)).distinct()
+        changes = new_panels.join(cleared.withColumn(DELETED, F.lit(True)), "event_id", "full")
+        unanswered.merge(changes.fillna(False, DELETED), number)
 
     job.run(union_all(panels, submissions), write_batch)
-    return unanswered.read().where(F.col("moment") <= seconds_at(as_of)).drop("moment")
+    return unanswered.read().where(F.col("entered") <= seconds_at(as_of) - _GRACE).drop("entered")
+
+
+def _feedback_periods(submissions: DataFrame) -> DataFrame:
+    """Each candidate's `first` and `last` submission in each `period` as long as the time allowed for feedback."""
+    per_period = submissions.groupBy("candidate_id", F.floor(F.col("submitted") / _GRACE).alias("period"))
+    return per_period.agg(F.min("submitted").alias("first"), F.max("submitted").alias("last"))
+
+
+def _answered(panels: DataFrame, periods: DataFrame) -> DataFrame:
+    """The `event_id` of the panels that got feedback in time.
+
+    That time is the end of one period and the start of the next. So if it holds any submission, it holds the last
+    of the one or the first of the other.
+    """
+    entered, due = F.col("entered"), F.col("entered") + _GRACE
+    looking = panels.withColumn("period", F.explode(F.array(F.floor(entered / _GRACE), F.floor(due / _GRACE))))
+    met = lookup_join(looking, periods, ["candidate_id", "period"], "event_id")
+    return met.where(F.col("last").between(entered, due) | F.col("first").between(entered, due)).select("event_id")

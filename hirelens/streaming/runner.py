@@ -68,14 +68,14 @@ class StreamJob:
     def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
-    def hold(self, batch: DataFrame) -> DataFrame:
-        """Store a batch that will be read more than once, in place of the batch before.
+    def hold(self, rows: DataFrame, name: str = "batch") -> DataFrame:
+        """Store rows that this batch reads more than once, in place of those that the batch before held as `name`.
 
-        The stream's state is then updated exactly once, and joins with the batch are planned from its true size.
+        The stream's state is then updated exactly once, and joins with the rows are planned from their true size.
         """
-        folder = f"{self._scratch}/batch"
-        batch.write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(batch.schema).parquet(folder)
+        folder = f"{self._scratch}/held/{name}"
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def run(self, stream: DataFrame, write_batch: BatchWriter) -> None:
         """Call `write_batch(rows, number)` with each batch's new or changed rows.

@@ -1,10 +1,14 @@
 """Each stream's final tables against plain SQL over all its input, however that input arrived."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hirelens.plain_sql import plain_sql
 from hirelens.schemas import CANDIDATES, EVENT_FEED, SCORECARDS, STAGE_EVENTS
+from hirelens.sources import versioned
 from hirelens.sources.versioned import VersionedTable
 from hirelens.streaming import feed, followups, reports
 from hirelens.streaming.runner import Pace
@@ -34,7 +38,8 @@ def arrive(tmp_path):
 
     def add_file(table, rows) -> None:
         folder = tmp_path / f"{table.name}.parquet"
-        write_parquet(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+        write_parquet(folder / "_incomplete", table, rows)
+        (folder / "_incomplete").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     return add_file
 
@@ -98,3 +103,23 @@ def test_timely_feedback_clears_a_panel_however_late_it_arrives(spark, tmp_path,
     arrive(STAGE_EVENTS, [stay(1, "Panel", "2025-01-01")])
     assert overdue_after("2025-01-08T00:00:01") == [1]
     assert overdue_after("2025-01-08") == []
+
+
+def test_a_watching_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, arrive, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACTION_INTERVAL", 2)
+    arrive(STAGE_EVENTS, [stay(1, "Sourced", "2025-01-01", event_id=0)])
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(reports.current_stage, spark, str(tmp_path), pace=Pace(interval="100 milliseconds"))
+        while not spark.streams.active and not watching.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for event_id, label in enumerate(("Panel", "Offer", "Hired"), start=1):
+                query.processAllAvailable()
+                arrive(STAGE_EVENTS, [stay(1, label, "2025-01-02", event_id=event_id)])
+            # A listing that began before the last file arrived may end the first wait early.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(watching.result(), "current_stage", "n_events") == [("Hired", 4)]
