@@ -154,6 +154,15 @@ def test_names_that_all_match_each_other_are_not_all_paired(spark):
     assert len(names) - 1 <= links.count() < 20 * len(names)
 
 
+def test_numbered_placeholder_names_find_their_closest_partner(spark):
+    numbers = random.Random(0).sample(range(3_000), 400)
+    texts = [(at, 0, f"imported person {number}1 (old)") for at, number in enumerate(numbers)]
+    pairs = itertools.combinations(enumerate(map(str, numbers)), 2)
+    distances = [(text, lower, edit_distance(first, second)) for (lower, first), (text, second) in pairs]
+    links = close_links(table_of(spark, "id long, role long, text string", texts), ["role"], 2, bucket_size=20)
+    assert closest(tuples(links)) == closest(link for link in distances if link[2] <= 2)
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     make = random.Random(0)
     chain = list(itertools.pairwise(make.sample(range(300), 300)))
