@@ -1,5 +1,7 @@
 """Column expressions shared by the operators. All of them are built from Spark's own functions."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def as_column(column: Column | str) -> Column:
 def column_named(name: str) -> Column:
     """A column by a name that came from a header, and so may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def constant_array(values: list, element_type: str) -> Column:
+    """A long array literal in one call to the JVM, where `lit` would make several for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -7,6 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelens.functions import constant_array
+
 
 class Draws:
     """Draws for the row that `keys` identify. Each `purpose` gives an independent one."""
@@ -33,7 +35,7 @@ class Draws:
         return mean + deviation * radius * F.cos(math.tau * self.uniform(f"{purpose} angle"))
 
     def pick(self, purpose: str, values: Sequence[str]) -> Column:
-        return F.get(F.lit(list(values)), self.integer(purpose, 0, len(values) - 1))
+        return F.get(constant_array(list(values), "string"), self.integer(purpose, 0, len(values) - 1))
 
     def weighted(self, purpose: str, weights: Mapping) -> Column:
         """One of the mapping's keys, in proportion to its value."""

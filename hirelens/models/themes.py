@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.frames import with_computed
+from hirelens.functions import constant_array
 from hirelens.functions.text import words
 from hirelens.operators.events import stage_filter
 from hirelens.operators.scorecards import has_valid_score
@@ -72,7 +73,7 @@ def _discover(sentences: DataFrame, n_themes: int, min_share: float) -> DataFram
     common = phrases.agg(F.sum("count").alias("n")).where(F.col("n") >= max(2, min_share * (measures["n"] or 0)))
 
     uses = common.withColumn("word", F.explode(F.split("theme", " ")))
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    stop_words = constant_array(StopWordsRemover.loadDefaultStopWords("english"), "string")
     uses = uses.where(~F.array_contains(stop_words, F.col("word")))
     totals = uses.groupBy("word").agg(F.max("n").alias("n_word"))
     typical = uses.join(totals, "word").where(F.col("n") >= _COHESION * F.col("n_word"))

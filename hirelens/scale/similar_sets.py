@@ -5,7 +5,6 @@ their large subsets, and each subset keeps only its smallest stored superset, wh
 it can offer. Long sets have too many subsets and go through MinHash bands instead.
 """
 
-import json
 import math
 from fractions import Fraction
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.frames import union_all, with_computed
+from hirelens.functions import constant_array
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def _large_subsets(sets: DataFrame, bar: Fraction) -> DataFrame:
     choices = [
         [mask for mask in range(1 << size) if mask.bit_count() >= bar * size] for size in range(LONGEST_SHORT_SET + 1)
     ]
-    by_size = F.from_json(F.lit(json.dumps(choices)), "array<array<int>>")
+    by_size = constant_array(choices, "array<int>")
     chosen = sets.withColumn("choice", F.explode(F.get(by_size, F.size("items"))))
     members = [F.when(F.getbit("choice", F.lit(at)) == 1, F.get("items", at)) for at in range(LONGEST_SHORT_SET)]
     # Hashes skip nulls, so they depend only on the chosen items. Two hashes make 128 bits.

@@ -5,7 +5,6 @@ about the other slices, such as the last row before it or the sum so far, comes
 slice. The result equals that of a plain window.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hirelens.functions import as_column
+from hirelens.functions import as_column, constant_array
 from hirelens.scale.hot_groups import HotGroups, piece_count
 
 _DRAWS_PER_CUT = 16
@@ -149,7 +148,7 @@ def _with_slice_between(cuts: list[list[int]], position: Column, rows: DataFrame
     rows = rows.withColumn(_POSITION, position).withColumn(_SLICE, F.when(F.isnotnull(_POSITION), 0))
     for bit in reversed(range(len(cuts).bit_length())):
         stride = 1 << bit
-        pivots = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), "array<array<bigint>>")
+        pivots = constant_array(cuts[stride - 1 :: 2 * stride], "array<bigint>")
         passed = F.when(F.get(pivots, F.col(_SLICE)) <= F.col(_POSITION), 1).otherwise(0)
         rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
     return rows.drop(_POSITION)
