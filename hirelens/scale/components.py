@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.scale.hot_groups import HotGroups, lookup_join
-from hirelens.sources.scratch import materialize, materialize_counted
+from hirelens.sources.scratch import materialize, materialize_counted, release, tidy
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (`a`, `b`), one row per `node` that has a neighbour; `component` is one of its members."""
     edges, n_edges = materialize_counted(_simplified(edges))
@@ -21,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hubs = HotGroups.find(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
         names = materialize(_adopted_names(edges, len(renamings)))
         renamings.append((names, hubs))
-        edges, n_edges = materialize_counted(_simplified(_renamed(edges, names, hubs)))
+        contracted, n_edges = materialize_counted(_simplified(_renamed(edges, names, hubs)))
+        release(edges)
+        edges = contracted
     for names, hubs in reversed(renamings):
         later = components.withColumnRenamed("node", "name")
         followed = lookup_join(names, later, ["name"], spread_by="node", how="left", hot=hubs)

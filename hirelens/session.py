@@ -33,7 +33,7 @@ def build_session(name: str = "hirelens", settings: Mapping[str, str] | None = N
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

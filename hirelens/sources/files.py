@@ -32,6 +32,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, which means the same to every process."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def _matches(self, pattern: str):
         system, location = self._locate(pattern)
         return system.globStatus(location) or ()
@@ -65,13 +70,13 @@ class Files:
         system, location = self._locate(path)
         system.create(location, True).close()
 
-    def create(self, path: str, line: str) -> None:
-        """Write a new one-line file that appears whole or not at all."""
+    def create(self, path: str, content: str | bytes) -> None:
+        """Write a new, small file that appears whole or not at all."""
         system, location = self._locate(path)
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(line.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
@@ -92,4 +97,5 @@ class Files:
             raise PermissionError(f"{path} was not made by this run")
         system, location = self._locate(path)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
         self._own_folders.remove(path)

@@ -1,16 +1,29 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor."""
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.session import is_local
+from hirelens.session import default_settings, is_local
 from hirelens.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step's rows are stored nothing reads its shuffle files again, and small Arrow batches keep tasks small.
+LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a session on one machine may go without."""
@@ -19,23 +32,61 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _folder_of_this_machine()
+
+
+@functools.cache
+def _folder_of_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="hirelens-")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
+    folder, files = f"{shared_folder(spark).rstrip('/')}/hirelens-{purpose}-{uuid.uuid4().hex}", Files(spark)
+    files.make_folder(folder, temporary=True)
+    return folder, functools.partial(files.remove_own_folder, folder)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/hirelens-{purpose}-{uuid.uuid4().hex}"
-    Files(spark).make_folder(folder, temporary=True)
-    return folder
+    return _new_folder(spark, purpose)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return a scan of them: no lineage, and a size that the planner knows."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder, remove = _new_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _removers[stored] = remove
+    _intermediates.get([]).append(stored)
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Any other frame is left alone."""
+    for frame in frames:
+        if frame in _removers:
+            _removers.pop(frame)()
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps store its result, and then free all else that it materialized."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        made, result = [], None
+        outer = _intermediates.set(made)
+        try:
+            with default_settings(rows.sparkSession, LEAN_SETTINGS):
+                computed = operator(rows, *arguments, **options)
+                result = computed if computed in made else materialize(computed)
+        finally:
+            _intermediates.reset(outer)
+            release(*(frame for frame in made if frame is not result))
+        _intermediates.get([]).append(result)
+        return result
+
+    return run
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
