@@ -5,7 +5,7 @@ share of toxic documents, the *prior*, so the risk on clean text is its risk les
 Keeping this estimate from going negative stops the model from memorising the examples.
 
 A document is the set of its hashed words. Counts over the whole corpus find the *cues*, the words that the examples
-have significantly more often. The corpus is then dealt into shards of bounded size. Each trains a logistic model on
+have significantly more often. The corpus is then dealt into shards of bounded size. Each trains a linear model on
 its own documents and all examples, and the models are averaged.
 """
 
@@ -26,13 +26,14 @@ from hirelens.session import default_settings
 from hirelens.sources.scratch import LEAN_SETTINGS, materialize_counted, release, tidy
 
 SLOT_BITS = 24
-MIN_EVIDENCE = 3.0
+MIN_EVIDENCE = 5.0
 
 _WORDS = word_rule("".join(mark for mark in map(chr, range(128)) if not mark.isalnum()), fold_case=True)
 _BIAS = -1
-_STEPS = 300
-_LEARNING_RATE = 0.2
-_PENALTY = 1.0
+_STEPS = 200
+_LEARNING_RATE = 0.3
+_DROPOUT = 0.5
+_PENALTY = 0.03
 
 
 def _word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,41 +49,48 @@ def _cues_in(texts: pa.Array, cues: np.ndarray) -> pa.ListArray:
     return arrays.list_array(np.searchsorted(cues, slots[found]).astype(np.int32), np.searchsorted(found, offsets))
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
+@dataclass(frozen=True)
 class _CueMatrix:
     """Which documents have which cues. The weight after the last cue's is the bias."""
 
-    def __init__(self, cues: pa.Array | pa.ChunkedArray):
-        self._n_rows = len(cues)
-        self._rows = arrays.owners_of(pc.list_value_length(cues).to_numpy())
-        self._columns = pc.list_flatten(cues).to_numpy().astype(np.int64)
+    n_rows: int
+    rows: np.ndarray
+    columns: np.ndarray
 
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights[self._columns], self._n_rows) + weights[_BIAS]
+    @classmethod
+    def of(cls, cues: pa.Array | pa.ChunkedArray) -> "_CueMatrix":
+        rows = arrays.owners_of(pc.list_value_length(cues).to_numpy())
+        return cls(len(cues), rows, pc.list_flatten(cues).to_numpy().astype(np.int64))
 
-    def mean_gradient(self, slopes: np.ndarray, n_weights: int) -> np.ndarray:
-        gradient = np.bincount(self._columns, slopes[self._rows], n_weights).astype(float)
-        gradient[_BIAS] = slopes.sum()
-        return gradient / self._n_rows
+    def thinned(self, random: np.random.Generator) -> "_CueMatrix":
+        kept = np.flatnonzero(random.random(len(self.rows), np.float32) >= _DROPOUT)
+        return _CueMatrix(self.n_rows, self.rows[kept], self.columns[kept])
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        margins = np.bincount(self.rows, weights[self.columns], self.n_rows) + weights[_BIAS]
+        return 0.5 + 0.5 * np.tanh(margins / 2)
+
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sigmoid loss of calling all these documents clean, and its gradient."""
+        scores = self.scores(weights)
+        slopes = scores * (1 - scores) / self.n_rows
+        return scores.mean(), np.append(np.bincount(self.columns, slopes[self.rows], len(weights) - 1), slopes.sum())
 
 
 def _train(examples: _CueMatrix, unlabelled: _CueMatrix, prior: float, penalties: np.ndarray) -> np.ndarray:
-    """Minimise the non-negative risk with logistic loss, by Adam. Cues have an L1 penalty and no negative weights."""
-    weights = np.append(np.zeros(len(penalties)), math.log(prior / (1 - prior)))
+    """Minimise the non-negative risk by Adam, with a ridge penalty for each cue.
+
+    Every step hides half of the cues, so that each learns to count by itself and not only in company.
+    """
+    weights, random = np.append(np.zeros(len(penalties)), math.log(prior / (1 - prior))), np.random.default_rng(0)
     penalties, mean, variance = np.append(penalties, 0), np.zeros(len(weights)), np.zeros(len(weights))
     for step in range(1, _STEPS + 1):
-        toxic, mixed = examples.margins(weights), unlabelled.margins(weights)
-        clean_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, toxic).mean()
-        gradient = unlabelled.mean_gradient(_sigmoid(mixed), len(weights))
-        gradient -= prior * examples.mean_gradient(_sigmoid(toxic), len(weights))
-        if clean_risk >= 0:
-            gradient -= prior * examples.mean_gradient(_sigmoid(-toxic), len(weights))
-        else:
-            gradient = -gradient
-        gradient += penalties
+        toxic_loss, toxic_gradient = examples.thinned(random).mean_score(weights)
+        mixed_loss, mixed_gradient = unlabelled.thinned(random).mean_score(weights)
+        clean_risk, clean_gradient = mixed_loss - prior * toxic_loss, mixed_gradient - prior * toxic_gradient
+        # A negative risk can only come from overfitting, so such a step climbs back instead.
+        gradient = clean_gradient - prior * toxic_gradient if clean_risk >= 0 else -clean_gradient
+        gradient += penalties * weights
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-9)
         weights -= _LEARNING_RATE * (1 - step / (_STEPS + 1)) * direction
@@ -143,7 +151,7 @@ class ToxicityModel:
                 release(examples)
                 return cls(np.zeros(0, np.int32), np.array([min(math.log(prior / (1 - prior)), -1.0)]))
             cues = found["slot"].to_numpy()
-            penalties = _PENALTY * prior / n_examples * MIN_EVIDENCE / found["evidence"].to_numpy()
+            penalties = _PENALTY * prior / n_examples * (MIN_EVIDENCE / found["evidence"].to_numpy()) ** 2
 
             def with_cues(rows: DataFrame) -> DataFrame:
                 def extract(batch: pa.RecordBatch) -> dict:
@@ -151,11 +159,12 @@ class ToxicityModel:
 
                 return map_texts(rows, extract, "doc_id long, cues array<int>")
 
-            shared = spark.sparkContext.broadcast(_CueMatrix(with_cues(examples).toArrow().sort_by("doc_id")["cues"]))
+            example_cues = with_cues(examples).toArrow().sort_by("doc_id")["cues"]
+            shared = spark.sparkContext.broadcast(_CueMatrix.of(example_cues))
             release(examples)
 
             def train(shard: pa.Table) -> pa.Table:
-                weights = _train(shared.value, _CueMatrix(shard.sort_by("doc_id")["cues"]), prior, penalties)
+                weights = _train(shared.value, _CueMatrix.of(shard.sort_by("doc_id")["cues"]), prior, penalties)
                 places = np.flatnonzero(weights)
                 return pa.table({"place": places, "weight": weights[places] * len(shard) / n_documents})
 
@@ -168,15 +177,15 @@ class ToxicityModel:
         return cls(cues[is_used], weights[np.append(is_used, True)])
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Per document its `score`, the estimated chance from 0 to 1 that it is toxic.
+        """Per document its `score` from 0 to 1. From 0.5 on it is more likely toxic than not.
 
         A null or empty text has the score of a text without cues, and equal texts have equal scores. Rows without an
         id are left out, rows of one id count as one with the greatest text, and other columns are ignored.
         """
 
         def score(batch: pa.RecordBatch) -> dict:
-            margins = _CueMatrix(_cues_in(batch["text"], self.cues)).margins(self.weights)
-            return {"doc_id": batch["doc_id"], "score": _sigmoid(margins)}
+            found = _CueMatrix.of(_cues_in(batch["text"], self.cues))
+            return {"doc_id": batch["doc_id"], "score": found.scores(self.weights)}
 
         return tidy(map_texts)(texts_of(documents), score, "doc_id long, score double")
 
