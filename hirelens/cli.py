@@ -27,7 +27,6 @@ from hirelens.plans import (
     feeds,
     interviews,
     loading,
-    mock_data,
     predictions,
     refresh,
     sourcing,
@@ -54,7 +53,6 @@ BATCH_MODULES = (
     sourcing,
     summaries,
     predictions,
-    mock_data,
 )
 STREAM_MODULES = (feed, reports, followups)
 
@@ -96,8 +94,6 @@ PARAMETER_HELP = {
     "min_similarity": "the least share of two people's skills that both must have",
     "n_segments": "how many pools to form",
     "n_themes": "how many themes to list at most",
-    "n_candidates": "how many applications to make, if not as many as the store has",
-    "seed": "the same seed gives the same rows",
 }
 
 

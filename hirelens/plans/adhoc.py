@@ -19,14 +19,6 @@ SQL_FUNCTIONS = (
         RETURN lpad(year(day), 4, '0') || '-' || lpad((dayofyear(day) + 6 - weekday(day)) DIV 7, 2, '0')""",
     """year_week(text STRING) RETURNS STRING
         RETURN week_of_date(cast(readable_time(text) AS DATE))""",
-    # Two functions that queries written for small embedded databases rely on. The format may use %Y, %m, %d and %W.
-    """julianday(text STRING) RETURNS DOUBLE
-        RETURN days_between('1970-01-01', text) + 2440587.5""",
-    """format_day(format STRING, day STRING) RETURNS STRING
-        RETURN replace(replace(replace(replace(format, '%Y', left(day, 4)), '%m', substr(day, 6, 2)),
-            '%d', right(day, 2)), '%W', right(week_of_date(cast(day AS DATE)), 2))""",
-    """strftime(format STRING, text STRING) RETURNS STRING
-        RETURN format_day(format, cast(cast(readable_time(text) AS DATE) AS STRING))""",
 )
 
 

@@ -1,7 +1,6 @@
 """The command line, the files that the exports leave, and analysts' own SQL."""
 
 import inspect
-from datetime import datetime, timedelta
 
 import pytest
 
@@ -27,9 +26,9 @@ def test_every_parameter_is_explained():
     assert parameters - {"spark", "pace", "stages"} == cli.PARAMETER_HELP.keys()
 
 
-def test_the_first_steps_of_a_new_user_lead_from_nothing_to_a_dashboard(spark, tmp_path):
+def test_the_first_steps_of_a_new_user_lead_from_csv_files_to_a_dashboard(spark, data_dir, tmp_path):
     exports, store, dashboard = (str(tmp_path / name) for name in ("exports", "store", "dashboard"))
-    assert cli.main(["demo-delivery", exports], spark) == 0
+    assert cli.main(["export-tables", str(data_dir / "sf0.001"), "--out-dir", exports], spark) == 0
     assert cli.main(["end-to-end-refresh", exports, store, dashboard], spark) == 0
     kpis = {row["metric"]: float(row["value"]) for row in read_dataset(tmp_path / "dashboard" / "kpi_summary")}
     assert kpis["total_candidates"] > 120 and 0 < kpis["hired"] <= kpis["offers"] and kpis["open_roles"] > 0
@@ -103,17 +102,3 @@ def test_the_sql_functions_follow_the_rules_of_the_reports(spark, awkward_dir):
     week = year_week(parse_time("entered_stage_at").cast("date"))
     days = days_between("entered_stage_at", "exited_stage_at")
     assert rows.select("week", "days").collect() == rows.select(week, days).collect()
-
-
-def test_queries_may_use_julian_days_and_strftime(spark, awkward_dir):
-    query = """
-        SELECT
-            readable_time(entered_stage_at) AS entered,
-            julianday(entered_stage_at) - julianday('2000-01-01T12:00:00') AS days,
-            strftime('%d.%m.%Y, week %W', entered_stage_at) AS label,
-            julianday('2000-01-01T12:00:00') AS origin
-        FROM pipeline_events"""
-    for entered, days, label, origin in adhoc.sql_query(spark, awkward_dir, query).collect():
-        assert origin == 2_451_545
-        assert label == (entered and entered.strftime("%d.%m.%Y, week %W"))
-        assert days == (entered and pytest.approx((entered - datetime(2000, 1, 1, 12)) / timedelta(days=1), abs=1e-8))
