@@ -1,7 +1,7 @@
 """Documents dealt into blocks of bounded size, and shuffles of many tiny records between such blocks.
 
 A corpus has a shingle or a field for every word. One Spark row for each would cost several times the text, so a
-block packs all records for one receiving task into one row, a *bundle*. Spark shuffles and groups the bundles.
+block packs all records for one receiver into one row, a *bundle*. Spark shuffles and groups the bundles.
 """
 
 import itertools
@@ -16,48 +16,84 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.kernels.arrays import places_in, run_offsets, sorted_sets
 from hirelens.llm.tasks import ship_library
+from hirelens.session import shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
-BUNDLES = "target int, source int, n_bytes int, payload binary"
+MOST_DIRECT_BLOCKS = 1_024
+BUNDLES = "target int, source int, n_records int, width int, payload binary"
 
+_MOST_BLOCKS_PER_TASK = 16
 _WORTH_COMPRESSING = 256
-_WIDEST_NUMERIC_RECORD = 16
+_WIDEST_NUMERIC_RECORD = 24
+_LANE = np.dtype(np.uint16)
 
 
-def _planes(record: np.dtype) -> int:
+def _planes(width: int) -> int:
     # Records of a few numbers compress best byte by byte: all their first bytes, then all second bytes, and so on.
-    return record.itemsize if record.itemsize <= _WIDEST_NUMERIC_RECORD else 1
+    return width if width <= _WIDEST_NUMERIC_RECORD else 1
 
 
-def bundled(records: np.ndarray, targets: np.ndarray, source: int) -> pa.Table:
-    """One row of `BUNDLES` for each distinct target, with its records in their given order."""
+def _bundled(records: np.ndarray, lanes: np.ndarray, targets: np.ndarray, source: int) -> pa.Table:
+    """One row of `BUNDLES` for each distinct target. A record is a row of bytes, to which its lane is added."""
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    records, targets, codec = records.take(order), targets[order], pa.Codec("zstd", 1)
-    offsets, payloads = run_offsets(targets), []
+    records = np.hstack([records, lanes.astype(_LANE)[:, None].view(np.uint8)]).take(order, axis=0)
+    offsets, width, codec, payloads = run_offsets(targets[order]), records.shape[1], pa.Codec("zstd", 1), []
     for begin, end in itertools.pairwise(offsets.tolist()):
-        raw = records[begin:end].view(np.uint8).reshape(-1, _planes(records.dtype)).tobytes("F")
+        raw = records[begin:end].reshape(-1, _planes(width)).tobytes("F")
         payloads.append(codec.compress(raw, asbytes=True) if len(raw) >= _WORTH_COMPRESSING else raw)
     return pa.table(
         {
-            "target": targets[offsets[:-1]].astype(np.int32),
+            "target": targets[order[offsets[:-1]]].astype(np.int32),
             "source": np.full(len(payloads), source, np.int32),
-            "n_bytes": pa.array(np.diff(offsets) * records.itemsize, pa.int32()),
+            "n_records": np.diff(offsets).astype(np.int32),
+            "width": np.full(len(payloads), width, np.int32),
             "payload": pa.array(payloads, pa.binary()),
         }
     )
 
 
-def unbundled(bundles: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all the bundles, and the source of each."""
-    sizes, codec, data = bundles["n_bytes"].to_numpy(), pa.Codec("zstd"), bytearray()
-    for size, payload in zip(sizes.tolist(), bundles["payload"].to_pylist()):
-        raw = codec.decompress(payload, size, asbytes=True) if size >= _WORTH_COMPRESSING else payload
-        data += np.frombuffer(raw, np.uint8).reshape(_planes(record), -1).tobytes("F")
-    return np.frombuffer(data, record), np.repeat(bundles["source"].to_numpy(), sizes // record.itemsize)
+def _unbundled(bundles: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The records of all the bundles, and the lane and source of each."""
+    counts, codec, data = bundles["n_records"].to_numpy(), pa.Codec("zstd"), bytearray()
+    for count, payload in zip(counts.tolist(), bundles["payload"].to_pylist()):
+        raw = codec.decompress(payload, count * width) if count * width >= _WORTH_COMPRESSING else payload
+        data += np.frombuffer(raw, np.uint8).reshape(_planes(width), -1).tobytes("F")
+    records, lanes = np.hsplit(np.frombuffer(data, np.uint8).reshape(-1, width), [-_LANE.itemsize])
+    return records, lanes.view(_LANE)[:, 0].astype(np.int32), np.repeat(bundles["source"].to_numpy(), counts)
+
+
+@dataclass(frozen=True)
+class Post:
+    """How records get from block to block.
+
+    Among many blocks, each has little for any one other. The blocks then form groups of `stride`, about the square
+    root of their number. A bundle goes to a whole group, and a second shuffle regroups all that one group sends to
+    another. So bundles stay large at any size of corpus. A record's *lane* is its block's place within the group.
+    """
+
+    n_blocks: int
+    stride: int
+
+    def target_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(32)).astype(np.uint32) % np.uint32(self.n_blocks)
+
+    def send(self, records: np.ndarray, targets: np.ndarray, source: int) -> pa.Table:
+        groups, lanes = np.divmod(targets, self.stride)
+        return _bundled(records.view(np.uint8).reshape(-1, records.itemsize), lanes, groups, source)
+
+    def relay(self, bundles: pa.Table) -> pa.Table:
+        records, lanes, sources = _unbundled(bundles, bundles["width"][0].as_py())
+        targets = bundles["target"][0].as_py() * self.stride + lanes
+        return _bundled(records, sources % self.stride, targets, sources[0] // self.stride)
+
+    def receive(self, bundles: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The records that a block was sent, and the block from which each came."""
+        records, lanes, groups = _unbundled(bundles, record.itemsize + _LANE.itemsize)
+        return np.ascontiguousarray(records).view(record)[:, 0], groups * self.stride + lanes
 
 
 class Blocks:
-    """Unique documents, hashed by id into as many blocks as their size asks for. One task works on one block.
+    """Unique documents, hashed by id into as many blocks as their size asks for. A task holds one block at a time.
 
     A document always falls into the same block, so a block can ask a question in one stage and use the answer in
     a later one, and any lost task can be repeated. Within one query the texts are shuffled once.
@@ -67,23 +103,32 @@ class Blocks:
         spark = texts.sparkSession
         ship_library(spark)
         n_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-        self.count = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int")
+        count = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
+        self.post = Post(count, 1 if count <= MOST_DIRECT_BLOCKS else math.isqrt(count - 1) + 1)
+        self._n_tasks = min(count, max(shuffle_partitions(spark), math.ceil(count / _MOST_BLOCKS_PER_TASK)))
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
         self._texts = self._dealt(texts.select(block.alias("block"), "doc_id", "text"), "block")
 
     def _dealt(self, rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(self.count, number).groupBy(number)
+        return rows.repartitionById(self._n_tasks, number).groupBy(number)
+
+    def _delivered(self, bundles: DataFrame) -> GroupedData:
+        if (post := self.post).stride > 1:
+            route = F.expr(f"int(target * {post.stride} + source DIV {post.stride})")
+            routes = self._dealt(bundles.withColumn("route", route), "route")
+            bundles = routes.applyInArrow(lambda rows: post.relay(rows), BUNDLES)
+        return self._dealt(bundles, "target")
 
     def map(self, work: Callable[..., pa.Table], schema: str, inbox: DataFrame | None = None) -> DataFrame:
         """Apply `work(block number, documents)`; with an `inbox`, the block's bundles are a third argument."""
         if inbox is None:
             return self._texts.applyInArrow(lambda key, texts: work(key[0].as_py(), texts), schema)
-        both = self._texts.cogroup(self._dealt(inbox, "target"))
+        both = self._texts.cogroup(self._delivered(inbox))
         return both.applyInArrow(lambda key, texts, bundles: work(key[0].as_py(), texts, bundles), schema)
 
     def reduce(self, bundles: DataFrame, work: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
         """Bring each target's bundles together, and return those that `work(target, bundles)` sends on."""
-        return self._dealt(bundles, "target").applyInArrow(lambda key, rows: work(key[0].as_py(), rows), BUNDLES)
+        return self._delivered(bundles).applyInArrow(lambda key, rows: work(key[0].as_py(), rows), BUNDLES)
 
 
 @dataclass(frozen=True)
@@ -95,7 +140,7 @@ class Census:
     so counts may be too high, but never too low, and they are the same for every block that asks.
     """
 
-    n_targets: int
+    post: Post
     min_documents: int = 2
     tag: type = np.uint64
 
@@ -103,9 +148,6 @@ class Census:
     def _record(self) -> np.dtype:
         return np.dtype([("tag", self.tag), ("n_documents", np.int64)])
 
-    def _targets(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(32)) % np.uint64(self.n_targets)
-
     def _as_sent(self, tags: np.ndarray, targets: np.ndarray) -> np.ndarray:
         return tags if self.tag is np.uint64 else targets.astype(np.uint64) << np.uint64(32) | tags.astype(np.uint32)
 
@@ -114,21 +156,21 @@ class Census:
         offsets = run_offsets(keys)
         keys, records = keys[offsets[:-1]], np.empty(len(offsets) - 1, self._record)
         records["tag"], records["n_documents"] = keys.astype(self.tag), np.diff(offsets)
-        return bundled(records, self._targets(keys), block)
+        return self.post.send(records, self.post.target_of(keys), block)
 
     def tally(self, target: int, reports: pa.Table) -> pa.Table:
-        records, blocks = unbundled(reports, self._record)
+        records, blocks = self.post.receive(reports, self._record)
         order = np.argsort(records["tag"])
         records = records.take(order)
         offsets = run_offsets(records["tag"])
         records["n_documents"] = np.repeat(np.add.reduceat(records["n_documents"], offsets[:-1]), np.diff(offsets))
         recurring = np.flatnonzero(records["n_documents"] >= self.min_documents)
-        return bundled(records.take(recurring), blocks[order[recurring]], target)
+        return self.post.send(records.take(recurring), blocks[order[recurring]], target)
 
     def look_up(self, tallies: pa.Table, keys: np.ndarray) -> np.ndarray:
         """Each key's number of documents; 0 if that is below `min_documents`."""
-        records, targets = unbundled(tallies, self._record)
+        records, targets = self.post.receive(tallies, self._record)
         known = self._as_sent(records["tag"], targets)
         order = np.argsort(known)
-        places = places_in(known[order], self._as_sent(keys, self._targets(keys)))
+        places = places_in(known[order], self._as_sent(keys, self.post.target_of(keys)))
         return np.append(records["n_documents"][order], 0)[places]

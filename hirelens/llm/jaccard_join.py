@@ -53,7 +53,7 @@ def similar_groups(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     blocks = Blocks(texts_of(documents))
-    steps = _Steps(shingle_words, Fraction(threshold).limit_denominator(10**6), Census(blocks.count, tag=np.uint32))
+    steps = _Steps(shingle_words, Fraction(threshold).limit_denominator(10**6), Census(blocks.post, tag=np.uint32))
     frequencies = blocks.reduce(blocks.map(steps.report_shingles, BUNDLES), steps.census.tally)
     sets = materialize(blocks.map(steps.describe_sets, _SETS, frequencies))
     open_sets = sets.where(F.isnotnull("digest"))

@@ -81,7 +81,7 @@ class _Lines:
 def _candidate_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """The template of each line whose fixed tokens all recur in its leaf."""
     blocks = Blocks(texts)
-    census = Census(blocks.count, rules.min_documents)
+    census = Census(blocks.post, rules.min_documents)
 
     def report_leaves(block: int, documents: pa.Table) -> pa.Table:
         lines = _Lines(documents["text"], rules)

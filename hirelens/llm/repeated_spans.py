@@ -8,8 +8,8 @@ half that length. Equal windows have equal anchors, so the suffix array can be b
 3. That task sorts the suffixes deep-shallow. In each run of equal windows, all but the first document's repeat.
 4. The repeated ranges travel back to their documents.
 
-Equal excerpts are folded before they travel, so a passage in a third of all documents costs one record per block.
-The windows of a crowded anchor are spread over all tasks by their whole content.
+Equal excerpts are folded before they travel, so a passage in a third of all documents costs its task one record per
+block. The windows of a crowded anchor are spread over all tasks by their whole content.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from hirelens.llm.blocks import BLOCK_BYTES, BUNDLES, Blocks, Census, bundled, unbundled
+from hirelens.llm.blocks import BLOCK_BYTES, BUNDLES, Blocks, Census
 from hirelens.llm.corpus import texts_of
 from hirelens.llm.kernels import arrays
 from hirelens.llm.kernels.deep_shallow import KEY_BYTES, sort_suffixes
@@ -28,6 +28,7 @@ CROWDED_ANCHOR_DOCUMENTS = 20_000
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 _SPAN = np.dtype([("doc_id", np.int64), ("start", np.int32), ("n_windows", np.int32)])
+_NEVER_IN_UTF_8 = 0xFF
 _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1 << 17
 
@@ -50,7 +51,7 @@ def remove_repeated_spans(
     if not KEY_BYTES <= min_length <= 400:
         raise ValueError(f"min_length must be from {KEY_BYTES} to 400")
     blocks = Blocks(texts_of(documents), block_bytes)
-    steps = _Steps(min_length, crowded_from, Census(blocks.count, tag=np.uint32))
+    steps = _Steps(min_length, crowded_from, Census(blocks.post, tag=np.uint32))
     shared_anchors = blocks.reduce(blocks.map(steps.report_anchors, BUNDLES), steps.census.tally)
     repeats = blocks.reduce(blocks.map(steps.send_excerpts, BUNDLES, shared_anchors), steps.find_repeats)
     return blocks.map(steps.cut_out, _RESULT, repeats)
@@ -74,7 +75,7 @@ class _Steps:
     def _excerpt(self) -> np.dtype:
         """`content` is the number of windows, and then their bytes filled up with zeros."""
         content = ("content", np.uint8, (self._longest_run + self.length,))
-        return np.dtype([("doc_id", np.int64), ("start", np.int32), ("bucket", np.uint16), content])
+        return np.dtype([("doc_id", np.int64), ("start", np.int32), ("bucket", np.uint16), ("is_copy", bool), content])
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         words = arrays.overlapping_words(data) * arrays.ODD_MULTIPLIER
@@ -126,16 +127,14 @@ class _Steps:
         masks = np.tri(self._longest_run + 1, width, self.length - 2, np.uint8)
         excerpts["content"][:, 1:] = sliding_window_view(np.pad(data, (0, width)), width)[starts] * masks[n_windows]
 
-        is_copy = _copies_of_earlier(excerpts)
-        sent = bundled(excerpts[~is_copy], (keys[~is_copy] >> np.uint64(32)) % np.uint64(self.census.n_targets), block)
-        # The copies are settled. They pass through the sorting stage under a negative source, back to this block.
-        settled = bundled(_whole_spans(excerpts[is_copy]), np.full(is_copy.sum(), block), -1)
-        return pa.concat_tables([sent, settled])
+        # A copy is settled already. Only its place travels on, in the one bundle that a block sends to itself.
+        is_copy, post = _copies_of_earlier(excerpts), self.census.post
+        excerpts["is_copy"], excerpts["content"][is_copy, 1:] = is_copy, _NEVER_IN_UTF_8
+        return post.send(excerpts, np.where(is_copy, block, post.target_of(keys)), block)
 
     def find_repeats(self, target: int, bundles: pa.Table) -> pa.Table:
-        is_settled = bundles["source"].to_numpy() < 0
-        excerpts, blocks = unbundled(bundles.filter(~is_settled), self._excerpt)
-        is_copy = _copies_of_earlier(excerpts)
+        excerpts, blocks = self.census.post.receive(bundles, self._excerpt)
+        is_copy = excerpts["is_copy"] | _copies_of_earlier(excerpts)
         spans, targets = [_whole_spans(excerpts[is_copy])], [blocks[is_copy]]
         others = np.flatnonzero(~is_copy)
         others = others[np.argsort(excerpts["bucket"][others], kind="stable")]
@@ -146,8 +145,7 @@ class _Steps:
             owners, found = self._repeated_windows(excerpts.take(chosen), bucket_sizes[begin:end])
             spans.append(found)
             targets.append(blocks[chosen[owners]])
-        found = bundled(np.concatenate(spans), np.concatenate(targets), target)
-        return pa.concat_tables([found, bundles.filter(is_settled).cast(found.schema)])
+        return self.census.post.send(np.concatenate(spans), np.concatenate(targets), target)
 
     def _repeated_windows(self, excerpts: np.ndarray, bucket_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs of windows that an earlier document has too, and the excerpt in which each lies."""
@@ -166,7 +164,7 @@ class _Steps:
     def cut_out(self, _: int, documents: pa.Table, repeats: pa.Table) -> pa.Table:
         documents = documents.sort_by("doc_id")
         data, offsets = arrays.flat_bytes(documents["text"])
-        found = unbundled(repeats, _SPAN)[0]
+        found = self.census.post.receive(repeats, _SPAN)[0]
         # A spare position after each document keeps the spans of neighbours apart.
         places = offsets + np.arange(len(offsets))
         starts = places[np.searchsorted(documents["doc_id"].to_numpy(), found["doc_id"])] + found["start"]

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from hirelens.llm import queries
+from hirelens.llm import blocks, queries
 from hirelens.llm.kernels.deep_shallow import sort_suffixes
 from hirelens.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose, sample_texts
@@ -68,3 +68,10 @@ def test_odd_rows_and_no_rows(spark):
     assert by_id(remove_repeated_spans(odd_documents(spark)), "spans", "kept") == brute_force(ODD_TEXTS, 50)
     assert by_id(remove_repeated_spans(documents(spark, {1: None})), "n_bytes", "spans", "kept") == {1: (0, [], b"")}
     assert remove_repeated_spans(documents(spark, {})).count() == 0
+
+
+def test_records_that_are_relayed_between_groups_of_blocks_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MOST_DIRECT_BLOCKS", 4)
+    texts = {n: f"{prose(n % 7, 20)} {prose(n, 10)} {prose(n % 30, 15)}" for n in range(200)}
+    found = remove_repeated_spans(documents(spark, texts), block_bytes=1_000)
+    assert by_id(found, "spans", "kept") == brute_force(texts, 50)
