@@ -1,25 +1,16 @@
 """The few file operations that Spark's readers and writers do not offer, through Hadoop's file API."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-_LINE = r"[^\r\n]*+\r?\n?"
-
-
-@dataclass(frozen=True, order=True)
-class FileInfo:
-    path: str
-    size: int
-    modified: int
-
 
 class Files:
     """Listings and small control files, at the same paths and with the same credentials as the data."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
+        self._jvm, self._gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._own_folders = set()
@@ -39,30 +30,41 @@ class Files:
 
     def _matches(self, pattern: str):
         system, location = self._locate(pattern)
-        return system.globStatus(location) or ()
+        return system.globStatus(location)
 
-    def paths(self, pattern: str) -> list[str]:
-        return sorted(status.getPath().toString() for status in self._matches(pattern))
+    def _as_text(self, values) -> list[str]:
+        """A Java array in one call, where a loop would make several for each element."""
+        return self._jvm.scala.Predef.genericWrapArray(values).mkString("\0").split("\0") if values else []
 
-    def glob(self, pattern: str) -> list[FileInfo]:
-        return sorted(
-            FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in self._matches(pattern)
-        )
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._matches(pattern))
+
+    def paths(self, pattern: str) -> list[str]:
+        return sorted(self._as_text(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._matches(pattern))))
+
+    def first_empty(self, patterns: Sequence[str]) -> str | None:
+        """A matching file without a byte, which Spark's readers would pass over in silence."""
+        for matches in map(self._matches, patterns):
+            for place, description in enumerate(self._as_text(matches)):
+                if "length=0;" in description and matches[place].getLen() == 0:
+                    return matches[place].getPath().toString()
+        return None
+
+    def stamp(self, path: str) -> str:
+        """Changes when a file is rewritten, or when a folder's own entries change."""
+        system, location = self._locate(path)
+        return f"{system.getFileStatus(location).getModificationTime():x}{self.total_size(path):x}"
 
     def total_size(self, path: str) -> int:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
-    def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 text file with its line end, decompressed if the extension asks for it."""
+    def read_text(self, path: str) -> str:
+        """A small UTF-8 file."""
         system, location = self._locate(path)
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
-        codec = codecs.getCodec(location)
-        stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
+        stream = system.open(location)
         try:
-            text = self._jvm.java.util.Scanner(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return text.findWithinHorizon(_LINE, 0) or ""
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 
@@ -82,6 +84,20 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"{path} was written by another run")
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new name in one step. A file may take the place of another; a folder may not."""
+        system, origin = self._locate(source)
+        destination = self._path(target)
+        if system.isDirectory(destination):
+            raise FileExistsError(f"there is a folder at {target}")
+        system.mkdirs(destination.getParent())
+        if not system.rename(origin, destination):
+            # File systems whose plain rename refuses to replace a file offer this as an option.
+            hadoop = self._jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(system.getUri(), self._configuration).rename(origin, destination, options)
+
     def make_folder(self, path: str, temporary: bool = False) -> None:
         """Make a new folder, refusing an existing path. A temporary one is removed when the application ends."""
         system, location = self._locate(path)

@@ -15,12 +15,12 @@ class Journal:
         self._folder = folder
 
     def entries(self) -> list[dict]:
-        return [json.loads(self._files.first_line(path)) for path in self._paths()]
+        return [json.loads(self._files.read_text(path)) for path in self._paths()]
 
     def last(self) -> dict:
         """The newest entry; empty if there is none."""
         paths = self._paths()
-        return json.loads(self._files.first_line(paths[-1])) if paths else {}
+        return json.loads(self._files.read_text(paths[-1])) if paths else {}
 
     def record(self, **entry) -> None:
         self._files.create(f"{self._folder}/{len(self._paths()):08d}.json", json.dumps(entry))

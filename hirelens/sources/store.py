@@ -50,11 +50,11 @@ class Store:
         stored.replace(rows)
         return stored.read()
 
-    def replace_together(self, contents: Mapping[Table, DataFrame]) -> None:
+    def replace_together(self, contents: Mapping[Table, DataFrame], origin: str | None = None) -> None:
         """Replace several tables, in the given order, once all their new contents are written."""
         staged = in_parallel(self.spark, lambda table: self.table(table).stage(contents[table]), list(contents))
         for table, version in zip(contents, staged):
-            self.table(table).publish(version)
+            self.table(table).publish(version, origin)
 
     def read_all(self) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in STORED_TABLES}

@@ -3,8 +3,9 @@
 Overwriting a Parquet folder deletes it first, so a job that dies midway loses the table. Here each write
 goes to a new folder and counts only once its marker file exists:
 
-    candidates/00000003-full-5d1f0c7e/       every row
-    candidates/00000004-changes-b20a9e41/    the rows that were replaced, added or deleted since
+    candidates/00000003-full-0005d1f0c7e/       every row
+    candidates/00000008-since5-000b20a9e41/     the rows that versions 5 to 8 replaced, added or deleted
+    candidates/00000009-changes-00077c01d3a/    those of version 9
 
 A small change therefore costs a small write, however large the table is. One job writes a table at a time.
 """
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from hirelens.frames import empty_frame
+from hirelens.frames import empty_frame, union_all
 from hirelens.schemas import schema_of
 from hirelens.sources.files import Files
-from hirelens.sources.scratch import materialize
+from hirelens.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -31,104 +32,146 @@ MARKER = "_PUBLISHED"
 # After every so many change sets the table is written whole, if they have grown to this share of its size.
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
+# Every 4th change set takes in the three before it, every 16th the fifteen, and so on, so few are ever in force.
+FOLDING_BASE = 4
 
 _VERSION = "_version"
 _FULL = "full"
 _CHANGES = "changes"
+_SINCE = "since"
+
+
+def new_origin() -> str:
+    return uuid.uuid4().hex
 
 
 @dataclass(frozen=True, order=True)
 class Version:
     number: int
+    attempt: str
     kind: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The oldest version whose changes this one holds."""
+        return int(self.kind.removeprefix(_SINCE)) if self.kind.startswith(_SINCE) else self.number
+
 
 class VersionedTable:
     """A table under `path`. `initial` may name plain Parquet data that stands in until a full version exists.
 
-    Writes take the next version number unless they are given one. A stream passes its batch number, and since
-    each number is read only once, a replayed batch doubles nothing.
+    Writes take the next version number unless they are given one. A stream passes its batch number, and since only
+    the last write of a number is read, a replayed batch doubles nothing. With `partition_by`, which must be one of
+    the keys if there are any, a filter on that column opens only the files of its values.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = (), initial: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        initial: str | None = None,
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self._initial = initial
+        self._partition_by = partition_by
         self._files = Files(spark)
 
     def exists(self) -> bool:
         return any(self._published())
 
+    def origin(self) -> str | None:
+        """The load from which the rows descend. Every write inherits it, unless it is published with another."""
+        newest = next(self._published(), None)
+        if newest and newest.path == self._initial:
+            return self._files.stamp(newest.path)
+        return newest and self._files.read_text(f"{newest.path}/{MARKER}")
+
+    def next_number(self) -> int:
+        return next((version.number + 1 for version in self._published()), 0)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version. Without versions it has no rows."""
         versions = self._in_force(before)
         if not versions:
             return empty_frame(self.spark, self.schema)
         snapshot = self.scan(versions[0])
-        if len(versions) == 1:
-            return snapshot
-        bookkeeping = schema_of(**{DELETED: BooleanType(), _VERSION: LongType()})
-        reader = self.spark.read.schema(StructType(self.schema.fields + bookkeeping.fields))
-        changes = reader.parquet(*(version.path for version in versions[1:]))
-        return self._overlay(snapshot, changes if len(versions) == 2 else self._last_per_key(changes))
+        return self._overlay(snapshot, self._changes_of(versions[1:])) if versions[1:] else snapshot
 
     def scan(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(version.path)
+        rows = self.spark.read.schema(self.schema).parquet(version.path)
+        return rows.select(self.schema.fieldNames()) if self._partition_by else rows
 
     def stage(self, rows: DataFrame, number: int | None = None) -> Version:
         """Write a full version that readers ignore until it is published."""
-        return self._write(rows.select(self.schema.fieldNames()), self._number(number), _FULL)
+        number = self.next_number() if number is None else number
+        return self._write(rows.select(self.schema.fieldNames()), number, _FULL)
 
-    def publish(self, version: Version) -> None:
-        self._files.touch(f"{version.path}/{MARKER}")
+    def publish(self, version: Version, origin: str | None = None) -> None:
+        self._files.create(f"{version.path}/{MARKER}", origin or self.origin() or new_origin())
         log.info("published %s", version.path)
 
     def discard(self, version: Version) -> None:
         """Remove a version that this object has staged and will not publish."""
         self._files.remove_own_folder(version.path)
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        self.publish(self.stage(rows, number))
+    def replace(self, rows: DataFrame, number: int | None = None, origin: str | None = None) -> None:
+        self.publish(self.stage(rows, number), origin)
 
     def merge(self, changes: DataFrame, number: int | None = None) -> None:
         """Apply at most one change per key: the row replaces or adds, or deletes where `DELETED` is true.
 
-        The changes are computed exactly once. A table without keys is only appended to, and never rewritten.
+        The changes are computed exactly once. A table without keys is only appended to.
         """
-        number = self._number(number)
+        number = self.next_number() if number is None else number
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.select(*self.schema.fieldNames(), deleted.alias(DELETED))
-        if not any(self._published(before=number)):
+        in_force = self._in_force(before=number)
+        if not in_force:
             self.replace(changes.where(~F.col(DELETED)), number)
-        elif self._needs_compaction(number):
-            self.replace(self._overlay(self.read(before=number), materialize(changes)), number)
+        elif number % COMPACTION_INTERVAL == 0 and self._has_outgrown(in_force):
+            changes = materialize(changes)
+            self.replace(self._overlay(self.read(before=number), changes), number)
+            release(changes)
         else:
-            self.publish(self._write(changes.withColumn(_VERSION, F.lit(number).cast("long")), number, _CHANGES))
+            span = 1
+            while number and number % (span * FOLDING_BASE) == 0:
+                span *= FOLDING_BASE
+            folded = [version for version in in_force[1:] if version.number > number - span]
+            changes = self._changes_of(folded, changes.withColumn(_VERSION, F.lit(number).cast("long")))
+            self.publish(self._write(changes, number, f"{_SINCE}{folded[0].first}" if folded else _CHANGES))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither the table nor a replay of its last write needs, for a retention job to remove."""
-        newest = next(self._published(), None)
-        needed = self._in_force(before=newest.number) if newest else []
-        return [version.path for version in self._attempts() if needed and version.number < needed[0].number]
+        newest = self.next_number() - 1
+        needed = self._in_force(before=newest)
+        return [version.path for version in self._attempts() if version.number < newest and version not in needed]
+
+    def superseded_paths(self) -> list[str]:
+        """Everything that holds rows of the table but is no longer read, the `initial` data included."""
+        in_force = {version.path for version in self._in_force(before=None)}
+        initial = [self._initial] if self._initial and self._files.exists(self._initial) else []
+        return [path for path in (*initial, *(version.path for version in self._attempts())) if path not in in_force]
 
     def _attempts(self) -> list[Version]:
         """Every write that was begun, oldest first."""
         named = ((path, *path.rsplit("/", 1)[1].split("-")) for path in self._files.paths(f"{self.path}/[0-9]*-*-*"))
-        return sorted(Version(int(number), kind, path) for path, number, kind, _ in named)
+        return sorted(Version(int(number), attempt, kind, path) for path, number, kind, attempt in named)
 
     def _published(self, before: int | None = None) -> Iterator[Version]:
-        """One finished write per number, newest first. Markers are looked up only as far as the caller reads."""
+        """The finished writes that no later one holds, newest first. Markers are looked up only as far as needed."""
         for version in reversed(self._attempts()):
             if (before is None or version.number < before) and self._files.exists(f"{version.path}/{MARKER}"):
-                before = version.number
+                before = version.first
                 yield version
         if self._initial and self._files.exists(self._initial):
-            yield Version(-1, _FULL, self._initial)
+            yield Version(-1, "", _FULL, self._initial)
 
     def _in_force(self, before: int | None) -> list[Version]:
         """The newest full version and the change sets after it, oldest first."""
@@ -139,23 +182,24 @@ class VersionedTable:
                 break
         return versions
 
-    def _number(self, number: int | None) -> int:
-        return next((version.number + 1 for version in self._published()), 0) if number is None else number
-
-    def _needs_compaction(self, number: int) -> bool:
-        if not self.keys or number % COMPACTION_INTERVAL:
-            return False
-        snapshot_bytes, *change_bytes = (self._files.total_size(version.path) for version in self._in_force(number))
+    def _has_outgrown(self, in_force: list[Version]) -> bool:
+        snapshot_bytes, *change_bytes = (self._files.total_size(version.path) for version in in_force)
         return sum(change_bytes) >= COMPACTION_SHARE * snapshot_bytes
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> Version:
-        version = Version(number, kind, f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
+        attempt = f"{sum(version.number == number for version in self._attempts()):03d}{uuid.uuid4().hex[:8]}"
+        version = Version(number, attempt, kind, f"{self.path}/{number:08d}-{kind}-{attempt}")
         self._files.make_folder(version.path)
-        rows.write.mode("append").parquet(version.path)
+        rows = rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+        rows.write.parquet(version.path, "append", self._partition_by)
         return version
 
-    def _last_per_key(self, changes: DataFrame) -> DataFrame:
-        if not self.keys:
+    def _changes_of(self, versions: Sequence[Version], *newer: DataFrame) -> DataFrame:
+        """The last change of each key in those change sets and in the `newer` changes."""
+        schema = StructType(self.schema.fields + schema_of(**{DELETED: BooleanType(), _VERSION: LongType()}).fields)
+        sets = [*(self.spark.read.schema(schema).parquet(version.path) for version in versions), *newer]
+        changes = union_all(*sets)
+        if len(sets) == 1 or not self.keys:
             return changes
         values = F.struct(*(name for name in changes.columns if name not in self.keys))
         last = changes.groupBy(self.keys).agg(F.max_by(values, _VERSION).alias("last"))

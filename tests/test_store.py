@@ -12,7 +12,7 @@ from hirelens.schemas import CANDIDATES, INTEGER, TEXT, schema_of
 from hirelens.sources import versioned
 from hirelens.sources.files import Files
 from hirelens.sources.journal import Journal
-from hirelens.sources.scratch import materialize, shared_folder
+from hirelens.sources.scratch import materialize, release, shared_folder, tidy
 from hirelens.sources.store import Store
 from hirelens.sources.versioned import DELETED, VersionedTable
 from tests.rows import column, frame, table_of, tuples, write_store
@@ -117,3 +117,30 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_fifty_merges_leave_few_folders_in_force(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(versioned, "COMPACTION_SHARE", float("inf"))
+    table = VersionedTable(spark, str(tmp_path), schema_of(key=INTEGER, value=TEXT), keys)
+    for number in range(50):
+        table.merge(changes(spark, (number % 20, f"v{number}")))
+        assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 9
+    assert sorted(tuples(table.read())) == sorted((n % 20, f"v{n}") for n in range(30 if keys else 0, 50))
+    assert len(table.obsolete_folders()) == 45
+
+
+def test_of_two_writes_with_one_number_the_later_counts(spark, table):
+    for number, value in ((0, "a"), (1, "b"), (1, "c"), (1, "d")):
+        table.merge(changes(spark, (1, value)), number)
+    assert tuples(table.read()) == [(1, "d")]
+
+
+def test_a_tidy_operator_keeps_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    given = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    result = tidy(lambda rows: materialize(materialize(rows)).where("id > 0"))(given)
+    assert (given.count(), result.count(), len(set(shared.iterdir()) - before)) == (3, 2, 1)
+    release(result, spark.range(3))
+    assert set(shared.iterdir()) == before
