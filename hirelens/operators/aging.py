@@ -59,9 +59,50 @@ def stage_metrics(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
 
 def stale_intervals(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
     """Every finished stay over the limit, by stage and longest first. The limit applies before rounding."""
+    return longest_first(_stale_stays(events, stages))
+
+
+def longest_first(stale_stays: DataFrame) -> DataFrame:
     # Without the last two keys, the sort could not divide a stage's equally long stays among tasks.
-    order = ["stage_name", F.desc("duration_days"), "candidate_id", "entered_stage_at"]
-    return _stale_stays(events, stages).orderBy(order)
+    return stale_stays.orderBy("stage_name", F.desc("duration_days"), "candidate_id", "entered_stage_at")
+
+
+def stay_totals(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
+    """What both aging reports need, from one reading of the times.
+
+    Each `stale` stay has a row of its own, and all other finished stays of a label share one.
+    """
+    stay = F.struct("event_id", "candidate_id", "entered_stage_at", "exited_stage_at")
+    stale = F.when(F.col("seconds") > stages.stale_after_seconds, stay).alias("stale")
+    return (
+        _finished(events, stages)
+        .groupBy("stage_name", stale)
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count("seconds").alias("n_timed"),
+            F.sum(F.col("seconds").cast("double")).alias("total"),
+            F.min("seconds").alias("shortest"),
+            F.max("seconds").alias("longest"),
+        )
+    )
+
+
+def stage_metrics_of(totals: DataFrame) -> DataFrame:
+    """`stage_metrics` from the `stay_totals`."""
+    per_stage = totals.groupBy("stage_name").agg(
+        F.sum("n_events").alias("n_events"),
+        F.round(F.try_divide(F.sum("total"), F.sum("n_timed") * DAY), 2).alias("avg_days_in_stage"),
+        F.round(F.min("shortest") / DAY, 2).alias("min_days"),
+        F.round(F.max("longest") / DAY, 2).alias("max_days"),
+    )
+    return per_stage.orderBy("stage_name")
+
+
+def stale_stays_of(totals: DataFrame) -> DataFrame:
+    """The rows of `stale_intervals`, unsorted, from the `stay_totals`."""
+    stays = totals.where(F.isnotnull("stale")).withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_events")))
+    rounded = F.round(F.col("longest") / DAY, 2).alias("duration_days")
+    return stays.select("stale.candidate_id", "stage_name", rounded, "stale.entered_stage_at", "stale.exited_stage_at")
 
 
 def stage_aging(events: DataFrame, stages: StageModel = STAGES) -> DataFrame:

@@ -67,7 +67,14 @@ def role_funnel_metrics(
     events: DataFrame, candidates: DataFrame, by: str = "target_role", stages: StageModel = STAGES
 ) -> DataFrame:
     """The funnel for each target role, or each value of another candidate column; widest funnel first."""
-    per_group = with_group(reach_masks(events, stages), candidates, by).groupBy(by)
+    return funnels_of(reach_masks(events, stages), candidates, by, stages)
+
+
+def funnels_of(
+    masks: DataFrame, candidates: DataFrame, by: str = "target_role", stages: StageModel = STAGES
+) -> DataFrame:
+    """`role_funnel_metrics` from the `reach_masks`."""
+    per_group = with_group(masks, candidates, by).groupBy(by)
     return widest_first(with_conversion(per_group.agg(*step_counts("reach", stages.funnel)), by, stages), by, stages)
 
 

@@ -1,6 +1,6 @@
 """Data-quality checks on the stored tables: the counts for the dashboard and the rows behind them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from hirelens.functions.text import is_blank
 from hirelens.functions.times import is_at_or_before
 from hirelens.operators.cleaning import IDENTITY
 from hirelens.operators.events import stage_filter
-from hirelens.operators.kpis import milestones
+from hirelens.operators.kpis import label_tests, milestones
 from hirelens.stages import STAGES, StageModel
 
 # The rows of the hygiene report, in order.
@@ -41,7 +41,7 @@ def _candidate_checks() -> dict[str, Column]:
     return {f"missing_{name}": is_blank(name) for name in ("owner", "target_role", "current_stage")}
 
 
-def _event_checks(stages: StageModel) -> dict[str, Column]:
+def event_checks(stages: StageModel) -> dict[str, Column]:
     return {
         "invalid_stage_labels": has_invalid_label(stages),
         "stage_date_issues_exited_le_entered": has_date_issue(stages),
@@ -61,26 +61,31 @@ def data_hygiene_report(
     stages: StageModel = STAGES,
 ) -> DataFrame:
     """One row (`check_name`, `n`) for each of `checks`, also when nothing fails it."""
-    labels = {"hired": stages.hired, "offered": stages.offer, "panel": stages.panel}
     if "panel_without_scorecard" not in checks:
         scorecards = scorecards.limit(0)
-    reached = milestones(
-        stage_filter(events, list(labels.values())),
-        scorecards,
-        **{name: F.col("stage_name") == label for name, label in labels.items()},
-    )
+    late_stages = stage_filter(events, [stages.hired, stages.offer, stages.panel])
+    faults = (events, {name: F.count_if(test) for name, test in event_checks(stages).items()})
+    return hygiene_counts_of(candidates, milestones(late_stages, scorecards, **label_tests(stages)), faults, checks)
+
+
+def hygiene_counts_of(
+    candidates: DataFrame,
+    reached: DataFrame,
+    event_faults: tuple[DataFrame, Mapping[str, Column]],
+    checks: Sequence[str] = CHECK_NAMES,
+) -> DataFrame:
+    """The report from the `milestones` that candidates have `reached`, and rows that add up to the `event_checks`."""
     process_checks = {
-        "hired_without_offer": F.col("hired") & ~F.col("offered"),
-        "panel_without_scorecard": F.col("panel") & F.isnull("scored"),
+        "hired_without_offer": F.col("hired") & ~F.col("offers"),
+        "panel_without_scorecard": F.col("panel_candidates") & F.isnull("scored"),
     }
     failures = [
         (candidates, _candidate_checks()),
         (duplicate_groups(candidates), {"duplicate_candidates": F.lit(True)}),
-        (events, _event_checks(stages)),
         (reached, process_checks),
     ]
     sources = [(rows, {name: F.count_if(test) for name, test in tests.items()}) for rows, tests in failures]
-    return long_report(sources, checks, "check_name", "n")
+    return long_report([*sources, event_faults], checks, "check_name", "n")
 
 
 def hygiene_worklist(candidates: DataFrame, events: DataFrame, stages: StageModel = STAGES) -> DataFrame:
@@ -92,7 +97,7 @@ def hygiene_worklist(candidates: DataFrame, events: DataFrame, stages: StageMode
 
     return union_all(
         failures(candidates, "candidate_id", _candidate_checks()),
-        failures(events, "event_id", _event_checks(stages)),
+        failures(events, "event_id", event_checks(stages)),
     )
 
 

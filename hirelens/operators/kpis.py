@@ -1,7 +1,9 @@
 """The headline numbers of the dashboard, today and month by month. They read the tables uncleaned."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ KPI_NAMES = (
 )
 
 OPEN_STATUS = "Open"
+STALE = "stale_candidates_gt_7d"
+
+_RATE_INPUTS = {"offer_acceptance_rate": ("offers", "hired"), "scorecard_completion_rate": ("panel_candidates",)}
 
 
 def _counted_labels(stages: StageModel) -> dict[str, str]:
@@ -42,6 +47,10 @@ def _counted_labels(stages: StageModel) -> dict[str, str]:
     }
 
 
+def label_tests(stages: StageModel = STAGES) -> dict[str, Column]:
+    return {name: F.col("stage_name") == label for name, label in _counted_labels(stages).items()}
+
+
 def milestones(events: DataFrame, scorecards: DataFrame, **tests: Column) -> DataFrame:
     """Per candidate: whether any of their events passes each test, and whether they were `scored` at all.
 
@@ -61,14 +70,26 @@ def kpi_summary(
     metrics: Sequence[str] = KPI_NAMES,
     stages: StageModel = STAGES,
 ) -> DataFrame:
-    """One row (`metric`, `value`) for each of `metrics`. Only the tables and columns they need are read."""
-    label = F.col("stage_name")
-    stay = F.when(is_waiting_label(stages), seconds_between("entered_stage_at", "exited_stage_at"))
-    tests = {name: label == counted for name, counted in _counted_labels(stages).items()}
-    tests["stale_candidates_gt_7d"] = stay > stages.stale_after_seconds
+    """One row (`metric`, `value`) for each of `metrics`. Only the tables, columns and events they need are read."""
+    is_long = seconds_between("entered_stage_at", "exited_stage_at") > stages.stale_after_seconds
+    tests = label_tests(stages) | {STALE: is_waiting_label(stages) & is_long}
+    needed = [name for name in tests if name in metrics or any(name in _RATE_INPUTS.get(it, ()) for it in metrics)]
     if "scorecard_completion_rate" not in metrics:
         scorecards = scorecards.limit(0)
-    counts = {name: F.count_if(name) for name in tests}
+    relevant = events.where(reduce(or_, (tests[name] for name in needed), F.lit(False)))
+    marked = (stage_filter(events, [stages.invalid_mark]), {"invalid_stage_events": F.count("*")})
+    return kpis_of(roles, candidates, milestones(relevant, scorecards, **tests), [marked], metrics)
+
+
+def kpis_of(
+    roles: DataFrame,
+    candidates: DataFrame,
+    reached: DataFrame,
+    other_sources: Sequence[tuple[DataFrame, Mapping[str, Column]]],
+    metrics: Sequence[str] = KPI_NAMES,
+) -> DataFrame:
+    """The KPIs from the `milestones` that candidates have `reached`, and from other rows with their aggregates."""
+    counts = {name: F.count_if(name) for name in reached.columns if name in KPI_NAMES}
     scored_panels = F.count_if(F.col("panel_candidates") & F.col("scored"))
     rates = {
         "offer_acceptance_rate": rate(counts["hired"], counts["offers"]),
@@ -77,8 +98,8 @@ def kpi_summary(
     sources = [
         (roles, {"open_roles": F.count_if(F.col("status") == OPEN_STATUS)}),
         (candidates, {"total_candidates": F.count("*")}),
-        (stage_filter(events, [stages.invalid_mark]), {"invalid_stage_events": F.count("*")}),
-        (milestones(events, scorecards, **tests), counts | rates),
+        (reached, counts | rates),
+        *other_sources,
     ]
     return long_report(sources, metrics, "metric", "value").withColumn("value", F.col("value").cast("double"))
 
