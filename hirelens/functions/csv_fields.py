@@ -16,6 +16,13 @@ _FIELD = f'(?>"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
+# The lines of a record that has line breaks inside quotes: all but the last end in a quoted field, and all but the
+# first begin in one.
+_INTO_QUOTES = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+FIRST_OF_LINES = rf"\A{_INTO_QUOTES}"
+INNER_LINE = rf'\A{_QUOTED_TEXT}(?:\z|",{_INTO_QUOTES})'
+LAST_OF_LINES = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
+
 
 def split_fields(line: Column | str) -> Column:
     """The record's fields without their outer quotes; null if its quoting is bad. Inner quotes stay doubled."""
@@ -24,6 +31,17 @@ def split_fields(line: Column | str) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
+def header_names(header_line: Column | str) -> Column:
+    """The names in a header, quoted or not. With bad quoting, they are taken as written between the commas."""
+    return F.coalesce(split_fields(header_line), F.split(header_line, ","))
+
+
+def is_sound_header(header_line: Column | str) -> Column:
+    """Not empty, and no two of its names are equal or differ only in case."""
+    names = header_names(F.lower(header_line))
+    return (as_column(header_line) != "") & (F.array_distinct(names) == names)
+
+
 def null_if_missing(field: Column) -> Column:
     # `isin` generates code per token, and over a wide row that grows too large for the JVM to compile.
     return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), field), field)

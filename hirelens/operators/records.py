@@ -11,27 +11,23 @@ from pyspark.sql import functions as F
 
 from hirelens.frames import few_values, union_all, with_computed
 from hirelens.functions import column_named
-from hirelens.functions.csv_fields import field_named, field_text, split_fields
+from hirelens.functions.csv_fields import field_named, field_text, header_names, split_fields
 from hirelens.functions.numbers import to_id, to_integer
 from hirelens.operators.cleaning import CANDIDATE_NUMBERS, coerce_numeric
 from hirelens.operators.constraints import unknown_parents
 from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.schemas import CANDIDATES, INTEGER, STORED_TABLES, Table
-from hirelens.sources.csv_files import MALFORMED
 
 LOADED = "loaded"
+MALFORMED = "malformed"
 
 # The most columns that Spark's CSV reader accepts by default.
 MAX_COLUMNS = 20_480
 
 
-def _header_names() -> Column:
-    return F.split("header_line", ",")
-
-
 def split_records(records: DataFrame) -> DataFrame:
     """Add the arrays `header` and `fields`, and `malformed`. A malformed record's `fields` is null."""
-    split = with_computed(records, header=_header_names(), fields=split_fields("record_line"))
+    split = with_computed(records, header=header_names("header_line"), fields=split_fields("record_line"))
     fits = F.array_size("fields") <= F.array_size("header")
     return split.withColumn("fields", F.when(fits, F.col("fields"))).withColumn(MALFORMED, F.isnull("fields"))
 
@@ -43,7 +39,7 @@ def _meant_for(records: DataFrame, table: Table) -> DataFrame:
 def extra_columns(records: DataFrame, table: Table) -> list[str]:
     """The names, sorted, that the table's headers have beyond its schema."""
     headers = _meant_for(records, table).select("header_line").distinct()
-    found = few_values(headers, F.explode(_header_names()), MAX_COLUMNS)
+    found = few_values(headers, F.explode(header_names("header_line")), MAX_COLUMNS)
     if found is None:
         raise ValueError(f"the headers for {table.name} name more than {MAX_COLUMNS} columns")
     return [name for name in found if name not in table.columns]
@@ -77,6 +73,18 @@ def typed_rows(records: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: to_id(name) if name in table.id_columns else to_integer(name) for name in integers})
 
 
+def strict_rows(records: DataFrame, table: Table) -> DataFrame:
+    """The table's records, which have a `line_no`, in its declared schema.
+
+    Absent columns are null, unknown ones are ignored, and text in a number column becomes null. A malformed record
+    stops the job, naming its file and line, since no column of it can be trusted.
+    """
+    rows = text_rows(records, table, keep=["file_name", "line_no"])
+    complaint = F.format_string(f"malformed record for {table.name} in %s, line %d", "file_name", "line_no")
+    integers = {field.name: to_integer(field.name) for field in table.schema if field.dataType == INTEGER}
+    return rows.where(F.assert_true(~F.col(MALFORMED), complaint).isNull()).withColumns(integers).select(table.columns)
+
+
 def _by_table(value_for: Callable[[Table], object]) -> Column:
     """`value_for(table)` of the stored table that the record is meant for; null for any other name."""
     return F.coalesce(*(F.when(F.col("table_name") == table.name, value_for(table)) for table in STORED_TABLES))
@@ -91,7 +99,7 @@ def csv_file_audit(records: DataFrame) -> DataFrame:
         F.count_if(F.array_size("fields") < F.array_size("header")).alias("n_short"),
     )
     expected = F.coalesce(_by_table(lambda table: F.lit(table.columns)), F.array())
-    delivered = _header_names()
+    delivered = header_names("header_line")
 
     def listed(names: Column, without: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(names, without)), ",")

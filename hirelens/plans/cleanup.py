@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from hirelens.frames import long_report, union_all
 from hirelens.functions.numbers import to_integer
 from hirelens.operators import cleaning, duplicates, events, records
+from hirelens.operators.records import MALFORMED
 from hirelens.plans.exports import export, export_all
-from hirelens.schemas import CANDIDATES, CSV_RECORDS, INTEGER, SCORECARDS, STAGE_EVENTS, Table, schema_of
+from hirelens.plans.inputs import raw_records
+from hirelens.schemas import CANDIDATES, INTEGER, SCORECARDS, STAGE_EVENTS, Table, schema_of
 from hirelens.session import in_parallel
-from hirelens.sources.csv_files import MALFORMED, read_delivered_text
 from hirelens.sources.scratch import materialize
 from hirelens.sources.store import Store
 
@@ -38,7 +39,9 @@ def clean_and_validate(spark: SparkSession, raw_dir: str, out_dir: str | None =
     `raw_dir` holds a table of raw records or else a delivery of CSV files. Returns counters (`metric`, `n`) that
     account for every record.
     """
-    raw = in_parallel(spark, lambda table: materialize(_raw_text(spark, raw_dir, table)), (CANDIDATES, STAGE_EVENTS))
+    tables = (CANDIDATES, STAGE_EVENTS)
+    delivery = raw_records(spark, raw_dir, tables)
+    raw = in_parallel(spark, lambda table: materialize(_raw_text(delivery, table)), tables)
     raw_candidates, raw_events = (rows.where(~F.col(MALFORMED)).drop(MALFORMED) for rows in raw)
     datasets = {
         "candidates_clean": cleaning.clean_candidates(raw_candidates).orderBy(
@@ -58,11 +61,7 @@ def clean_and_validate(spark: SparkSession, raw_dir: str, out_dir: str | None =
     return long_report(counters, sorted(name for _, counter in counters for name in counter), "metric", "n")
 
 
-def _raw_text(spark: SparkSession, raw_dir: str, table: Table) -> DataFrame:
-    raw_records = Store(spark, raw_dir).table(CSV_RECORDS)
-    if not raw_records.exists():
-        return read_delivered_text(spark, raw_dir, table)
-    delivery = raw_records.read()
+def _raw_text(delivery: DataFrame, table: Table) -> DataFrame:
     return records.text_rows(delivery, table, records.extra_columns(delivery, table))
 
 

@@ -1,22 +1,23 @@
 """CSV exports: the six datasets behind the dashboard, singly or together, and the tables themselves."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.frames import in_listed_order, union_all
-from hirelens.operators import aging, funnel, hygiene, kpis
+from hirelens.operators import aging, funnel, hygiene, kpis, rollups
 from hirelens.operators.counts import table_counts
 from hirelens.session import in_parallel
-from hirelens.sources.csv_files import write_csv
-from hirelens.sources.scratch import scratch_folder
+from hirelens.sources.csv_files import publish_csv
+from hirelens.sources.scratch import materialize, scratch_folder
 from hirelens.sources.store import Store
 
 
 def export(rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     """Replace the headed CSV dataset `<out_dir>/<name>` with the rows and return a scan of it."""
-    return write_csv(rows, f"{out_dir or scratch_folder(rows.sparkSession, 'export')}/{name}")
+    return publish_csv(rows, out_dir or scratch_folder(rows.sparkSession, "export"), name)
 
 
 def export_all(datasets: Mapping[str, DataFrame], out_dir: str | None) -> dict[str, DataFrame]:
@@ -68,14 +69,46 @@ def weekly_metrics(spark: SparkSession, store_dir: str, out_dir: str | None = No
 
 
 # The dashboard's datasets in the order of a refresh, each with the column that its control total sums.
-DASHBOARD = (
-    (stage_metrics, "n_events"),
-    (stage_aging_report, "duration_days"),
-    (data_hygiene_report, "n"),
-    (kpi_summary, "value"),
-    (role_funnel_metrics, "n_sourced"),
-    (weekly_metrics, "sourced"),
-)
+DASHBOARD = {
+    "stage_metrics": "n_events",
+    "stage_aging_report": "duration_days",
+    "data_hygiene_report": "n",
+    "kpi_summary": "value",
+    "role_funnel_metrics": "n_sourced",
+    "weekly_metrics": "sourced",
+}
+# The one report that has a row per stay, and so is too large for a single file.
+_GROWING_REPORT = "stage_aging_report"
+
+
+class Dashboard:
+    """The six reports from three scans of the events: one for the stays, one per candidate and one per week.
+
+    A summary is computed when the first report needs it, so a failure stops a refresh no earlier than it must.
+    """
+
+    def __init__(self, store: Store):
+        self._store = store
+
+    @cached_property
+    def _stays(self) -> DataFrame:
+        return materialize(aging.stay_totals(self._store.events))
+
+    @cached_property
+    def _histories(self) -> DataFrame:
+        return materialize(rollups.candidate_rollup(self._store.events, self._store.scorecards))
+
+    def report(self, name: str) -> DataFrame:
+        store = self._store
+        builders = {
+            "stage_metrics": lambda: aging.stage_metrics_of(self._stays),
+            "stage_aging_report": lambda: aging.longest_first(aging.stale_stays_of(self._stays)),
+            "data_hygiene_report": lambda: rollups.data_hygiene_report(store.candidates, self._histories),
+            "kpi_summary": lambda: rollups.kpi_summary(store.roles, store.candidates, self._histories, self._stays),
+            "role_funnel_metrics": lambda: rollups.role_funnel_metrics(store.candidates, self._histories),
+            "weekly_metrics": lambda: funnel.weekly_metrics(store.events),
+        }
+        return builders[name]()
 
 
 def report_refresh(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,16 +116,31 @@ def report_refresh(spark: SparkSession, store_dir: str, out_dir: str | None = No
 
     Returns each dataset's row count and control total, taken from the files as written.
     """
-    out_dir = out_dir or scratch_folder(spark, "dashboard")
-    receipts = []
-    for number, (export_report, control) in enumerate(DASHBOARD, start=1):
-        written = export_report(spark, store_dir, out_dir)
-        receipts.append(
-            written.agg(
-                F.lit(export_report.__name__).alias("report"),
-                F.lit(number).alias("report_no"),
-                F.count("*").alias("n_rows"),
-                F.zeroifnull(F.sum(control)).cast("double").alias("control_total"),
-            )
+    out_dir, dashboard = out_dir or scratch_folder(spark, "dashboard"), Dashboard(Store(spark, store_dir))
+    receipts = [
+        export(dashboard.report(name), name, out_dir).agg(
+            F.lit(name).alias("report"),
+            F.lit(number).alias("report_no"),
+            F.count("*").alias("n_rows"),
+            F.zeroifnull(F.sum(control)).cast("double").alias("control_total"),
         )
-    return in_listed_order(union_all(*receipts), "report", [job.__name__ for job, _ in DASHBOARD])
+        for number, (name, control) in enumerate(DASHBOARD.items(), start=1)
+    ]
+    return in_listed_order(union_all(*receipts), "report", list(DASHBOARD))
+
+
+def publish_reports(report: Callable[[str], DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Publish `report(name)` for each dataset in turn, and return a scan of each by its file or folder name."""
+    file_names = {name: name if name == _GROWING_REPORT else f"{name}.csv" for name in DASHBOARD}
+    return {file_name: publish_csv(report(name), out_dir, file_name) for name, file_name in file_names.items()}
+
+
+def publish_report_files(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the reports under fixed names, such as `kpi_summary.csv`, for tools that read one file per report.
+
+    `stage_aging_report` stays a folder. A report replaces the last one only once it is complete, and the first
+    failure stops the job. Returns the rows in each.
+    """
+    out_dir = out_dir or scratch_folder(spark, "dashboard")
+    published = publish_reports(Dashboard(Store(spark, store_dir)).report, out_dir)
+    return table_counts(dict(zip(DASHBOARD, published.values()))).toDF("report", "n_rows")

@@ -5,20 +5,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hirelens.frames import empty_frame, small_frame
+from hirelens.frames import empty_frame, small_frame, union_all
 from hirelens.operators import constraints, records
 from hirelens.operators.counts import table_counts
-from hirelens.schemas import CSV_RECORDS, INTEGER, STORED_TABLES, TEXT, Table, schema_of
+from hirelens.plans.inputs import raw_records
+from hirelens.schemas import CANDIDATES, CSV_RECORDS, INTEGER, STORED_TABLES, TEXT, Table, schema_of
 from hirelens.session import in_parallel
-from hirelens.sources.csv_files import csv_scan
+from hirelens.sources.csv_files import publish_csv
+from hirelens.sources.deliveries import read_delivery
 from hirelens.sources.scratch import materialize, materialize_measured
 from hirelens.sources.store import Store
-from hirelens.sources.versioned import Version, VersionedTable
+from hirelens.sources.versioned import Version, VersionedTable, new_origin
 
 QUARANTINE = Table(
     "quarantined_records",
-    schema_of(record_id=INTEGER, table_name=TEXT, file_name=TEXT, header_line=TEXT, record_line=TEXT, verdict=TEXT),
+    StructType(CSV_RECORDS.schema.fields + schema_of(line_no=INTEGER, verdict=TEXT).fields),
     key="record_id",
 )
 
@@ -42,8 +45,8 @@ class StagedLoad:
 
     def __init__(self, store: Store, csv_dir: str, tables: Sequence[Table] = STORED_TABLES):
         self._store = store
-        deliveries = [(table, csv_scan(store.spark, csv_dir, table)) for table in tables]
-        staged = in_parallel(store.spark, lambda delivery: self._stage(*delivery), deliveries)
+        delivery = read_delivery(store.spark, csv_dir, tables)
+        staged = in_parallel(store.spark, lambda table: self._stage(table, delivery), tables)
         self.staged = {table.name: result for table, result in zip(tables, staged)}
         self.tables = {table.name: self._future_rows(table) for table in STORED_TABLES}
         self.is_sound = not constraints.constraint_violations(self.tables).agg(F.sum("n")).first()[0]
@@ -52,18 +55,18 @@ class StagedLoad:
         if not self.is_sound:
             raise ValueError("a load that violates constraints cannot be published")
         staged = self.staged[table.name]
-        staged.table.publish(staged.version)
+        staged.table.publish(staged.version, new_origin())
 
     def settle(self) -> None:
         """Replace the tables, parents first, if the load is sound. Otherwise leave them and drop what was staged."""
         for staged in self.staged.values():
             if self.is_sound:
-                staged.table.publish(staged.version)
+                staged.table.publish(staged.version, new_origin())
             else:
                 staged.table.discard(staged.version)
 
-    def _stage(self, table: Table, rows: DataFrame) -> _Staged:
-        seen, stored = Observation(), self._store.table(table)
+    def _stage(self, table: Table, delivery: DataFrame) -> _Staged:
+        seen, stored, rows = Observation(), self._store.table(table), records.strict_rows(delivery, table)
         n_null_fields = sum(F.count_if(F.isnull(name)) for name in table.columns)
         observed = rows.observe(seen, F.count("*").alias("n_rows"), n_null_fields.alias("n_null_fields"))
         return _Staged(stored, stored.stage(observed), **seen.get)
@@ -77,7 +80,7 @@ def table_reset(spark: SparkSession, target_dir: str) -> DataFrame:
     """Start a store afresh: five typed tables without rows."""
     store = Store(spark, target_dir)
     for table in reversed(STORED_TABLES):
-        store.table(table).replace(empty_frame(spark, table.schema))
+        store.table(table).replace(empty_frame(spark, table.schema), origin=new_origin())
     return table_counts(store.read_all())
 
 
@@ -107,37 +110,62 @@ def load_tables(spark: SparkSession, csv_dir: str, target_dir: str | None = None
     return small_frame(spark, in_parallel(spark, receipt, STORED_TABLES), _RECEIPT)
 
 
-def gated_load(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load the well-formed raw records only if they break no constraint, and count the violations of each."""
-    delivery = Store(spark, store_dir).read(CSV_RECORDS)
-    keys = materialize(records.record_keys(delivery))
+def _violations(keys: DataFrame) -> DataFrame:
     tables = {table.name: records.constrained_columns(keys, table) for table in STORED_TABLES}
-    violations, totals = materialize_measured(constraints.constraint_violations(tables), n=F.sum("n"))
+    return constraints.constraint_violations(tables)
+
+
+def _load_the_sound(delivery: DataFrame, keys: DataFrame, target: Store) -> DataFrame:
+    verdicts = materialize(records.record_verdicts(keys))
+    rejected = materialize(verdicts.where(F.col("verdict") != records.LOADED).drop("table_name"))
+    accepted = delivery.join(rejected, "record_id", "left_anti")
+    loaded = {table: records.typed_rows(accepted, table) for table in STORED_TABLES}
+    quarantined = union_all(delivery.join(rejected, "record_id"), empty_frame(target.spark, QUARANTINE.schema))
+    target.replace_together(loaded | {QUARANTINE: quarantined}, new_origin())
+    return verdicts
+
+
+def gated_load(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the well-formed raw records only if they break no constraint, and count the violations of each."""
+    delivery = raw_records(spark, raw_dir)
+    violations, totals = materialize_measured(_violations(materialize(records.record_keys(delivery))), n=F.sum("n"))
     if not totals["n"]:
         loaded = {table: records.typed_rows(delivery, table) for table in STORED_TABLES}
-        Store.or_scratch(spark, target_dir).replace_together(loaded)
+        Store.or_scratch(spark, target_dir).replace_together(loaded, new_origin())
     return violations
 
 
-def load_with_quarantine(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:
+def load_with_quarantine(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the raw records that satisfy all constraints, and quarantine the others with their reason.
 
     Returns every record's verdict.
     """
-    delivery = Store(spark, store_dir).read(CSV_RECORDS)
-    verdicts = materialize(records.record_verdicts(materialize(records.record_keys(delivery))))
-    rejected = verdicts.where(F.col("verdict") != records.LOADED).drop("table_name")
-    accepted = delivery.join(rejected, "record_id", "left_anti")
-    loaded = {table: records.typed_rows(accepted, table) for table in STORED_TABLES}
-    Store.or_scratch(spark, target_dir).replace_together(loaded | {QUARANTINE: delivery.join(rejected, "record_id")})
-    return verdicts
+    delivery = raw_records(spark, raw_dir)
+    return _load_the_sound(delivery, materialize(records.record_keys(delivery)), Store.or_scratch(spark, target_dir))
+
+
+def triage_csv_delivery(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take a folder of faulty CSV files to loaded tables, and a quarantine that names each bad record's file and line.
+
+    This is the job to run when a load was refused. `out_dir` becomes a store with the five tables, the quarantine
+    and the `csv_records` that were read, beside the CSV reports `csv_file_audit` and `constraint_violations`.
+    Returns every record with its verdict.
+    """
+    target = Store.or_scratch(spark, out_dir)
+    delivery = target.save(CSV_RECORDS.name, read_delivery(spark, csv_dir))
+    keys = materialize(records.record_keys(delivery))
+    publish_csv(records.csv_file_audit(delivery).orderBy("table_name", "file_name"), target.path, "csv_file_audit")
+    publish_csv(_violations(keys), target.path, "constraint_violations")
+    verdicts = _load_the_sound(delivery, keys, target).drop("table_name")
+    judged = delivery.join(verdicts, "record_id")
+    return judged.select("table_name", "file_name", "line_no", "n_lines", "record_line", "verdict")
 
 
-def csv_file_audit(spark: SparkSession, store_dir: str) -> DataFrame:
+def csv_file_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Audit each file of the raw records for header drift and broken records."""
-    return records.csv_file_audit(Store(spark, store_dir).read(CSV_RECORDS))
+    return records.csv_file_audit(raw_records(spark, raw_dir))
 
 
-def read_candidate_csv(spark: SparkSession, store_dir: str) -> DataFrame:
+def read_candidate_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read the raw candidate records into typed rows, marking the malformed ones."""
-    return records.read_candidate_csv(Store(spark, store_dir).read(CSV_RECORDS))
+    return records.read_candidate_csv(raw_records(spark, raw_dir, [CANDIDATES]))

@@ -1,6 +1,5 @@
 """The whole flow as one restartable job: CSV delivery to stored tables to dashboard datasets."""
 
-import hashlib
 from collections.abc import Iterator
 from itertools import islice, takewhile
 
@@ -8,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType
 
 from hirelens.frames import small_frame
-from hirelens.plans.exports import DASHBOARD
+from hirelens.plans.exports import DASHBOARD, Dashboard, export
 from hirelens.plans.loading import StagedLoad
 from hirelens.schemas import INTEGER, STORED_TABLES, TEXT, schema_of
-from hirelens.sources.csv_files import delivered_files
+from hirelens.sources.deliveries import delivery_fingerprint
 from hirelens.sources.journal import Journal
 from hirelens.sources.store import Store
 
@@ -28,7 +27,7 @@ def end_to_end_refresh(
     none if the load is refused.
     """
     journal = Journal(spark, f"{out_dir}/_journal")
-    flow = _fingerprint(spark, csv_dir, store_dir)
+    flow = f"{delivery_fingerprint(spark, csv_dir)} into {store_dir}"
     finished = list(takewhile(lambda entry: entry["flow"] == flow, reversed(journal.entries())))[::-1]
     run_no = finished[-1]["run_no"] + 1 if finished else 1
     for name, n_rows in islice(_steps_after(len(finished), spark, csv_dir, store_dir, out_dir), max_steps):
@@ -38,11 +37,6 @@ def end_to_end_refresh(
     return small_frame(spark, finished, _PROGRESS)
 
 
-def _fingerprint(spark: SparkSession, csv_dir: str, store_dir: str) -> str:
-    files = [delivered_files(spark, csv_dir, table) for table in STORED_TABLES]
-    return hashlib.sha256(repr((files, str(store_dir))).encode()).hexdigest()
-
-
 def _steps_after(
     n_done: int, spark: SparkSession, csv_dir: str, store_dir: str, out_dir: str
 ) -> Iterator[tuple[str, int]]:
@@ -56,5 +50,6 @@ def _steps_after(
         for table in tables:
             load.publish(table)
             yield table.name, store.read(table).count()
-    for export_report, _ in DASHBOARD[max(0, n_done - len(STORED_TABLES)) :]:
-        yield export_report.__name__, export_report(spark, store_dir, out_dir).count()
+    dashboard = Dashboard(store)
+    for name in list(DASHBOARD)[max(0, n_done - len(STORED_TABLES)) :]:
+        yield name, export(dashboard.report(name), name, out_dir).count()

@@ -1,111 +1,50 @@
-"""Headed CSV files: deliveries coming in and datasets going out."""
+"""Publishing headed CSV, so that readers only ever find a complete version."""
 
-import csv
 import logging
-from collections import defaultdict
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import union_all, with_computed
-from hirelens.functions import column_named
-from hirelens.functions.csv_fields import field_text, null_if_missing, split_fields
-from hirelens.functions.numbers import to_integer
-from hirelens.schemas import INTEGER, TEXT, Table, schema_of
-from hirelens.session import in_parallel
-from hirelens.sources.files import FileInfo, Files
-from hirelens.sources.large_csv import read_records
+from hirelens.sources.files import Files
 
 log = logging.getLogger(__name__)
 
-MALFORMED = "malformed"
-
-# Reading a file in pieces is about eight times the work. That pays only beyond this size, and beyond this many
-# times one core's share of the table.
-LARGE_FILE_BYTES = 1 << 30
-LARGE_FILE_SHARES = 12
+# Where the earlier versions of a folder's datasets wait for a retention job.
+REPLACED = "_replaced"
 
 # RFC 4180. By default Spark escapes quotes with a backslash, trims what it writes and ends records at
 # line breaks inside quotes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
-_READING = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"', "unescapedQuoteHandling": "RAISE_ERROR"}
-
-_BYTE_ORDER_MARK = "\ufeff"
-_UNEVEN_RECORD = "_uneven_record"
-
-
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the headed CSV dataset at `path` and return a scan of what was written.
-
-    The dataset is a folder whose files, taken by name, hold the rows in order. Null is written as an empty
-    field and empty text as an empty quoted field.
-    """
-    rows.write.mode("overwrite").options(**_WRITING).csv(path)
-    log.info("wrote %s", path)
-    # Spark reads a quoted empty field as null too, unless null has a spelling of its own.
-    return rows.sparkSession.read.schema(rows.schema).options(**_READING, nullValue="\ufffe").csv(path)
-
-
-def delivered_files(spark: SparkSession, folder: str, table: Table) -> list[FileInfo]:
-    """A table's files in a delivery: `<name>.csv`, `<name>_<part>.csv` or `<name>/*.csv`, gzipped or not."""
-    files = Files(spark)
-    stems = [stem for name in table.names for stem in (name, f"{name}_*", f"{name}/[^._]*")]
-    found = [file for stem in stems for file in files.glob(f"{folder}/{stem}.{{csv,csv.gz}}")]
-    if not found:
-        raise FileNotFoundError(f"the delivery at {folder} has no CSV file for {table.name}")
-    return found
-
-
-def read_delivered_text(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table's delivered rows as text, by each file's own header, and whether each is `MALFORMED`.
-
-    Spark binds a schema by position, so files are grouped by header and each group is read with its own. A file is
-    read by one task, unless it is so large that the other tasks would have to wait for it.
-    """
-    files = delivered_files(spark, folder, table)
-    fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
-    paths_by_kind = defaultdict(list)
-    for file, header in zip(files, in_parallel(spark, Files(spark).first_line, [file.path for file in files])):
-        is_large = file.size > max(LARGE_FILE_BYTES, LARGE_FILE_SHARES * fair_share) and file.path.endswith(".csv")
-        paths_by_kind[header.lstrip(_BYTE_ORDER_MARK), is_large].append(file.path)
-    return union_all(*(_read_alike(spark, paths, *kind) for kind, paths in paths_by_kind.items()))
-
-
-def _read_alike(spark: SparkSession, paths: list[str], header: str, is_large: bool) -> DataFrame:
-    names = next(csv.reader([header]), [])
-    if not names or len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"{paths[0]} needs a header of distinct column names")
-    line_end = header.removeprefix(header.rstrip("\r\n")) or "\n"
-    text = (_read_in_pieces if is_large else _read_whole)(spark, paths, names, line_end)
-    return text.select(MALFORMED, *(null_if_missing(column_named(name)).alias(name) for name in names))
-
-
-def _read_whole(spark: SparkSession, paths: list[str], names: list[str], line_end: str) -> DataFrame:
-    reader = spark.read.schema(schema_of(**dict.fromkeys([*names, _UNEVEN_RECORD], TEXT)))
-    # Left to detect the line end, Spark would also rewrite the line breaks inside quotes.
-    text = reader.options(**_READING, lineSep=line_end, columnNameOfCorruptRecord=_UNEVEN_RECORD).csv(paths)
-    only_short = F.array_size(split_fields(F.rtrim(_UNEVEN_RECORD, F.lit("\r\n")))) < len(names)
-    return text.withColumn(MALFORMED, F.isnotnull(_UNEVEN_RECORD) & ~F.coalesce(only_short, F.lit(False)))
-
+# Spark reads a quoted empty field as null too, unless null has a spelling of its own.
+READING = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"', "nullValue": "\ufffe"}
 
-def _read_in_pieces(spark: SparkSession, paths: list[str], names: list[str], line_end: str) -> DataFrame:
-    records = with_computed(read_records(spark, paths, line_end), fields=split_fields("record"))
-    fits = F.coalesce(F.array_size("fields") <= len(names), F.lit(False))
-    columns = (field_text(F.get("fields", at)).alias(name) for at, name in enumerate(names))
-    return records.select((~fits).alias(MALFORMED), *columns)
+_PLACE = "_place"
 
 
-def csv_scan(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table's delivered rows in its declared schema.
+def publish_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace `<folder>/<name>` with the rows once they are all written, and return a scan of them.
 
-    Absent columns are null, unknown ones are ignored, and text in a number column becomes null.
-    A record with surplus fields stops the job, since no column of it can be trusted.
+    A name that ends in `.csv` is one file, which one task writes, so it is for reports with few rows. Any other is a
+    dataset: a folder whose files, taken by name, hold the rows in order. Null is written as an empty field and empty
+    text as an empty quoted field.
     """
-    text = read_delivered_text(spark, folder, table)
-    complaint = f"the delivery at {folder} has a malformed record for {table.name}"
-    columns = []
-    for field in table.schema:
-        value = F.col(field.name) if field.name in text.columns else F.lit(None).cast(TEXT)
-        columns.append((to_integer(value) if field.dataType == INTEGER else value).alias(field.name))
-    return text.where(F.assert_true(~F.col(MALFORMED), complaint).isNull()).select(columns)
+    files, run = Files(rows.sparkSession), uuid.uuid4().hex
+    staging, target = f"{folder}/_staging-{run}", f"{folder}/{name}"
+    files.make_folder(staging, temporary=True)
+    try:
+        is_one_file = name.endswith(".csv")
+        (_in_one_partition(rows) if is_one_file else rows).write.options(**_WRITING).csv(f"{staging}/rows")
+        if not is_one_file and files.exists(target):
+            files.move(target, f"{folder}/{REPLACED}/{name}-{run}")
+        files.move(files.paths(f"{staging}/rows/*.csv")[0] if is_one_file else f"{staging}/rows", target)
+    finally:
+        files.remove_own_folder(staging)
+    log.info("wrote %s", target)
+    return rows.sparkSession.read.schema(rows.schema).options(**READING).csv(target)
+
+
+def _in_one_partition(rows: DataFrame) -> DataFrame:
+    numbered = rows.withColumn(_PLACE, F.monotonically_increasing_id())
+    return numbered.repartition(1).sortWithinPartitions(_PLACE).drop(_PLACE)

@@ -1,5 +1,6 @@
 """The command line, the files that the exports leave, and analysts' own SQL."""
 
+import csv
 import inspect
 
 import pytest
@@ -8,7 +9,7 @@ from hirelens import cli
 from hirelens.functions.times import days_between, parse_time, year_week
 from hirelens.operators.hygiene import CHECK_NAMES
 from hirelens.operators.kpis import KPI_NAMES
-from hirelens.plans import adhoc, drilldowns
+from hirelens.plans import adhoc, drilldowns, exports
 from hirelens.schemas import STAGE_EVENTS, STORED_TABLES
 from tests.rows import read_dataset, write_delivery, write_parquet
 
@@ -27,9 +28,9 @@ def test_every_parameter_is_explained():
 
 
 def test_the_first_steps_of_a_new_user_lead_from_csv_files_to_a_dashboard(spark, data_dir, tmp_path):
-    exports, store, dashboard = (str(tmp_path / name) for name in ("exports", "store", "dashboard"))
-    assert cli.main(["export-tables", str(data_dir / "sf0.001"), "--out-dir", exports], spark) == 0
-    assert cli.main(["end-to-end-refresh", exports, store, dashboard], spark) == 0
+    delivery, store, dashboard = (str(tmp_path / name) for name in ("exports", "store", "dashboard"))
+    assert cli.main(["export-tables", str(data_dir / "sf0.001"), "--out-dir", delivery], spark) == 0
+    assert cli.main(["end-to-end-refresh", delivery, store, dashboard], spark) == 0
     kpis = {row["metric"]: float(row["value"]) for row in read_dataset(tmp_path / "dashboard" / "kpi_summary")}
     assert kpis["total_candidates"] > 120 and 0 < kpis["hired"] <= kpis["offers"] and kpis["open_roles"] > 0
 
@@ -37,7 +38,7 @@ def test_the_first_steps_of_a_new_user_lead_from_csv_files_to_a_dashboard(spark,
 def test_a_refresh_replaces_six_ordered_datasets(spark, sample_dir, awkward_dir, tmp_path):
     for store_dir in (sample_dir, awkward_dir):
         assert cli.main(["report-refresh", store_dir, "--out-dir", str(tmp_path)], spark) == 0
-    written = {folder.name: read_dataset(folder) for folder in tmp_path.iterdir()}
+    written = {folder.name: read_dataset(folder) for folder in tmp_path.glob("[!_]*")}
     assert tuple(row["metric"] for row in written.pop("kpi_summary")) == KPI_NAMES
     assert tuple(row["check_name"] for row in written.pop("data_hygiene_report")) == CHECK_NAMES
     orders = {
@@ -58,6 +59,29 @@ def test_a_refresh_stops_at_the_first_failure(spark, tmp_path, capsys):
     assert sorted(folder.name for folder in (tmp_path / "out").iterdir()) == ["stage_aging_report", "stage_metrics"]
 
 
+def test_report_files_keep_their_names_and_outlive_a_failed_export(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
+    def publish(store_dir: str) -> int:
+        return cli.main(["publish-report-files", store_dir, "--out-dir", str(tmp_path)], spark)
+
+    def contents() -> dict:
+        return {path: path.is_file() and path.read_bytes() for path in tmp_path.rglob("*")}
+
+    assert publish(awkward_dir) == 0
+    with open(tmp_path / "weekly_metrics.csv", newline="") as file:
+        weeks = [row["year_week"] for row in csv.DictReader(file)]
+    assert weeks == sorted(weeks) and weeks[0] == "" and len(weeks) > 3
+    published = contents()
+    with monkeypatch.context() as broken:
+        broken.setattr(exports.aging, "stage_metrics_of", lambda _: spark.range(9).selectExpr("1 / (id - 5) AS n"))
+        assert publish(awkward_dir) == 1
+    assert contents() == published
+
+    assert publish(empty_dir) == 0
+    assert {path.stem for path in tmp_path.glob("[a-z]*")} == exports.DASHBOARD.keys()
+    assert (tmp_path / "stage_metrics.csv").read_text() == "stage_name,n_events,avg_days_in_stage,min_days,max_days\n"
+    assert read_dataset(tmp_path / "stage_aging_report") == []
+
+
 def test_one_export_shows_its_first_ten_rows(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["weekly-metrics", sample_dir, "--out-dir", str(tmp_path)], spark) == 0
     shown = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if line.startswith("|")]

@@ -2,15 +2,20 @@
 
 import gzip
 import itertools
+import random
+import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from hirelens.plans import cleanup, loading
+from hirelens.plans.inputs import csv_scan
 from hirelens.schemas import CANDIDATES, SCORECARDS, STAGE_EVENTS
-from hirelens.sources import csv_files, large_csv
-from hirelens.sources.csv_files import csv_scan, write_csv
-from tests.rows import frame, read_dataset, tuples, write_delivery
+from hirelens.sources.csv_files import publish_csv
+from hirelens.sources.deliveries import read_delivery
+from hirelens.sources.store import Store
+from tests.rows import column, frame, read_dataset, tuples, write_delivery, write_store
 
 PIECES = ('"', ",", "\\", "\n", "\r", " ", "#", "é")
 HARD_TEXTS = [
@@ -21,11 +26,9 @@ HARD_ROWS = [{"interviewer_name": text, "submitted_at": text} for text in HARD_T
 
 
 @pytest.fixture(autouse=True, params=["whole", "in pieces"])
-def either_reader(request, spark, monkeypatch):
-    """Run each test on files that one task reads, and on files that count as large and are cut every few lines."""
+def either_division(request, spark):
+    """Run each test on files that one task reads, and on files that are cut every few lines."""
     if request.param == "in pieces":
-        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_files, "LARGE_FILE_SHARES", 0)
         spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -37,13 +40,13 @@ def scanned(spark, folder, *columns: str) -> list[tuple]:
 
 def test_written_text_reads_back_unchanged_here_and_elsewhere(spark, tmp_path):
     rows = frame(spark, SCORECARDS, *HARD_ROWS, {"interviewer_name": "", "notes": "NA"})
-    assert sorted(write_csv(rows, str(tmp_path)).collect()) == rows.collect()
-    assert [row["submitted_at"] for row in read_dataset(tmp_path)] == [*HARD_TEXTS, ""]
+    assert sorted(publish_csv(rows, str(tmp_path), "rows").collect()) == rows.collect()
+    assert [row["submitted_at"] for row in read_dataset(tmp_path / "rows")] == [*HARD_TEXTS, ""]
 
 
 def test_delivered_text_is_loaded_unchanged_from_both_writers(spark, tmp_path):
     rows = frame(spark, SCORECARDS, *HARD_ROWS)
-    write_csv(rows, str(tmp_path / "ours" / "scorecards"))
+    publish_csv(rows, str(tmp_path / "ours"), "scorecards")
     for folder in (str(tmp_path / "ours"), write_delivery(tmp_path / "theirs", scorecards=HARD_ROWS)):
         assert sorted(csv_scan(spark, folder, SCORECARDS).collect()) == rows.collect()
 
@@ -80,11 +83,39 @@ def test_a_malformed_record_stops_the_scan(spark, tmp_path, records):
         scanned(spark, tmp_path)
 
 
-def test_a_stray_quote_cannot_gather_the_rest_of_a_large_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 100)
-    (tmp_path / "candidates.csv").write_text('candidate_id,full_name\n1,"Ana\n' + "2,Bo\n" * 500)
-    with pytest.raises(ValueError, match="not closed"):
-        large_csv.read_records(spark, [str(tmp_path / "candidates.csv")], "\n")
+@pytest.mark.parametrize("bad", ['2,Bo,X,"R', '2,Bo 6" tall,X,R', '2,"Bo "B" Li",X,R', '2,"Bo,X,R'])
+def test_a_badly_quoted_record_refuses_a_load_and_costs_cleaning_only_itself(spark, tmp_path, bad):
+    good = [f"{n},{name * 200},X,R" for n, name in ((1, "Al"), (3, "Cy"), (4, "Di"), (5, "Ed"))]
+    delivery = write_delivery(tmp_path / "csv")
+    store = write_store(tmp_path / "store", candidates=[{"full_name": "Old"}])
+    lines = ["candidate_id,full_name,current_company,target_role", good[0], bad, *good[1:], ""]
+    (tmp_path / "csv" / "candidates.csv").write_text("\n".join(lines))
+    with pytest.raises((PySparkException, Py4JJavaError), match="candidates.csv, line 3"):
+        loading.load_tables(spark, delivery, store)
+    assert column(Store(spark, store).candidates, "full_name") == ["Old"]
+    counters = dict(cleanup.clean_and_validate(spark, delivery).collect())
+    assert (counters["candidates_clean"], counters["malformed_records"], sum(counters.values())) == (4, 1, 5)
+
+
+def records_one_by_one(text: str) -> list[tuple]:
+    field, lines, found, at = r'(?:"(?:[^"]|"")*"|[^",\n]*)', text.split("\n"), [], 1
+    while at < len(lines):
+        runs = ["\n".join(lines[at:end]).removesuffix("\r") for end in range(at + 1, len(lines) + 1)]
+        record = next((run for run in runs if re.fullmatch(f"{field}(?:,{field})*", run)), runs[0])
+        found += [(at + 1, record.count("\n") + 1, record)] if record else []
+        at += record.count("\n") + 1
+    return found
+
+
+def test_any_text_is_cut_into_the_records_that_a_sequential_reader_finds(spark, tmp_path):
+    draws, parts = random.Random(0), ['"', '"', ",", "\n", "\n", "\r\n", '"\n', "é", "a few more words"]
+    texts = {f"part {n}+%20.csv": "a,b\n" + "".join(draws.choices(parts, k=900)) for n in range(4)}
+    (tmp_path / "new delivery").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "new delivery" / name).write_bytes(text.encode())
+    found = read_delivery(spark, str(tmp_path / "new delivery")).orderBy("record_id")
+    expected = [(name, *record) for name, text in texts.items() for record in records_one_by_one(text)]
+    assert tuples(found, "file_name", "line_no", "n_lines", "record_line") == expected
 
 
 @pytest.mark.parametrize("header", ["", "candidate_id,owner,Owner\n"])

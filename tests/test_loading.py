@@ -94,7 +94,7 @@ def test_every_record_is_either_loaded_soundly_or_quarantined(spark, tmp_path, a
     assert column(constraint_violations(store.read_all()), "n") == [0] * 11
     assert sum(rows.count() for rows in store.read_all().values()) == verdicts.pop("loaded")
     quarantine = store.read(loading.QUARANTINE)
-    assert Counter(column(quarantine.dropna(), "verdict")) == verdicts
+    assert Counter(column(quarantine.drop("line_no").dropna(), "verdict")) == verdicts
     assert set(verdicts) == {"unknown_table", "malformed", "missing_required", "duplicate_key", "orphan"}
 
 
@@ -102,7 +102,7 @@ def test_the_flow_resumes_after_a_stop_and_after_a_failure(spark, tmp_path, monk
     folders = write_delivery(tmp_path / "csv", **SOUND), str(tmp_path / "store"), str(tmp_path / "out")
     assert refresh.end_to_end_refresh(spark, *folders, max_steps=2).count() == 2
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(exports.kpis, "kpi_summary", lambda *tables: 1 / 0)
+        broken.setattr(exports.rollups, "kpi_summary", lambda *tables: 1 / 0)
         refresh.end_to_end_refresh(spark, *folders)
     files = set(tmp_path.rglob("part-*"))
 
@@ -125,3 +125,36 @@ def test_a_changed_delivery_starts_the_flow_again_and_a_refused_one_does_nothing
     assert contents(spark, folders[1]) == loaded and not list((tmp_path / "out").rglob("*.csv"))
     write_delivery(tmp_path / "csv")
     assert tuples(refresh.end_to_end_refresh(spark, *folders, max_steps=1)) == [("job_roles", 1, 0, 1)]
+
+
+def test_faulty_files_end_as_tables_and_a_quarantine_with_file_and_line(spark, tmp_path):
+    # These broken files are made up for the test.
+    files = {
+        "candidates_b.csv": "full_name,candidate_id\nAgain,1\nEd,5\n",
+        "candidates_a.csv": 'candidate_id,full_name\r\n1,"Ana\r\nLi"\r\n\r\n2,"Bo\r\n3,\r\n',
+        "stage_events.csv": "event_id,candidate_id,stage_name\n1,1,Panel\n2,2,Panel",
+        "memo.csv": "note\nhello\n",
+    }
+    csv_dir, out = tmp_path / "csv", Store(spark, tmp_path / "out")
+    csv_dir.mkdir()
+    for name, text in files.items():
+        (csv_dir / name).write_bytes(text.encode())
+    for _ in range(2):
+        judged = sorted(tuples(loading.triage_csv_delivery(spark, str(csv_dir), out.path)))
+    assert judged == [
+        ("candidates", "candidates_a.csv", 2, 2, '1,"Ana\r\nLi"', "loaded"),
+        ("candidates", "candidates_a.csv", 5, 1, '2,"Bo', "malformed"),
+        ("candidates", "candidates_a.csv", 6, 1, "3,", "missing_required"),
+        ("candidates", "candidates_b.csv", 2, 1, "Again,1", "duplicate_key"),
+        ("candidates", "candidates_b.csv", 3, 1, "Ed,5", "loaded"),
+        ("memo", "memo.csv", 2, 1, "hello", "unknown_table"),
+        ("stage_events", "stage_events.csv", 2, 1, "1,1,Panel", "loaded"),
+        ("stage_events", "stage_events.csv", 3, 1, "2,2,Panel", "orphan"),
+    ]
+    quarantined = tuples(out.read(loading.QUARANTINE), "file_name", "line_no", "record_line", "verdict")
+    assert sorted(quarantined) == [(*row[1:3], *row[4:]) for row in judged if row[5] != "loaded"]
+    assert sorted(tuples(out.candidates, "candidate_id", "full_name")) == [(1, "Ana\r\nLi"), (5, "Ed")]
+    assert [row["n_malformed"] for row in read_dataset(tmp_path / "out" / "csv_file_audit")] == ["1", "0", "0", "0"]
+    assert sum(int(row["n"]) for row in read_dataset(tmp_path / "out" / "constraint_violations")) == 3
+    for check in (loading.gated_load, loading.csv_file_audit, loading.read_candidate_csv):
+        assert sorted(tuples(check(spark, str(csv_dir)))) == sorted(tuples(check(spark, out.path)))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from hirelens.operators import cleaning, funnel
-from hirelens.plans import audits, cards, conversion, interviews, sourcing, speed
+from hirelens.plans import audits, cards, conversion, exports, interviews, sourcing, speed
 from hirelens.sources.store import Store
 
 
@@ -70,3 +70,33 @@ def test_a_flood_of_copies_is_cut_before_the_shuffle(spark, awkward_dir, plan_of
 
 def test_foreign_keys_are_checked_without_a_join(spark, awkward_dir, plan_of):
     assert "Join" not in plan_of(audits.foreign_key_violations(spark, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "card",
+    [
+        cards.kpi_offers,
+        cards.kpi_hired,
+        cards.kpi_rejected,
+        cards.kpi_withdrawn,
+        cards.kpi_offer_acceptance_rate,
+        cards.kpi_stale_candidates_gt_7d,
+        cards.kpi_panel_candidates,
+        cards.kpi_scorecard_completion_rate,
+    ],
+    ids=lambda card: card.__name__,
+)
+def test_a_card_filters_the_labels_in_the_scan(spark, awkward_dir, plan_of, card):
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(stage_name,", plan_of(card(spark, awkward_dir)))
+
+
+def test_a_refresh_scans_the_events_three_times(spark, awkward_dir, plan_of, monkeypatch):
+    plans = []
+
+    def watched(write):
+        return lambda rows, *place: (plans.append(plan_of(rows)), write(rows, *place))[1]
+
+    for name in ("materialize", "publish_csv"):
+        monkeypatch.setattr(exports, name, watched(getattr(exports, name)))
+    exports.report_refresh(spark, awkward_dir)
+    assert len(plans) == 8 and "".join(plans).count("stage_events.parquet") == 3
