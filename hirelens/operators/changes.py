@@ -51,6 +51,20 @@ def apply_messages(rows: DataFrame, messages: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(messages.where(~F.col("is_deleted")).select(rows.columns))
 
 
+def differences(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
+    """Per key whose row differs: its `row_id`, the `change`, its `changed_columns`, and the `old` and `new` rows.
+
+    Values compare as written. Nulls equal each other, and nothing else.
+    """
+    sides = {"old": old, "new": new}
+    old, new = (rows.select(table.key, F.struct(*table.columns).alias(side)) for side, rows in sides.items())
+    differing = old.join(new, table.key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    names = (F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in table.columns)
+    listed = F.when(change == "changed", F.concat_ws(",", *names)).alias("changed_columns")
+    return differing.select(F.col(table.key).alias("row_id"), change.alias("change"), listed, "old", "new")
+
+
 def candidate_history(candidates: DataFrame, feed: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """Every version of each candidate's `tracked` columns, with the period in which it held.
 

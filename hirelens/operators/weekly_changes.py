@@ -1,45 +1,52 @@
-"""Which weeks of the weekly report a set of changed events touches, and the report's rows for just those."""
+"""Keeping the weekly report current from a ledger of entries, in which a changed event is a few signed rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from hirelens.frames import small_frame, union_all
-from hirelens.functions.times import first_day_of_week, week_label, week_number
+from hirelens.functions.labels import step_position
+from hirelens.functions.times import week_label, week_number
 from hirelens.operators.events import dated_events
-from hirelens.operators.funnel import weekly_counts, weekly_masks
 from hirelens.schemas import INTEGER, TEXT, schema_of
 from hirelens.sources.versioned import DELETED
 from hirelens.stages import STAGES, StageModel
 
+LEDGER = schema_of(week=IntegerType(), candidate_id=INTEGER, step=IntegerType(), n_events=INTEGER)
+
+_ENTRY = ("week", "candidate_id", "step")
+
 
 def report_schema(stages: StageModel = STAGES) -> StructType:
     return schema_of(year_week=TEXT, **{step.name: INTEGER for step in stages.steps})
 
 
-def touched_weeks(before: DataFrame, after: DataFrame, stages: StageModel = STAGES) -> list[int | None]:
-    """The week numbers that gain or lose an entry when the events `before` become the events `after`."""
+def _netted(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_ENTRY).agg(F.sum("n_events").alias("n_events")).where(F.col("n_events") != 0)
+
+
+def ledger_entries(before: DataFrame, after: DataFrame, stages: StageModel = STAGES) -> DataFrame:
+    """The events that each week, candidate and step gains or loses when the events `before` become those `after`."""
     signed = union_all(
-        dated_events(before, stages).withColumn("sign", F.lit(-1)),
-        dated_events(after, stages).withColumn("sign", F.lit(1)),
+        dated_events(before, stages).withColumn("n_events", F.lit(-1)),
+        dated_events(after, stages).withColumn("n_events", F.lit(1)),
     )
-    entries = signed.groupBy(week_number(F.col("entered_date")).alias("week"), "candidate_id", "stage_name")
-    changed = entries.agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
-    # The calendar bounds these: 54 a year, and null.
-    return [row["week"] for row in changed.select("week").distinct().collect()]
+    places = {"week": week_number("entered_date"), "step": step_position("stage_name", stages.steps)}
+    return _netted(signed.withColumns(places))
+
+
+def report_of(ledger: DataFrame, stages: StageModel = STAGES) -> DataFrame:
+    """The weekly report's rows for the weeks of the ledger that have an event left."""
+    counts = (F.count_if(F.col("step") == position).alias(step.name) for position, step in enumerate(stages.steps))
+    return _netted(ledger).groupBy(week_label("week").alias("year_week")).agg(*counts)
 
 
-def recount(events: DataFrame, weeks: Sequence[int | None], stages: StageModel = STAGES) -> DataFrame:
+def recount(ledger: DataFrame, weeks: Sequence[int | None], stages: StageModel = STAGES) -> DataFrame:
     """Changes for the stored report: the row of each of `weeks`, or its deletion if the week is now empty."""
-    is_wanted = F.col("week").isin([week for week in weeks if week is not None])
-    if None in weeks:
-        is_wanted |= F.isnull("week")
-    else:
-        # Readable times sort as text, so the scan can skip the files of earlier weeks.
-        events = events.where(F.col("entered_stage_at") >= first_day_of_week(min(weeks)).isoformat())
-    counts = weekly_counts(weekly_masks(events, stages).where(is_wanted), stages).withColumn(DELETED, F.lit(False))
-    listed = small_frame(events.sparkSession, [{"week": week} for week in weeks], schema_of(week=INTEGER))
+    is_wanted = F.col("week").isin([week for week in weeks if week is not None]) | (F.isnull("week") & (None in weeks))
+    counts = report_of(ledger.where(is_wanted), stages).withColumn(DELETED, F.lit(False))
+    listed = small_frame(ledger.sparkSession, [{"week": week} for week in weeks], schema_of(week=INTEGER))
     rows = union_all(counts, listed.select(week_label("week").alias("year_week"), F.lit(True).alias(DELETED)))
     return rows.groupBy("year_week").agg(*(F.min(name).alias(name) for name in rows.columns[1:]))

@@ -5,18 +5,21 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.frames import union_all
+from hirelens.frames import empty_frame, union_all
 from hirelens.functions.times import day_number
 from hirelens.operators import changes, funnel, weekly_changes
 from hirelens.operators.constraints import lacks_required
 from hirelens.schemas import CANDIDATE_FEED, CANDIDATES, EVENT_FEED, STAGE_EVENTS, Table
+from hirelens.session import in_parallel
 from hirelens.sources.journal import Journal
-from hirelens.sources.scratch import materialize, materialize_measured
+from hirelens.sources.scratch import materialize, materialize_measured, release
 from hirelens.sources.store import Store
-from hirelens.sources.versioned import DELETED
+from hirelens.sources.versioned import DELETED, VersionedTable
 
 N_BATCHES = 3
 
+_COPY = "copy-of-"
+
 
 def upsert_candidates(
     spark: SparkSession,
@@ -27,7 +30,8 @@ def upsert_candidates(
 ) -> DataFrame:
     """Merge the candidate feed into the candidates, batch by batch, and return the table.
 
-    The target may be the store itself. Any other target starts as a copy of the store's table.
+    The target may be the store itself. Any other target starts as a copy of the store's table, and starts again
+    as one whenever the store has been reloaded.
     """
     store = Store(spark, store_dir)
     target = _target_with(CANDIDATES, store, target_dir)
@@ -55,11 +59,19 @@ def upsert_stage_events(
 
 def _target_with(table: Table, store: Store, target_dir: str | None) -> Store:
     target = Store.or_scratch(store.spark, target_dir)
-    if not target.table(table).exists():
-        target.table(table).replace(store.read(table))
+    origin, source = target.table(table).origin(), store.table(table).origin()
+    if origin is None or (origin.startswith(_COPY) and origin not in (source, f"{_COPY}{source}")):
+        target.table(table).replace(store.read(table), origin=f"{_COPY}{source}")
     return target
 
 
+def _tied_to(origin: str, bookkeeping: VersionedTable) -> VersionedTable:
+    """Empty a table of bookkeeping that describes another load."""
+    if bookkeeping.origin() != origin:
+        bookkeeping.replace(empty_frame(bookkeeping.spark, bookkeeping.schema), origin=origin)
+    return bookkeeping
+
+
 def merge_feed(
     feed: DataFrame,
     table: Table,
@@ -73,20 +85,22 @@ def merge_feed(
     A day is pending until the journal has it with its present messages, so a run that was stopped, or told to
     `stop_after` some batches, is resumed by the next. Rejected messages go to `<table>_rejected`.
     `<table>_applied` remembers the message that decided each row, deleted rows included, which is what keeps a
-    late or replayed message from undoing a newer one.
+    late or replayed message from undoing a newer one. All three belong to one load of the table, and a reload starts
+    them afresh.
     """
-    journal = Journal(target.spark, f"{target.path}/_journal/{table.name}")
+    origin = target.table(table).origin()
+    journal = Journal(target.spark, f"{target.path}/_journal/{table.name}/{origin}")
     day = day_number(F.unix_seconds("received_at"))
     pending = _pending_days(feed, day, journal)
     if not pending:
         return
 
     judged = materialize(changes.with_rejection_reason(feed.where(day.isin(*pending)), table, parent_ids))
-    quarantine = target.table(Table(f"{table.name}_rejected", judged.schema, key="message_id"))
+    quarantine = _tied_to(origin, target.table(Table(f"{table.name}_rejected", judged.schema, key="message_id")))
     quarantine.merge(judged.where(F.isnotnull("reason")).distinct())
 
     marks = judged.select(table.key, *changes.MESSAGE_ORDER).schema
-    applied = target.table(Table(f"{table.name}_applied", marks, key=table.key))
+    applied = _tied_to(origin, target.table(Table(f"{table.name}_applied", marks, key=table.key)))
     days, step = sorted(pending), math.ceil(len(pending) / n_batches)
     for start in range(0, len(days), step)[:stop_after]:
         batch = days[start : start + step]
@@ -95,7 +109,9 @@ def merge_feed(
         winners = materialize(changes.newer_than(latest, applied.read(), table.key))
         target.table(table).merge(winners.withColumnRenamed("is_deleted", DELETED))
         applied.merge(winners)
+        release(winners)
         journal.record(days={received: pending[received] for received in batch})
+    release(judged)
 
 
 def _pending_days(feed: DataFrame, day: Column, journal: Journal) -> dict[int, str]:
@@ -115,28 +131,51 @@ def candidate_history(spark: SparkSession, store_dir: str, target_dir: str | Non
     return Store.or_scratch(spark, target_dir).save("candidate_history", history)
 
 
+def snapshot_changes(spark: SparkSession, old_dir: str, new_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare two stores' candidates and events, and list every added, removed and changed row.
+
+    Run it before a new full export replaces the stored tables. The tables `candidates_changes` and
+    `stage_events_changes` in `out_dir` get the whole `old` and `new` rows. Neither store is changed.
+    """
+    old, new, out = Store(spark, old_dir), Store(spark, new_dir), Store.or_scratch(spark, out_dir)
+
+    def compare(table: Table) -> DataFrame:
+        found = out.save(f"{table.name}_changes", changes.differences(old.read(table), new.read(table), table))
+        return found.select(F.lit(table.name).alias("table_name"), "row_id", "change", "changed_columns")
+
+    return union_all(*in_parallel(spark, compare, (CANDIDATES, STAGE_EVENTS)))
+
+
 def weekly_metrics_incremental(spark: SparkSession, store_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Bring the table `weekly_metrics` up to date with the event feed, rewriting only the weeks that it touches.
+    """Bring the table `weekly_metrics` up to date with the event feed, reading and rewriting only the weeks it touches.
 
-    The first run stores the report of the unchanged events. The messages that the report reflects are kept beside
-    it, so the stored events are left alone and the feed may grow, repeat itself or drop old messages between runs.
-    After the stored events have been reloaded, start again with a new target.
+    The first run after a load stores the report of the loaded events, and a ledger of their entries with a partition
+    per week. The messages that the report reflects are kept beside it, so the stored events are left alone and the
+    feed may grow, repeat itself or drop old messages between runs.
     """
     store, target = Store(spark, store_dir), Store.or_scratch(spark, target_dir)
     report = target.table(Table("weekly_metrics", weekly_changes.report_schema(), key="year_week"))
+    ledger = VersionedTable(spark, f"{target.path}/weekly_ledger", weekly_changes.LEDGER, partition_by="week")
     applied = target.table(Table("weekly_metrics_applied", EVENT_FEED.schema, key="event_id"))
-    if not report.exists():
-        report.replace(funnel.weekly_counts(funnel.weekly_masks(store.events)))
-
+    origin = store.table(STAGE_EVENTS).origin()
+    if applied.origin() != origin or origin is None:
+        number = max(table.next_number() for table in (report, ledger, applied))
+        ledger.replace(weekly_changes.ledger_entries(store.events.limit(0), store.events), number)
+        report.replace(weekly_changes.report_of(ledger.read()), number)
+        applied.replace(empty_frame(spark, applied.schema), number, origin)
+
+    # The three tables are written under one number, `applied` last, so the rerun of a stopped update redoes it whole.
+    number = applied.next_number()
     latest = changes.latest_messages(store.read(EVENT_FEED).where(~lacks_required(STAGE_EVENTS)), ["event_id"])
     fresh, ids = materialize_measured(changes.newer_than(latest, applied.read(), "event_id"), lowest=F.min("event_id"))
     if ids["lowest"] is not None:
         before = changes.apply_messages(store.events, applied.read(), "event_id")
         # Ids rise with time and corrections concern recent events, so the scan can skip most files.
         replaced = before.where(F.col("event_id") >= ids["lowest"]).join(fresh, "event_id", "left_semi")
-        weeks = weekly_changes.touched_weeks(replaced, fresh.where(~F.col("is_deleted")))
-        if weeks:
-            after = changes.apply_messages(before, fresh, "event_id")
-            report.merge(weekly_changes.recount(after, weeks))
-        applied.merge(fresh)
-    return report.read().orderBy("year_week")
+        entries = materialize(weekly_changes.ledger_entries(replaced, fresh.where(~F.col("is_deleted"))))
+        # The calendar bounds these: 54 a year, and null.
+        weeks = [row["week"] for row in entries.select("week").distinct().collect()]
+        report.merge(weekly_changes.recount(union_all(ledger.read(before=number), entries), weeks), number)
+        ledger.merge(entries, number)
+        applied.merge(fresh, number)
+    return report.read(before=applied.next_number()).orderBy("year_week")

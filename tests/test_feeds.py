@@ -3,13 +3,14 @@
 import pytest
 
 from hirelens.plain_sql import plain_sql
-from hirelens.plans import feeds
+from hirelens.plans import feeds, loading
 from hirelens.schemas import CANDIDATE_FEED, EVENT_FEED
+from hirelens.sources import versioned
 from hirelens.sources.versioned import VersionedTable
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql
 from tests.faults import Crash, crash_once
-from tests.rows import message, stay, tuples, write_parquet, write_store
+from tests.rows import message, stay, tuples, write_delivery, write_parquet, write_store
 
 
 def test_a_stopped_merge_resumes_and_a_finished_one_writes_nothing(spark, awkward_dir, tmp_path):
@@ -22,7 +23,7 @@ def test_a_stopped_merge_resumes_and_a_finished_one_writes_nothing(spark, awkwar
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("n_writes", [3, 4])
+@pytest.mark.parametrize("n_writes", [3, 5, 6])
 def test_a_batch_that_was_cut_short_is_replayed_harmlessly(spark, awkward_dir, tmp_path, monkeypatch, n_writes):
     crash_once(monkeypatch, VersionedTable, "publish", after_calls=n_writes)
     with pytest.raises(Crash):
@@ -85,3 +86,55 @@ def test_the_weekly_report_follows_a_feed_that_comes_in_parts(spark, awkward_dir
         write_parquet(tmp_path / "event_feed.parquet", EVENT_FEED, part)
         report = feeds.weekly_metrics_incremental(spark, folder, folder)
     assert_matches_sql(report, plain_sql("weekly_metrics_after_feed"), awkward_dir)
+
+
+def test_feeds_apply_again_after_a_reload_but_not_after_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACTION_INTERVAL", 1)
+    monkeypatch.setattr(versioned, "COMPACTION_SHARE", 0)
+    store, copy = str(tmp_path / "store"), str(tmp_path / "copy")
+    write_store(
+        tmp_path / "store",
+        candidate_feed=[message(1, 1, 1, candidate_id=1, full_name="New")],
+        event_feed=[message(1, 1, 1, event_id=1, **stay(1, "Offer", "2025-01-13"))],
+    )
+    for other_name, other_day, other_week in (("Bo", "2025-02-03", "2025-05"), ("Cy", "2025-03-03", "2025-09")):
+        candidates = [{"full_name": "Old"}, {"full_name": other_name}]
+        events = [stay(1, "Panel", "2025-01-06"), stay(2, "Hired", other_day)]
+        loading.load_tables(spark, write_delivery(tmp_path / "csv", candidates=candidates, stage_events=events), store)
+        report = feeds.weekly_metrics_incremental(spark, store, store)
+        assert tuples(report, "year_week", "offer", "hired") == [("2025-02", 1, 0), (other_week, 0, 1)]
+        for target in (copy, store):
+            assert set(tuples(feeds.upsert_candidates(spark, store, target), "full_name")) == {("New",), (other_name,)}
+        assert set(tuples(feeds.upsert_stage_events(spark, store, store), "stage_name")) == {("Offer",), ("Hired",)}
+    files = set(tmp_path.rglob("*"))
+    for job in (feeds.upsert_candidates, feeds.upsert_stage_events, feeds.weekly_metrics_incremental):
+        job(spark, store, store)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_an_unreadable_entry_opens_no_untouched_week_and_a_stopped_update_is_redone(spark, tmp_path, monkeypatch):
+    folder = write_store(tmp_path, stage_events=[stay(1, "Panel", "2025-01-06"), stay(2, "Panel", "2025-01-13")])
+    feeds.weekly_metrics_incremental(spark, folder, folder)
+    (untouched,) = tmp_path.glob("weekly_ledger/*/week=202501/*.parquet")
+    untouched.write_bytes(b"damaged for the test, so that reading it would fail")
+    write_parquet(tmp_path / "event_feed.parquet", EVENT_FEED, [message(1, 1, 1, event_id=2, **stay(2, "Panel", "tbd"))])
+    crash_once(monkeypatch, VersionedTable, "publish", after_calls=2)
+    with pytest.raises(Crash):
+        feeds.weekly_metrics_incremental(spark, folder, folder)
+    write_parquet(tmp_path / "event_feed.parquet", EVENT_FEED, [message(2, 1, 1, event_id=3, **stay(3, "Offer", "tbd"))])
+    report = feeds.weekly_metrics_incremental(spark, folder, folder)
+    assert tuples(report, "year_week", "interview", "offer") == [(None, 0, 1), ("2025-01", 1, 0), ("2025-02", 1, 0)]
+
+
+def test_snapshots_differ_by_key_and_by_values_as_written(spark, tmp_path):
+    before = [{"full_name": "Ana"}, {"full_name": "Bo", "applied_at": "2025-01-01"}, {"full_name": "Cy"}]
+    after = [before[0], before[1] | {"owner": "", "applied_at": "2025-01-01T00:00:00"}, {"candidate_id": 9}]
+    old, new = write_store(tmp_path / "old", candidates=before), write_store(tmp_path / "new", candidates=after)
+    assert sorted(tuples(feeds.snapshot_changes(spark, old, new, str(tmp_path / "out")))) == [
+        ("candidates", 2, "changed", "owner,applied_at"),
+        ("candidates", 3, "removed", None),
+        ("candidates", 9, "added", None),
+    ]
+    stored = spark.read.parquet(f"{tmp_path}/out/candidates_changes/*").where("row_id = 3").first()
+    assert (stored.old.full_name, stored.new) == ("Cy", None)
+    assert feeds.snapshot_changes(spark, old, old, str(tmp_path / "out")).isEmpty()

@@ -62,10 +62,9 @@ def test_weeks_match_strftime_over_a_whole_cycle_of_years(spark):
     assert evaluate(spark, times.year_week(F.col("value").cast("date")), expected) == expected
 
 
-def test_a_week_number_leads_back_to_the_weeks_first_day():
-    days = [date(2030, 12, 31) - timedelta(days=offset) for offset in range(4_018)]
-    first_days = {int(day.strftime("%Y%W")): day for day in days}
-    assert {number: times.first_day_of_week(number) for number in first_days} == first_days
+def test_a_shift_ignores_daylight_saving(spark):
+    later = times.iso_text(times.shift(times.parse_seconds("value"), days=1, hours=2))
+    assert evaluate(spark, later, ["2026-03-07T00:30:00"]) == {"2026-03-07T00:30:00": "2026-03-08T02:30:00"}
 
 
 def test_rates_round_ties_up(spark):
