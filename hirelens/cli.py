@@ -29,6 +29,7 @@ from hirelens.plans import (
     loading,
     predictions,
     refresh,
+    retention,
     sourcing,
     speed,
     summaries,
@@ -43,6 +44,7 @@ BATCH_MODULES = (
     refresh,
     cleanup,
     feeds,
+    retention,
     adhoc,
     audits,
     cards,
@@ -70,6 +72,9 @@ PARAMETER_HELP = {
     "raw_dir": "a folder of delivered CSV files, or a store with the table csv_records",
     "inbox_dir": "the folder that holds a landing folder <table>.parquet for each input",
     "target_dir": "the store to write to, which may be the one that is read",
+    "old_dir": "the store with the earlier snapshot",
+    "new_dir": "the store with the later snapshot",
+    "cut_off": "purge those whose last activity was before this date",
     "out_dir": "the folder to write to",
     "sql_file": "a UTF-8 file with one Spark SQL query",
     "query": "one Spark SQL query",
@@ -93,7 +98,6 @@ PARAMETER_HELP = {
     "min_share": "the least share of the applicants worth listing",
     "min_similarity": "the least share of two people's skills that both must have",
     "n_segments": "how many pools to form",
-    "n_themes": "how many themes to list at most",
 }
 
 

@@ -13,3 +13,6 @@ TRAIN_BEFORE = date(2025, 10, 1)
 
 # The Monday of the first forecast week.
 FORECAST_START = date(2026, 1, 5)
+
+# Applicants who were never hired and have been inactive since before this date are purged.
+RETENTION_CUT_OFF = date(2025, 4, 1)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.frames import small_frame
-from hirelens.operators import cleaning, constraints, counts, duplicates, funnel, hygiene, journeys
+from hirelens.operators import cleaning, constraints, counts, duplicates, funnel, hygiene, journeys, profiles
 from hirelens.schemas import TEXT, Table, schema_of
+from hirelens.sources.csv_files import REPLACED
+from hirelens.sources.files import Files
 from hirelens.sources.store import Store
 
 
@@ -14,11 +16,20 @@ def table_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def obsolete_folders(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The old versions of the tables under a folder, which a retention job may remove once no reader uses them."""
+    """The old versions of a folder's tables and datasets, which a retention job may remove once nobody reads them."""
     store = Store(spark, store_dir)
     tables = (store.table(Table(name, schema_of())) for name in store.table_names())
-    folders = [{"folder": folder} for table in tables for folder in table.obsolete_folders()]
-    return small_frame(spark, folders, schema_of(folder=TEXT))
+    folders = [folder for table in tables for folder in table.obsolete_folders()]
+    folders += Files(spark).paths(f"{store.path}/{REPLACED}/*")
+    return small_frame(spark, [{"folder": folder} for folder in folders], schema_of(folder=TEXT))
+
+
+def column_profile(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Nulls, blanks, padding, distinct values, the most frequent one and the range, for every stored column.
+
+    It turns up the placeholders and absurd values for which no fixed hygiene check exists.
+    """
+    return profiles.column_profile(Store(spark, store_dir).read_all())
 
 
 def store_integrity(spark: SparkSession, store_dir: str) -> DataFrame:
