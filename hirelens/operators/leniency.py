@@ -5,17 +5,17 @@ interviewers' effects, each candidate's is a shrunken mean of what those leave u
 interviewers' own equations gives a system with one unknown per interviewer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import normalize
 from hirelens.operators.scorecards import has_valid_score
-from hirelens.scale.hot_groups import HotGroups, lookup_join
+from hirelens.scale.hot_groups import SaltedRows
 from hirelens.scale.linear_system import solve
-from hirelens.scale.timeline import Timeline, group_total
-from hirelens.sources.scratch import materialize, materialize_measured
+from hirelens.sources.scratch import materialize, materialize_measured, tidy
 
 
+@tidy
 def leniency_adjusted_scores(scorecards: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9) -> DataFrame:
     """Each candidate's mean score, and `adjusted_score`: the overall mean plus their fitted effect.
 
@@ -23,38 +23,35 @@ def leniency_adjusted_scores(scorecards: DataFrame, penalty: float = 5.0, tolera
     """
     sheets, mean = _sheets(scorecards)
     n, surplus = F.col("n"), F.col("total") - F.col("n") * mean
-    panels = Timeline.of(sheets, ["candidate_id"], ["seat"])
-    busy_interviewers = HotGroups.find(sheets, ["interviewer"])
-
-    def with_values(interviewers: DataFrame) -> DataFrame:
-        return lookup_join(sheets, interviewers, ["interviewer"], "candidate_id", hot=busy_interviewers)
-
-    def with_absorbed(rows: DataFrame, amount: Column) -> DataFrame:
-        """Add how much of each sheet the candidate's effect explains, once fitted to their sheets' `amount`."""
-        totals = panels.annotate(rows, panel_amount=group_total(amount), panel_n=group_total("n"))
-        return totals.withColumn("absorbed", n * F.col("panel_amount") / (F.col("panel_n") + penalty))
-
-    def coupling(interviewers: DataFrame) -> DataFrame:
-        shared = with_absorbed(with_values(interviewers), n * F.col("value"))
-        return shared.select("interviewer", (-F.col("absorbed")).alias("value"))
-
-    per_interviewer = with_absorbed(sheets, surplus).groupBy("interviewer")
-    equations = per_interviewer.agg(
-        (F.sum(n) + penalty).alias("weight"), F.sum(surplus - F.col("absorbed")).alias("target")
-    )
-    leniencies = solve(materialize(equations), "interviewer", coupling, tolerance)
-    per_candidate = with_values(leniencies).groupBy("candidate_id")
-    return per_candidate.agg(
-        F.sum(n).alias("n_scores"),
-        (F.sum("total") / F.sum(n)).alias("raw_score"),
-        (mean + F.sum(surplus - n * F.col("value")) / (F.sum(n) + penalty)).alias("adjusted_score"),
-    )
+    panels = materialize(sheets.groupBy("candidate_id").agg((F.sum(surplus) / (F.sum(n) + penalty)).alias("effect")))
+    with (
+        SaltedRows(sheets, ["interviewer"], "candidate_id").laid_out() as by_interviewer,
+        SaltedRows(sheets, ["candidate_id"], "interviewer").laid_out() as by_candidate,
+    ):
+
+        def coupling(interviewers: DataFrame) -> DataFrame:
+            effect = (F.sum(n * F.col("value")) / (F.sum(n) + penalty)).alias("effect")
+            effects = by_interviewer.join(interviewers).groupBy("candidate_id").agg(effect)
+            return by_candidate.join(effects).select("interviewer", (-n * F.col("effect")).alias("value"))
+
+        equations = by_candidate.join(panels).groupBy("interviewer")
+        equations = equations.agg(
+            (F.sum(n) + penalty).alias("weight"), F.sum(surplus - n * F.col("effect")).alias("target")
+        )
+        leniencies = solve(materialize(equations), "interviewer", coupling, tolerance)
+        scores = by_interviewer.join(leniencies).groupBy("candidate_id")
+        scores = scores.agg(
+            F.sum(n).alias("n_scores"),
+            (F.sum("total") / F.sum(n)).alias("raw_score"),
+            (mean + F.sum(surplus - n * F.col("value")) / (F.sum(n) + penalty)).alias("adjusted_score"),
+        )
+        return materialize(scores)
 
 
 def _sheets(scorecards: DataFrame) -> tuple[DataFrame, float]:
     """One row per `candidate_id` and `interviewer`, with `n` valid scores that sum to `total`; and the mean score."""
     scores = scorecards.where(has_valid_score()).withColumn("interviewer", normalize("interviewer_name"))
     sheets = scores.where(F.col("interviewer") != "").groupBy("candidate_id", "interviewer")
-    sheets = sheets.agg(F.count("*").alias("n"), F.sum("score").alias("total"), F.hash("interviewer").alias("seat"))
+    sheets = sheets.agg(F.count("*").alias("n"), F.sum("score").alias("total"))
     sheets, measures = materialize_measured(sheets, mean=F.sum("total") / F.sum("n"))
     return sheets, measures["mean"] or 0.0

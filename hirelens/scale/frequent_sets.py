@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from hirelens.frames import union_all
 from hirelens.scale.hot_groups import lookup_join
-from hirelens.sources.scratch import materialize, materialize_measured
+from hirelens.sources.scratch import materialize, materialize_measured, tidy
 
 
+@tidy
 def frequent_pairs_and_triples(baskets: DataFrame, min_share: float, min_support: int) -> DataFrame:
     """Sets (`items`, `support`, `lift`) that enough baskets contain. A basket is an array of distinct `items`.
 
-    Equal baskets are counted once, with a weight. Only frequent items are paired, and only frequent pairs are
-    extended. A basket's combinations are generated and counted within its task, as numbers instead of text.
+    Equal baskets are counted once, with a weight. Only frequent items are paired, and a triple is formed only if
+    its three pairs are frequent. A basket's combinations are counted within its task, as numbers instead of text.
     """
     distinct = baskets.groupBy("items").agg(F.count("*").alias("weight"))
     distinct, measures = materialize_measured(
@@ -39,8 +40,13 @@ def frequent_pairs_and_triples(baskets: DataFrame, min_share: float, min_support
 
     held_pairs = _with_later_code(_with_later_code(coded.withColumn("at", F.lit(0)), "first"), "second")
     pairs = materialize(frequent(held_pairs, "first", "second"))
-    extendable = lookup_join(held_pairs, pairs, ["first", "second"], "basket", "left_semi")
-    triples = frequent(_with_later_code(extendable, "third"), "first", "second", "third")
+    followers = pairs.groupBy("first").agg(F.collect_list("second").alias("followers"))
+    open_pairs = pairs.join(followers, "first").join(followers.toDF("second", "more_followers"), "second")
+    open_pairs = open_pairs.select("first", "second", F.array_intersect("followers", "more_followers").alias("thirds"))
+    open_pairs = materialize(open_pairs.where(F.size("thirds") > 0))
+    extendable = lookup_join(held_pairs, open_pairs, ["first", "second"], "basket")
+    held_triples = extendable.withColumn("third", F.explode(F.array_intersect("codes", "thirds")))
+    triples = frequent(held_triples, "first", "second", "third")
 
     members = union_all(pairs, triples).withColumn("code", F.explode(F.array("first", "second", "third")))
     sets = members.join(items, "code").groupBy("first", "second", "third", "support")

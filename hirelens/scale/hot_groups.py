@@ -8,7 +8,8 @@ divided: every result is the same whichever groups are found.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,10 +46,10 @@ class HotGroups:
     sizes: Mapping[int, float]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "HotGroups":
+    def find(cls, rows: DataFrame, keys: Sequence[Column | str], min_rows: int = DEFAULT_HOT_ROWS) -> "HotGroups":
         """The largest groups, at most one per piece. Any other is then smaller than a piece of all the rows."""
         spark = rows.sparkSession
-        min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(min_rows)))
         large = large_groups(rows, F.xxhash64(*keys), min_rows)
         return cls(dict(large.orderBy(F.desc("size")).limit(piece_count(spark)).collect()))
 
@@ -85,12 +86,39 @@ def lookup_join(
     Rows of a hot key are salted by `spread_by`, a column that tells them apart, and only the lookup rows of
     hot keys are repeated for each of their salts. Pass `hot` when a cheaper frame than `rows` shows the same skew.
     """
-    hot = HotGroups.find(rows, keys) if hot is None else hot
-    if not hot:
+    if _will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    # Equal values of different types hash differently, so both sides hash the key in one type.
-    typed_keys = [F.col(name).try_cast(dict(rows.dtypes)[name]) for name in keys]
-    n_salts = hot.share_of(piece_count(rows.sparkSession), typed_keys)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return SaltedRows(rows, keys, spread_by, hot).join(lookup, how)
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast the rows, so that the other side is not shuffled at all."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit > 0 and int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+class SaltedRows:
+    """The large side of a `lookup_join`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, hot: HotGroups | None = None):
+        self.rows, self._keys, self._n_salts = rows, list(keys), None
+        if hot := HotGroups.find(rows, keys) if hot is None else hot:
+            # Equal values of different types hash differently, so both sides hash the key in one type.
+            typed_keys = [F.col(name).try_cast(dict(rows.dtypes)[name]) for name in keys]
+            self._n_salts = hot.share_of(piece_count(rows.sparkSession), typed_keys)
+            self.rows, self._keys = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), self._n_salts)), [*keys, _SALT]
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        if self._n_salts is not None:
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
+        return self.rows.join(lookup, self._keys, how).drop(_SALT)
+
+    @contextmanager
+    def laid_out(self) -> Iterator["SaltedRows"]:
+        """Shuffle and sort the rows once and cache them, so that in each of many joins only the lookup moves."""
+        partitioned = self.rows.repartition(shuffle_partitions(self.rows.sparkSession), *self._keys)
+        self.rows = partitioned.sortWithinPartitions(*self._keys).persist()
+        try:
+            yield self
+        finally:
+            self.rows.unpersist()

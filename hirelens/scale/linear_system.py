@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.frames import added_up
-from hirelens.sources.scratch import materialize_measured
+from hirelens.sources.scratch import materialize_measured, release
 
 MAX_ITERATIONS = 500
 
@@ -26,6 +26,7 @@ def solve(equations: DataFrame, key: str, coupling: Callable[[DataFrame], DataFr
     state = equations.select(key, "weight", F.col("target").alias("residual"))
     state = state.withColumns(dict.fromkeys(("value", "direction", "direction_image"), F.lit(0.0)))
     step = previous_norm = None
+    spent = []
     for _ in range(MAX_ITERATIONS):
         state = state.withColumns({"guess": residual / F.col("weight"), "image": residual})
         terms = coupling(state.select(key, guess.alias("value"))).withColumnRenamed("value", "image")
@@ -35,6 +36,8 @@ def solve(equations: DataFrame, key: str, coupling: Callable[[DataFrame], DataFr
             curvature=F.sum(image * guess),
             largest=F.max(F.abs(guess)),
         )
+        release(*spent)
+        spent = [state]
         if (measures["largest"] or 0.0) <= tolerance:
             return state.select(key, "value")
         norm = measures["norm"]
