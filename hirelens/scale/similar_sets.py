@@ -1,98 +1,78 @@
 """For each set, find one stored set of at least a given Jaccard similarity, without comparing all pairs.
 
-Short sets are matched exactly. Two sets are similar if they share a large enough subset, so both sides list
-their large subsets, and each subset keeps only its smallest stored superset, which is the best partner that
-it can offer. Long sets have too many subsets and go through MinHash bands instead.
+Sets meet in the buckets of MinHash bands, of which the fine ones are the coarse ones split by further hashes. The
+search starts with the finest bucket, that of equal sets, and a set that is still unmatched moves on to coarser ones.
+So by the time it reaches a crowded bucket, it has already met the part of it that is closest to it. A bucket offers
+only its few smallest sets, which are the likeliest partners, and so the comparisons grow linearly with the sets.
 """
 
 import math
-from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import union_all, with_computed
-from hirelens.functions import constant_array
-from hirelens.scale.hot_groups import HotGroups, lookup_join
-from hirelens.sources.scratch import materialize
+from hirelens.frames import top_per_group, union_all, with_computed
+from hirelens.scale.hot_groups import lookup_join
+from hirelens.sources.scratch import materialize, tidy
 
-LONGEST_SHORT_SET = 10
+# Two sets that are exactly at the threshold share a coarse bucket with at least this probability.
+BAND_RECALL = 0.998
+OFFERS_PER_BUCKET = 12
 
-# Long sets that are exactly at the threshold meet in some band with at least this probability.
-BAND_RECALL = 0.98
-HASHES_PER_BAND = 5
+_CHANCE_PER_COARSE_BAND = 0.2
+_FURTHER_HASHES = 2
 
 
+@tidy
 def similar_set_for_each(seeking: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
     """At most one row (`id`, `match_id`, `similarity`) per set of `seeking`; the similarity is exact.
 
     Both sides have a unique `id` and distinct, sorted, non-empty arrays `items`. Equal sets always match.
     """
-    bar = Fraction(str(threshold))
-    is_short = F.size("items") <= LONGEST_SHORT_SET
-    found = [_best_by_subsets(seeking.where(is_short), stored.where(is_short), bar)]
-    shortest_long = union_all(seeking, stored).where(~is_short).agg(F.min(F.size("items"))).first()[0]
-    if shortest_long:
-        # A short set can also be similar to a long one, so the two methods overlap.
-        long_enough = F.size("items") >= math.ceil(bar * shortest_long)
-        found.append(_found_by_bands(seeking.where(long_enough), stored.where(long_enough), threshold))
-    best = F.struct("similarity", "match_id")
-    return union_all(*found).groupBy("id").agg(F.max(best).alias("best")).select("id", "best.*")
-
-
-def _large_subsets(sets: DataFrame, bar: Fraction) -> DataFrame:
-    """One row per set and subset with at least the share `bar` of its items, named by a hash."""
-    # For each size of set, the subsets to list, as bit masks of positions.
-    choices = [
-        [mask for mask in range(1 << size) if mask.bit_count() >= bar * size] for size in range(LONGEST_SHORT_SET + 1)
-    ]
-    by_size = constant_array(choices, "array<int>")
-    chosen = sets.withColumn("choice", F.explode(F.get(by_size, F.size("items"))))
-    members = [F.when(F.getbit("choice", F.lit(at)) == 1, F.get("items", at)) for at in range(LONGEST_SHORT_SET)]
-    # Hashes skip nulls, so they depend only on the chosen items. Two hashes make 128 bits.
-    return chosen.select(
-        "id",
-        F.size("items").alias("size"),
-        F.bit_count("choice").alias("shared"),
-        F.xxhash64(*members).alias("subset"),
-        F.xxhash64(F.lit(0), *members).alias("subset_check"),
-    )
-
-
-def _best_by_subsets(seeking: DataFrame, stored: DataFrame, bar: Fraction) -> DataFrame:
-    """Lower bounds on similarity, of which each set's greatest is the exact similarity of its best partner."""
-    subset = ["subset", "subset_check"]
-    smallest = _large_subsets(stored, bar).groupBy(subset).agg(F.min(F.struct("size", "id")).alias("partner"))
-    met = lookup_join(_large_subsets(seeking, bar), materialize(smallest), subset, "id")
-    shared, either = F.col("shared"), F.col("size") + F.col("partner.size") - F.col("shared")
-    similar = met.where(shared * bar.denominator >= either * bar.numerator)
-    return similar.select("id", F.col("partner.id").alias("match_id"), (shared / either).alias("similarity"))
-
-
-def _bands(sets: DataFrame, threshold: float) -> DataFrame:
-    """One `bucket` per set and band."""
-    miss = 1 - threshold**HASHES_PER_BAND
-    n_bands = math.ceil(math.log(1 - BAND_RECALL, miss)) if miss else 1
-    items = sets.select("id", F.explode("items").alias("item"))
-    per_band = items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands)))).groupBy("id", "band")
-    min_hashes = (F.min(F.xxhash64("band", F.lit(row), "item")) for row in range(HASHES_PER_BAND))
-    return materialize(per_band.agg(F.xxhash64(*min_hashes).alias("bucket")).drop("band"))
-
-
-def _found_by_bands(seeking: DataFrame, stored: DataFrame, threshold: float) -> DataFrame:
-    """Try one stored set per bucket first. Only sets that this leaves unmatched meet the rest of the bucket."""
-    partners = stored.select(F.col("id").alias("match_id"), F.col("items").alias("match_items"))
-
-    def similar(met: DataFrame) -> DataFrame:
-        pairs = materialize(met.select("id", "match_id").distinct())
-        pairs = lookup_join(pairs, partners, ["match_id"], "id").join(seeking, "id")
+    found = []
+    for buckets in bucketings(threshold):
+        pairs = candidate_pairs(seeking, stored, buckets, threshold)
         shared = F.size(F.array_intersect("items", "match_items"))
-        scored = with_computed(pairs, similarity=shared / F.size(F.array_union("items", "match_items")))
-        return scored.where(F.col("similarity") >= threshold).select("id", "match_id", "similarity")
-
-    sought, filed = _bands(seeking, threshold), _bands(stored, threshold).withColumnRenamed("id", "match_id")
-    firsts = filed.groupBy("bucket").agg(F.min("match_id").alias("match_id"))
-    hot = HotGroups.find(sought, ["bucket"])
-    quick = materialize(similar(lookup_join(sought, firsts, ["bucket"], "id", hot=hot)))
-    unmatched = sought.join(quick.select("id").distinct(), "id", "left_anti")
-    return quick.unionByName(similar(lookup_join(unmatched, filed, ["bucket"], "id", hot=hot)))
+        pairs = with_computed(pairs, shared=shared).withColumn(
+            "similarity", F.col("shared") / (F.size("items") + F.size("match_items") - F.col("shared"))
+        )
+        best = F.max(F.struct("similarity", "match_id")).alias("best")
+        matches = pairs.where(F.col("similarity") >= threshold).groupBy("id").agg(best)
+        found.append(materialize(matches.select("id", "best.*")))
+        seeking = seeking.join(found[-1], "id", "left_anti")
+    return union_all(*found)
+
+
+def bucketings(threshold: float) -> list[Column]:
+    """The array of a set's buckets at each level, finest first."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the least similarity must be above 0 and at most 1")
+    equal = F.array(F.xxhash64("items"))
+    if threshold == 1:
+        return [equal]
+    n_coarse = max(1, round(math.log(_CHANCE_PER_COARSE_BAND, threshold)))
+    bands = F.sequence(F.lit(1), F.lit(math.ceil(math.log(1 - BAND_RECALL, 1 - threshold**n_coarse))))
+
+    def min_hash(band: Column, row: int) -> Column:
+        return F.array_min(F.transform("codes", lambda code: F.xxhash64(code, band * 1_000 + row)))
+
+    def level(n_hashes: int) -> Column:
+        return F.transform(bands, lambda band: F.xxhash64(*(min_hash(band, row) for row in range(n_hashes))))
+
+    return [equal, level(n_coarse + _FURTHER_HASHES), level(n_coarse)]
+
+
+def candidate_pairs(seeking: DataFrame, stored: DataFrame, buckets: Column, threshold: float) -> DataFrame:
+    """Each seeking set with the `match_id` and `match_items` that its buckets offer, if their sizes allow a match."""
+
+    def filed(sets: DataFrame) -> DataFrame:
+        coded = with_computed(sets, codes=F.transform("items", lambda item: F.xxhash64(item)))
+        return coded.select("id", "items", F.explode(buckets).alias("bucket"))
+
+    order = [F.size("items"), F.xxhash64("id", "bucket")]
+    smallest = top_per_group(filed(stored), ["bucket"], order, OFFERS_PER_BUCKET)
+    offer = F.struct(F.col("id").alias("match_id"), F.col("items").alias("match_items"))
+    offers = materialize(smallest.groupBy("bucket").agg(F.collect_list(offer).alias("offers")))
+    met = lookup_join(filed(seeking), offers, ["bucket"], "id").select("id", "items", F.inline("offers"))
+    sizes = F.size("items"), F.size("match_items")
+    return met.where(F.least(*sizes) / F.greatest(*sizes) >= threshold)

@@ -15,7 +15,7 @@ from hirelens.scale.edit_distance import close_links
 from hirelens.scale.frequent_sets import frequent_pairs_and_triples
 from hirelens.scale.hot_groups import HotGroups, lookup_join, piece_count
 from hirelens.scale.percentiles import exact_percentiles
-from hirelens.scale.similar_sets import similar_set_for_each
+from hirelens.scale.similar_sets import bucketings, candidate_pairs, similar_set_for_each
 from hirelens.scale.timeline import Timeline, as_of_join, group_total, max_before, next_row, previous_row, sum_so_far
 from tests.rows import table_of, tuples
 
@@ -207,3 +207,18 @@ def test_similar_sets_are_exact_for_short_sets_and_nearly_complete_for_long_ones
     assert all(0.6 <= row.similarity == similarity(seeking[n], stored[row.match_id]) for n, row in found.items())
     assert all(found[n].similarity == best[n] for n in matchable if len(seeking[n]) <= 6 or best[n] == 1)
     assert len(found) >= 0.97 * len(matchable)
+
+
+def test_thousands_of_sets_just_under_the_threshold_make_few_pairs_each(spark):
+    def alike_sets(first_id: int, count: int):
+        """Any two share 10 of 18 items."""
+        items = "array_sort(concat(sequence(-10L, -1L), sequence(4 * id, 4 * id + 3)))"
+        return spark.range(first_id, first_id + count).selectExpr("id", f"{items} AS items")
+
+    def n_pairs(count: int) -> int:
+        sides = alike_sets(0, count), alike_sets(count, count)
+        return sum(candidate_pairs(*sides, buckets, 0.6).count() for buckets in bucketings(0.6))
+
+    assert n_pairs(4_000) <= 4.5 * n_pairs(1_000)
+    found = similar_set_for_each(alike_sets(0, 1_001), alike_sets(1_000, 1_000), 0.6)
+    assert tuples(found, "id", "match_id", "similarity") == [(1_000, 1_000, 1.0)]
