@@ -1,19 +1,20 @@
 """Model inputs as tokens.
 
-A model reads one array `tokens` per row. Only the most common tokens get a weight, which fixes the size of a model
-whatever the size of the data. Rare and unseen tokens add nothing to a prediction, and absurd values count as missing.
+A model reads one array `tokens` per row. Every token, however rare, is hashed to a slot that has a weight. No
+vocabulary is gathered, and the most slots bound a model whatever the size of the data. Absurd values count as missing.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.times import parse_seconds, seconds_at
 
-VOCABULARY_SIZE = 50_000
+FEWEST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 21
+_SLOTS_PER_TOKEN = 8
 
 LOWEST_PAY, TYPICAL_PAY, HIGHEST_PAY = 10_000, 100_000, 1_000_000
 LONGEST_CAREER = 50
@@ -56,13 +57,8 @@ def weighted(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("weight"))
 
 
-def most_common(examples: DataFrame, value: Column, count: int) -> list[str]:
-    """Up to `count` values of `weighted` examples, heaviest first."""
-    totals = examples.select(value.alias("value"), "weight").groupBy("value").agg(F.sum("weight").alias("weight"))
-    return [row["value"] for row in totals.orderBy(F.desc("weight"), "value").limit(count).collect()]
-
-
-def fit_vectorizer(examples: DataFrame) -> CountVectorizerModel:
-    """What turns `tokens` into the 0/1 vector `features`, over the vocabulary of the `weighted` examples."""
-    vocabulary = most_common(examples, F.explode("tokens"), VOCABULARY_SIZE)
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features", binary=True)
+def fit_vectorizer(examples: DataFrame) -> HashingTF:
+    """What turns `tokens` into the 0/1 vector `features`, with several slots for each token of the examples."""
+    n_tokens = examples.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
+    n_slots = min(max(1 << (_SLOTS_PER_TOKEN * n_tokens).bit_length(), FEWEST_SLOTS), MOST_SLOTS)
+    return HashingTF(numFeatures=n_slots, binary=True, inputCol="tokens", outputCol="features")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.frames import union_all
@@ -23,32 +23,41 @@ _PRIOR_VOLUME = 20
 def weekly_volume_forecast(events: DataFrame, start: date, n_weeks: int = 12, stages: StageModel = STAGES) -> DataFrame:
     """Per step and week from the Monday `start`: the `actual` distinct candidates and their `forecast`.
 
-    The forecast uses only earlier entries. It is the level of the last four weeks, scaled by how the same
-    weeks developed from the same level a year earlier. Without a year of history it stays at the level.
+    The forecast uses only earlier entries. It is the level of the last four weeks, scaled by how the same weeks
+    developed from the same level in all earlier years. A year weighs as much as the quietest of its four level weeks,
+    so years from before the records began hardly count. Without a year of history the forecast stays at the level.
     """
     if start.weekday() != 0 or not 0 < n_weeks <= _YEAR - _SMOOTHING_WEEKS:
         raise ValueError(f"a forecast starts on a Monday and covers up to {_YEAR - _SMOOTHING_WEEKS} weeks")
-    funnel, week, first_week = stages.funnel, F.col("week"), -_YEAR - _LEVEL_WEEKS
+    funnel, week = stages.funnel, F.col("week")
     visits = entries(events, [label for step in funnel for label in step.labels]).select(
         step_position("stage_name", funnel).alias("step"),
         F.floor((F.col("entered") - seconds_at(start)) / (7 * DAY)).alias("week"),
         "candidate_id",
     )
-    every_step = F.explode(F.sequence(F.lit(0), F.lit(len(funnel) - 1)))
-    every_week = events.sparkSession.range(first_week, n_weeks, numPartitions=1).toDF("week")
-    calendar = every_week.withColumn("step", every_step)
-    weeks = union_all(visits.where(week.between(first_week, n_weeks - 1)), calendar).groupBy("step", "week")
-    volumes = weeks.agg(F.count_distinct("candidate_id").alias("actual"))
+    volumes = visits.where(week < n_weeks).groupBy("step", "week").agg(F.count_distinct("candidate_id").alias("volume"))
 
-    series = Window.partitionBy("step")
-
-    def level_before(end: int) -> Column:
-        return F.avg(F.when(week.between(end - _LEVEL_WEEKS, end - 1), F.col("actual"))).over(series)
+    # Each past week, as seen from every week `ahead`: in which `year` it lies, and at which `offset` from the start.
+    aheads = F.explode(F.sequence(F.lit(0), F.lit(n_weeks - 1)))
+    years_back = F.ceil(-week / _YEAR)
+    past = volumes.where(week < 0).withColumn("year", F.explode(F.array(years_back - 1, years_back)))
+    past, offset, volume = past.withColumn("ahead", aheads), week + _YEAR * F.col("year"), F.col("volume")
+    in_level = F.when(offset.between(-_LEVEL_WEEKS, -1), volume)
+    nearby = F.when(F.abs(offset - F.col("ahead")) <= _SMOOTHING_WEEKS, volume)
+    years = past.groupBy("step", "ahead", "year").agg(
+        (F.zeroifnull(F.sum(in_level)) / _LEVEL_WEEKS).alias("level"),
+        (F.zeroifnull(F.sum(nearby)) / (2 * _SMOOTHING_WEEKS + 1)).alias("later"),
+        F.when((F.count(in_level) == _LEVEL_WEEKS) & (F.col("year") > 0), F.min(in_level)).alias("weight"),
+    )
+    development = clamp((F.col("later") + _PRIOR_VOLUME) / (F.col("level") + _PRIOR_VOLUME), 1 / 3, 3.0)
+    season = F.coalesce(F.sum(development * F.col("weight")) / F.sum("weight"), F.lit(1.0))
+    level = F.zeroifnull(F.max(F.when(F.col("year") == 0, F.col("level"))))
 
-    a_year_ago = series.orderBy("week").rowsBetween(-_YEAR - _SMOOTHING_WEEKS, -_YEAR + _SMOOTHING_WEEKS)
-    development = (F.avg("actual").over(a_year_ago) + _PRIOR_VOLUME) / (level_before(-_YEAR) + _PRIOR_VOLUME)
-    season = F.when(level_before(-_YEAR) > 0, clamp(development, 1 / 3, 3.0)).otherwise(1.0)
-    forecasts = volumes.withColumn("forecast", level_before(0) * season).where(week >= 0)
+    calendar = events.sparkSession.range(len(funnel), numPartitions=1).toDF("step").withColumn("week", aheads)
+    weeks = union_all(years.withColumnRenamed("ahead", "week"), volumes.where(week >= 0), calendar)
+    forecasts = weeks.groupBy("step", "week").agg(
+        F.zeroifnull(F.max(volume)).alias("actual"), F.round(level * season, 6).alias("forecast")
+    )
     return forecasts.select(
         label_at("step", [step.name for step in funnel]).alias("step"),
         F.date_add(F.lit(start), (7 * week).cast("int")).alias("week_start"),

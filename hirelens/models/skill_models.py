@@ -3,37 +3,50 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, Normalizer, StringIndexerModel
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import normalize
-from hirelens.models.features import dated_before, fit_vectorizer, most_common, weighted
+from hirelens.models.features import dated_before, fit_vectorizer, weighted
 from hirelens.operators.skills import with_skills
-from hirelens.sources.scratch import materialize, materialize_counted
+from hirelens.scale.hot_groups import lookup_join
+from hirelens.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# This bounds the size of the model. Applicants for rarer roles still get a suggestion.
-ROLES_TO_SUGGEST = 500
+_SMOOTHING = 0.05
 
 
 def role_suggestion(candidates: DataFrame, train_before: date) -> DataFrame:
-    """The likeliest target role for each applicant's skills, by naive Bayes; null if there is nothing to learn."""
+    """The likeliest target role for each applicant's skills, by naive Bayes; null if there is nothing to learn.
+
+    The model is a table of how often each role's applicants hold each skill, and it is applied by a join on the
+    skill, so it has room for any number of both. The roles that share a skill with the applicant compete. If none
+    does, the most common role is suggested.
+    """
     people = _with_skill_tokens(candidates).withColumn("target_role", F.nullif(normalize("target_role"), F.lit("")))
     teaches = dated_before("applied_at", train_before) & F.isnotnull("target_role")
-    asking = people.where(~teaches)
-    examples = materialize(weighted(people.where(teaches), "target_role", "tokens"))
-    roles = most_common(examples, F.col("target_role"), ROLES_TO_SUGGEST)
-    if not roles:
-        return asking.select("candidate_id", "target_role", F.lit(None).cast("string").alias("suggested_role"))
+    people = materialize(people.select("candidate_id", "target_role", "tokens", teaches.alias("teaches")))
+    examples, asking = people.where("teaches").withColumnRenamed("target_role", "role"), people.where("NOT teaches")
+
+    held = materialize(examples.withColumn("skill", F.explode("tokens")).groupBy("skill", "role").count())
+    n_skills = held.select("skill").distinct().count()
+    roles = examples.groupBy("role").agg(
+        F.log(F.count("*")).alias("prior"),
+        F.log(_SMOOTHING / (F.sum(F.size("tokens")) + _SMOOTHING * n_skills)).alias("unseen"),
+    )
+    roles, commonest = materialize_measured(roles, role=F.max(F.struct("prior", "role"))["role"])
+    votes = lookup_join(held, roles, ["role"], "skill").withColumn("gain", F.log1p(F.col("count") / _SMOOTHING))
+    votes = votes.groupBy("skill").agg(F.collect_list(F.struct("role", "prior", "unseen", "gain")).alias("votes"))
 
-    vectorizer = fit_vectorizer(examples)
-    numbering = StringIndexerModel.from_labels(roles, inputCol="target_role", outputCol="label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=0.05, weightCol="weight").fit(numbering.transform(vectorizer.transform(examples)))
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_role", labels=roles)
-    suggested = naming.transform(model.transform(vectorizer.transform(asking)))
-    return suggested.select("candidate_id", "target_role", "suggested_role")
+    asked = asking.select("candidate_id", F.size("tokens").alias("n_skills"), F.explode("tokens").alias("skill"))
+    met = lookup_join(asked, materialize(votes), ["skill"], "candidate_id")
+    # Decimals add up to the same sum in any order, so equal skills always get equal suggestions.
+    score = F.max(F.col("prior") + F.col("n_skills") * F.col("unseen")) + F.sum(F.col("gain").cast("decimal(8, 6)"))
+    scores = met.select("candidate_id", "n_skills", F.inline("votes")).groupBy("candidate_id", "role")
+    best = scores.agg(score.alias("score")).groupBy("candidate_id").agg(F.max(F.struct("score", "role")).alias("best"))
+    suggested = F.coalesce("best.role", F.lit(commonest["role"])).alias("suggested_role")
+    return asking.join(best, "candidate_id", "left").select("candidate_id", "target_role", suggested)
 
 
 def skill_segments(candidates: DataFrame, n_segments: int = 12, seed: int = 0) -> DataFrame:
@@ -43,10 +56,12 @@ def skill_segments(candidates: DataFrame, n_segments: int = 12, seed: int = 0) -
     if not n_examples:
         return people.select("candidate_id", "n_skills", F.lit(0).alias("segment"))
 
+    # The block solver, which Spark picks for sparse vectors, fails when there are fewer skill sets than segments.
+    columns = {"featuresCol": "direction", "weightCol": "weight", "predictionCol": "segment"}
     steps = [
         fit_vectorizer(examples),
         Normalizer(inputCol="features", outputCol="direction"),
-        KMeans(k=n_segments, seed=seed, tol=1e-3, featuresCol="direction", weightCol="weight", predictionCol="segment"),
+        KMeans(k=n_segments, seed=seed, tol=1e-3, solver="row", **columns),
     ]
     return Pipeline(stages=steps).fit(examples).transform(people).select("candidate_id", "n_skills", "segment")
 

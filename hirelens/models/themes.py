@@ -8,29 +8,28 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import with_computed
+from hirelens.frames import union_all, with_computed
 from hirelens.functions import constant_array
 from hirelens.functions.text import words
 from hirelens.operators.events import stage_filter
 from hirelens.operators.scorecards import has_valid_score
-from hirelens.sources.scratch import materialize_measured
+from hirelens.scale.hot_groups import lookup_join
+from hirelens.sources.scratch import materialize, materialize_measured
 from hirelens.stages import STAGES, StageModel
 
-LONGEST_PHRASE = 6
-
-# A phrase stands for a word if it accounts for this share of the word's occurrences.
+# A neighbour is typical of a word if it stands at the same distance in this share of the word's occurrences.
 _COHESION = 0.8
+_FIRST_REACH = 8
 _SENTENCE_END = r"[.!?;\n]"
 
 
 def feedback_themes(
     scorecards: DataFrame,
     events: DataFrame,
-    n_themes: int = 100,
     min_share: float = 0.002,
     stages: StageModel = STAGES,
 ) -> DataFrame:
-    """The most common themes, those that go with rejection first.
+    """Every theme of at least `min_share` of the sentences, those that go with rejection first.
 
     `rejection_rate` is the share of rejections among the `n_decided` candidates of a theme, who were either hired
     or rejected. `lift` divides it by that share among all decided candidates with notes, and `z_score` says by how
@@ -41,7 +40,7 @@ def feedback_themes(
         F.when(has_valid_score(), F.col("score")).alias("score"),
         F.explode(F.split("notes", _SENTENCE_END)).alias("text"),
     ).where(F.col("text") != "")
-    mentions = _mentions(sentences, _discover(sentences, n_themes, min_share))
+    mentions = _mentions(sentences, _discover(sentences, min_share))
 
     decisions = stage_filter(events, [stages.hired, stages.rejected]).groupBy("candidate_id")
     decisions = decisions.agg(F.min((F.col("stage_name") == stages.rejected).cast("int")).alias("rejected"))
@@ -59,27 +58,42 @@ def feedback_themes(
     compared = themes.withColumns(
         {"lift": F.try_divide("rejection_rate", usual), "z_score": F.try_divide(F.col("rejection_rate") - usual, error)}
     )
-    return compared.orderBy(F.desc("z_score"), "theme").limit(n_themes)
-
+    return compared.orderBy(F.desc("z_score"), "theme")
 
-def _discover(sentences: DataFrame, n_themes: int, min_share: float) -> DataFrame:
-    """At most `n_themes` rows: a `theme` and one `word` of it by which to look it up."""
-    distinct, measures = materialize_measured(sentences.groupBy("text").count(), n=F.sum("count"))
-    worded = distinct.withColumn("words", words("text"))
-    starts = worded.select("count", "words", F.posexplode("words").alias("at", "word"))
-    lengths = F.sequence(F.lit(1), F.least(F.lit(LONGEST_PHRASE), F.size("words") - F.col("at")))
-    phrase = F.array_join(F.slice("words", F.col("at") + 1, F.col("length")), " ")
-    phrases = starts.withColumn("length", F.explode(lengths)).groupBy(phrase.alias("theme"), "length")
-    common = phrases.agg(F.sum("count").alias("n")).where(F.col("n") >= max(2, min_share * (measures["n"] or 0)))
 
-    uses = common.withColumn("word", F.explode(F.split("theme", " ")))
+def _discover(sentences: DataFrame, min_share: float) -> DataFrame:
+    """Every recurring `theme`, and one `word` of it by which to look it up."""
+    distinct = sentences.groupBy("text").count().select("count", words("text").alias("words"))
+    distinct, measures = materialize_measured(distinct, n=F.sum("count"))
+    uses = distinct.select("count", "words", F.posexplode("words").alias("at", "word"))
     stop_words = constant_array(StopWordsRemover.loadDefaultStopWords("english"), "string")
-    uses = uses.where(~F.array_contains(stop_words, F.col("word")))
-    totals = uses.groupBy("word").agg(F.max("n").alias("n_word"))
-    typical = uses.join(totals, "word").where(F.col("n") >= _COHESION * F.col("n_word"))
-    grown = typical.groupBy("word").agg(F.max(F.struct("length", "n", "theme")).alias("longest"))
-    themes = grown.groupBy("longest.theme", "longest.n").agg(F.min("word").alias("word"))
-    return themes.orderBy(F.desc("n"), "theme").limit(n_themes).drop("n")
+    common = uses.groupBy("word").agg(F.sum("count").alias("n_word"))
+    common = common.where(F.col("n_word") >= max(2, min_share * (measures["n"] or 0)))
+    growing, finished, reach = materialize(common.where(~F.array_contains(stop_words, F.col("word")))), [], _FIRST_REACH
+    while True:
+        grown, left = materialize_measured(_grown(uses, growing, reach), n=F.count_if("may_grow"))
+        finished.append(grown.where("NOT may_grow"))
+        if not left["n"]:
+            return materialize(union_all(*finished).groupBy("theme").agg(F.min("word").alias("word")))
+        growing, reach = grown.where("may_grow").select("word", "n_word"), 4 * reach
+
+
+def _grown(uses: DataFrame, growing: DataFrame, reach: int) -> DataFrame:
+    """For each word, the unbroken run of its typical neighbours within `reach`, and whether it may go on beyond."""
+    first = F.greatest(F.col("at") - reach, F.lit(0))
+    nearby = F.slice("words", first + 1, F.col("at") - first + reach + 1).alias("nearby")
+    around = uses.select("word", "count", nearby, (first - F.col("at")).alias("shift"))
+    around = lookup_join(around, growing, ["word"], "nearby")
+    around = around.select("*", F.posexplode("nearby").alias("place", "other"))
+    neighbours = around.groupBy("word", "n_word", (F.col("place") + F.col("shift")).alias("offset"), "other")
+    typical = neighbours.agg(F.sum("count").alias("n")).where(F.col("n") >= _COHESION * F.col("n_word"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "other")))
+    centre = F.array_position(in_order["offset"], 0) - 1
+    run = F.filter(in_order, lambda neighbour, place: neighbour["offset"] == place - centre)
+    return typical.groupBy("word", "n_word").agg(
+        F.array_join(run["other"], " ").alias("theme"),
+        F.exists(run, lambda neighbour: F.abs(neighbour["offset"]) == reach).alias("may_grow"),
+    )
 
 
 def _mentions(sentences: DataFrame, themes: DataFrame) -> DataFrame:
@@ -91,8 +105,7 @@ def _mentions(sentences: DataFrame, themes: DataFrame) -> DataFrame:
     looked_up = with_computed(sentences, words=words("text"))
     looked_up = with_computed(looked_up, line=spaced(F.array_join("words", " ")))
     looked_up = looked_up.withColumn("word", F.explode(F.array_distinct("words")))
-    # `_discover` limits the number of themes.
-    found = looked_up.join(F.broadcast(themes), "word").where(F.col("line").contains(spaced(F.col("theme"))))
+    found = lookup_join(looked_up, themes, ["word"], "line").where(F.col("line").contains(spaced(F.col("theme"))))
     return found.groupBy("candidate_id", "theme").agg(
         F.count("*").alias("n_mentions"), F.sum("score").alias("score_total"), F.count("score").alias("n_scores")
     )

@@ -80,10 +80,10 @@ def weekly_volume_forecast(
     return forecast.weekly_volume_forecast(Store(spark, store_dir).events, start, n_weeks)
 
 
-def feedback_themes(spark: SparkSession, store_dir: str, n_themes: int = 100) -> DataFrame:
+def feedback_themes(spark: SparkSession, store_dir: str) -> DataFrame:
     """Recurring themes in interviewers' notes, and which ones go with rejection.
 
     It shows what candidates really fail on, in the interviewers' own words.
     """
     store = Store(spark, store_dir)
-    return themes.feedback_themes(store.scorecards, store.events, n_themes)
+    return themes.feedback_themes(store.scorecards, store.events)

@@ -1,6 +1,6 @@
 """The learned jobs: held-out accuracy, no leaks from the held-out rows, and sane results on odd or no data."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy
 import pandas
@@ -156,3 +156,36 @@ def test_planted_themes_are_found_and_set_against_rejection(spark):
     found = tuples(themes.feedback_themes(scorecards, decisions), "theme", "n_candidates", "lift")
     assert (found[0], found[-1]) == (("needed many hints for", 50, 2.0), ("shone at", 50, 0.0))
     assert {("was late", 100, 1.0), ("pricing", 20, 1.0)} < set(found)
+
+
+def test_a_long_phrase_and_a_rare_theme_among_many_are_both_scored(spark):
+    # These notes are made up for the test.
+    long_phrase = " ".join(f"step{n}" for n in range(20))
+    notes = [{"candidate_id": n, "notes": f"topic{n % 150}"} for n in range(1_500)]
+    notes += [{"candidate_id": n, "notes": long_phrase} for n in range(5)]
+    decisions = events_of(spark, *((n, "Rejected" if n < 5 else "Hired") for n in range(1_500)))
+    found = column(themes.feedback_themes(frame(spark, SCORECARDS, *notes), decisions), "theme")
+    assert len(found) == 151 and found[0] == long_phrase
+
+
+def test_each_of_700_roles_can_be_suggested(spark):
+    profiles = [{"target_role": f"Role {n}", "skills_text": f"skill {n}, email"} for n in range(700)]
+    candidates = frame(spark, CANDIDATES, *(profile | {"applied_at": "2024-01-01"} for profile in profiles), *profiles)
+    assert skill_models.role_suggestion(candidates, TRAIN_BEFORE).where("suggested_role = target_role").count() == 700
+
+
+def test_the_rarest_of_60_000_words_changes_a_prediction(spark):
+    common = [{"notes": " ".join(f"w{100 * n + k}" for k in range(100)), "score": 2} for n in range(600)] * 2
+    past = [note | {"submitted_at": "2024-01-01"} for note in (*common, {"notes": "superb", "score": 5})]
+    scorecards = frame(spark, SCORECARDS, {"notes": "superb"}, {"notes": "unheard"}, *past)
+    predicted = dict(tuples(estimates.note_scores(scorecards, TRAIN_BEFORE), "scorecard_id", "predicted_score"))
+    assert predicted[1] > predicted[2] + 0.01
+
+
+def test_the_forecast_learns_its_season_from_every_earlier_year(spark):
+    volumes = {week: 10 for first in (-4, -56, -108) for week in range(first, first + 16)} | {-99: 160}
+    days = {week: (FORECAST_START + timedelta(weeks=week)).isoformat() for week in volumes}
+    events = events_of(spark, *((n, "Offer", days[week]) for week, volume in volumes.items() for n in range(volume)))
+    offers = forecast.weekly_volume_forecast(events, FORECAST_START).where("step = 'offer'").orderBy("week_start")
+    # Two years ago the five weeks around the sixth averaged 40, so (40 + 20) / (10 + 20) = 2; last year gives 1.
+    assert column(offers, "forecast")[:10] == [10] * 3 + [15] * 5 + [10] * 2
