@@ -2,14 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType
 
-from hirelens.frames import added_up, union_all
+from hirelens.frames import added_up, small_frame, union_all
 from hirelens.functions.text import is_blank, is_present, normalize
 from hirelens.functions.times import DAY, HOUR, parse_seconds
 from hirelens.operators.changes import latest_messages
 from hirelens.operators.hygiene import has_date_issue, has_invalid_label
-from hirelens.schemas import EVENT_FEED, INTEGER, TEXT, schema_of
+from hirelens.schemas import EVENT_FEED, INTEGER, schema_of
 from hirelens.sources.versioned import DELETED
 from hirelens.stages import STAGES, StageModel
 from hirelens.streaming.firsts import Firsts
@@ -18,9 +17,6 @@ from hirelens.streaming.runner import CATCH_UP, BatchWriter, Pace, StreamJob
 ACCEPTED = "accepted"
 
 _MICROS = 1_000_000
-_ALERT = schema_of(
-    event_id=INTEGER, candidate_id=INTEGER, stage_name=TEXT, is_open=BooleanType(), days_in_stage=DoubleType()
-)
 
 
 def event_ingest(
@@ -92,8 +88,9 @@ def stale_alerts(
 ) -> DataFrame:
     """Keep an alert for each stay over the limit, and withdraw it when a correction or deletion arrives.
 
-    The clock is the latest `changed_at` seen. Open stays are kept in a table of their own and measured against it
-    after every batch, so a stay alerts even if no further message about it comes.
+    The clock is the latest `changed_at` seen. Open stays within the limit wait in a table of their own, so a stay
+    alerts even if no further message about it comes. A batch writes only the stays that changed or ran out of time;
+    the length of an open alert follows from the stored clock.
     """
     job = StreamJob(spark, "stale_alerts", inbox_dir, out_dir, pace)
     can_alert = ~F.col("is_deleted") & F.col("stage_name").isin(*stages.active)
@@ -109,21 +106,26 @@ def stale_alerts(
         (~is_present("exited_stage_at")).alias("is_open"),
     )
     stays = latest_messages(messages, ["event_id"])
-    open_stays, alerts = job.table("open_stays", stays.schema), job.table("alerts", _ALERT, ["event_id"])
+    waiting = job.table("waiting_stays", stays.schema, ["event_id"])
+    alerts, clocks = job.table("alerts", stays.schema, ["event_id"]), job.table("clock", schema_of(clock=INTEGER))
 
     def write_batch(batch: DataFrame, number: int) -> None:
         batch = job.hold(batch)
         clock = batch.agg(F.max(F.unix_micros("changed_at"))).first()[0]
+        if clock is None:
+            return
         changed = batch.where(F.isnotnull("event_id"))
-        still_open = open_stays.read(before=number).join(changed.select("event_id"), "event_id", "left_anti")
-        length = _micros_in_stage(clock)
-        is_stale = F.coalesce(length > stages.stale_after_seconds * _MICROS, F.lit(False))
-        reviewed = union_all(changed, still_open.where(is_stale))
-        alerts.merge(reviewed.withColumns({"days_in_stage": length / (DAY * _MICROS), DELETED: ~is_stale}), number)
-        open_stays.replace(union_all(changed.where(F.col("is_open") & F.isnotnull("entered")), still_open), number)
+        limit = stages.stale_after_seconds * _MICROS
+        is_stale = F.coalesce(_micros_in_stage(clock) > limit, F.lit(False))
+        ran_out = waiting.read(before=number).where(F.col("entered") < -((limit - clock) // _MICROS))
+        reviewed = job.hold(union_all(changed, ran_out.join(changed, "event_id", "left_anti")), "reviewed")
+        alerts.merge(reviewed.withColumn(DELETED, ~is_stale), number)
+        waiting.merge(reviewed.withColumn(DELETED, is_stale | ~F.col("is_open") | F.isnull("entered")), number)
+        clocks.replace(small_frame(spark, [{"clock": clock}], clocks.schema), number)
 
     job.run(stays, write_batch)
-    return alerts.read()
+    days = _micros_in_stage(clocks.read().agg(F.max("clock")).first()[0]) / (DAY * _MICROS)
+    return alerts.read().select("event_id", "candidate_id", "stage_name", "is_open", days.alias("days_in_stage"))
 
 
 def _micros_in_stage(clock: int | None) -> Column:

@@ -1,7 +1,7 @@
 """Streams that keep lists for recruiters to act on: repeated applications and missing feedback.
 
 A late row can overturn any number of earlier findings. Holding those in one state value would make it as large
-as its hottest key, so these jobs keep what they have seen in tables and join each batch against them.
+as its hottest key, so these jobs keep what they have seen in tables, of which a batch reads only what concerns it.
 """
 
 from datetime import date
@@ -13,7 +13,6 @@ from hirelens import defaults
 from hirelens.frames import union_all, where_readable
 from hirelens.functions.times import DAY, seconds_at, timestamp_of
 from hirelens.operators.cleaning import IDENTITY, identities
-from hirelens.operators.duplicates import survivor_map
 from hirelens.operators.events import entries
 from hirelens.scale.hot_groups import lookup_join
 from hirelens.schemas import CANDIDATES, INTEGER, SCORECARDS, STAGE_EVENTS, schema_of
@@ -29,32 +28,41 @@ _GRACE = FEEDBACK_DAYS * DAY
 def duplicate_applications(
     spark: SparkSession, inbox_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Flag each application that repeats an identity, naming the identity's lowest id so far as its original."""
+    """Flag each application that repeats an identity, naming the identity's lowest id so far as its original.
+
+    The stream's state holds that id. The stored tables are read only in a batch in which an original is displaced.
+    """
     job = StreamJob(spark, "duplicate_applications", inbox_dir, out_dir, pace)
     arrivals = identities(job.source(CANDIDATES))
+    totals = arrivals.groupBy(*IDENTITY).agg(F.min("candidate_id").alias("original_id"), F.count("*").alias("n_seen"))
     past_originals = job.table("originals", arrivals.schema)
     flags = job.table("flags", schema_of(candidate_id=INTEGER, original_id=INTEGER), ["candidate_id"])
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        arrived = job.hold(batch)
-        incumbents = past_originals.read(before=number).join(_lowest_ids(arrived), list(IDENTITY), "left_semi")
-        contenders = union_all(arrived, job.hold(_lowest_ids(incumbents), "incumbents"))
-        new_flags = job.hold(survivor_map(contenders), "new_flags")
-        # An original that a lower id has displaced hands over the flags that named it.
-        displaced = new_flags.toDF("original_id", "new_original_id")
-        handed_over = lookup_join(flags.read(before=number), displaced, ["original_id"], "candidate_id")
-        corrections = handed_over.select("candidate_id", F.col("new_original_id").alias("original_id"))
-        flags.merge(union_all(new_flags, corrections).distinct(), number)
-        past_originals.merge(arrived.join(new_flags, "candidate_id", "left_anti"), number)
-
-    job.run(arrivals, write_batch)
+        batch = job.hold(batch)
+        is_new_original = F.min("candidate_id") == F.min("original_id")
+        originals = batch.groupBy(*IDENTITY).agg(
+            F.min("original_id").alias("original_id"),
+            (is_new_original & (F.max("n_seen") > F.count("candidate_id"))).alias("displaces"),
+        )
+        originals = job.hold(originals, "originals")
+        arrived = batch.where(F.isnotnull("candidate_id")).select(arrivals.columns)
+        arrived = lookup_join(arrived, originals, IDENTITY, "candidate_id")
+        changes = [arrived.where("candidate_id != original_id")]
+        if not (displacing := originals.where("displaces")).isEmpty():
+            deposed = past_originals.read(before=number).join(displacing, list(IDENTITY))
+            deposed = job.hold(deposed.where("candidate_id != original_id").select(flags.schema.names), "deposed")
+            # A deposed original hands over the flags that named it.
+            heirs = deposed.toDF("original_id", "heir_id")
+            handed_over = lookup_join(flags.read(before=number), heirs, ["original_id"], "candidate_id")
+            changes += [deposed, handed_over.withColumn("original_id", F.col("heir_id"))]
+        flags.merge(union_all(*changes).select(flags.schema.names).distinct(), number)
+        past_originals.merge(arrived.where("candidate_id = original_id"), number)
+
+    job.run(union_all(arrivals, totals), write_batch)
     return flags.read()
 
 
-def _lowest_ids(applications: DataFrame) -> DataFrame:
-    return applications.groupBy(*IDENTITY).agg(F.min("candidate_id").alias("candidate_id"))
-
-
 def overdue_feedback(
     spark: SparkSession,
     inbox_dir: str,
@@ -65,28 +73,37 @@ def overdue_feedback(
 ) -> DataFrame:
     """Keep the panels without a scorecard in the seven days from their entry; return those due by `as_of`.
 
-    A scorecard that was submitted in time clears its panels however late it arrives.
+    A scorecard that was submitted in time clears its panels however late it arrives. Panels and feedback are stored
+    by seven-day period, and a batch opens only the periods around its own rows.
     """
     job = StreamJob(spark, "overdue_feedback", inbox_dir, out_dir, pace)
     panels = entries(job.source(STAGE_EVENTS), [stages.panel]).select(
         "event_id", "candidate_id", "owner", timestamp_of(F.col("entered") + _GRACE).alias("due_at"), "entered"
     )
+    panels = panels.withColumn("period", F.floor(F.col("entered") / _GRACE))
     submissions = where_readable(job.source(SCORECARDS), submitted="submitted_at").select("candidate_id", "submitted")
-    unanswered = job.table("unanswered_panels", panels.schema, ["event_id"])
-    feedback = job.table("feedback", _feedback_periods(submissions).schema)
+    unanswered = job.table("unanswered_panels", panels.schema, ["period", "event_id"], by="period")
+    feedback = job.table("feedback", _feedback_periods(submissions).schema, by="period")
 
     def write_batch(batch: DataFrame, number: int) -> None:
         arrived = job.hold(batch)
         new_panels = arrived.where(F.isnotnull("entered"))
         new_feedback = job.hold(_feedback_periods(arrived.where(F.isnotnull("submitted"))), "feedback")
         feedback.merge(new_feedback, number)
-        waiting = unanswered.read(before=number)
-        cleared = union_all(_answered(new_panels, feedback.read()), _answered(waiting, new_feedback)).distinct()
-        changes = new_panels.join(cleared.withColumn(DELETED, F.lit(True)), "event_id", "full")
+        waiting = _in_periods(unanswered.read(before=number), new_feedback, also=-1)
+        known_feedback = union_all(_in_periods(feedback.read(before=number), new_panels, also=1), new_feedback)
+        cleared = union_all(_answered(new_panels, known_feedback), _answered(waiting, new_feedback)).distinct()
+        changes = new_panels.join(cleared.withColumn(DELETED, F.lit(True)), unanswered.keys, "full")
         unanswered.merge(changes.fillna(False, DELETED), number)
 
     job.run(union_all(panels, submissions), write_batch)
-    return unanswered.read().where(F.col("entered") <= seconds_at(as_of) - _GRACE).drop("entered")
+    return unanswered.read().where(F.col("entered") <= seconds_at(as_of) - _GRACE).drop("entered", "period")
+
+
+def _in_periods(stored: DataFrame, rows: DataFrame, also: int) -> DataFrame:
+    """The stored rows of the periods of `rows`, which the calendar bounds, and of those `also` further on."""
+    periods = {row["period"] + step for row in rows.select("period").distinct().collect() for step in (0, also)}
+    return stored.where(F.col("period").isin(sorted(periods)))
 
 
 def _feedback_periods(submissions: DataFrame) -> DataFrame:
@@ -96,7 +113,7 @@ def _feedback_periods(submissions: DataFrame) -> DataFrame:
 
 
 def _answered(panels: DataFrame, periods: DataFrame) -> DataFrame:
-    """The `event_id` of the panels that got feedback in time.
+    """The `period` and `event_id` of the panels that got feedback in time.
 
     That time is the end of one period and the start of the next. So if it holds any submission, it holds the last
     of the one or the first of the other.
@@ -104,4 +121,5 @@ def _answered(panels: DataFrame, periods: DataFrame) -> DataFrame:
     entered, due = F.col("entered"), F.col("entered") + _GRACE
     looking = panels.withColumn("period", F.explode(F.array(F.floor(entered / _GRACE), F.floor(due / _GRACE))))
     met = lookup_join(looking, periods, ["candidate_id", "period"], "event_id")
-    return met.where(F.col("last").between(entered, due) | F.col("first").between(entered, due)).select("event_id")
+    in_time = met.where(F.col("last").between(entered, due) | F.col("first").between(entered, due))
+    return in_time.select(F.floor(entered / _GRACE).alias("period"), "event_id")

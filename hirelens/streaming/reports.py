@@ -6,7 +6,7 @@ So a batch costs what its own events cost, however long the history has grown.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.frames import added_up, empty_frame
@@ -17,7 +17,7 @@ from hirelens.schemas import STAGE_EVENTS
 from hirelens.sources.store import Store
 from hirelens.stages import STAGES, StageModel, Step
 from hirelens.streaming.firsts import Firsts
-from hirelens.streaming.runner import CATCH_UP, Pace, StreamJob
+from hirelens.streaming.runner import CATCH_UP, Pace, StreamJob, narrowed_to
 
 
 def current_stage(spark: SparkSession, inbox_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -54,12 +54,14 @@ def role_funnel(
     """Keep each role's funnel. A step counts for the role that the inbox's store has when it is first reached."""
     job = StreamJob(spark, "role_funnel", inbox_dir, out_dir, pace)
     store = Store(spark, inbox_dir)
-    firsts = _first_entries(["candidate_id"], stages.funnel)
+    firsts = _first_entries(["candidate_id"], stages.funnel, is_newcomer=F.lit(True))
+    has_news = F.greatest("is_newcomer", *(step.name for step in stages.funnel))
     no_events = empty_frame(spark, STAGE_EVENTS.schema)
     report = job.table("report", funnel.role_funnel_metrics(no_events, store.candidates, stages=stages).schema)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        gains = funnel.with_group(firsts.within(batch), store.candidates).groupBy("target_role")
+        news = job.hold(firsts.within(batch).where(has_news))
+        gains = funnel.with_group(news, narrowed_to(store.candidates, news, "candidate_id")).groupBy("target_role")
         gains = gains.agg(*(F.count_if(step.name).alias(f"n_{step.name}") for step in stages.funnel))
         counts = added_up(["target_role"], report.read(before=number).select(gains.columns), gains)
         report.replace(funnel.with_conversion(counts, stages=stages), number)
@@ -68,5 +70,5 @@ def role_funnel(
     return funnel.widest_first(report.read(), stages=stages)
 
 
-def _first_entries(keys: Sequence[str], steps: Sequence[Step]) -> Firsts:
-    return Firsts(keys, {step.name: F.col("stage_name").isin(*step.labels) for step in steps})
+def _first_entries(keys: Sequence[str], steps: Sequence[Step], **others: Column) -> Firsts:
+    return Firsts(keys, {step.name: F.col("stage_name").isin(*step.labels) for step in steps} | others)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelens.schemas import Table
@@ -40,6 +41,19 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# A batch with up to this many keys has them broadcast.
+BROADCAST_KEYS = 4_000_000
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that may have one of a held batch's integer keys, found without shuffling them.
+
+    The range of the keys reaches the scan, which can then skip files. A batch too large to broadcast stops at that.
+    """
+    low, high, n_keys = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_range = stored.where(F.col(key).between(low, high))
+    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi") if n_keys <= BROADCAST_KEYS else in_range
+
 
 class StreamJob:
     """One stream from the landing folders `<inbox_dir>/<table>.parquet` to tables under `<out_dir>/<name>`.
@@ -65,8 +79,8 @@ class StreamJob:
         parent, name = path.rsplit("/", 1)
         return self.spark.readStream.schema(table.schema).options(**limit).parquet(f"{parent}/{{{name}}}")
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: StructType, keys: Sequence[str] = (), by: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition_by=by)
 
     def hold(self, rows: DataFrame, name: str = "batch") -> DataFrame:
         """Store rows that this batch reads more than once, in place of those that the batch before held as `name`.
