@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.frames import empty_frame, union_all
 from hirelens.functions.times import day_number
-from hirelens.operators import changes, funnel, weekly_changes
+from hirelens.operators import changes, weekly_changes
 from hirelens.operators.constraints import lacks_required
 from hirelens.schemas import CANDIDATE_FEED, CANDIDATES, EVENT_FEED, STAGE_EVENTS, Table
 from hirelens.session import in_parallel

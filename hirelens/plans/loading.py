@@ -15,7 +15,7 @@ from hirelens.schemas import CANDIDATES, CSV_RECORDS, INTEGER, STORED_TABLES, TE
 from hirelens.session import in_parallel
 from hirelens.sources.csv_files import publish_csv
 from hirelens.sources.deliveries import read_delivery
-from hirelens.sources.scratch import materialize, materialize_measured
+from hirelens.sources.scratch import materialize, materialize_measured, scratch_scope
 from hirelens.sources.store import Store
 from hirelens.sources.versioned import Version, VersionedTable, new_origin
 
@@ -45,8 +45,9 @@ class StagedLoad:
 
     def __init__(self, store: Store, csv_dir: str, tables: Sequence[Table] = STORED_TABLES):
         self._store = store
-        delivery = read_delivery(store.spark, csv_dir, tables)
-        staged = in_parallel(store.spark, lambda table: self._stage(table, delivery), tables)
+        with scratch_scope():
+            delivery = read_delivery(store.spark, csv_dir, tables)
+            staged = in_parallel(store.spark, lambda table: self._stage(table, delivery), tables)
         self.staged = {table.name: result for table, result in zip(tables, staged)}
         self.tables = {table.name: self._future_rows(table) for table in STORED_TABLES}
         self.is_sound = not constraints.constraint_violations(self.tables).agg(F.sum("n")).first()[0]
@@ -88,7 +89,7 @@ def load_tables(spark: SparkSession, csv_dir: str, target_dir: str | None = None
     """Replace the five stored tables with a delivery of CSV files, unless any row breaks a constraint.
 
     Returns per table the rows read, their null fields, the rows that break a constraint, and the rows stored by
-    this load, which is 0 everywhere if it was refused.
+    this load, which is 0 everywhere if it was refused. A malformed record fails the load, naming its file and line.
     """
     store = Store.or_scratch(spark, target_dir)
     load = StagedLoad(store, csv_dir)

@@ -10,6 +10,7 @@ that cannot lie inside a quoted field. Those few lines are paired by their numbe
 
 import re
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,22 +26,20 @@ _EXTENSIONS = ".{csv,csv.gz}"
 _OF_FILE = ("table_name", "file_name", "header_line")
 
 
-def _patterns(spark: SparkSession, folder: str, tables: Sequence[Table] | None) -> list[str]:
-    """Where the files are: `<name>.csv`, `<name>_<part>.csv` or `<name>/*.csv`, gzipped or not."""
-    files, found = Files(spark), []
-    wanted = {table.name: table.names for table in tables} if tables else {"any table": ["[^._]*"]}
-    for what, names in wanted.items():
-        stems = [stem for name in names for stem in (name, f"{name}/[^._]*", *([f"{name}_*"] if tables else []))]
-        present = [pattern for stem in stems if files.any_match(pattern := f"{folder}/{stem}{_EXTENSIONS}")]
-        if not present:
-            raise FileNotFoundError(f"the delivery at {folder} has no CSV file for {what}")
-        found += present
+def _patterns(files: Files, folder: str, table: Table | None) -> list[str]:
+    """Where a table's files are, or any table's: `<name>.csv`, `<name>_<part>.csv` or `<name>/*.csv`."""
+    names = table.names if table else ["[^._]*"]
+    stems = [stem for name in names for stem in (name, f"{name}/[^._]*", *([f"{name}_*"] if table else []))]
+    found = [pattern for stem in stems if files.any_match(pattern := f"{folder}/{stem}{_EXTENSIONS}")]
+    if not found:
+        raise FileNotFoundError(f"the delivery at {folder} has no CSV file for {table.name if table else 'any table'}")
     return found
 
 
 def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
     """Changes whenever a delivered file is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").load(_patterns(spark, folder, STORED_TABLES))
+    patterns = [pattern for table in STORED_TABLES for pattern in _patterns(Files(spark), folder, table)]
+    listing = spark.read.format("binaryFile").load(patterns)
     return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
@@ -50,16 +49,23 @@ def read_delivery(spark: SparkSession, folder: str, tables: Sequence[Table] | No
     Record ids rise by table, file name and line, and empty lines between records are skipped. With `tables`, only
     their files are read, and each must have files with a header of distinct names. Without, every file is read.
     """
-    patterns = _patterns(spark, folder, tables)
-    if tables and (empty := Files(spark).first_empty(patterns)):
+    files = Files(spark)
+    patterns = {table and table.name: _patterns(files, folder, table) for table in tables or [None]}
+    if tables and (empty := files.first_empty([*chain(*patterns.values())])):
         raise ValueError(f"{empty} needs a header of distinct column names")
-    lines, found = materialize_measured(_lines(spark, patterns), n_opening=F.count_if("opens"))
+    lines = union_all(*(_lines(spark, own).withColumn("read_for", F.lit(name or "")) for name, own in patterns.items()))
+    # A task reads a block's lines in order, so their positions count up.
+    lines = lines.withColumn("position", F.monotonically_increasing_id())
+    lines, found = materialize_measured(lines, n_opening=F.count_if("opens"))
     unsound = F.when(~csv_fields.is_sound_header("header_line"), F.col("file"))
     blocks, faults = materialize_measured(_blocks(lines, Files(spark).qualified(folder)), file=F.min(unsound))
     if tables and faults["file"]:
         raise ValueError(f"{faults['file']} needs a header of distinct column names")
 
     numbered = lines.join(blocks, ["file", "block"]).withColumn("record_id", F.col("position") + F.col("to_record_id"))
+    if tables:
+        # The same name, but stored with the lines, so that a filter on the table skips the others' lines.
+        numbered = numbered.withColumn("table_name", F.col("read_for"))
     body = numbered.withColumn("line_no", F.col("record_id") - F.col("ids_before_file")).where(F.col("line_no") > 1)
     records = _joined(body) if found["n_opening"] else body.withColumn("n_lines", F.lit(1).cast("long"))
     records = records.where(~F.col("text").isin("", "\r")).withColumn("record_line", _without_line_end("text"))
@@ -71,11 +77,10 @@ def _without_line_end(text: str) -> Column:
 
 
 def _lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    """Each line, with a `position` that counts up within its file's `block`, and what its quotes allow."""
+    """Each line, with the `block` of its file that one task read, and what its quotes allow."""
     lines = spark.read.text(patterns, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("text"),
     )
     text, is_odd = F.col("text"), F.col("is_odd")
@@ -144,18 +149,18 @@ def _longer_records(lines: DataFrame) -> DataFrame:
 
 def _joined(lines: DataFrame) -> DataFrame:
     """The lines, with those that make up one record joined under the first one's numbers."""
-    every_line = F.explode(F.sequence("record_id", "last")).alias("record_id")
-    parts = materialize(_longer_records(lines).select(F.col("record_id").alias("first"), every_line))
-    in_order = F.sort_array(F.collect_list(F.struct("record_id", "text")))
-    longer = (
-        lines.join(parts, "record_id")
-        .groupBy("first", *_OF_FILE)
-        .agg(
-            F.array_join(in_order["text"], "\n").alias("text"),
-            F.min("line_no").alias("line_no"),
-            F.count("*").alias("n_lines"),
-        )
+    runs = _longer_records(lines).withColumnRenamed("record_id", "first")
+    ends = runs.select("first", F.explode(F.array("first", "last")).alias("record_id"))
+    between = F.explode(F.sequence(F.col("first") + 1, F.col("last") - 1)).alias("record_id")
+    # Few lines lie between two others of a record, so Spark can usually broadcast their numbers to the bulk.
+    inner = materialize(runs.where("last > first + 1").select("first", between))
+    possible_ends, bulk = lines.where("opens OR closes"), lines.where("NOT opens AND NOT closes")
+    parts = union_all(possible_ends.join(ends, "record_id", "left"), bulk.join(inner, "record_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = parts.groupBy(F.coalesce("first", "record_id").alias("record_id"), *_OF_FILE).agg(
+        F.array_join(in_order["text"], "\n").alias("text"),
+        F.min("line_no").alias("line_no"),
+        F.count("*").alias("n_lines"),
     )
-    single = lines.join(parts, "record_id", "left_anti").select("record_id", *_OF_FILE, "text", "line_no")
-    longer = materialize(longer.withColumnRenamed("first", "record_id"))
-    return union_all(single.withColumn("n_lines", F.lit(1)), longer)
+    single = bulk.join(inner, "record_id", "left_anti").select("record_id", *_OF_FILE, "text", "line_no")
+    return union_all(single.withColumn("n_lines", F.lit(1)), materialize(joined))

@@ -3,7 +3,8 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -69,20 +70,27 @@ def release(*frames: DataFrame) -> None:
             _removers.pop(frame)()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """At the end of the block, free what was materialized in it and is still in the list that this yields."""
+    made = []
+    outer = _intermediates.set(made)
+    try:
+        yield made
+    finally:
+        _intermediates.reset(outer)
+        release(*made)
+
+
 def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator of many steps store its result, and then free all else that it materialized."""
 
     @functools.wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        made, result = [], None
-        outer = _intermediates.set(made)
-        try:
-            with default_settings(rows.sparkSession, LEAN_SETTINGS):
-                computed = operator(rows, *arguments, **options)
-                result = computed if computed in made else materialize(computed)
-        finally:
-            _intermediates.reset(outer)
-            release(*(frame for frame in made if frame is not result))
+        with scratch_scope() as made, default_settings(rows.sparkSession, LEAN_SETTINGS):
+            computed = operator(rows, *arguments, **options)
+            result = computed if computed in made else materialize(computed)
+            made.remove(result)
         _intermediates.get([]).append(result)
         return result
 

@@ -1,6 +1,7 @@
 """Building small tables from dictionaries, and reading results back. A column that a row leaves out is null."""
 
 import csv
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -80,6 +81,17 @@ def read_dataset(folder: Path) -> list[dict]:
     return rows
 
 
+def records_one_by_one(text: str) -> list[tuple]:
+    """The first line, number of lines and text of each record of a CSV file, found by trying every run of lines."""
+    field, lines, found, at = r'(?:"(?:[^"]|"")*"|[^",\n]*)', text.split("\n"), [], 1
+    while at < len(lines):
+        runs = ("\n".join(lines[at:end]).removesuffix("\r") for end in range(at + 1, len(lines) + 1))
+        record = next((run for run in runs if re.fullmatch(f"{field}(?:,{field})*", run)), lines[at].removesuffix("\r"))
+        found += [(at + 1, record.count("\n") + 1, record)] if record else []
+        at += record.count("\n") + 1
+    return found
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order in which they are delivered."""
     return [tuple(row[name] for name in columns or result.columns) for row in result.collect()]

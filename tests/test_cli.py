@@ -59,7 +59,7 @@ def test_a_refresh_stops_at_the_first_failure(spark, tmp_path, capsys):
     assert sorted(folder.name for folder in (tmp_path / "out").iterdir()) == ["stage_aging_report", "stage_metrics"]
 
 
-def test_report_files_keep_their_names_and_outlive_a_failed_export(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
+def test_report_files_outlive_a_failed_export(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
     def publish(store_dir: str) -> int:
         return cli.main(["publish-report-files", store_dir, "--out-dir", str(tmp_path)], spark)
 

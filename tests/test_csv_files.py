@@ -3,7 +3,6 @@
 import gzip
 import itertools
 import random
-import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,7 +14,7 @@ from hirelens.schemas import CANDIDATES, SCORECARDS, STAGE_EVENTS
 from hirelens.sources.csv_files import publish_csv
 from hirelens.sources.deliveries import read_delivery
 from hirelens.sources.store import Store
-from tests.rows import column, frame, read_dataset, tuples, write_delivery, write_store
+from tests.rows import column, frame, read_dataset, records_one_by_one, tuples, write_delivery, write_store
 
 PIECES = ('"', ",", "\\", "\n", "\r", " ", "#", "é")
 HARD_TEXTS = [
@@ -97,16 +96,6 @@ def test_a_badly_quoted_record_refuses_a_load_and_costs_cleaning_only_itself(spa
     assert (counters["candidates_clean"], counters["malformed_records"], sum(counters.values())) == (4, 1, 5)
 
 
-def records_one_by_one(text: str) -> list[tuple]:
-    field, lines, found, at = r'(?:"(?:[^"]|"")*"|[^",\n]*)', text.split("\n"), [], 1
-    while at < len(lines):
-        runs = ["\n".join(lines[at:end]).removesuffix("\r") for end in range(at + 1, len(lines) + 1)]
-        record = next((run for run in runs if re.fullmatch(f"{field}(?:,{field})*", run)), runs[0])
-        found += [(at + 1, record.count("\n") + 1, record)] if record else []
-        at += record.count("\n") + 1
-    return found
-
-
 def test_any_text_is_cut_into_the_records_that_a_sequential_reader_finds(spark, tmp_path):
     draws, parts = random.Random(0), ['"', '"', ",", "\n", "\n", "\r\n", '"\n', "é", "a few more words"]
     texts = {f"part {n}+%20.csv": "a,b\n" + "".join(draws.choices(parts, k=900)) for n in range(4)}

@@ -117,11 +117,12 @@ def test_an_unreadable_entry_opens_no_untouched_week_and_a_stopped_update_is_red
     feeds.weekly_metrics_incremental(spark, folder, folder)
     (untouched,) = tmp_path.glob("weekly_ledger/*/week=202501/*.parquet")
     untouched.write_bytes(b"damaged for the test, so that reading it would fail")
-    write_parquet(tmp_path / "event_feed.parquet", EVENT_FEED, [message(1, 1, 1, event_id=2, **stay(2, "Panel", "tbd"))])
+    feed_file = tmp_path / "event_feed.parquet"
+    write_parquet(feed_file, EVENT_FEED, [message(1, 1, 1, event_id=2, **stay(2, "Panel", "tbd"))])
     crash_once(monkeypatch, VersionedTable, "publish", after_calls=2)
     with pytest.raises(Crash):
         feeds.weekly_metrics_incremental(spark, folder, folder)
-    write_parquet(tmp_path / "event_feed.parquet", EVENT_FEED, [message(2, 1, 1, event_id=3, **stay(3, "Offer", "tbd"))])
+    write_parquet(feed_file, EVENT_FEED, [message(2, 1, 1, event_id=3, **stay(3, "Offer", "tbd"))])
     report = feeds.weekly_metrics_incremental(spark, folder, folder)
     assert tuples(report, "year_week", "interview", "offer") == [(None, 0, 1), ("2025-01", 1, 0), ("2025-02", 1, 0)]
 

@@ -41,7 +41,13 @@ EXAMPLES = {
         [(1, 0, 0, 0, 1, 0, 1, 1, 0), (9, 0, 0, 0, 0, 0, 0, 0, 0)],
     ),
     audits.missing_prerequisites: (
-        {"stage_events": [stay(1, "Hired"), stay(1, "Panel"), stay(2, "Contacted", day(1)), stay(2, "Sourced", day(9))]},
+        {
+            "stage_events": [
+                *(stay(1, label) for label in ("Hired", "Panel")),
+                stay(2, "Contacted", day(1)),
+                stay(2, "Sourced", day(9)),
+            ]
+        },
         [(1, "hired", "offer"), (1, "interview", "screen")],
     ),
     conversion.funnel_cube: (
@@ -311,7 +317,12 @@ EXAMPLES = {
     cleanup.event_facts: (
         {
             "candidates": [{"target_role": " A", "owner": "Ivo"}],
-            "stage_events": [stay(1, "X", day(5), day(4)), stay(1, "Hired", "tbd"), stay(1, "InvalidStage"), stay(9, "X")],
+            "stage_events": [
+                stay(1, "X", day(5), day(4)),
+                stay(1, "Hired", "tbd"),
+                stay(1, "InvalidStage"),
+                stay(9, "X"),
+            ],
         },
         [
             (1, 1, "X", None, " A", None, datetime(2025, 1, 5), datetime(2025, 1, 4), date(2025, 1, 5), "2025-00", -1),
@@ -340,7 +351,12 @@ EXAMPLES = {
     ),
     # The broken records of the next two are made up for the test.
     loading.csv_file_audit: (
-        {"csv_records": raw("market_map", "notes,Z,company", '"a,b",c,d', "a", "a,b,c,d", 'a"') + raw("x", "b,a", "1,2")},
+        {
+            "csv_records": [
+                *raw("market_map", "notes,Z,company", '"a,b",c,d', "a", "a,b,c,d", 'a"'),
+                *raw("x", "b,a", "1,2"),
+            ]
+        },
         [
             ("market_map", "a.csv", "notes,Z,company", 4, 2, 1)
             + ("est_comp_high,est_comp_low,hiring_signal,location,role_family", "Z"),
@@ -353,7 +369,11 @@ EXAMPLES = {
                 "candidates", "years_experience,full_name,candidate_id", ' 3.5 ," A ""B""",7', '95k,"NA",-7', '1,"A'
             )
         },
-        [(1, False, 7, ' A "B"', None, None, None, 3.5, *[None] * 6), (2, False, *[None] * 12), (3, True, *[None] * 12)],
+        [
+            (1, False, 7, ' A "B"', None, None, None, 3.5, *[None] * 6),
+            (2, False, *[None] * 12),
+            (3, True, *[None] * 12),
+        ],
     ),
 }
 
