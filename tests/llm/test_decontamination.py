@@ -34,7 +34,8 @@ def brute_force(texts: dict, items: list[tuple]) -> dict:
 
 def test_ten_shared_words_hit_and_nine_do_not(spark):
     item = prose(1, 30).split()
-    texts = {1: "own " + ", ".join(item[3:13]).upper(), 2: " ".join(item[3:12]), 3: " ".join([*item, "own", *item[:10]])}
+    texts = {1: "own " + ", ".join(item[3:13]).upper(), 2: " ".join(item[3:12])}
+    texts[3] = " ".join([*item, "own", *item[:10]])
     items = benchmark(spark, [(7, " ".join(item))])
     found = by_id(contamination(documents(spark, texts), items), "n_hit", "spans", "item_ids")
     assert found == {1: (10, [(1, 11)], [7]), 2: (0, [], []), 3: (40, [(0, 30), (31, 41)], [7])}
@@ -57,7 +58,9 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
 
 def test_odd_rows_and_no_rows(spark):
     tail = " ".join(ODD_TEXTS[6].split()[-12:])
-    items = [(1, "One!"), (1, "One!"), (2, None), (3, "..."), (None, "1234"), (4, tail), (5, "STRAßE ΟΔΟΣ"), (6, "οδος")]
-    assert by_id(contamination(odd_documents(spark), benchmark(spark, items)), *COLUMNS) == brute_force(ODD_TEXTS, items)
+    items = [(1, "One!"), (1, "One!"), (2, None), (3, "..."), (None, "1234"), (4, tail)]
+    items += [(5, "STRAßE ΟΔΟΣ"), (6, "οδος")]
+    found = contamination(odd_documents(spark), benchmark(spark, items))
+    assert by_id(found, *COLUMNS) == brute_force(ODD_TEXTS, items)
     assert by_id(contamination(documents(spark, {1: "a b"}), benchmark(spark, [])), *COLUMNS) == {1: (2, 0, [])}
     assert contamination(documents(spark, {}), benchmark(spark, items)).count() == 0

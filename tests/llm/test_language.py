@@ -20,7 +20,8 @@ def model(spark) -> LanguageModel:
 
 
 def test_a_language_has_centroids_for_each_script_and_others_are_rejected(spark, model):
-    texts = {n: spelled(n, letters) * 3 for n, letters in enumerate(["aeioulmnst", "zkrvpdgyhw", "абвгдежзик", "αβγδεζηθικ"])}
+    scripts = ["aeioulmnst", "zkrvpdgyhw", "абвгдежзик", "αβγδεζηθικ"]
+    texts = {n: spelled(1_000 + n, letters) for n, letters in enumerate(scripts)}
     assert by_id(model.identify(documents(spark, texts)), "lang") == {0: "one", 1: "two", 2: "two", 3: "und"}
     assert set(model.languages) == {"one", "two"} and model.languages.count("two") > 1
 

@@ -24,17 +24,13 @@ def brute_force(texts: dict, rules: TemplateRules) -> dict[int, str]:
         templates[place] = tuple(field[2] if len(support[field]) >= least_fixed else b"<*>" for field in fields)
         users[templates[place]].add(place[0])
     dropped = {place for place, template in templates.items() if len(users[template]) >= rules.min_documents}
-    return {
-        doc_id: "\n".join(line for number, line in enumerate((text or "").split("\n")) if (doc_id, number) not in dropped)
-        for doc_id, text in texts.items()
-    }
+    lines = {n: enumerate((text or "").split("\n")) for n, text in texts.items()}
+    return {n: "\n".join(line for number, line in own if (n, number) not in dropped) for n, own in lines.items()}
 
 
 def test_variable_fields_are_generalised_with_or_without_digits(spark):
-    texts = {
-        n: f"Posted by {prose(n, 1, 10**6)} in the forum at {n}:30\n{prose(n, 20)}\n\nPosted by a guest who is not known"
-        for n in range(6)
-    }
+    footer = "Posted by a guest who is not known"
+    texts = {n: f"Posted by {prose(n, 1, 10**6)} in the forum at {n}:30\n{prose(n, 20)}\n\n{footer}" for n in range(6)}
     found = recurring_lines(documents(spark, texts)).select("line_no", "template", "n_documents").distinct().collect()
     assert sorted(map(tuple, found)) == [
         (0, "Posted by <*> in the forum at <*>", 6),

@@ -85,13 +85,15 @@ def test_a_hot_length_and_clashing_columns(spark, as_on_a_cluster):
 
 
 def test_the_sample_is_packed_tightly(spark, sample_dir):
-    packed, expected = queries.packed_sequences(spark, sample_dir).collect(), expected_pieces(sample_texts(sample_dir), 4096)
+    packed = queries.packed_sequences(spark, sample_dir).collect()
+    expected = expected_pieces(sample_texts(sample_dir), 4096)
     assert sorted(piece[:5] for piece in packed) == sorted((*key, zlib.crc32(ids)) for key, ids in expected.items())
     assert count_gapless_sequences(packed, 4096) <= math.ceil(sum(piece.length for piece in packed) / 4096) + 1
 
 
 def test_odd_rows_and_no_rows(spark):
-    packed, expected = pack_pieces(cut_pieces(odd_documents(spark), word_vocabulary(), 512), 512), expected_pieces(ODD_TEXTS, 512)
+    packed = pack_pieces(cut_pieces(odd_documents(spark), word_vocabulary(), 512), 512)
+    expected = expected_pieces(ODD_TEXTS, 512)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     assert sorted(piece[:5] for piece in pieces) == sorted((*key, ids) for key, ids in expected.items())
     sequences = build_sequences(packed).orderBy("sequence_id").collect()

@@ -38,5 +38,6 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
 
 
 def test_no_documents_give_no_pieces(spark, corpus_dir):
-    pq.write_table(pa.schema({"doc_id": pa.int64(), "text": pa.string()}).empty_table(), f"{corpus_dir}/documents.parquet")
+    nothing = pa.schema({"doc_id": pa.int64(), "text": pa.string()}).empty_table()
+    pq.write_table(nothing, f"{corpus_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus_dir).count() == 0

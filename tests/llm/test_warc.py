@@ -12,7 +12,8 @@ from hirelens.llm.warc import ArchiveLayout, read_archives, resolve_revisits, wr
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, sample_texts
 
 # The records in this file, the damaged ones too, are made up for the tests.
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;note=x\r\nhello\r\nA\r\n\r\nWARC/1.1\r\n0\r\nEnd: 1\r\n\r\n"
+HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+MESSAGE = HEAD + b"5;note=x\r\nhello\r\nA\r\n\r\nWARC/1.1\r\n0\r\nEnd: 1\r\n\r\n"
 PARTS = (MESSAGE[:20], MESSAGE[20:50], MESSAGE[50:])
 
 
@@ -32,7 +33,9 @@ def segments(origin: str, parts: tuple = PARTS, total: int = len(MESSAGE)) -> li
     return [segment(origin, n, part, total if n == len(parts) else None) for n, part in enumerate(parts, start=1)]
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nhel", b"3\r\nhello\r\n0\r\n\r\n", b"x\r\n", b"1\r\na\r\n", b"f" * 30 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nhel", b"3\r\nhello\r\n0\r\n\r\n", b"x\r\n", b"1\r\na\r\n", b"f" * 30 + b"\r\n"]
+)
 def test_broken_chunks_are_refused(body):
     with pytest.raises(FramingError):
         dechunked(body)
@@ -81,13 +84,15 @@ def test_the_sample_survives_the_round_trip(spark, sample_dir):
     payloads = {n: html.encode() for n, html in sample_texts(sample_dir, "pages", ("page_id", "html")).items()}
     result = queries.archived_pages(spark, sample_dir)
     assert by_id(result, "payload_bytes", "payload_digest", "status", key="page_id") == {
-        n: (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "complete") for n, data in payloads.items()
+        n: (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "complete")
+        for n, data in payloads.items()
     }
     assert result.where("n_segments > 1").count() > 0
 
 
 def test_odd_rows_and_no_rows(spark, tmp_path):
-    write_archives(as_pages(odd_documents(spark)), f"{tmp_path}/odd rows", ArchiveLayout(segment_bytes=70, chunk_bytes=33))
+    layout = ArchiveLayout(segment_bytes=70, chunk_bytes=33)
+    write_archives(as_pages(odd_documents(spark)), f"{tmp_path}/odd rows", layout)
     records = resolve_revisits(read_archives(spark, f"{tmp_path}/odd rows"), "payload")
     assert by_id(records, "payload", "original_page_id", key="page_id") == {
         n: ((text or "").encode(), {-(2**63): 7, -5: 0, 2: 4}.get(n)) for n, text in ODD_TEXTS.items()
