@@ -113,24 +113,35 @@ class _Steps:
         data, offsets = arrays.flat_bytes(documents["text"])
         starts, n_windows, anchors = self._runs(data, offsets)
         n_documents = self.census.look_up(shared_anchors, anchors)
-        is_crowded = n_documents >= self.crowded_from
-        longest = np.where(is_crowded, 1, self._longest_run)
-        runs, skips, n_windows = arrays.pieces_of(np.where(n_documents > 0, n_windows, 0), longest)
-        starts, keys, crowded = starts[runs] + skips, anchors[runs], np.flatnonzero(is_crowded[runs])
+        runs, skips, n_windows = arrays.pieces_of(np.where(n_documents > 0, n_windows, 0), self._longest_run)
+        starts, anchors = starts[runs] + skips, anchors[runs]
+        excerpts = self._folded_excerpts(documents, starts, n_windows, anchors)
+
+        is_crowded = (n_documents[runs] >= self.crowded_from) & ~excerpts["is_copy"]
+        windows = arrays.ranges(starts[is_crowded], n_windows[is_crowded])
+        hashes = np.zeros(len(windows), np.uint64)
         for skip in (*range(0, self.length - 8, 8), self.length - 8):
-            keys[crowded] = arrays.mixed(keys[crowded] ^ arrays.overlapping_words(data)[starts[crowded] + skip])
+            hashes = arrays.mixed(hashes ^ arrays.overlapping_words(data)[windows + skip])
+        singles = self._folded_excerpts(documents, windows, np.ones_like(windows), hashes)
+
+        excerpts, keys = np.concatenate([excerpts[~is_crowded], singles]), np.append(anchors[~is_crowded], hashes)
+        # A copy is settled already. Only its place travels on, in the one bundle that a block sends to itself.
+        targets = np.where(excerpts["is_copy"], block, self.census.post.target_of(keys))
+        return self.census.post.send(excerpts, targets, block)
 
+    def _folded_excerpts(
+        self, documents: pa.Table, starts: np.ndarray, n_windows: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
+        data, offsets = arrays.flat_bytes(documents["text"])
         excerpts, owners = np.empty(len(starts), self._excerpt), np.searchsorted(offsets, starts, side="right") - 1
         excerpts["doc_id"], excerpts["start"] = documents["doc_id"].to_numpy()[owners], starts - offsets[owners]
         excerpts["bucket"], excerpts["content"][:, 0] = keys.astype(np.uint16), n_windows
         width = excerpts["content"].shape[1] - 1
         masks = np.tri(self._longest_run + 1, width, self.length - 2, np.uint8)
         excerpts["content"][:, 1:] = sliding_window_view(np.pad(data, (0, width)), width)[starts] * masks[n_windows]
-
-        # A copy is settled already. Only its place travels on, in the one bundle that a block sends to itself.
-        is_copy, post = _copies_of_earlier(excerpts), self.census.post
-        excerpts["is_copy"], excerpts["content"][is_copy, 1:] = is_copy, _NEVER_IN_UTF_8
-        return post.send(excerpts, np.where(is_copy, block, post.target_of(keys)), block)
+        excerpts["is_copy"] = _copies_of_earlier(excerpts)
+        excerpts["content"][excerpts["is_copy"], 1:] = _NEVER_IN_UTF_8
+        return excerpts
 
     def find_repeats(self, target: int, bundles: pa.Table) -> pa.Table:
         excerpts, blocks = self.census.post.receive(bundles, self._excerpt)
