@@ -108,7 +108,9 @@ def _document_frequencies(texts: DataFrame, name: str) -> DataFrame:
 
 def _find_cues(texts: DataFrame, examples: DataFrame, example_share: float) -> pa.Table:
     """Each `slot` that is too frequent in the examples for chance, with the log-likelihood ratio as `evidence`."""
-    counts = _document_frequencies(examples, "seen").join(_document_frequencies(texts, "n_documents"), "slot")
+    # Where the examples are a tiny share of the corpus, one sighting of any rare word would look significant.
+    recurring = _document_frequencies(examples, "seen").where("seen > 1")
+    counts = recurring.join(_document_frequencies(texts, "n_documents"), "slot")
     seen, others = F.col("seen"), F.col("n_documents") - F.col("seen")
     share = seen / F.col("n_documents")
     rest = F.when(others > 0, others * F.log((1 - share) / F.lit(max(1 - example_share, 1e-12)))).otherwise(0)
