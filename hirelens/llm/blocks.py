@@ -18,7 +18,7 @@ from hirelens.llm.kernels.arrays import places_in, run_offsets, sorted_sets
 from hirelens.llm.tasks import ship_library
 from hirelens.session import shuffle_partitions
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 MOST_DIRECT_BLOCKS = 1_024
 BUNDLES = "target int, source int, n_records int, width int, payload binary"
 

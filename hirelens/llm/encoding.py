@@ -5,7 +5,6 @@ Between operators, a document's `token_ids` are one binary value of little-endia
 
 import functools
 import itertools
-import json
 import os
 import string
 from dataclasses import dataclass
@@ -117,9 +116,9 @@ def _encoder(path: str) -> _TextEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_text, model = _TextEncoder(tokenizer), json.loads(tokenizer.to_str())["model"]
+    by_text, word_end = _TextEncoder(tokenizer), getattr(tokenizer.model, "end_of_word_suffix", None)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not model.get("end_of_word_suffix") or any(len(token.split()) != 1 or token[0] != "<" for token in added):
+    if not word_end or any(len(token.split()) != 1 or token[0] != "<" for token in added):
         return by_text
     by_word = _WordEncoder(tokenizer)
     probe = pa.array([f"{letter}a{letter}{_STOPS} {letter}.{string.whitespace}It's 42" for letter in _LATIN_LETTERS])

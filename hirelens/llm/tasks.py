@@ -19,7 +19,7 @@ from hirelens.llm.kernels.arrays import bounded_slices
 from hirelens.sources.files import Files
 from hirelens.sources.scratch import scratch_folder
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _supplied_contexts = WeakSet()
 
@@ -38,9 +38,19 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def return_memory() -> None:
+    """Give back what the allocators hold on to, since a worker lives on beside its executor after the task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str) -> DataFrame:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        return_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,6 +58,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, end in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch.slice(begin, end - begin)
+        return_memory()
 
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
