@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from hirelens.scale.hot_groups import HotGroups, lookup_join
 from hirelens.sources.scratch import materialize
 
+# Groups of copies and shared lines are spread over tasks from about this many rows on.
+HOT_ROWS = 250
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(corpus_dir).rstrip('/')}/{name}.parquet")
@@ -30,6 +34,11 @@ def texts_of(documents: DataFrame, *carried: str) -> DataFrame:
     return one_per_id(documents.select(F.col("doc_id").cast("long"), text, *carried))
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join stored `rows`, of which any share may have one `key`, to a `lookup` that has each key once."""
+    return lookup_join(rows, lookup, [key], spread_by, how, HotGroups.find(rows, [key], HOT_ROWS))
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, each once and with all its columns, whose `doc_id` is not in `dropped`.
 

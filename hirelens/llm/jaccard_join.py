@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.blocks import BUNDLES, Blocks, Census
-from hirelens.llm.corpus import texts_of, without
+from hirelens.llm.corpus import HOT_ROWS, spread_join, texts_of, without
 from hirelens.llm.kernels import arrays
 from hirelens.llm.kernels.count_tree import N_GROUPS, CountTree, count_vector, reaches
 from hirelens.llm.kernels.words import Words, word_rule
@@ -59,7 +59,7 @@ def similar_groups(
     open_sets = sets.where(F.isnotnull("digest"))
 
     firsts = open_sets.groupBy("digest").agg(F.min("doc_id").alias("b"))
-    twins = lookup_join(open_sets.select(F.col("doc_id").alias("a"), "digest"), firsts, ["digest"], "a")
+    twins = spread_join(open_sets.select(F.col("doc_id").alias("a"), "digest"), firsts, "digest", "a")
     twins = materialize(twins.select("a", "b"))
     distinct_sets = open_sets.join(twins.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
 
@@ -75,7 +75,7 @@ def similar_groups(
             components = connected_components(components.select("node", "component").toDF("a", "b").union(late_links))
 
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    labels = lookup_join(components, smallest, ["component"], "node").withColumnRenamed("node", "doc_id")
+    labels = spread_join(components, smallest, "component", "node").withColumnRenamed("node", "doc_id")
     labelled = sets.select("doc_id", "n_shingles").join(labels, "doc_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -102,14 +102,14 @@ class _Neighbourhoods:
         entries = materialize(sets.select("doc_id", "rank", weight, "prefix"))
         entries = entries.withColumn("shingle", F.explode("prefix")).drop("prefix")
         centres = entries.groupBy("shingle").agg(F.min("rank").alias("centre"), F.count("*").alias("n_sets"))
-        members = lookup_join(entries, centres.where("n_sets > 1"), ["shingle"], "doc_id")
+        members = spread_join(entries, centres.where("n_sets > 1"), "shingle", "doc_id")
         members = members.select("centre", "doc_id", "rank", "weight").distinct()
         self._members, totals = materialize_measured(members, weight=F.sum("weight"))
         self._n_cells = max(1, math.ceil((totals["weight"] or 0) / cell_shingles))
         sizes = self._members.groupBy("centre").agg(self._slices_for(F.sum("weight")).alias("n_slices"))
         self._sliced, n_sliced = materialize_counted(sizes.where("n_slices > 1"))
         self.any_sliced = n_sliced > 0
-        self._hot = HotGroups.find(self._members, ["centre"]) if n_sliced else HotGroups({})
+        self._hot = HotGroups.find(self._members, ["centre"], HOT_ROWS) if n_sliced else HotGroups({})
 
     def _slices_for(self, weight: Column) -> Column:
         return F.ceil(weight / self._cell_shingles)
