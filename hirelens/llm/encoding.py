@@ -18,7 +18,7 @@ from hirelens.llm.kernels.arrays import list_array, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 400_000
 
 _IDS = pa.list_(pa.uint32())
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))

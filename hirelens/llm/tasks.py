@@ -19,7 +19,7 @@ from hirelens.llm.kernels.arrays import bounded_slices
 from hirelens.sources.files import Files
 from hirelens.sources.scratch import scratch_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _supplied_contexts = WeakSet()
 
