@@ -105,7 +105,7 @@ class Blocks:
         n_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
         count = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
         self.post = Post(count, 1 if count <= MOST_DIRECT_BLOCKS else math.isqrt(count - 1) + 1)
-        self._n_tasks = min(count, max(shuffle_partitions(spark), math.ceil(count / _MOST_BLOCKS_PER_TASK)))
+        self._n_tasks = math.ceil(count / min(max(count // shuffle_partitions(spark), 1), _MOST_BLOCKS_PER_TASK))
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
         self._texts = self._dealt(texts.select(block.alias("block"), "doc_id", "text"), "block")
 
