@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from hirelens.frames import with_computed
 from hirelens.llm.blocks import BUNDLES, Blocks, Census
-from hirelens.llm.corpus import texts_of
+from hirelens.llm.corpus import spread_join, texts_of
 from hirelens.llm.kernels.arrays import ODD_MULTIPLIER, mixed, offsets_of, owners_of, ranges
 from hirelens.llm.kernels.words import Words, word_rule
-from hirelens.scale.hot_groups import lookup_join
 from hirelens.sources.scratch import materialize, tidy
 
 WILDCARD = "<*>"
@@ -124,7 +123,7 @@ def _recurring_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
         raise ValueError("a template needs a leading token, and fixed_percent must be from 0 to 100")
     lines = materialize(_candidate_lines(texts, rules))
     templates = lines.groupBy("template").agg(F.count_distinct("doc_id").alias("n_documents"))
-    recurring = lookup_join(lines, templates.where(F.col("n_documents") >= rules.min_documents), ["template"], "doc_id")
+    recurring = spread_join(lines, templates.where(F.col("n_documents") >= rules.min_documents), "template", "doc_id")
     return recurring.select("doc_id", "line_no", "template", "n_documents")
 
 
