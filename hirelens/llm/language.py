@@ -7,6 +7,7 @@ language's training texts are from theirs.
 """
 
 import functools
+import json
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.frames import few_values, top_per_group
+from hirelens.frames import top_per_group
 from hirelens.llm.corpus import texts_of
 from hirelens.llm.tasks import map_batches, map_texts, text_slices
 from hirelens.session import default_settings
@@ -83,6 +84,17 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
 
 
+def _sample(texts: DataFrame, per_language: int) -> DataFrame:
+    """Up to so many documents of each language. A large language is thinned by hash before its rows are gathered."""
+    sizes = dict(texts.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    shares = json.dumps({lang: (1.1 * per_language + 30) / size for lang, size in sizes.items()})
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = texts.where(draw <= F.from_json(F.lit(shares), "map<string, double>")[F.col("lang")])
+    return top_per_group(drawn, ["lang"], [draw, "doc_id"], per_language)
+
+
 def _spherical_k_means(vectors: np.ndarray, k: int) -> np.ndarray:
     """Up to `k` unit centroids, seeded as in k-means++."""
     random, centroids = np.random.default_rng(0), vectors[:1]
@@ -121,8 +133,7 @@ class LanguageModel:
         """
         labelled = labelled.select("doc_id", "text", F.col("lang").cast("string"))
         texts = texts_of(labelled, "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        if few_values(labelled, "lang", MAX_LANGUAGES) is None:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        sample = _sample(texts, sample_per_language)
 
         def cluster(sample: pa.Table) -> pa.Table:
             vectors = np.zeros((len(sample), _N_SLOTS), np.float32)
@@ -137,8 +148,6 @@ class LanguageModel:
 
         with default_settings(labelled.sparkSession, LEAN_SETTINGS):
             idf = _inverse_document_frequencies(texts)
-            drawn = top_per_group(texts.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id")], sample_per_language)
-            sample = texts.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")
             vectors = map_texts(sample, vectorise, "doc_id long, lang string, slots array<long>, weights array<float>")
             clustered = vectors.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>")
             fitted = sorted(clustered.collect())
