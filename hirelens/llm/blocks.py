@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.kernels.arrays import places_in, run_offsets, sorted_sets
 from hirelens.llm.tasks import ship_library
-from hirelens.session import shuffle_partitions
+from hirelens.session import default_settings, shuffle_partitions
+from hirelens.sources.scratch import LEAN_SETTINGS, materialize
 
 BLOCK_BYTES = 4 << 20
 MOST_DIRECT_BLOCKS = 1_024
@@ -131,6 +132,15 @@ class Blocks:
         return self._delivered(bundles).applyInArrow(lambda key, rows: work(key[0].as_py(), rows), BUNDLES)
 
 
+def settled(answers: DataFrame) -> DataFrame:
+    """Store a round's answers, which are far smaller than its questions, and free the shuffles that led to them.
+
+    The next round then has the disks to itself, and a lost executor does not send the job back to this one.
+    """
+    with default_settings(answers.sparkSession, LEAN_SETTINGS):
+        return materialize(answers)
+
+
 @dataclass(frozen=True)
 class Census:
     """In how many documents each 64-bit key occurs: blocks `report`, reducers `tally`, and blocks `look_up`.

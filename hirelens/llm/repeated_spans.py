@@ -19,7 +19,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from hirelens.llm.blocks import BLOCK_BYTES, BUNDLES, Blocks, Census
+from hirelens.llm.blocks import BLOCK_BYTES, BUNDLES, Blocks, Census, settled
 from hirelens.llm.corpus import texts_of
 from hirelens.llm.kernels import arrays
 from hirelens.llm.kernels.deep_shallow import KEY_BYTES, sort_suffixes
@@ -52,7 +52,7 @@ def remove_repeated_spans(
         raise ValueError(f"min_length must be from {KEY_BYTES} to 400")
     blocks = Blocks(texts_of(documents), block_bytes)
     steps = _Steps(min_length, crowded_from, Census(blocks.post, tag=np.uint32))
-    shared_anchors = blocks.reduce(blocks.map(steps.report_anchors, BUNDLES), steps.census.tally)
+    shared_anchors = settled(blocks.reduce(blocks.map(steps.report_anchors, BUNDLES), steps.census.tally))
     repeats = blocks.reduce(blocks.map(steps.send_excerpts, BUNDLES, shared_anchors), steps.find_repeats)
     return blocks.map(steps.cut_out, _RESULT, repeats)
 
