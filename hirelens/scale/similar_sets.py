@@ -2,8 +2,9 @@
 
 Sets meet in the buckets of MinHash bands, of which the fine ones are the coarse ones split by further hashes. The
 search starts with the finest bucket, that of equal sets, and a set that is still unmatched moves on to coarser ones.
-So by the time it reaches a crowded bucket, it has already met the part of it that is closest to it. A bucket offers
-only its few smallest sets, which are the likeliest partners, and so the comparisons grow linearly with the sets.
+A bucket first offers its few smallest sets, which are the likeliest partners and settle most searches. For the sets
+that remain, crowded buckets are split by their sets' rarest items and searched exactly. So a partner that shares a
+coarse bucket is never missed, however crowded that is.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.frames import top_per_group, union_all, with_computed
 from hirelens.scale.hot_groups import lookup_join
+from hirelens.session import shuffle_partitions
 from hirelens.sources.scratch import materialize, tidy
 
 # Two sets that are exactly at the threshold share a coarse bucket with at least this probability.
@@ -21,6 +23,7 @@ OFFERS_PER_BUCKET = 12
 
 _CHANCE_PER_COARSE_BAND = 0.2
 _FURTHER_HASHES = 2
+_SETS_PER_PIECE = 10_000
 
 
 @tidy
@@ -29,9 +32,9 @@ def similar_set_for_each(seeking: DataFrame, stored: DataFrame, threshold: float
 
     Both sides have a unique `id` and distinct, sorted, non-empty arrays `items`. Equal sets always match.
     """
-    found = []
-    for buckets in bucketings(threshold):
-        pairs = candidate_pairs(seeking, stored, buckets, threshold)
+    levels, found = bucketings(threshold), []
+    for search, buckets in [*((offered_pairs, level) for level in levels), (crowded_pairs, levels[-1])]:
+        pairs = search(seeking, stored, buckets, threshold)
         shared = F.size(F.array_intersect("items", "match_items"))
         pairs = with_computed(pairs, shared=shared).withColumn(
             "similarity", F.col("shared") / (F.size("items") + F.size("match_items") - F.col("shared"))
@@ -62,17 +65,52 @@ def bucketings(threshold: float) -> list[Column]:
     return [equal, level(n_coarse + _FURTHER_HASHES), level(n_coarse)]
 
 
-def candidate_pairs(seeking: DataFrame, stored: DataFrame, buckets: Column, threshold: float) -> DataFrame:
-    """Each seeking set with the `match_id` and `match_items` that its buckets offer, if their sizes allow a match."""
+def _filed(sets: DataFrame, buckets: Column) -> DataFrame:
+    """Each set once per `bucket`. Hashing costs far more than the sets weigh, so it is spread out and done once."""
+    spread = sets.repartition(shuffle_partitions(sets.sparkSession), "id")
+    coded = with_computed(spread, codes=F.transform("items", lambda item: F.xxhash64(item)))
+    hashed = materialize(coded.select("id", "items", buckets.alias("buckets")))
+    return hashed.select("id", "items", F.explode("buckets").alias("bucket"))
 
-    def filed(sets: DataFrame) -> DataFrame:
-        coded = with_computed(sets, codes=F.transform("items", lambda item: F.xxhash64(item)))
-        return coded.select("id", "items", F.explode(buckets).alias("bucket"))
 
+def offered_pairs(seeking: DataFrame, stored: DataFrame, buckets: Column, threshold: float) -> DataFrame:
+    """Each seeking set with the `match_id` and `match_items` that its buckets offer, if their sizes allow a match."""
     order = [F.size("items"), F.xxhash64("id", "bucket")]
-    smallest = top_per_group(filed(stored), ["bucket"], order, OFFERS_PER_BUCKET)
+    smallest = top_per_group(_filed(stored, buckets), ["bucket"], order, OFFERS_PER_BUCKET)
     offer = F.struct(F.col("id").alias("match_id"), F.col("items").alias("match_items"))
     offers = materialize(smallest.groupBy("bucket").agg(F.collect_list(offer).alias("offers")))
-    met = lookup_join(filed(seeking), offers, ["bucket"], "id").select("id", "items", F.inline("offers"))
+    met = lookup_join(_filed(seeking, buckets), offers, ["bucket"], "id").select("id", "items", F.inline("offers"))
     sizes = F.size("items"), F.size("match_items")
     return met.where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
+
+
+def crowded_pairs(seeking: DataFrame, stored: DataFrame, buckets: Column, threshold: float) -> DataFrame:
+    """The pairs that can match in the buckets with more sets than they offer, in the form of `offered_pairs`.
+
+    With the rarest items first, two sets meet under the first item that they share. They can share no more than
+    follows it, so only the first few items of a set need an entry (Xiao, Wang, Lin and Yu, 2008).
+    """
+    holders = materialize(stored.select(F.explode("items").alias("item")).groupBy("item").count())
+
+    def rarest_first(sets: DataFrame) -> DataFrame:
+        held = lookup_join(sets.select("id", F.explode("items").alias("item")), holders, ["item"], "id", "left")
+        in_order = F.sort_array(F.collect_list(F.struct("count", "item")))
+        return _filed(held.groupBy("id").agg(in_order["item"].alias("items")), buckets)
+
+    seeking, stored = rarest_first(seeking), rarest_first(stored)
+    crowded = stored.groupBy("bucket").count().where(F.col("count") > OFFERS_PER_BUCKET)
+    crowded = materialize(crowded.select("bucket", F.ceil(F.col("count") / _SETS_PER_PIECE).alias("n_pieces")))
+
+    def entries(sets: DataFrame, piece: Column) -> DataFrame:
+        held = lookup_join(sets, crowded, ["bucket"], "id").select("*", F.posexplode("items").alias("place", "item"))
+        held = held.withColumn("n_left", F.size("items") - F.col("place"))
+        early = held.where(F.col("n_left") / F.size("items") >= threshold).withColumn("piece", piece)
+        return early.select(F.xxhash64("bucket", "item", "piece").alias("cell"), "id", "items", "n_left")
+
+    asking = entries(seeking, F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+    answering = entries(stored, F.pmod(F.xxhash64("id"), "n_pieces"))
+    answering = materialize(answering.toDF("cell", "match_id", "match_items", "match_n_left"))
+    most_shared = F.least("n_left", "match_n_left")
+    can_match = most_shared / (F.size("items") + F.size("match_items") - most_shared) >= threshold
+    met = lookup_join(asking, answering, ["cell"], "id")
+    return met.where(can_match).select("id", "items", "match_id", "match_items")

@@ -15,7 +15,7 @@ from hirelens.scale.edit_distance import close_links
 from hirelens.scale.frequent_sets import frequent_pairs_and_triples
 from hirelens.scale.hot_groups import HotGroups, lookup_join, piece_count
 from hirelens.scale.percentiles import exact_percentiles
-from hirelens.scale.similar_sets import bucketings, candidate_pairs, similar_set_for_each
+from hirelens.scale.similar_sets import bucketings, crowded_pairs, offered_pairs, similar_set_for_each
 from hirelens.scale.timeline import Timeline, as_of_join, group_total, max_before, next_row, previous_row, sum_so_far
 from tests.rows import table_of, tuples
 
@@ -217,8 +217,24 @@ def test_thousands_of_sets_just_under_the_threshold_make_few_pairs_each(spark):
 
     def n_pairs(count: int) -> int:
         sides = alike_sets(0, count), alike_sets(count, count)
-        return sum(candidate_pairs(*sides, buckets, 0.6).count() for buckets in bucketings(0.6))
+        n_offered = sum(offered_pairs(*sides, buckets, 0.6).count() for buckets in bucketings(0.6))
+        return n_offered + crowded_pairs(*sides, bucketings(0.6)[-1], 0.6).count()
 
     assert n_pairs(4_000) <= 4.5 * n_pairs(1_000)
     found = similar_set_for_each(alike_sets(0, 1_001), alike_sets(1_000, 1_000), 0.6)
     assert tuples(found, "id", "match_id", "similarity") == [(1_000, 1_000, 1.0)]
+
+
+def test_a_partner_is_found_behind_any_number_of_smaller_sets_in_its_buckets(spark, monkeypatch):
+    monkeypatch.setattr("hirelens.scale.similar_sets._SETS_PER_PIECE", 50)
+    seeking, stored = [], []
+    for first in range(0, 80_000, 10_000):
+        core = list(range(first, first + 6))
+        seeking.append((first, core))
+        stored.append((first, list(range(first, first + 10))))
+        # These share 5 of 9 items with the seeking set, just too few, and are smaller than its only partner.
+        for n in range(first + 10, first + 1_210, 3):
+            stored.append((n, [*(item for item in core if item != core[n // 3 % 6]), n, n + 1, n + 2]))
+    sides = (table_of(spark, "id long, items array<long>", side) for side in (seeking, stored))
+    found = similar_set_for_each(*sides, 0.6)
+    assert sorted(tuples(found, "id", "match_id", "similarity")) == [(n, n, 0.6) for n, _ in seeking]
