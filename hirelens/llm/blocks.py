@@ -75,6 +75,10 @@ class Post:
     n_blocks: int
     stride: int
 
+    @property
+    def n_hops(self) -> int:
+        return 1 if self.stride == 1 else 2
+
     def target_of(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(32)).astype(np.uint32) % np.uint32(self.n_blocks)
 
@@ -114,7 +118,7 @@ class Blocks:
         return rows.repartitionById(self._n_tasks, number).groupBy(number)
 
     def _delivered(self, bundles: DataFrame) -> GroupedData:
-        if (post := self.post).stride > 1:
+        if (post := self.post).n_hops > 1:
             route = F.expr(f"int(target * {post.stride} + source DIV {post.stride})")
             routes = self._dealt(bundles.withColumn("route", route), "route")
             bundles = routes.applyInArrow(lambda rows: post.relay(rows), BUNDLES)
@@ -133,9 +137,9 @@ class Blocks:
 
 
 def settled(answers: DataFrame) -> DataFrame:
-    """Store a round's answers, which are far smaller than its questions, and free the shuffles that led to them.
+    """Store an exchange's answers, which are smaller than its questions, and free the shuffles that led to them.
 
-    The next round then has the disks to itself, and a lost executor does not send the job back to this one.
+    The next exchange then has the disks to itself, and a lost executor does not send the job back to this one.
     """
     with default_settings(answers.sparkSession, LEAN_SETTINGS):
         return materialize(answers)

@@ -13,12 +13,14 @@ block. The windows of a crowded anchor are spread over all tasks by their whole
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
+from hirelens.frames import union_all
 from hirelens.llm.blocks import BLOCK_BYTES, BUNDLES, Blocks, Census, settled
 from hirelens.llm.corpus import texts_of
 from hirelens.llm.kernels import arrays
@@ -53,8 +55,14 @@ def remove_repeated_spans(
     blocks = Blocks(texts_of(documents), block_bytes)
     steps = _Steps(min_length, crowded_from, Census(blocks.post, tag=np.uint32))
     shared_anchors = settled(blocks.reduce(blocks.map(steps.report_anchors, BUNDLES), steps.census.tally))
-    repeats = blocks.reduce(blocks.map(steps.send_excerpts, BUNDLES, shared_anchors), steps.find_repeats)
-    return blocks.map(steps.cut_out, _RESULT, repeats)
+
+    def repeats(share: int) -> DataFrame:
+        excerpts = blocks.map(partial(steps.send_excerpts, share), BUNDLES, shared_anchors)
+        return blocks.reduce(excerpts, steps.find_repeats)
+
+    # Every hop puts the excerpts on disk once more, so the anchors take their turns in as many shares.
+    earlier = [settled(repeats(share)) for share in range(1, blocks.post.n_hops)]
+    return blocks.map(steps.cut_out, _RESULT, union_all(repeats(0), *earlier))
 
 
 @dataclass(frozen=True)
@@ -109,9 +117,11 @@ class _Steps:
         starts, _, anchors = self._runs(data, offsets)
         return self.census.report(block, anchors, np.searchsorted(starts, offsets))
 
-    def send_excerpts(self, block: int, documents: pa.Table, shared_anchors: pa.Table) -> pa.Table:
+    def send_excerpts(self, share: int, block: int, documents: pa.Table, shared_anchors: pa.Table) -> pa.Table:
         data, offsets = arrays.flat_bytes(documents["text"])
         starts, n_windows, anchors = self._runs(data, offsets)
+        in_turn = (anchors.astype(np.uint32) >> 16) % self.census.post.n_hops == share
+        starts, n_windows, anchors = starts[in_turn], n_windows[in_turn], anchors[in_turn]
         n_documents = self.census.look_up(shared_anchors, anchors)
         runs, skips, n_windows = arrays.pieces_of(np.where(n_documents > 0, n_windows, 0), self._longest_run)
         starts, anchors = starts[runs] + skips, anchors[runs]
