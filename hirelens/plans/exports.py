@@ -1,7 +1,8 @@
 """CSV exports: the six datasets behind the dashboard, singly or together, and the tables themselves."""
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from hirelens.frames import in_listed_order, union_all
 from hirelens.operators import aging, funnel, hygiene, kpis, rollups
 from hirelens.operators.counts import table_counts
-from hirelens.session import in_parallel
+from hirelens.session import in_parallel, in_turns
 from hirelens.sources.csv_files import publish_csv
 from hirelens.sources.scratch import materialize, scratch_folder
 from hirelens.sources.store import Store
@@ -81,6 +82,17 @@ DASHBOARD = {
 _GROWING_REPORT = "stage_aging_report"
 
 
+def _shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Rows that are stored when the first thread asks for them, while any others wait."""
+    lock, stored = Lock(), cache(lambda: materialize(build()))
+
+    def read() -> DataFrame:
+        with lock:
+            return stored()
+
+    return read
+
+
 class Dashboard:
     """The six reports from three scans of the events: one for the stays, one per candidate and one per week.
 
@@ -89,23 +101,17 @@ class Dashboard:
 
     def __init__(self, store: Store):
         self._store = store
-
-    @cached_property
-    def _stays(self) -> DataFrame:
-        return materialize(aging.stay_totals(self._store.events))
-
-    @cached_property
-    def _histories(self) -> DataFrame:
-        return materialize(rollups.candidate_rollup(self._store.events, self._store.scorecards))
+        self._stays = _shared(lambda: aging.stay_totals(store.events))
+        self._histories = _shared(lambda: rollups.candidate_rollup(store.events, store.scorecards))
 
     def report(self, name: str) -> DataFrame:
-        store = self._store
+        store, stays, histories = self._store, self._stays, self._histories
         builders = {
-            "stage_metrics": lambda: aging.stage_metrics_of(self._stays),
-            "stage_aging_report": lambda: aging.longest_first(aging.stale_stays_of(self._stays)),
-            "data_hygiene_report": lambda: rollups.data_hygiene_report(store.candidates, self._histories),
-            "kpi_summary": lambda: rollups.kpi_summary(store.roles, store.candidates, self._histories, self._stays),
-            "role_funnel_metrics": lambda: rollups.role_funnel_metrics(store.candidates, self._histories),
+            "stage_metrics": lambda: aging.stage_metrics_of(stays()),
+            "stage_aging_report": lambda: aging.longest_first(aging.stale_stays_of(stays())),
+            "data_hygiene_report": lambda: rollups.data_hygiene_report(store.candidates, histories()),
+            "kpi_summary": lambda: rollups.kpi_summary(store.roles, store.candidates, histories(), stays()),
+            "role_funnel_metrics": lambda: rollups.role_funnel_metrics(store.candidates, histories()),
             "weekly_metrics": lambda: funnel.weekly_metrics(store.events),
         }
         return builders[name]()
@@ -114,25 +120,31 @@ class Dashboard:
 def report_refresh(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh all six dashboard datasets, stopping at the first failure.
 
+    They are computed side by side and swapped in one after the other, so none after a failed one is replaced.
     Returns each dataset's row count and control total, taken from the files as written.
     """
     out_dir, dashboard = out_dir or scratch_folder(spark, "dashboard"), Dashboard(Store(spark, store_dir))
-    receipts = [
-        export(dashboard.report(name), name, out_dir).agg(
+    names = list(DASHBOARD)
+
+    def refresh(name: str, await_turn: Callable[[], object]) -> DataFrame:
+        return publish_csv(dashboard.report(name), out_dir, name, await_turn).agg(
             F.lit(name).alias("report"),
-            F.lit(number).alias("report_no"),
+            F.lit(names.index(name) + 1).alias("report_no"),
             F.count("*").alias("n_rows"),
-            F.zeroifnull(F.sum(control)).cast("double").alias("control_total"),
+            F.zeroifnull(F.sum(DASHBOARD[name])).cast("double").alias("control_total"),
         )
-        for number, (name, control) in enumerate(DASHBOARD.items(), start=1)
-    ]
-    return in_listed_order(union_all(*receipts), "report", list(DASHBOARD))
+
+    return in_listed_order(union_all(*in_turns(spark, refresh, names)), "report", names)
 
 
 def publish_reports(report: Callable[[str], DataFrame], out_dir: str) -> dict[str, DataFrame]:
     """Publish `report(name)` for each dataset in turn, and return a scan of each by its file or folder name."""
     file_names = {name: name if name == _GROWING_REPORT else f"{name}.csv" for name in DASHBOARD}
-    return {file_name: publish_csv(report(name), out_dir, file_name) for name, file_name in file_names.items()}
+
+    def publish(name: str, await_turn: Callable[[], object]) -> DataFrame:
+        return publish_csv(report(name), out_dir, file_names[name], await_turn)
+
+    return dict(zip(file_names.values(), in_turns(SparkSession.active(), publish, list(DASHBOARD))))
 
 
 def publish_report_files(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -58,3 +58,16 @@ def in_parallel(spark: SparkSession, action: Callable, items: Sequence) -> list:
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def in_turns(spark: SparkSession, action: Callable, items: Sequence) -> list:
+    """Run `action(item, await_turn)` for all items at once, where the last step of each must come in order.
+
+    `await_turn()` returns when the action before has ended, and raises that one's error if it failed.
+    """
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+        running = []
+        for item in items:
+            await_turn = running[-1].result if running else lambda: None
+            running.append(pool.submit(inheritable_thread_target(spark)(action), item, await_turn))
+        return [future.result() for future in running]

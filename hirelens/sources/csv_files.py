@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ READING = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"', "nul
 _PLACE = "_place"
 
 
-def publish_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def publish_csv(rows: DataFrame, folder: str, name: str, await_turn: Callable[[], object] = lambda: None) -> DataFrame:
     """Replace `<folder>/<name>` with the rows once they are all written, and return a scan of them.
 
     A name that ends in `.csv` is one file, which one task writes, so it is for reports with few rows. Any other is a
     dataset: a folder whose files, taken by name, hold the rows in order. Null is written as an empty field and empty
-    text as an empty quoted field.
+    text as an empty quoted field. `await_turn` is called between the write and the swap, which it may stop by raising.
     """
     files, run = Files(rows.sparkSession), uuid.uuid4().hex
     staging, target = f"{folder}/_staging-{run}", f"{folder}/{name}"
@@ -36,6 +37,7 @@ def publish_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     try:
         is_one_file = name.endswith(".csv")
         (_in_one_partition(rows) if is_one_file else rows).write.options(**_WRITING).csv(f"{staging}/rows")
+        await_turn()
         if not is_one_file and files.exists(target):
             files.move(target, f"{folder}/{REPLACED}/{name}-{run}")
         files.move(files.paths(f"{staging}/rows/*.csv")[0] if is_one_file else f"{staging}/rows", target)
