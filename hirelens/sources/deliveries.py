@@ -53,12 +53,12 @@ def read_delivery(spark: SparkSession, folder: str, tables: Sequence[Table] | No
     patterns = {table and table.name: _patterns(files, folder, table) for table in tables or [None]}
     if tables and (empty := files.first_empty([*chain(*patterns.values())])):
         raise ValueError(f"{empty} needs a header of distinct column names")
-    lines = union_all(*(_lines(spark, own).withColumn("read_for", F.lit(name or "")) for name, own in patterns.items()))
+    lines = _with_quoting(union_all(*(_lines(spark, own, name or "") for name, own in patterns.items())))
     # A task reads a block's lines in order, so their positions count up.
     lines = lines.withColumn("position", F.monotonically_increasing_id())
     lines, found = materialize_measured(lines, n_opening=F.count_if("opens"))
     unsound = F.when(~csv_fields.is_sound_header("header_line"), F.col("file"))
-    blocks, faults = materialize_measured(_blocks(lines, Files(spark).qualified(folder)), file=F.min(unsound))
+    blocks, faults = materialize_measured(_blocks(lines, files.qualified(folder)), file=F.min(unsound))
     if tables and faults["file"]:
         raise ValueError(f"{faults['file']} needs a header of distinct column names")
 
@@ -76,13 +76,18 @@ def _without_line_end(text: str) -> Column:
     return F.when(F.endswith(text, F.lit("\r")), F.left(text, F.length(text) - 1)).otherwise(F.col(text))
 
 
-def _lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    """Each line, with the `block` of its file that one task read, and what its quotes allow."""
-    lines = spark.read.text(patterns, lineSep="\n").select(
+def _lines(spark: SparkSession, patterns: list[str], read_for: str) -> DataFrame:
+    """Each line, with the `block` of its file that one task read."""
+    return spark.read.text(patterns, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
+        F.lit(read_for).alias("read_for"),
     )
+
+
+def _with_quoting(lines: DataFrame) -> DataFrame:
+    """Add the parts that each line's quotes let it play in a record of several lines."""
     text, is_odd = F.col("text"), F.col("is_odd")
     lines = with_computed(lines, is_odd=(F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1)
     return lines.withColumns(
@@ -109,7 +114,7 @@ def _blocks(lines: DataFrame, folder: str) -> DataFrame:
     """One row per block, so per task that read the files: its file's names and header, and what numbers its lines."""
     blocks = lines.groupBy("file", "block").agg(F.min("position").alias("position"), F.count("*").alias("n_in_block"))
     blocks = materialize(blocks)
-    headers = lines.join(blocks.where(F.col("block") == 0).select("position"), "position", "left_semi")
+    headers = lines.where("block = 0").join(blocks.where("block = 0").select("position"), "position", "left_semi")
     blocks = blocks.join(headers.select("file", _without_line_end("text").alias("header_line")), "file")
     # Spark reports paths as URIs, in which a plus is a plus.
     path = F.url_decode(F.replace(F.parse_url("file", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
