@@ -8,9 +8,10 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -101,10 +102,10 @@ PARAMETER_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = (*BATCH_MODULES, *STREAM_MODULES)) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session, by command name."""
     found = {}
-    for module in (*BATCH_MODULES, *STREAM_MODULES):
+    for module in modules:
         prefix = "stream-" if module in STREAM_MODULES else ""
         for name, job in vars(module).items():
             is_own = inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
@@ -122,9 +123,8 @@ def _existing_file(text: str) -> Path:
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat, Path: _existing_file}
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter, meaning: str) -> None:
     kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
-    meaning = PARAMETER_HELP.get(parameter.name, "")
     if kind is Pace:
         command.add_argument("--interval", help="keep watching at this interval, such as '1 minute'")
         command.add_argument("--max-files", type=int, help="files per batch")
@@ -142,23 +142,29 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hirelens", description="Recruiting analytics on Apache Spark.")
+def build_parser(
+    program: str, purpose: str, offered: Mapping[str, Callable[..., DataFrame]], meanings: Mapping[str, str]
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
-            _add_argument(command, parameter)
+            _add_argument(command, parameter, meanings.get(parameter.name, ""))
         command.add_argument("--show", type=int, default=10, metavar="N", help="first rows to print (default: 10)")
         command.add_argument("--csv", metavar="FOLDER", help="also write the whole result to FOLDER/<job> as CSV")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    return run(build_parser("hirelens", "Recruiting analytics on Apache Spark.", jobs(), PARAMETER_HELP), argv, spark)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None, spark: SparkSession | None) -> int:
     """Run one job. The exit status is 0 on success, 1 if the job failed or refused its input, and 2 on misuse."""
-    options = build_parser().parse_args(argv)
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     given = {**vars(options), "pace": Pace(vars(options).get("interval"), vars(options).get("max_files"))}
