@@ -46,3 +46,10 @@ def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     documents, ids = one_per_id(documents), materialize(dropped.select("doc_id"))
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def with_texts(documents: DataFrame, edited: DataFrame) -> DataFrame:
+    """The documents, each once and with all its columns, but with the `text` that `edited` has for its `doc_id`."""
+    rows = one_per_id(documents).select("doc_id", F.struct("*").withField("text", F.lit("")).alias("row"))
+    joined = rows.join(edited.select("doc_id", "text"), "doc_id")
+    return joined.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
