@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import numpy
+import pyarrow
+from pyarrow import compute
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
@@ -15,40 +18,91 @@ from hirelens.scale.hot_groups import lookup_join
 from hirelens.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _SMOOTHING = 0.05
+_MILLION = 1_000_000
+
+# What a task holds at once: the skills that a block of applicants lists, and the model rows of a share of the roles.
+_SKILLS_PER_BLOCK = 250_000
+_VOTES_PER_SHARE = 500_000
 
 
 def role_suggestion(candidates: DataFrame, train_before: date) -> DataFrame:
     """The likeliest target role for each applicant's skills, by naive Bayes; null if there is nothing to learn.
 
-    The model is a table of how often each role's applicants hold each skill, and it is applied by a join on the
-    skill, so it has room for any number of both. The roles that share a skill with the applicant compete. If none
-    does, the most common role is suggested.
+    The model is a table of how often each role's applicants hold each skill, and it is joined on the skill to blocks
+    of applicants, so it has room for any number of both. The roles that share a skill with the applicant compete. If
+    none does, the most common role is suggested.
     """
     people = _with_skill_tokens(candidates).withColumn("target_role", F.nullif(normalize("target_role"), F.lit("")))
     teaches = dated_before("applied_at", train_before) & F.isnotnull("target_role")
     people = materialize(people.select("candidate_id", "target_role", "tokens", teaches.alias("teaches")))
     examples, asking = people.where("teaches").withColumnRenamed("target_role", "role"), people.where("NOT teaches")
 
-    held = materialize(examples.withColumn("skill", F.explode("tokens")).groupBy("skill", "role").count())
+    held = examples.withColumn("skill", F.explode("tokens")).groupBy("skill", "role").count()
+    held, n_votes = materialize_counted(held)
     n_skills = held.select("skill").distinct().count()
     roles = examples.groupBy("role").agg(
         F.log(F.count("*")).alias("prior"),
         F.log(_SMOOTHING / (F.sum(F.size("tokens")) + _SMOOTHING * n_skills)).alias("unseen"),
     )
     roles, commonest = materialize_measured(roles, role=F.max(F.struct("prior", "role"))["role"])
-    votes = lookup_join(held, roles, ["role"], "skill").withColumn("gain", F.log1p(F.col("count") / _SMOOTHING))
-    votes = votes.groupBy("skill").agg(F.collect_list(F.struct("role", "prior", "unseen", "gain")).alias("votes"))
-
-    asked = asking.select("candidate_id", F.size("tokens").alias("n_skills"), F.explode("tokens").alias("skill"))
-    met = lookup_join(asked, materialize(votes), ["skill"], "candidate_id")
-    # Decimals add up to the same sum in any order, so equal skills always get equal suggestions.
-    score = F.max(F.col("prior") + F.col("n_skills") * F.col("unseen")) + F.sum(F.col("gain").cast("decimal(8, 6)"))
-    scores = met.select("candidate_id", "n_skills", F.inline("votes")).groupBy("candidate_id", "role")
-    best = scores.agg(score.alias("score")).groupBy("candidate_id").agg(F.max(F.struct("score", "role")).alias("best"))
+    # Whole millionths add up to the same sum in any order, so equal skills always get equal suggestions.
+    gain = (F.log1p(F.col("count") / _SMOOTHING).cast("decimal(8, 6)") * _MILLION).cast("long")
+    votes = lookup_join(held, roles, ["role"], "skill").withColumn("gain", gain)
+
+    leaders = _leading_roles(asking.select("candidate_id", "tokens"), votes, n_votes)
+    best = leaders.groupBy("candidate_id").agg(F.max(F.struct("score", "role")).alias("best"))
     suggested = F.coalesce("best.role", F.lit(commonest["role"])).alias("suggested_role")
     return asking.join(best, "candidate_id", "left").select("candidate_id", "target_role", suggested)
 
 
+def _leading_roles(asking: DataFrame, votes: DataFrame, n_votes: int) -> DataFrame:
+    """Each applicant's best `role`, with its `score`, from each share of the roles that knows one of their skills.
+
+    A common skill votes for nearly every role. So its votes are sent once to each block of applicants in which it
+    occurs, and are added up there: the scores of the roles that lose never leave the task.
+    """
+    n_blocks = (asking.agg(F.sum(F.size("tokens"))).first()[0] or 0) // _SKILLS_PER_BLOCK + 1
+    n_shares = n_votes // _VOTES_PER_SHARE + 1
+    votes = votes.groupBy("skill", F.pmod(F.hash("role"), F.lit(n_shares)).alias("share"))
+    votes = materialize(votes.agg(F.collect_list(F.struct("role", "prior", "unseen", "gain")).alias("votes")))
+    block = F.pmod(F.hash("candidate_id"), F.lit(n_blocks)).alias("block")
+    needed = asking.select(block, F.explode("tokens").alias("skill")).distinct()
+    sent = lookup_join(needed, votes, ["skill"], "block")
+    dealt = asking.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))).alias("share"))
+
+    # A local function travels with the task, so the executors need no copy of this library.
+    def count_votes(people: pyarrow.Table, model: pyarrow.Table) -> pyarrow.Table:
+        lists = model["votes"].combine_chunks()
+        named, *numbers = lists.flatten().flatten()
+        prior, unseen, gain = (values.to_numpy() for values in numbers)
+        names = named.unique().sort()
+        role = compute.index_in(named, names).to_numpy()
+        spans = numpy.split(numpy.arange(len(role)), lists.value_lengths().to_numpy().cumsum())
+        votes_of = dict(zip(model["skill"].to_pylist(), spans))
+
+        gains, ids, scores, winners = numpy.zeros(len(names), numpy.int64), [], [], []
+        for candidate, skills in zip(people["candidate_id"].to_pylist(), people["tokens"].to_pylist()):
+            if known := [votes_of[skill] for skill in skills if skill in votes_of]:
+                met = numpy.concatenate(known)
+                voted = role[met]
+                numpy.add.at(gains, voted, gain[met])
+                score = prior[met] + len(skills) * unseen[met] + gains[voted] / _MILLION
+                gains[voted] = 0
+                ids.append(candidate)
+                scores.append(score.max())
+                winners.append(voted[score == scores[-1]].max())
+        return pyarrow.table(
+            {
+                "candidate_id": pyarrow.array(ids, pyarrow.int64()),
+                "score": pyarrow.array(scores, pyarrow.float64()),
+                "role": names.take(pyarrow.array(winners, pyarrow.int32())),
+            }
+        )
+
+    together = dealt.groupBy("block", "share").cogroup(sent.groupBy("block", "share"))
+    return together.applyInArrow(count_votes, "candidate_id long, score double, role string")
+
+
 def skill_segments(candidates: DataFrame, n_segments: int = 12, seed: int = 0) -> DataFrame:
     """Pools of applicants with similar skills, by k-means on unit vectors, so that long lists weigh no more."""
     people = _with_skill_tokens(candidates).withColumn("n_skills", F.size("tokens"))

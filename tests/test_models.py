@@ -1,5 +1,8 @@
 """The learned jobs: held-out accuracy, no leaks from the held-out rows, and sane results on odd or no data."""
 
+import math
+import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy
@@ -16,6 +19,7 @@ from hirelens.schemas import CANDIDATES, SCORECARDS
 from hirelens.sources.store import Store
 from tests.compare import run_sql
 from tests.rows import column, events_of, frame, tuples
+from tests.traffic import shuffled_bytes
 
 # Each job with its predicted column and the range in which that must lie.
 RANGES = {
@@ -174,6 +178,46 @@ def test_each_of_700_roles_can_be_suggested(spark):
     assert skill_models.role_suggestion(candidates, TRAIN_BEFORE).where("suggested_role = target_role").count() == 700
 
 
+def test_a_skill_that_many_roles_share_does_not_multiply_what_is_shuffled(spark):
+    def traffic(n_roles: int) -> int:
+        candidates = spark.range(10_000).selectExpr(
+            "id AS candidate_id",
+            f"concat('Role ', id % {n_roles}) AS target_role",
+            "concat('email, skill ', id) AS skills_text",
+            "if(id < 1000, '2024-01-01', NULL) AS applied_at",
+        )
+        return shuffled_bytes(spark, lambda: skill_models.role_suggestion(candidates, TRAIN_BEFORE).toArrow())
+
+    assert 0 < traffic(300) <= 1.5 * traffic(3)
+
+
+def test_the_likeliest_role_wins_across_blocks_of_applicants_and_shares_of_roles(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(skill_models, "_SKILLS_PER_BLOCK", 100)
+    monkeypatch.setattr(skill_models, "_VOTES_PER_SHARE", 20)
+    make = random.Random(0)
+    # Every role has a twin with the same examples, and the later name wins the tie.
+    lists = [make.sample(range(30), 3) for _ in range(40)]
+    past = [(f"{twin} {n % 7}", skills) for n, skills in enumerate(lists) for twin in ("Role", "Rôle")]
+    asked = [make.sample(range(40), make.randint(1, 5)) for _ in range(150)]
+    sizes, held = Counter(role for role, _ in past), Counter((role, one) for role, skills in past for one in skills)
+    n_skills = len({one for _, one in held})
+
+    def likeliest(skills: list[int]) -> str:
+        def score(role: str) -> float:
+            gain = sum(round(math.log1p(held[role, one] / 0.05) * 1e6) for one in skills) / 1e6
+            return math.log(sizes[role]) + len(skills) * math.log(0.05 / (3 * sizes[role] + 0.05 * n_skills)) + gain
+
+        competing = [(score(role), role) for role in sizes if any(held[role, one] for one in skills)]
+        return max(competing or [(size, role) for role, size in sizes.items()])[1]
+
+    def profile(skills: list[int], **more: str) -> dict:
+        return {"skills_text": ",".join(map(str, skills)), **more}
+
+    examples = (profile(skills, target_role=role, applied_at="2024-01-01") for role, skills in past)
+    found = skill_models.role_suggestion(frame(spark, CANDIDATES, *map(profile, asked), *examples), TRAIN_BEFORE)
+    assert sorted(tuples(found, "candidate_id", "suggested_role")) == list(enumerate(map(likeliest, asked), 1))
+
+
 def test_the_rarest_of_60_000_words_changes_a_prediction(spark):
     common = [{"notes": " ".join(f"w{100 * n + k}" for k in range(100)), "score": 2} for n in range(600)] * 2
     past = [note | {"submitted_at": "2024-01-01"} for note in (*common, {"notes": "superb", "score": 5})]
