@@ -18,6 +18,7 @@ from hirelens.scale.percentiles import exact_percentiles
 from hirelens.scale.similar_sets import bucketings, crowded_pairs, offered_pairs, similar_set_for_each
 from hirelens.scale.timeline import Timeline, as_of_join, group_total, max_before, next_row, previous_row, sum_so_far
 from tests.rows import table_of, tuples
+from tests.traffic import shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -238,3 +239,33 @@ def test_a_partner_is_found_behind_any_number_of_smaller_sets_in_its_buckets(spa
     sides = (table_of(spark, "id long, items array<long>", side) for side in (seeking, stored))
     found = similar_set_for_each(*sides, 0.6)
     assert sorted(tuples(found, "id", "match_id", "similarity")) == [(n, n, 0.6) for n, _ in seeking]
+
+
+def random_sets(spark, count: int, n_items: int, sizes: tuple[int, ...]):
+    make = random.Random(count)
+    sets = {tuple(sorted(map(str, make.sample(range(n_items), make.choice(sizes))))) for _ in range(count)}
+    return table_of(spark, "id long, items array<string>", list(enumerate(map(list, sorted(sets)))))
+
+
+def test_a_set_is_shuffled_once_per_item_rather_than_once_per_bucket(spark):
+    seeking, stored = (random_sets(spark, count, 200, (4,)) for count in (4_000, 40))
+    n_rows = shuffled_rows(spark, lambda: similar_set_for_each(seeking, stored, 0.6))
+    # A set without a partner goes through three searches of 26 buckets each.
+    assert 0 < n_rows <= 35 * 4_000
+
+
+def test_matches_do_not_depend_on_how_common_items_are_divided(spark, monkeypatch):
+    sides = [random_sets(spark, count, 20, (3, 6, 8, 9)) for count in (900, 600)]
+    whole = sorted(tuples(similar_set_for_each(*sides, 0.6)))
+    monkeypatch.setattr("hirelens.scale.similar_sets._SETS_PER_PIECE", 50)
+    monkeypatch.setattr("hirelens.scale.similar_sets._SEEKING_PER_PIECE", 20)
+    assert sorted(tuples(similar_set_for_each(*sides, 0.6))) == whole and len(whole) > 300
+
+
+def test_different_items_with_one_hash_are_not_taken_for_equal(spark):
+    def only(item: str):
+        return spark.range(1).selectExpr("id", f"array({item}) AS items")
+
+    seeking, stored = only("array(1, NULL)"), only("array(NULL, 1)")
+    assert seeking.union(stored).select(F.xxhash64(F.col("items")[0])).distinct().count() == 1
+    assert similar_set_for_each(seeking, stored, 0.6).count() == 0
